@@ -6,7 +6,26 @@ input as it is. To keep a store and carry on from it, call `railspark.jobs` dire
 `sql/` restates most queries in DuckDB's dialect, as an independent check for the tests.
 """
 
-from importlib import resources
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of the query modules, by name."""
+    names = [module.name for module in pkgutil.iter_modules(__path__) if module.name != "inputs"]
+    modules = [import_module(f"{__name__}.{name}") for name in names]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def reference_sql(name: str) -> str:
