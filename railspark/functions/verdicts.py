@@ -1,6 +1,6 @@
 """Verdicts: every check adds a `reason` column, which is null for an accepted row."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,12 @@ def if_accepted(value: Column | str) -> Column:
     return F.when(is_accepted(), F.col(value) if isinstance(value, str) else value)
 
 
+def strictly(verdicts: DataFrame, key: str) -> DataFrame:
+    """The same rows, but an action on them fails at a rejected one, with its `key` and reason."""
+    message = F.concat_ws(" ", F.lit(key), key, F.lit("was rejected:"), "reason")
+    return verdicts.where(F.assert_true(is_accepted(), message).isNull())
+
+
 def is_true(condition: Column) -> Column:
     """A condition with null counted as false, so that it can be negated."""
     return condition.eqNullSafe(True)

@@ -19,11 +19,10 @@ TIMETABLE_TABLES = ("travel", "travel_route", "seat", "ticket", "seat_reservatio
 def expire_lapsed_holds(store: Store, as_of: datetime) -> None:
     """Mark the holds that lapsed before `as_of` as EXPIRED."""
     clock = instant(as_of)
-    lapsed = store.read("seat_reservation").where(reservations.has_lapsed(clock))
     store.publish(
         Rewrite(
             "seat_reservation",
-            lapsed.select("reservation_id"),
+            reservations.has_lapsed(clock),
             lambda stored: reservations.expire_lapsed_holds(stored, clock),
         )
     )

@@ -8,7 +8,7 @@ from railspark.operators.views import VIEWS
 from railspark.sources.catalog import register_function, register_table, register_view
 from railspark.sources.files import Folder
 from railspark.sources.schemas import SNAPSHOT_SCHEMAS
-from railspark.sources.snapshot import table_path
+from railspark.sources.snapshot import Snapshot, table_path
 
 # The signature, description and body of each lookup for a single key.
 LOOKUP_FUNCTIONS = (
@@ -66,6 +66,12 @@ def publish_views(spark: SparkSession, folder: str, as_of: datetime | None = Non
         register_view(spark, view.name, view.sql(catalog_name, as_of), view.description)
 
 
+def register_views(shop: Snapshot, as_of: datetime | None = None) -> None:
+    """Offer the views to this session alone, over any snapshot, such as a store's latest."""
+    for view in VIEWS:
+        view.rows(shop, as_of).createOrReplaceTempView(view.name)
+
+
 def publish_lookups(spark: SparkSession, folder: str) -> None:
     """Publish the lookups as SQL functions, as in `SELECT * FROM paid_tickets(7)`."""
     _publish_tables(spark, folder)

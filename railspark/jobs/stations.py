@@ -23,16 +23,15 @@ def load_stations(store: Store, files: DataFrame) -> None:
     Unreadable files are listed in `UNREADABLE_FILES`. Loading a file again adds nothing.
     """
     parsed = pin(parse_map_files(files))
-    added = new_stations(station_names(parsed), store.read("station"), store.next_id("station"))
     unreadable = parsed.where(~is_accepted()).select("file_name", "digest", "reason").distinct()
     store.publish(
-        Append("station", added), store.upsert(UNREADABLE_FILES, unreadable, "file_name", "digest")
+        add_new_stations(store, station_names(parsed)),
+        store.upsert(UNREADABLE_FILES, unreadable, "file_name", "digest"),
     )
 
 
-def new_stations(names: DataFrame, stations: DataFrame, first_id: int) -> DataFrame:
-    """Station rows, without a city, for the distinct names that `stations` lacks."""
-    absent = names.join(stations, "station_name", "left_anti")
-    return number_rows(absent, ["station_name"], "station_id", first_id).select(
-        "station_id", "station_name", F.lit(None).cast("string").alias("station_city")
-    )
+def add_new_stations(store: Store, names: DataFrame) -> Append:
+    """The write that adds a station, without a city, for each distinct name that is not stored."""
+    absent = names.join(store.read("station"), "station_name", "left_anti")
+    added = number_rows(absent, ["station_name"], "station_id", store.next_id("station"))
+    return Append("station", added.withColumn("station_city", F.lit(None)))

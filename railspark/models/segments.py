@@ -17,7 +17,7 @@ SEGMENTS = 5
 RESTARTS = 2
 # Points are merged on a grid of a hundredth of a standard deviation before they are clustered.
 GRID_DIGITS = 2
-CELLS_PER_TASK = 200_000
+CELLS_PER_TASK = 20_000
 
 
 def passenger_segments(

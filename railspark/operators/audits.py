@@ -89,6 +89,21 @@ def audit_routes(shop: Snapshot) -> DataFrame:
     return shop.travel.select("travel_id").join(routes, "travel_id", "left").fillna(0).fillna(True)
 
 
+def lookalike_stations(shop: Snapshot) -> DataFrame:
+    """The stations whose name differs from an older one's only in case, accents or padding.
+
+    The loader compares names exactly, so these are probably one place stored twice.
+    """
+    spelling = F.collate(F.trim("station_name"), "UNICODE_CI_AI").alias("spelling")
+    stations = shop.station.select("station_id", "station_name", spelling)
+    originals = stations.groupBy("spelling").agg(
+        F.min("station_id").alias("original_id"),
+        F.min_by("station_name", "station_id").alias("original_name"),
+    )
+    matched = stations.join(splittable(originals), "spelling").drop("spelling")
+    return matched.where(F.col("station_id") != F.col("original_id"))
+
+
 def sold_stretches(shop: Snapshot) -> DataFrame:
     """The purchased reservations of a seat that run forward, from `start` up to `end`."""
     start, end = F.col("start_stop_number"), F.col("end_stop_number")

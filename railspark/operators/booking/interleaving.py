@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from railspark.functions.statuses import HELD, PURCHASED
 from railspark.functions.turns import change_turn, request_turn, turn_before
 from railspark.functions.verdicts import is_accepted
-from railspark.operators.booking.purchases import lot, with_purchase_facts
+from railspark.operators.booking.purchases import lot
 from railspark.operators.booking.replay import (
     Bookings,
     all_attempts,
@@ -47,8 +47,7 @@ def replay_amid_changes(
             Pass(previous=earlier_max(F.col("turn"))),
         )
     )
-    attempts = with_purchase_facts(all_attempts(*requests, shop), shop)
-    attempts = as_routes_change(attempts, request_turn(), stop_events)
+    attempts = as_routes_change(all_attempts(*requests, shop), request_turn(), stop_events)
     standing = _changing_claims(stored_claims(requests.holds, shop), accepted, shop).unionByName(
         _inserted_claims(insert_verdicts), allowMissingColumns=True
     )

@@ -20,6 +20,7 @@ from railspark.operators.booking.balances import (
     with_balance_before,
     with_opening_balance,
 )
+from railspark.operators.narrowing import around_purchases
 from railspark.operators.rules.tickets import route_rules, with_route_facts
 from railspark.operators.stops import SEGMENT
 from railspark.plans.checkpoints import pin, pin_and_measure
@@ -46,6 +47,7 @@ def lot(
 
 def buy_tickets(requests: DataFrame, shop: Snapshot) -> DataFrame:
     """Settle purchases of stored reservations. Returns `purchase_verdicts`."""
+    shop = around_purchases(shop, requests)
     return purchase_verdicts(settle(with_purchase_facts(stored_attempts(requests, shop), shop)))
 
 

@@ -24,6 +24,7 @@ from railspark.operators.booking.purchases import (
     stored_attempts,
     with_purchase_facts,
 )
+from railspark.operators.narrowing import around_purchases
 from railspark.plans.checkpoints import pin
 from railspark.sources.snapshot import Snapshot
 
@@ -41,12 +42,12 @@ def replay_bookings(holds: DataFrame, purchases: DataFrame, shop: Snapshot) -> B
     A purchase is for its stored `reservation_id` or, if it has none, for the reservation that its
     `hold_request_id` creates among these holds.
     """
-    attempts = with_purchase_facts(all_attempts(holds, purchases, shop), shop)
-    return settle_together(holds, attempts, stored_claims(holds, shop))
+    return settle_together(holds, all_attempts(holds, purchases, shop), stored_claims(holds, shop))
 
 
 def all_attempts(holds: DataFrame, purchases: DataFrame, shop: Snapshot) -> DataFrame:
-    """The attempts on stored reservations, and those on holds as if each were granted."""
+    """Attempts with purchase facts: on stored reservations, and on holds as if all were granted."""
+    shop = around_purchases(shop, purchases, holds)
     on_new_hold = F.col("reservation_id").isNull() & F.col("hold_request_id").isNotNull()
     offers = holds.withColumns({"status": F.lit(HELD), "expires_at": hold_expiry()}).select(
         F.col("request_id").alias("hold_request_id"), *OFFER, request_turn().alias("held_from")
@@ -58,7 +59,8 @@ def all_attempts(holds: DataFrame, purchases: DataFrame, shop: Snapshot) -> Data
         .select("*", lot(hold="hold_request_id"))
         .drop("held_from")
     )
-    return stored_attempts(purchases.where(~on_new_hold), shop).unionByName(on_holds)
+    on_stored = stored_attempts(purchases.where(~on_new_hold), shop)
+    return with_purchase_facts(on_stored.unionByName(on_holds), shop)
 
 
 def stored_claims(holds: DataFrame, shop: Snapshot) -> DataFrame:

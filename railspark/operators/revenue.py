@@ -81,11 +81,11 @@ def sale_month() -> Column:
     return month_of("ticket_created_at").cast("timestamp_ntz").alias("sale_month")
 
 
-def monthly_figures(tickets: Column, passengers: Column) -> list[Column]:
-    """The aggregates of a month, given the two that a stream has to count in its own way."""
+def monthly_figures(passengers: Column) -> list[Column]:
+    """The aggregates of a month, given the one that a stream has to count in its own way."""
     paid_price = F.when(is_paid(), F.col("ticket_price"))
     return [
-        tickets.alias("total_tickets"),
+        F.count("*").alias("total_tickets"),
         F.count_if(is_paid()).alias("paid_tickets"),
         F.count_if(is_refunded()).alias("refunded_tickets"),
         F.sum(paid_price).alias("revenue"),
@@ -97,5 +97,4 @@ def monthly_figures(tickets: Column, passengers: Column) -> list[Column]:
 
 def monthly_sales(shop: Snapshot) -> DataFrame:
     """Sales, refunds and distinct passengers for every month in which a ticket was sold."""
-    figures = monthly_figures(F.count("*"), F.count_distinct("profile_id"))
-    return shop.ticket.groupBy(sale_month()).agg(*figures)
+    return shop.ticket.groupBy(sale_month()).agg(*monthly_figures(F.count_distinct("profile_id")))

@@ -8,6 +8,7 @@ from railspark.functions.times import plus_minutes
 from railspark.functions.turns import change_turn
 from railspark.functions.verdicts import first_failure, is_accepted, is_true
 from railspark.plans.groups import Groups, Pass, earlier_max, earlier_min
+from railspark.plans.joins import narrowed
 from railspark.sources.snapshot import Snapshot
 
 # How long a directly inserted hold lasts if it names no expiry, and how long it must outlast.
@@ -53,7 +54,7 @@ def check_status_changes(
       status is HELD if the last other change said so, and else what the previous change said.
     """
     turn = change_turn() if turn is None else turn
-    stored = shop.seat_reservation.select(
+    stored = narrowed(shop.seat_reservation, changes.select("reservation_id")).select(
         "reservation_id", F.struct("status", "expires_at").alias("stored")
     )
     new_status, stored_status = F.col("new_status"), F.col("stored.status")

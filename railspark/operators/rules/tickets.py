@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from railspark.functions.turns import change_turn
 from railspark.functions.verdicts import first_failure, is_accepted
+from railspark.operators.narrowing import around_tickets
 from railspark.operators.stops import SEGMENT, with_ends
 from railspark.plans.as_of import with_latest_event
+from railspark.plans.joins import narrowed
 from railspark.sources.snapshot import Snapshot
 
+BATCH_REFUSED = "BATCH_REFUSED"
+
 
 def with_route_facts(segments: DataFrame, shop: Snapshot) -> DataFrame:
     """Add `has_start`, `has_end`, the start stop's `departure_offset` and `travel_departure`."""
@@ -60,6 +64,7 @@ def check_tickets(
 
     With `stop_events`, each sees the routes as they were at its turn instead of as stored.
     """
+    shop = around_tickets(shop, changes)
     seats = shop.seat.select("seat_id", F.col("travel_id").alias("seat_travel_id"))
     facts = with_route_facts(changes.join(seats, "seat_id", "left"), shop)
     if stop_events is not None:
@@ -79,14 +84,13 @@ def check_ticket_updates(
     Adds the ticket's `travel_id` as well as the `reason`.
     """
     stored = shop.ticket.select("ticket_id", *SEGMENT, "seat_id", F.lit(True).alias("stored"))
+    stored = narrowed(stored, updates.select("ticket_id"))
+    shop = around_tickets(shop, stored)
     judged = check_tickets(updates.join(stored, "ticket_id", "left"), shop, stop_events)
     reason = F.when(F.col("stored"), F.col("reason")).otherwise("NO_TICKET")
     return judged.select(*updates.columns, "travel_id", reason.alias("reason"))
 
 
-BATCH_REFUSED = "BATCH_REFUSED"
-
-
 def refuse_failed_batches(verdicts: DataFrame) -> DataFrame:
     """Strict mode: reject the valid rows of every batch that has an invalid one."""
     failed = verdicts.where(~is_accepted()).select("batch_id").distinct()

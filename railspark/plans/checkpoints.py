@@ -6,6 +6,9 @@ really is small.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -16,6 +19,8 @@ from railspark.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_block_scratch: ContextVar[str | None] = ContextVar("block_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -35,12 +40,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def pin(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute rows once and return them as a table that lasts as long as the application.
+    """Compute rows once and return them as a written table.
 
+    The table lasts until the enclosing `temporary_pins` block ends, or else the application.
     `reader` is the session that the result belongs to, if not the one that `rows` belongs to.
     """
     spark = reader or rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    scratch = _block_scratch.get() or _application_scratch(spark, shared_folder(spark))
+    path = f"{scratch}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -52,6 +59,17 @@ def pin_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, d
     return pin(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def temporary_pins(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread pins within the block, once the block ends."""
+    with Folder(spark, shared_folder(spark)).scratch() as scratch:
+        token = _block_scratch.set(scratch)
+        try:
+            yield
+        finally:
+            _block_scratch.reset(token)
+
+
 @cache
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).create_temporary_folder("scratch")
+def _application_scratch(spark: SparkSession, parent: str) -> str:
+    return Folder(spark, parent).application_scratch()

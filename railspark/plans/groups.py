@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railspark.plans.checkpoints import pin
+from railspark.plans.checkpoints import pin, pin_and_measure
 
 MAX_GROUP_ROWS_SETTING = "spark.railspark.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -91,11 +91,8 @@ class Groups:
         self.limit = limit or max_group_rows(rows.sparkSession)
         sizes = rows.groupBy(*keys).count()
         hot = sizes.where(F.col("count") > self.limit).select(F.struct(*keys).alias("_hot_key"))
-        self._hot_keys = None if hot.isEmpty() else pin(hot)
-
-    @property
-    def any_hot(self) -> bool:
-        return self._hot_keys is not None
+        self._hot_keys, found = pin_and_measure(hot, keys=F.count("*"))
+        self.any_hot: bool = found["keys"] > 0
 
     def apply(
         self,

@@ -1,7 +1,9 @@
-"""Joins that stay even when one key holds a large share of the rows."""
+"""Joins that stay cheap when one key is hot, or one side is far smaller than the other."""
 
 from pyspark.sql import DataFrame
 
+from railspark.plans.checkpoints import pin
+
 
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare a table that was just grouped or joined by a key for a join on that same key.
@@ -17,3 +19,21 @@ def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of `keys` in all of its columns. Null keys match nothing."""
     wanted = splittable(keys.dropna().distinct())
     return rows.join(wanted, keys.columns, "left_semi").select(rows.columns)
+
+
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A stand-in for `table` in which to look up `keys`: it has at least their rows.
+
+    A left join from a few rows to a large table shuffles the whole table, since the left side of
+    such a join cannot be broadcast. If the keys are within the broadcast threshold and the table is
+    not, the matching rows are fetched in one scan instead. Otherwise the table is left as it is.
+    """
+    if _fits_broadcast(table) or not _fits_broadcast(keys):
+        return table
+    return pin(table.join(keys, keys.columns, "left_semi").select(table.columns))
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Spark's own test for a broadcast join, on its estimate from the sizes of the files."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

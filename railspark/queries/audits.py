@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railspark.operators import audits, reseating, trips
+from railspark.operators import audits, disruptions, reseating, trips
 from railspark.sources.snapshot import Snapshot
 
 
@@ -16,6 +16,16 @@ def audit_routes(spark: SparkSession, folder: str) -> DataFrame:
     return audits.audit_routes(Snapshot.open(spark, folder))
 
 
+def lookalike_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The stations that are probably another one stored under a different spelling."""
+    return audits.lookalike_stations(Snapshot.open(spark, folder))
+
+
+def outdated_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """The paid tickets that no longer match the timetable, with the email to notify."""
+    return disruptions.outdated_tickets(Snapshot.open(spark, folder))
+
+
 def double_sold_seats(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of purchases that share a seat on some stretch."""
     return audits.double_sold_seats(Snapshot.open(spark, folder))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from railspark.functions.verdicts import if_accepted
 from railspark.jobs import changes
+from railspark.operators import disruptions
 from railspark.operators.rules import reservations, routes, tickets
 from railspark.operators.rules.merging import with_change_counts
 from railspark.queries.inputs import entries, new_store
@@ -46,6 +47,12 @@ def check_route_changes(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.select("change_id", "travel_id", "change_kind", "reason")
 
 
+def route_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The paid tickets whose stops the logged route changes would remove, replace or retime."""
+    edits = entries(spark, folder, logs.ROUTE_CHANGE)
+    return disruptions.route_change_impact(edits, Snapshot.open(spark, folder))
+
+
 def append_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Append the valid inserted tickets, and return every insert's outcome."""
     store = new_store(spark, folder)

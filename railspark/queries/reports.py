@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.jobs import publishing, summaries
-from railspark.operators import rankings, views
+from railspark.operators import rankings, revenue, views
 from railspark.queries.inputs import AS_OF, new_store
 from railspark.sources.snapshot import Snapshot, read_table
 
@@ -111,6 +111,21 @@ def profile_spending(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.profile_spending(Snapshot.open(spark, folder))
 
 
+def travel_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid sales and price statistics for every travel, computed now and not stored."""
+    return revenue.travel_revenue(Snapshot.open(spark, folder))
+
+
+def popular_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid sales for every pair of stations, computed now and not stored."""
+    return revenue.popular_connections(Snapshot.open(spark, folder))
+
+
+def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, refunds and passengers for every month, computed now and not stored."""
+    return revenue.monthly_sales(Snapshot.open(spark, folder))
+
+
 def materialize_travel_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Store paid sales for every travel, and read them back, latest departure first."""
     stored = _materialized(spark, folder, summaries.TRAVEL_REVENUE)

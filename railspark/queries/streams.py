@@ -1,6 +1,7 @@
 """The stream jobs, run to the end over a folder's stored rows."""
 
 import logging
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from railspark.streaming.statistics import MonthlySales, SearchDemand
 
 logger = logging.getLogger(__name__)
 
+Job = TypeVar("Job", bound=StreamJob)
+
 
 def stream_check_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every incoming ticket, given as it arrives."""
@@ -71,9 +74,7 @@ def stream_search_demand(spark: SparkSession, folder: str) -> DataFrame:
     return job.store.read(job.TABLE)
 
 
-def _run[Job: StreamJob](
-    job_type: type[Job], spark: SparkSession, folder: str, time: str = "received_at"
-) -> Job:
+def _run(job_type: type[Job], spark: SparkSession, folder: str, time: str = "received_at") -> Job:
     job = job_type(new_store(spark, folder))
     backfill(job, read_table(spark, folder, job.reads), time)
     return job

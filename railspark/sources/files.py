@@ -3,8 +3,11 @@
 PySpark has no API for these, so this is the one module that calls Hadoop's directly.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -44,9 +47,22 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def create_temporary_folder(self, prefix: str) -> str:
+    def application_scratch(self) -> str:
         """Create a subfolder under a new name, which is removed when the application ends."""
-        folder = self._new_path(self._path, f"{prefix}-{uuid4().hex}")
-        self._fs.mkdirs(folder)
-        self._fs.deleteOnExit(folder)
-        return folder.toString()
+        created = self._create_scratch()
+        self._fs.deleteOnExit(created)
+        return created.toString()
+
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """Create a subfolder under a new name, which is removed when the block ends."""
+        created = self._create_scratch()
+        try:
+            yield created.toString()
+        finally:
+            self._fs.delete(created, True)
+
+    def _create_scratch(self) -> JavaObject:
+        created = self._new_path(self._path, f"scratch-{uuid4().hex}")
+        self._fs.mkdirs(created)
+        return created

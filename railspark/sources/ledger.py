@@ -6,6 +6,7 @@ again in a later log. Batch and stream jobs share the ledgers.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from railspark.functions.verdicts import is_accepted
 from railspark.sources.logs import EntryKind
@@ -13,7 +14,7 @@ from railspark.sources.store import Append, Store
 
 
 class Ledger:
-    """The outcomes of one kind of entry: `<kind>_accepted`, and the quarantine `<kind>_rejected`."""
+    """One kind's outcomes: the table `<kind>_accepted`, and the quarantine `<kind>_rejected`."""
 
     def __init__(self, store: Store, kind: EntryKind):
         self._store = store
@@ -38,7 +39,9 @@ class Ledger:
         """The entries that have no outcome yet."""
         if not self.started:
             return entries
-        return entries.join(self.outcomes(), self._kind.log.id_column, "left_anti")
+        # Copies of a call share its time of arrival, so the files of older outcomes are skipped.
+        recent = F.col("received_at") >= entries.agg(F.min("received_at")).scalar()
+        return entries.join(self.outcomes().where(recent), self._kind.log.id_column, "left_anti")
 
     def pending(self, log: DataFrame) -> DataFrame:
         """The distinct entries of a log that have no outcome yet."""

@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -43,13 +43,14 @@ class Replace:
 
 @dataclass(frozen=True)
 class Rewrite:
-    """Pass a table through `change`, which may add any rows but alter only those of `keys`.
+    """Pass a table through `change`, which may add any rows but alter only the `affected` ones.
 
-    Only the files that hold one of the keys are read and written again. A null key matches a null.
+    Those are given by a condition, or by a table of keys in which a null matches a null. Only the
+    files that hold an affected row are written again.
     """
 
     table: str
-    keys: DataFrame
+    affected: Column | DataFrame
     change: Callable[[DataFrame], DataFrame]
 
 
@@ -58,7 +59,7 @@ Write = Append | Replace | Rewrite
 
 def delete(table: str, keys: DataFrame) -> Rewrite:
     """Remove the rows that equal a row of `keys` in all of its columns."""
-    return Rewrite(table, keys, lambda stored: _without(stored, keys))
+    return Rewrite(table, keys, lambda stored: _match(stored, keys, "anti"))
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,7 @@ class Store:
         if not self.has(table):
             return Append(table, rows)
         keys = rows.select(*key)
-        return Rewrite(table, keys, lambda stored: _without(stored, keys).unionByName(rows))
+        return Rewrite(table, keys, lambda stored: _match(stored, keys, "anti").unionByName(rows))
 
     def publish(self, *writes: Write, marks: dict[str, Any] | None = None) -> None:
         """Carry out the writes, at most one for each table, and make them visible at once."""
@@ -162,7 +163,7 @@ class Store:
         entry = self._state["tables"].get(write.table)
         schema = entry["schema"] if entry else _ddl(write.rows)
         if isinstance(write, Rewrite):
-            kept, touched = self._split_files(self.read(write.table), write.keys)
+            kept, touched = _split_files(self.read(write.table), write.affected)
             rows = write.change(self._scan(schema, touched))
         else:
             kept = entry["paths"] if entry and isinstance(write, Append) else []
@@ -178,32 +179,20 @@ class Store:
         rows.write.parquet(folder)
         return _Written({"schema": schema, "paths": [*kept, folder]}, ids and ids.get["last"])
 
-    @staticmethod
-    def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
-        """The files that hold none of the keys, and those that do. Empty files are in neither."""
-        files = (
-            stored.select(*keys.columns, F.col("_metadata.file_path").alias("path"))
-            .join(_wanted(keys), _is_wanted(keys), "left")
-            .groupBy("path")
-            .agg(F.count("_wanted").alias("matches"))
-            .collect()
-        )
-        return (
-            sorted(unquote(file.path) for file in files if not file.matches),
-            sorted(unquote(file.path) for file in files if file.matches),
-        )
-
-
-def _wanted(keys: DataFrame) -> DataFrame:
-    return keys.distinct().select(F.struct(*keys.columns).alias("_wanted"))
-
 
-def _is_wanted(keys: DataFrame) -> Column:
-    return F.struct(*keys.columns) == F.col("_wanted")
+def _split_files(stored: DataFrame, affected: Column | DataFrame) -> tuple[list[str], list[str]]:
+    """The files of a table that hold no affected row, and those that do."""
+    rows = stored.withColumn("_file", F.col("_metadata.file_path"))
+    rows = rows.where(affected) if isinstance(affected, Column) else _match(rows, affected, "semi")
+    touched = {urlsplit(file) for (file,) in rows.select("_file").distinct().collect()}
+    files = {urlsplit(file): unquote(file) for file in sorted(stored.inputFiles())}
+    rewritten = [files.pop(file) for file in sorted(touched)]
+    return list(files.values()), rewritten
 
 
-def _without(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    return stored.join(_wanted(keys), _is_wanted(keys), "left_anti")
+def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    key = F.struct(*keys.columns)
+    return rows.join(keys.distinct().select(key.alias("_key")), key == F.col("_key"), how)
 
 
 def _ddl(rows: DataFrame) -> str:

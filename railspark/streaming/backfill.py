@@ -2,10 +2,11 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.functions.times import epoch_seconds
+from railspark.sources.files import Folder
 from railspark.streaming.job import StreamJob, read_stream
 
 
@@ -13,16 +14,29 @@ def backfill(job: StreamJob, rows: DataFrame, time: str = "received_at", batches
     """Deliver rows to a job in `time` order, in batches of about equal size, and finish it.
 
     The job is stopped after each delivery and resumed from its checkpoint for the next, so it can
-    never pick up a later batch's files before an earlier one's.
+    never pick up a later batch's files before an earlier one's. After a failure, calling this
+    again carries on behind the last delivery.
     """
-    inbox = f"{job.store.root}/_inbox/{job.name}"
+    spark, inbox = job.store.spark, f"{job.store.root}/_inbox/{job.name}"
+
+    def catch_up() -> None:
+        job.start(read_stream(spark, inbox, job.reads, recursiveFileLookup=True)).awaitTermination()
+
     second = F.zeroifnull(epoch_seconds(time))
+    if (delivered := _delivered_until(spark, inbox)) is not None:
+        rows = rows.where(second > delivered)
+        catch_up()
     shares = [(number + 1) / batches for number in range(batches)]
-    ends = rows.agg(F.percentile_approx(second, shares)).first()[0] or [0]
-    remaining = F.lit(True)
+    ends = rows.agg(F.percentile_approx(second, shares)).first()[0] or [delivered or 0]
     for end in sorted(set(ends)):
-        rows.where(remaining & (second <= end)).write.parquet(f"{inbox}/{uuid4().hex}")
-        stream = read_stream(job.store.spark, inbox, job.reads, recursiveFileLookup=True)
-        job.start(stream).awaitTermination()
-        remaining = second > end
+        rows.where(second <= end).write.parquet(f"{inbox}/{end}_{uuid4().hex}")
+        catch_up()
+        rows = rows.where(second > end)
     job.finish()
+
+
+def _delivered_until(spark: SparkSession, inbox: str) -> int | None:
+    """The last second that a complete delivery covers. Its folder's name starts with it."""
+    names = Folder(spark, inbox).names()
+    complete = [name for name in names if "_SUCCESS" in Folder(spark, f"{inbox}/{name}").names()]
+    return max((int(name.split("_")[0]) for name in complete), default=None)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railspark.functions.times import plus_minutes
 from railspark.functions.verdicts import is_true
-from railspark.plans.checkpoints import pin, pin_and_measure
+from railspark.plans.checkpoints import pin, pin_and_measure, temporary_pins
 from railspark.sources.ledger import Ledger
 from railspark.sources.logs import EntryKind
 from railspark.sources.schemas import SCHEMAS
@@ -55,7 +55,7 @@ class StreamJob(ABC):
         )
 
     def finish(self) -> None:
-        """Decide whatever still waits for stragglers. Call this once the input has ended."""
+        """Decide whatever still waits for stragglers, once the input has ended for good."""
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -66,11 +66,12 @@ class StreamJob(ABC):
         """Publish what one batch of prepared rows changes, together with the `marks`."""
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        # Even a batch that is skipped must be computed, or Spark could not commit its own state.
-        rows = pin(batch, reader=self.store.spark)
         mark = f"{self.name} batch"
-        if number > self.store.mark(mark, -1):
-            self.apply(rows, {mark: number})
+        with temporary_pins(self.store.spark):
+            # Even a batch that is skipped must be computed, or Spark cannot commit its own state.
+            rows = pin(batch, reader=self.store.spark)
+            if number > self.store.mark(mark, -1):
+                self.apply(rows, {mark: number})
 
 
 class WaitingJob(StreamJob):
@@ -97,24 +98,22 @@ class WaitingJob(StreamJob):
 
     def apply(self, batch: DataFrame, marks: dict[str, Any]) -> None:
         time = self.kind.log.time_column
-        mark = f"{self.name} horizon"
-        old_horizon = _time(self.store.mark(mark))
-        rows = self.unseen(batch).withColumn(
-            "late", is_late(time) | is_true(F.col(time) < old_horizon)
-        )
+        rows = self.unseen(batch)
+        if self.store.mark(self._horizon_mark) == END_OF_TIME and not rows.isEmpty():
+            raise RuntimeError(f"{self.name} was finished, but more calls have arrived")
+        old_horizon = _time(self.store.mark(self._horizon_mark))
+        rows = rows.withColumn("late", is_late(time) | is_true(F.col(time) < old_horizon))
         if self.store.has(self.waiting_table):
             rows = rows.unionByName(self.store.read(self.waiting_table))
         reached = plus_minutes(F.max("received_at"), -ALLOWED_DELAY_MINUTES)
         rows, found = pin_and_measure(
             rows.distinct(), horizon=F.greatest(old_horizon, reached).cast("string")
         )
-        self._advance(rows, found["horizon"], marks | {mark: found["horizon"]})
+        self._advance(rows, found["horizon"], marks)
 
     def finish(self) -> None:
         if self.store.has(self.waiting_table):
-            waiting = self.store.read(self.waiting_table)
-            if not waiting.isEmpty():
-                self._advance(waiting, END_OF_TIME, {})
+            self._advance(self.store.read(self.waiting_table), END_OF_TIME, {})
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The rows of a batch that are not copies of calls already dealt with."""
@@ -126,13 +125,17 @@ class WaitingJob(StreamJob):
     ) -> tuple[list[Write], DataFrame]:
         """The writes that are final at the horizon, and the calls that must go on waiting."""
 
+    @property
+    def _horizon_mark(self) -> str:
+        return f"{self.name} horizon"
+
     def _advance(self, rows: DataFrame, horizon: str | None, marks: dict[str, Any]) -> None:
         late = F.col("late")
         writes, waiting = self.decide(
             rows.where(~late).drop("late"), rows.where(late).drop("late"), _time(horizon)
         )
         waiting = Replace(self.waiting_table, waiting.withColumn("late", F.lit(False)))
-        self.store.publish(*writes, waiting, marks=marks)
+        self.store.publish(*writes, waiting, marks=marks | {self._horizon_mark: horizon})
 
 
 class SettlingJob(WaitingJob):

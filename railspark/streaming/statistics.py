@@ -17,9 +17,10 @@ from railspark.streaming.job import ALLOWED_DELAY_MINUTES, StreamJob, is_late
 class MonthlySales(StreamJob):
     """Upserts the months that each batch of tickets changes into `TABLE`.
 
-    A stream cannot count distinct values. So a passenger's first ticket of a month is followed by
-    one extra row, and those rows are counted. The state is keyed by month and passenger, and so
-    spreads over the cluster. It has no watermark, because a ticket counts however late it comes.
+    A stream cannot count distinct values. So every ticket is aggregated twice, for its month and
+    for its passenger in that month, and a passenger whose tickets all came in the current batch is
+    added to the month's count. The state spreads over the cluster, and a hot passenger is combined
+    before the shuffle. There is no watermark, because a ticket counts however late it comes.
     """
 
     name = "monthly_sales"
@@ -28,16 +29,29 @@ class MonthlySales(StreamJob):
     TABLE = "running_monthly_sales"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        tickets = stream.select(sale_month(), "ticket_id", "ticket_status", "ticket_price")
-        passengers = stream.select(sale_month(), "profile_id").dropDuplicates()
+        nobody_and_holder = F.array_distinct(F.array(F.lit(None), "profile_id"))
+        is_new = F.col("passenger").isNotNull() & (F.min("batch_time") == F.max("batch_time"))
         return (
-            tickets.unionByName(passengers, allowMissingColumns=True)
-            .groupBy("sale_month")
-            .agg(*monthly_figures(F.count("ticket_id"), F.count("profile_id")))
+            stream.withColumn("batch_time", F.current_timestamp())
+            .withColumn("passenger", F.explode(nobody_and_holder))
+            .groupBy(sale_month(), "passenger")
+            .agg(*monthly_figures(passengers=is_new.cast("bigint")))
         )
 
     def apply(self, batch: DataFrame, marks: dict[str, Any]) -> None:
-        self.store.publish(self.store.upsert(self.TABLE, batch, "sale_month"), marks=marks)
+        counts = batch.select("sale_month", "unique_passengers")
+        if self.store.has(self.TABLE):
+            counts = counts.union(self.store.read(self.TABLE).select(counts.columns))
+        totals = counts.groupBy(F.col("sale_month").alias("month")).agg(
+            F.sum("unique_passengers").alias("total")
+        )
+        months = (
+            batch.where(F.col("passenger").isNull())
+            .join(totals, F.col("sale_month").eqNullSafe(F.col("month")))
+            .withColumn("unique_passengers", F.col("total"))
+            .drop("passenger", "month", "total")
+        )
+        self.store.publish(self.store.upsert(self.TABLE, pin(months), "sale_month"), marks=marks)
 
 
 class SearchDemand(StreamJob):

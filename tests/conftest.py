@@ -91,3 +91,9 @@ def hot_keys(configure):
     configure(
         {MAX_GROUP_ROWS_SETTING: "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     )
+
+
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Makes every table count as too large to broadcast, and every column of keys as small."""
+    monkeypatch.setattr("railspark.plans.joins._fits_broadcast", lambda df: len(df.columns) == 1)

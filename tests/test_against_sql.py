@@ -10,14 +10,20 @@ from railspark.sources.schemas import SCHEMAS
 from tests.support.tables import assert_same_rows
 
 SQL_FOLDER = resources.files("railspark.queries") / "sql"
-STATED = sorted(file.name.removesuffix(".sql") for file in SQL_FOLDER.iterdir())
+# Each query with the name of its statement. Stored and streamed summaries share the plain one's.
+STATED = {file.stem: file.stem for file in sorted(SQL_FOLDER.iterdir())} | {
+    "materialize_travel_revenue": "travel_revenue",
+    "materialize_popular_connections": "popular_connections",
+    "materialize_monthly_sales": "monthly_sales",
+    "stream_monthly_sales": "monthly_sales",
+}
 
 
 def assert_matches_sql(spark, folder, name):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        cursor = database.execute(reference_sql(name))
+        cursor = database.execute(reference_sql(STATED[name]))
         columns = [column[0] for column in cursor.description]
         expected = [dict(zip(columns, row)) for row in cursor.fetchall()]
     result = all_queries()[name](spark, folder)

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 import pytest
 
-from railspark import Snapshot, read_table
+from railspark import Snapshot, Store, read_table
 from railspark.jobs import housekeeping, publishing, summaries
 from railspark.operators import lookups, revenue
 from railspark.operators.views import VIEWS
@@ -46,6 +46,15 @@ def test_views_without_a_fixed_clock_use_the_present(spark, tmp_path):
     assert spark.table("v_seat_occupancy").first().active_holds == 1
 
 
+def test_session_views_over_a_store(spark, messy, tmp_path):
+    session = spark.newSession()
+    store = Store(session, str(tmp_path), messy)
+    housekeeping.purge_travels(store)
+    publishing.register_views(store.snapshot(), AS_OF)
+    assert session.sql("SELECT * FROM query_a5").collect() == [(0, None)]
+    assert not spark.catalog.tableExists("query_a5")
+
+
 def test_somebody_elses_table_is_left_alone(spark, messy):
     spark.range(3).write.saveAsTable("shop_station")
     with pytest.raises(ValueError, match="shop_station"):

@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from railspark.operators.booking.balances import with_balance_before
-from railspark.plans.checkpoints import pin, shared_folder
+from railspark.plans.checkpoints import pin, shared_folder, temporary_pins
 from railspark.plans.groups import Groups, Pass, earlier_max, earlier_sum, earlier_values
+from railspark.plans.joins import narrowed
 from railspark.plans.numbering import number_rows
 
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -69,6 +70,22 @@ def test_pinned_rows_lie_in_the_configured_folder(spark):
     assert Path(file.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_temporary_pins_are_removed_and_others_stay(spark):
+    kept = pin(spark.range(1, numPartitions=1))
+    with temporary_pins(spark):
+        (file,) = pin(kept).inputFiles()
+    assert not Path(file.removeprefix("file://")).exists()
+    assert pin(kept).count() == 1
+
+
+def test_a_table_is_narrowed_only_by_keys_that_fit_a_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    few, some, many = spark.range(3), spark.range(30), spark.range(3000)
+    assert narrowed(many, few).count() == 3
+    assert narrowed(many, spark.range(2000)) is many
+    assert narrowed(some, few) is some
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,6 +1,7 @@
 """The jobs that apply logged calls agree with taking the calls one at a time."""
 
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from railspark.sources.ledger import Ledger
 from railspark.sources.snapshot import Snapshot
 from tests.support.model import Model, calls
 from tests.support.stores import assert_same_tables
-from tests.support.tables import assert_same_rows, at, load, only, rows_of
+from tests.support.tables import assert_same_rows, at, load, only, rows_of, write_tables
 
 JOBS = {
     "reserve_seats": (bookings.reserve_seats, [logs.HOLD]),
@@ -64,6 +65,14 @@ def test_job_with_hot_keys(spark, messy, open_store, hot_keys, name):
     assert_store_matches(store, messy, kinds)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_job_on_narrowed_tables(spark, messy, open_store, large_tables, name):
+    job, kinds = JOBS[name]
+    store = open_store(messy)
+    job(store, read_table(spark, messy, kinds[0].log.table))
+    assert_store_matches(store, messy, kinds)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_applies_nothing_twice(spark, messy, open_store, monkeypatch, name):
     """The first part of the log, then a run that dies just before publishing, then all of it."""
@@ -202,6 +211,46 @@ def test_route_changes(spark, folder):
     assert_same_rows(change_queries.apply_route_changes(spark, folder), stops)
 
 
+def test_route_change_impact(spark, folder):
+    before, (after, _) = Model(folder), modelled(folder, logs.ROUTE_CHANGE)
+
+    def effect(travel, number, offset):
+        old, new = (model.routes[travel].get(number) for model in (before, after))
+        if not old or not new:
+            return old and "REMOVED"
+        if old["travel_station_stop_id"] != new["travel_station_stop_id"]:
+            return "REPLACED"
+        return "RETIMED" if old[offset] != new[offset] else None
+
+    paid = [ticket for ticket in before.tickets.values() if ticket["ticket_status"] == "PAID"]
+    for ticket in paid:
+        for end, offset in (("start", "departure_offset"), ("end", "arrival_offset")):
+            stop = ticket[f"{end}_stop_number"]
+            ticket[f"{end}_effect"] = effect(ticket["travel_id"], stop, offset)
+    affected = [ticket for ticket in paid if ticket["start_effect"] or ticket["end_effect"]]
+    result = change_queries.route_change_impact(spark, folder)
+    assert affected
+    assert_same_rows(result, only(affected, *result.columns))
+
+
+def test_a_refusal_is_handed_down_a_long_chain_of_buyers(spark, tmp_path):
+    """Each account can afford one ticket, and asks for its neighbour's hold before its own."""
+    asks = [(user, wanted) for user in range(1, 13) for wanted in (user - 1, user)]
+    folder = write_tables(
+        tmp_path,
+        travel_route=[(1, 1), (1, 2)],
+        seat=[(1, 1)],
+        user_account=[(user, None, None, Decimal(10)) for user in range(1, 13)],
+        seat_reservation=[(number, 1, 1, "HELD", 1, 2) for number in range(1, 13)],
+        booking_request=[
+            (number, at(0), at(0), "BUY", None, None, None, None, *ask)
+            for number, ask in enumerate(asks)
+        ],
+    )
+    outcomes = sorted(booking_queries.buy_tickets(spark, folder).collect())
+    assert [row.reason is None for row in outcomes] == [user == wanted for user, wanted in asks]
+
+
 def test_a_much_edited_route_is_walked_in_waves(spark, messy, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     edits = logs.ROUTE_CHANGE.entries(read_table(spark, messy, "row_change"))
