@@ -162,6 +162,7 @@ def _change(dice: _Dice) -> dict:
         "new_status": dice.status("PAID"),
     }
     refund = {"ticket_id": dice.id_of(80), "new_status": dice.status("REFUNDED", "PAID")}
+    update = {"reservation_id": dice.id_of(40), "new_status": status}
     hold = dice.claim() | {"expires_at": dice.choice([None, at(dice.randint(0, 60))])}
     stop = {
         "travel_id": dice.choice([dice.id_of(8), 17]),
@@ -176,7 +177,7 @@ def _change(dice: _Dice) -> dict:
             ("ticket", "INSERT", ticket),
             ("ticket", "UPDATE", refund),
             ("seat_reservation", "INSERT", hold | {"new_status": status}),
-            ("seat_reservation", "UPDATE", {"reservation_id": dice.id_of(40), "new_status": status}),
+            ("seat_reservation", "UPDATE", update),
             *(("travel_route", kind, stop) for kind in ("INSERT", "UPDATE", "DELETE")),
         ]
     )

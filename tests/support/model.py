@@ -113,7 +113,8 @@ class Model:
             return fault
         account["user_balance"] -= price
         boards = plus(self.departures.get(travel), self.routes[travel][start]["departure_offset"])
-        call.update(ticket_price=price, balance_after=account["user_balance"], departure_date=boards)
+        call["balance_after"] = account["user_balance"]
+        call.update(ticket_price=price, departure_date=boards)
         held.update(status="PURCHASED", ticket_id=("purchase", call["entry_id"]))
         return self._issue(call | ticket, price, "PAID")
 

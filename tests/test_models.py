@@ -18,6 +18,7 @@ from tests.support.model import Model
 from tests.support.tables import assert_same_rows, by, load, only, rows_of
 
 CUTOFF = TRAINING_CUTOFF
+SETTLED = {"PAID", "REFUNDED"}
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,7 @@ def test_refunds_are_predicted(spark, history):
     ("cases_of", "table", "created", "status", "statuses"),
     [
         (outcomes.hold_cases, "seat_reservation", "created_at", "status", None),
-        (outcomes.refund_cases, "ticket", "ticket_created_at", "ticket_status", {"PAID", "REFUNDED"}),
+        (outcomes.refund_cases, "ticket", "ticket_created_at", "ticket_status", SETTLED),
     ],
 )
 def test_every_later_case_is_scored_without_its_outcome(
@@ -115,7 +116,7 @@ def test_segments_are_tight_and_repeatable(spark, history, configure):
 
 
 def test_segment_figures(spark, folder):
-    bought = defaultdict(list)
+    bought, today = defaultdict(list), AS_OF.date()
     for ticket in load(folder, "ticket"):
         if ticket["ticket_status"] == "PAID" and ticket["ticket_created_at"]:
             bought[ticket["profile_id"]].append(ticket)
@@ -124,7 +125,7 @@ def test_segment_figures(spark, folder):
             "profile_id": profile,
             "tickets": len(tickets),
             "total_spent": sum((t["ticket_price"] or 0 for t in tickets), Decimal("0.00")),
-            "days_since_last": min(AS_OF.date() - t["ticket_created_at"].date() for t in tickets).days,
+            "days_since_last": min(today - t["ticket_created_at"].date() for t in tickets).days,
         }
         for profile, tickets in bought.items()
         if profile is not None

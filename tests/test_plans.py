@@ -55,7 +55,8 @@ def test_debits_skip_what_the_balance_cannot_cover(spark, debits, opening, limit
     rows = [(turn, 1, price, not waived, opening) for turn, (price, waived) in enumerate(debits)]
     schema = "turn int, user_id int, price bigint, due boolean, opening_balance decimal(10,2)"
     frame = pin(spark.createDataFrame(rows, schema).coalesce(1))
-    result = with_balance_before(frame, Groups(frame, "user_id", limit=limit), ["turn"], F.col("due"))
+    accounts = Groups(frame, "user_id", limit=limit)
+    result = with_balance_before(frame, accounts, ["turn"], F.col("due"))
     assert [row.balance_before for row in sorted(result.collect())] == expected
 
 

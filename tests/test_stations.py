@@ -61,7 +61,8 @@ def test_only_strings_in_well_formed_objects_count(spark):
 def test_loading_a_folder_twice(spark, tmp_path, open_store):
     maps = tmp_path / "maps"
     (maps / "north").mkdir(parents=True)
-    (maps / "a.geojson").write_text(collection("Old", "Łąka", indent=1, ensure_ascii=False), "utf-8")
+    many_lines = collection("Old", "Łąka", indent=1, ensure_ascii=False)
+    (maps / "a.geojson").write_text(many_lines, "utf-8")
     (maps / "north" / "b.geojson").write_text(collection("Łąka", "old"))
     (maps / "cut.geojson").write_text(collection("Lost")[:-2])
     (maps / "latin.geojson").write_text(collection("Mühle", ensure_ascii=False), "latin-1")
