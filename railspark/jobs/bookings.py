@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.jobs.changes import accepted_keys
+from railspark.jobs.scope import batch_job
 from railspark.operators.booking import balances, holds, purchases, replay
 from railspark.plans.numbering import number_accepted
 from railspark.sources import logs
@@ -13,6 +14,7 @@ from railspark.sources.store import Append, Rewrite, Store, Write
 REQUEST_ORDER = ["requested_at", "request_id"]
 
 
+@batch_job
 def reserve_seats(store: Store, requests: DataFrame) -> None:
     """Settle the hold requests, and append the granted holds under new ids."""
     ledger = Ledger(store, logs.HOLD)
@@ -20,12 +22,14 @@ def reserve_seats(store: Store, requests: DataFrame) -> None:
     store.publish(*hold_writes(store, outcomes))
 
 
+@batch_job
 def buy_tickets(store: Store, requests: DataFrame) -> None:
     """Settle the purchases of stored reservations. Purchases of hold requests are left pending."""
     pending = Ledger(store, logs.BUY_STORED).pending(requests)
     store.publish(*purchase_writes(store, purchases.buy_tickets(pending, store.snapshot())))
 
 
+@batch_job
 def replay_bookings(store: Store, requests: DataFrame) -> None:
     """Settle holds and purchases together, in the order in which they were made."""
     verdicts = replay.replay_bookings(*pending_bookings(store, requests), store.snapshot())

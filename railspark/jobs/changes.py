@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from railspark.functions.verdicts import is_accepted
+from railspark.jobs.scope import batch_job
 from railspark.operators.rules import reservations, routes, tickets
 from railspark.operators.rules.merging import with_latest_status
 from railspark.plans.checkpoints import pin
@@ -19,6 +20,7 @@ def accepted_keys(verdicts: DataFrame, key: str) -> DataFrame:
     return verdicts.where(is_accepted()).select(key)
 
 
+@batch_job
 def append_tickets(store: Store, changes: DataFrame, strict: bool = False) -> None:
     """Append the valid inserted tickets under new ids, without reservation or payment.
 
@@ -32,6 +34,7 @@ def append_tickets(store: Store, changes: DataFrame, strict: bool = False) -> No
     store.publish(Append("ticket", tickets.inserted_tickets(outcomes)), *ledger.record(outcomes))
 
 
+@batch_job
 def merge_ticket_updates(store: Store, changes: DataFrame) -> None:
     """Merge refunds and other status updates. Balances and reservations stay as they are."""
     ledger = Ledger(store, logs.TICKET_UPDATE)
@@ -44,6 +47,7 @@ def merge_ticket_updates(store: Store, changes: DataFrame) -> None:
     store.publish(merge, *ledger.record(verdicts))
 
 
+@batch_job
 def append_reservations(store: Store, changes: DataFrame) -> None:
     """Append the inserted reservations under new ids, except holds that lapse too soon."""
     ledger = Ledger(store, logs.RESERVATION_INSERT)
@@ -57,6 +61,7 @@ def append_reservations(store: Store, changes: DataFrame) -> None:
     store.publish(inserted, *ledger.record(outcomes))
 
 
+@batch_job
 def merge_reservation_statuses(store: Store, changes: DataFrame) -> None:
     """Merge status changes, except purchases of lapsed holds and changes to a final status."""
     pending = Ledger(store, logs.STATUS_CHANGE).pending(changes)
@@ -75,6 +80,7 @@ def status_change_writes(store: Store, verdicts: DataFrame) -> list[Write]:
     return [merge, *Ledger(store, logs.STATUS_CHANGE).record(verdicts)]
 
 
+@batch_job
 def apply_route_changes(store: Store, changes: DataFrame) -> None:
     """Merge the inserts, updates and deletes of route stops that keep to the numbering rules."""
     pending = Ledger(store, logs.ROUTE_CHANGE).pending(changes)

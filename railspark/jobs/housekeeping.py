@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from railspark.functions.times import instant
+from railspark.jobs.scope import batch_job
 from railspark.operators.rules import reservations
 from railspark.plans.checkpoints import pin
 from railspark.plans.joins import with_key_in
@@ -28,6 +29,7 @@ def expire_lapsed_holds(store: Store, as_of: datetime) -> None:
     )
 
 
+@batch_job
 def purge_travels(store: Store, travels: DataFrame | None = None) -> None:
     """Delete the travels with the given `travel_id`s, and whatever refers to a deleted row.
 

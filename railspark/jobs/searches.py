@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from railspark.jobs.scope import batch_job
 from railspark.operators.search import check_searches, find_connections
 from railspark.plans.checkpoints import pin
 from railspark.sources import logs
@@ -11,6 +12,7 @@ from railspark.sources.store import Append, Store
 CONNECTIONS = "connection"
 
 
+@batch_job
 def answer_searches(store: Store, lookups: DataFrame) -> None:
     """Append the direct trains of new searches to `CONNECTIONS`, and set invalid ones aside."""
     ledger = Ledger(store, logs.SEARCH)

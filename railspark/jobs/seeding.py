@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from railspark.jobs.bookings import debit_write
+from railspark.jobs.scope import batch_job
 from railspark.operators import seeding
 from railspark.operators.booking.balances import debit_accounts
 from railspark.operators.booking.holds import granted_reservations
@@ -18,6 +19,7 @@ SEEDED_BOOKINGS = "seeded_booking"
 OPENING_BALANCES = "seeded_opening_balance"
 
 
+@batch_job
 def seed_timetable(
     store: Store, as_of: datetime, seed: int, travels: int = seeding.TRAVELS
 ) -> None:
@@ -28,6 +30,7 @@ def seed_timetable(
     store.publish(*_replacing(_new_timetable(store.snapshot(), as_of, seed, travels)))
 
 
+@batch_job
 def seed_accounts(
     store: Store, as_of: datetime, seed: int, accounts: int = seeding.ACCOUNTS
 ) -> None:
@@ -44,6 +47,7 @@ def seed_accounts(
     )
 
 
+@batch_job
 def seed_tickets(store: Store, as_of: datetime, seed: int) -> None:
     """Reserve and buy a random seat for every passenger without a ticket.
 
@@ -58,6 +62,7 @@ def seed_tickets(store: Store, as_of: datetime, seed: int) -> None:
     )
 
 
+@batch_job
 def rebuild_sample_database(
     store: Store,
     as_of: datetime,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.functions.verdicts import is_accepted
+from railspark.jobs.scope import batch_job
 from railspark.plans.checkpoints import pin
 from railspark.plans.numbering import number_rows
 from railspark.sources.geojson import parse_map_files, read_map_files, station_names
@@ -17,6 +18,7 @@ def load_station_folder(store: Store, folder: str) -> None:
     load_stations(store, read_map_files(store.spark, folder))
 
 
+@batch_job
 def load_stations(store: Store, files: DataFrame) -> None:
     """Add the names in GeoJSON files, given as `file_name` and `body`, that no station has yet.
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from railspark.jobs.changes import append_tickets, merge_ticket_updates
+from railspark.jobs.scope import batch_job
 from railspark.operators import estimates, revenue
 from railspark.plans.checkpoints import pin
 from railspark.plans.joins import with_key_in
@@ -66,6 +67,7 @@ def materialize(store: Store, summary: Summary) -> None:
     _register(store, summary)
 
 
+@batch_job
 def refresh_travel_revenue(store: Store, changes: DataFrame) -> None:
     """Apply the logged ticket changes, and recompute the revenue of only the travels they touch.
 

@@ -1,7 +1,7 @@
 """The network of stations: what is connected, how far from the hub, and what matters most.
 
 Every algorithm runs as repeated joins, with each step's result pinned. Nothing but a few counts
-reaches the driver.
+is ever collected.
 """
 
 from datetime import datetime

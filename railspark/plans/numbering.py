@@ -15,7 +15,7 @@ def number_rows(
     """Add the column `name`, counting from `first` in an `order` that has no ties.
 
     The rows are range-sorted, counted within each partition and pinned, so the numbers hold
-    through retries. Only one count for each partition goes to the driver.
+    through retries. Only one count for each partition is collected.
     """
     counted = pin(
         rows.orderBy(*order).withColumns(

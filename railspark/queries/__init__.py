@@ -28,6 +28,6 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """The DuckDB statement that returns the same rows as the query `name`."""
     return resources.files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")

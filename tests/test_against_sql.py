@@ -5,7 +5,7 @@ from importlib import resources
 import duckdb
 import pytest
 
-from railspark.queries import all_queries, reference_sql
+from railspark.queries import all_queries, duckdb_statement
 from railspark.sources.schemas import SCHEMAS
 from tests.support.tables import assert_same_rows
 
@@ -23,7 +23,7 @@ def assert_matches_sql(spark, folder, name):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        cursor = database.execute(reference_sql(STATED[name]))
+        cursor = database.execute(duckdb_statement(STATED[name]))
         columns = [column[0] for column in cursor.description]
         expected = [dict(zip(columns, row)) for row in cursor.fetchall()]
     result = all_queries()[name](spark, folder)
