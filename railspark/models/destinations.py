@@ -20,7 +20,7 @@ from railspark.plans.numbering import number_rows
 from railspark.sources.snapshot import Snapshot
 
 FAVOURITES = 3
-NEIGHBOURS = 20
+NEIGHBOURS = 10
 
 
 def recommend_destinations(shop: Snapshot, cutoff: datetime, places: int = 3) -> DataFrame:
@@ -41,9 +41,15 @@ def recommend_destinations(shop: Snapshot, cutoff: datetime, places: int = 3) ->
     unvisited = (
         _liked_by_similar(visits, ranking)
         .unionByName(_most_popular(visits, ranking, places))
+        .unionByName(visits, allowMissingColumns=True)
+        .repartition("profile_id", "station_id")
         .groupBy("profile_id", "station_id")
-        .agg(F.sum("score").alias("score"), F.min("popularity").alias("popularity"))
-        .join(visits, ["profile_id", "station_id"], "left_anti")
+        .agg(
+            F.sum("score").alias("score"),
+            F.min("popularity").alias("popularity"),
+            F.count("visits").alias("visited"),
+        )
+        .where("visited = 0")
     )
     best = _top(unvisited, "profile_id", places, F.desc("score"), "popularity")
     return best.select("profile_id", "place", "station_id")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from railspark.functions.money import MONEY, purchase_price
 from railspark.functions.statuses import HELD, PAID, PURCHASED
-from railspark.functions.times import plus_minutes
 from railspark.functions.turns import request_turn
 from railspark.functions.verdicts import first_failure, if_accepted, is_accepted, is_true
 from railspark.operators.booking.balances import (
@@ -22,7 +21,7 @@ from railspark.operators.booking.balances import (
 )
 from railspark.operators.narrowing import around_purchases
 from railspark.operators.rules.tickets import route_rules, with_route_facts
-from railspark.operators.stops import SEGMENT
+from railspark.operators.stops import SEGMENT, boarding_time
 from railspark.plans.checkpoints import pin, pin_and_measure
 from railspark.plans.groups import Groups, Pass, earlier_max
 from railspark.sources.logs import BUY
@@ -144,11 +143,6 @@ def purchase_verdicts(settled: DataFrame) -> DataFrame:
     )
 
 
-def boarding_time() -> Column:
-    """When the train leaves the start stop; null if the stop has no departure offset."""
-    return plus_minutes("travel_departure", "departure_offset")
-
-
 def issue_tickets(sales: DataFrame) -> DataFrame:
     """The ticket rows of the accepted purchases, which have been given a `ticket_id`."""
     return sales.where(is_accepted()).select(

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railspark.functions.statuses import is_paid
-from railspark.functions.times import plus_minutes
 from railspark.functions.verdicts import first_failure
 from railspark.operators.rules.routes import apply_route_changes, check_route_changes
 from railspark.operators.rules.tickets import with_route_facts
-from railspark.operators.stops import with_ends
+from railspark.operators.stops import boarding_time, with_ends
 from railspark.plans.checkpoints import pin
 from railspark.plans.joins import with_key_in
 from railspark.sources.snapshot import Snapshot
@@ -20,7 +19,7 @@ from railspark.sources.snapshot import Snapshot
 
 def outdated_tickets(shop: Snapshot) -> DataFrame:
     """The paid tickets that have lost a stop or show another boarding time than the timetable."""
-    boards_at = plus_minutes("travel_departure", "departure_offset")
+    boards_at = boarding_time()
     finding = first_failure(
         START_REMOVED=~F.col("has_start"),
         END_REMOVED=~F.col("has_end"),

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railspark.functions.money import MONEY_TOTAL
-from railspark.functions.times import instant, plus_minutes
+from railspark.functions.times import instant
 from railspark.functions.verdicts import is_true
-from railspark.operators.stops import known_stops, legs_between, paid_flows, stops_as
+from railspark.operators.stops import known_stops, legs_between, paid_flows, stops_as, timed_stops
 from railspark.plans.checkpoints import pin, pin_and_measure
 from railspark.plans.joins import splittable
 from railspark.sources.snapshot import Snapshot
@@ -70,15 +70,11 @@ def earliest_arrivals(shop: Snapshot, origin_id: int | None, start: datetime) ->
 
     Changes take no time, and waiting and the number of rides are unlimited.
     """
-    stops = known_stops(shop).join(shop.travel, "travel_id")
-    stops = stops.select(
-        "travel_id",
-        "travel_stop_number",
-        _STATION,
-        plus_minutes("travel_departure", "departure_offset").alias("boards_at"),
-        plus_minutes("travel_departure", "arrival_offset").alias("arrives_at"),
+    stops = pin(
+        timed_stops(shop.replacing(travel_route=known_stops(shop)))
+        .where(F.greatest("boards_at", "arrives_at") >= instant(start))
+        .select("travel_id", "travel_stop_number", _STATION, "boards_at", "arrives_at")
     )
-    stops = pin(stops.where(F.greatest("boards_at", "arrives_at") >= instant(start)))
     catchable = F.col("boards_at").between(F.col("cost"), F.col("arrives_at"))
     reached = _least_costs(
         _origin(shop, origin_id, instant(start)),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from railspark.functions.statuses import is_paid
+from railspark.functions.times import plus_minutes
 from railspark.sources.snapshot import Snapshot
 
 SEGMENT = ["travel_id", "start_stop_number", "end_stop_number"]
@@ -22,6 +23,18 @@ def along_route() -> WindowSpec:
     return Window.partitionBy("travel_id").orderBy("travel_stop_number")
 
 
+def boarding_time() -> Column:
+    """When a travel leaves a stop; null if the stop has no departure offset."""
+    return plus_minutes("travel_departure", "departure_offset")
+
+
+def timed_stops(shop: Snapshot) -> DataFrame:
+    """The stops of existing travels, with the travel's columns, `boards_at` and `arrives_at`."""
+    arrival = plus_minutes("travel_departure", "arrival_offset")
+    stops = shop.travel_route.join(shop.travel, "travel_id")
+    return stops.withColumns({"boards_at": boarding_time(), "arrives_at": arrival})
+
+
 def stops_as(route: DataFrame, number: str, columns: StopColumns) -> DataFrame:
     """Route stops keyed by `travel_id` and `number`, with `columns` under new names."""
     named = [

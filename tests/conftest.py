@@ -10,11 +10,13 @@ from railspark.plans.groups import MAX_GROUP_ROWS_SETTING
 from tests.support.messy import messy_tables
 from tests.support.tables import write_tables
 
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="messy-1,sf0.001",
+        default="messy-1",
         help="comma-separated sets of tables: folders in TEST_DATA_DIR, or messy-<seed>",
     )
 
@@ -31,6 +33,7 @@ def spark(tmp_path_factory):
     root = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.checkpoint.dir": str(root / "checkpoints"),
+        "spark.driver.extraJavaOptions": QUICK_START_JVM,
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",

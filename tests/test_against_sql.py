@@ -37,6 +37,11 @@ def test_query_matches_its_sql(spark, folder, name):
     assert_matches_sql(spark, folder, name)
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql_on_the_sample_shop(spark, data_dir, name):
+    assert_matches_sql(spark, str(data_dir / "sf0.001"), name)
+
+
 @pytest.mark.parametrize("name", ["hold_funnel", "overlapping_trips", "passenger_transfers"])
 def test_hot_groups_give_the_same_rows(spark, messy, hot_keys, name):
     assert_matches_sql(spark, messy, name)
