@@ -36,6 +36,7 @@ def purge_travels(store: Store, travels: DataFrame | None = None) -> None:
     With no travels named, all five tables are emptied. A reference that was already null or
     broken deletes nothing. The ids of deleted tickets and reservations are not given out again.
     """
+    # Asking for an id makes the store remember the highest one, before its row can be deleted.
     for table in ("ticket", "seat_reservation"):
         store.next_id(table)
     store.publish(*(_clearing(store) if travels is None else _cascade(store, travels)))

@@ -78,11 +78,16 @@ class AbandonedHolds(WaitingJob):
             F.col("hold_request_id").alias("hold_id"), F.col("requested_at").alias("tried_at")
         )
         in_time = F.col("tried_at").between(F.col("requested_at"), hold_expiry())
+        holds = on_time.where(is_hold & is_over)
+        tried = (
+            attempts.join(holds, (F.col("request_id") == F.col("hold_id")) & in_time)
+            .groupBy("request_id")
+            .agg(F.count("*").alias("buy_attempts"), F.min("tried_at").alias("first_buy_at"))
+        )
         report = (
-            on_time.where(is_hold & is_over)
-            .join(attempts, (F.col("request_id") == F.col("hold_id")) & in_time, "left")
-            .groupBy("request_id", "seat_id")
-            .agg(F.count("tried_at").alias("buy_attempts"), F.min("tried_at").alias("first_buy_at"))
+            holds.select("request_id", "seat_id")
+            .join(tried, "request_id", "left")
+            .fillna({"buy_attempts": 0})
             .withColumn("abandoned", F.col("buy_attempts") == 0)
         )
         return [Append(self.TABLE, report)], on_time.where(~is_over)

@@ -34,7 +34,8 @@ def write_tables(folder: Path, **tables: list[dict | tuple]) -> str:
             row if isinstance(row, dict) else dict(zip(schema.names, row))
             for row in tables.get(name, [])
         ]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(rows, schema)
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=2_000)
     return str(folder)
 
 

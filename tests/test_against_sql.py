@@ -37,6 +37,7 @@ def test_query_matches_its_sql(spark, folder, name):
     assert_matches_sql(spark, folder, name)
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql_on_the_sample_shop(spark, data_dir, name):
     assert_matches_sql(spark, str(data_dir / "sf0.001"), name)

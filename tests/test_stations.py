@@ -13,6 +13,7 @@ def collection(*names, **options):
 
 
 GOOD = collection("A")
+NEARLY_EQUAL = ["Żar", "Z\u0307ar", "żar", "Żar ", "Żar🚆"]
 FEATURE = {"properties": {"name": "A"}}
 ODD_FEATURES = [
     None,
@@ -27,7 +28,7 @@ ODD_FEATURES = [
 READABLE = {
     GOOD: ["A"],
     f" \n{GOOD}\r\n": ["A"],
-    collection("Żar", "Żar", "żar", "Żar ", "🚆"): ["Żar", "Żar", "żar", "Żar ", "🚆"],
+    collection(*NEARLY_EQUAL): NEARLY_EQUAL,
     collection("A", "A", "", " ", "7", 'a"\\\n', indent=2): ["A", " ", "7", 'a"\\\n'],
     collection(None, 7, 1.5, True, ["B"], {"en": "B"}, "A"): ["A"],
     json.dumps({"features": [*ODD_FEATURES, FEATURE]}): ["A"],
