@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from railspark.functions.money import MONEY
 from railspark.functions.verdicts import first_failure, if_accepted, is_accepted
-from railspark.plans.groups import Groups, Order, Pass, earlier_min, earlier_sum, earlier_values
+from railspark.plans.groups import Groups, Order, Pass, earlier_min, earlier_sorted, earlier_sum
 from railspark.sources.snapshot import Snapshot
 
 
@@ -32,7 +32,7 @@ def with_balance_before(
     from_leftover = due & (if_all_paid < 0)
     may_be_paid = from_leftover & (F.col("asked_at_price") + price <= leftover)
     replayed = F.aggregate(
-        "last_debits",
+        "last_debits.price",
         F.coalesce(leftover, "opening_balance").cast(MONEY),
         lambda left, debit: F.when(debit <= left, (left - debit).cast(MONEY)).otherwise(left),
     )
@@ -44,7 +44,7 @@ def with_balance_before(
             Pass(asked=earlier_sum(F.when(due, price))),
             Pass(leftover=earlier_min(F.when(if_all_paid >= 0, if_all_paid))),
             Pass(per=["price"], asked_at_price=earlier_sum(F.when(from_leftover, price))),
-            Pass(last_debits=earlier_values(F.when(may_be_paid, price))),
+            Pass(last_debits=earlier_sorted(F.when(may_be_paid, F.struct("asked", price)))),
         )
         .withColumn("balance_before", balance)
         .drop("asked", "leftover", "asked_at_price", "last_debits")

@@ -27,7 +27,10 @@ def max_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the earlier rows of a group, which can also merge its own results."""
+    """An aggregate over the earlier rows of a group.
+
+    It must be able to merge its own results, and give the same result for any order of its input.
+    """
 
     value: Column
     aggregate: Callable[[str], Column]
@@ -52,9 +55,10 @@ def earlier_max(value: Column) -> Running:
     return Running(value, F.max)
 
 
-def earlier_values(value: Column) -> Running:
-    """The earlier non-null values in order. The caller must bound how many there can be."""
-    return Running(F.when(value.isNotNull(), F.array(value)), F.collect_list, F.flatten)
+def earlier_sorted(value: Column) -> Running:
+    """The earlier non-null values, sorted. The caller must bound how many there can be."""
+    single = F.when(value.isNotNull(), F.array(value))
+    return Running(single, F.collect_list, lambda arrays: F.sort_array(F.flatten(arrays)))
 
 
 class Pass:

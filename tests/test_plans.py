@@ -1,5 +1,6 @@
 """The building blocks give the same answers however the rows are grouped and partitioned."""
 
+import random
 from collections import defaultdict
 from decimal import Decimal
 from pathlib import Path
@@ -10,11 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from railspark.functions.turns import request_turn, turn_before
 from railspark.operators.booking.balances import with_balance_before
+from railspark.operators.booking.holds import grant
 from railspark.plans.checkpoints import pin, shared_folder, temporary_pins
-from railspark.plans.groups import Groups, Pass, earlier_max, earlier_sum, earlier_values
+from railspark.plans.groups import Groups, Pass, earlier_max, earlier_sorted, earlier_sum
 from railspark.plans.joins import narrowed
 from railspark.plans.numbering import number_rows
+from tests.support.tables import at
 
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 limits = st.sampled_from([2, 5, 1000])
@@ -29,37 +33,61 @@ def test_running_aggregates(spark, pairs, limit):
     rows = [(turn, key, value) for turn, (key, value) in enumerate(pairs)]
     seen, expected = defaultdict(list), []
     for turn, key, value in rows:
-        values = list(seen[key])
+        values = sorted(seen[key])
         expected.append((turn, key, value, sum(values), max(values, default=None), values))
         seen[key] += [] if value is None else [value]
 
     frame = pin(spark.createDataFrame(rows[::-1], "turn int, key int, value int").coalesce(1))
     value = F.col("value")
-    step = Pass(total=earlier_sum(value), top=earlier_max(value), all=earlier_values(value))
+    step = Pass(total=earlier_sum(value), top=earlier_max(value), all=earlier_sorted(value))
     result = Groups(frame, "key", limit=limit).accumulate(frame, ["turn"], step)
     assert sorted(result.collect()) == expected
 
 
-@few_examples
-@given(
-    st.lists(st.tuples(st.sampled_from([10, 20, 30, 90]), st.booleans()), min_size=25),
-    st.sampled_from(["-1.00", "85.00", "170.00", "259.99"]).map(Decimal),
-    limits,
-)
-def test_debits_skip_what_the_balance_cannot_cover(spark, debits, opening, limit):
-    balance, expected = opening, []
-    for price, waived in debits:
-        expected.append(balance)
-        balance -= 0 if waived or price > balance else price
+@pytest.mark.parametrize("limit", [2, 9, 1000])
+def test_debits_skip_what_the_balance_cannot_cover(spark, hot_keys, limit):
+    """Many accounts at once, so that the last payable debits fall in every order and block."""
+    dice, rows, expected = random.Random(limit), [], []
+    for user in range(400):
+        balance = opening = Decimal(dice.choice([-1, 85, 170, 250, "259.99"]))
+        for _ in range(dice.randint(1, 40)):
+            price, due = dice.choice([10, 20, 30, 50, 90, 200]), dice.random() < 0.8
+            rows.append((len(rows), user or None, price, due, opening))
+            expected.append(balance)
+            balance -= price if due and price <= balance else 0
 
-    rows = [(turn, 1, price, not waived, opening) for turn, (price, waived) in enumerate(debits)]
     schema = "turn int, user_id int, price bigint, due boolean, opening_balance decimal(10,2)"
-    frame = pin(spark.createDataFrame(rows, schema).coalesce(1))
+    frame = pin(spark.createDataFrame(dice.sample(rows, len(rows)), schema))
     accounts = Groups(frame, "user_id", limit=limit)
     result = with_balance_before(frame, accounts, ["turn"], F.col("due"))
     assert [row.balance_before for row in sorted(result.collect())] == expected
 
 
+@pytest.mark.parametrize("limit", [3, 30, 1000])
+def test_seats_go_to_the_first_claim_after_the_last_has_ended(spark, hot_keys, limit):
+    dice, rows, expected = random.Random(limit), [], []
+    for seat in range(200):
+        free_from = 0
+        for minute in sorted(dice.choices(range(60), k=dice.randint(1, 60))):
+            request = len(rows) if dice.random() < 0.9 else None
+            rows.append((seat, at(minute), at(end := minute + dice.randint(1, 10)), request))
+            if request is None or minute >= free_from:
+                free_from = max(free_from, end)
+                expected += [] if request is None else [(request,)]
+
+    schema = "seat_id int, requested_at timestamp_ntz, end timestamp_ntz, request bigint"
+    numbered = [(*row, number) for number, row in enumerate(rows)]
+    claims = pin(
+        spark.createDataFrame(numbered, f"{schema}, request_id bigint").select(
+            "seat_id",
+            request_turn().alias("turn"),
+            turn_before(F.col("end")).alias("until"),
+            F.col("request").alias("request_id"),
+        )
+    )
+    assert sorted(grant(claims, Groups(claims, "seat_id", limit=limit)).collect()) == expected
+
+
 def test_numbers_run_on_across_partitions(spark, hot_keys):
     numbered = number_rows(spark.range(1000).repartition(7), [F.desc("id")], "number", 2**40)
     assert len(numbered.inputFiles()) > 1
