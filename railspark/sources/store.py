@@ -103,6 +103,10 @@ class Store:
         """The Parquet files and folders that make up a table, for any engine to read."""
         return list(self._state["tables"][table]["paths"])
 
+    def last_written(self, table: str) -> int:
+        """The version in which a table was last written; 0 if it never was."""
+        return self._state["tables"].get(table, {}).get("written", 0)
+
     def read(self, table: str) -> DataFrame:
         return self._read(self._state["tables"], table)
 
@@ -177,7 +181,8 @@ class Store:
             rows = rows.observe(ids, F.max(ID_COLUMNS[write.table]).alias("last"))
         folder = f"{self.root}/{write.table}/{self.version + 1:010d}-{uuid4().hex[:12]}"
         rows.write.parquet(folder)
-        return _Written({"schema": schema, "paths": [*kept, folder]}, ids and ids.get["last"])
+        entry = {"schema": schema, "paths": [*kept, folder], "written": self.version + 1}
+        return _Written(entry, ids and ids.get["last"])
 
 
 def _split_files(stored: DataFrame, affected: Column | DataFrame) -> tuple[list[str], list[str]]:
@@ -186,6 +191,9 @@ def _split_files(stored: DataFrame, affected: Column | DataFrame) -> tuple[list[
     rows = rows.where(affected) if isinstance(affected, Column) else _match(rows, affected, "semi")
     touched = {urlsplit(file) for (file,) in rows.select("_file").distinct().collect()}
     files = {urlsplit(file): unquote(file) for file in sorted(stored.inputFiles())}
+    for column in stored.columns:
+        if any(f"/{column}=" in file for file in files.values()):
+            raise ValueError(f"the source is partitioned by {column}, which its files then lack")
     rewritten = [files.pop(file) for file in sorted(touched)]
     return list(files.values()), rewritten
 

@@ -17,8 +17,8 @@ from railspark.streaming.job import SettlingJob, WaitingJob
 class ReserveSeats(SettlingJob):
     """Grants or refuses seat holds.
 
-    The reservation table is searched for holds once. From then on the job keeps `LIVE_HOLDS`,
-    which forgets a seat as soon as its hold can no longer block a request.
+    The job keeps `LIVE_HOLDS`, which forgets a seat as soon as its hold can no longer block a
+    request. It searches the reservation table only at first, or after another job has changed it.
     """
 
     name = "reserve_seats"
@@ -35,7 +35,8 @@ class ReserveSeats(SettlingJob):
         return [*hold_writes(self.store, outcomes), Replace(self.LIVE_HOLDS, live)]
 
     def _live_holds(self) -> DataFrame:
-        if self.store.has(self.LIVE_HOLDS):
+        kept, changed = map(self.store.last_written, (self.LIVE_HOLDS, "seat_reservation"))
+        if kept and kept >= changed:
             return self.store.read(self.LIVE_HOLDS)
         return latest_holds(self.store.read("seat_reservation").where(is_held()))
 

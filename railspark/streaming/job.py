@@ -98,26 +98,28 @@ class WaitingJob(StreamJob):
 
     def apply(self, batch: DataFrame, marks: dict[str, Any]) -> None:
         time = self.kind.log.time_column
-        rows = self.unseen(batch)
-        if self.store.mark(self._horizon_mark) == END_OF_TIME and not rows.isEmpty():
-            raise RuntimeError(f"{self.name} was finished, but more calls have arrived")
         old_horizon = _time(self.store.mark(self._horizon_mark))
-        rows = rows.withColumn("late", is_late(time) | is_true(F.col(time) < old_horizon))
+        rows = batch.withColumn("late", is_late(time) | is_true(F.col(time) < old_horizon))
         if self.store.has(self.waiting_table):
             rows = rows.unionByName(self.store.read(self.waiting_table))
         reached = plus_minutes(F.max("received_at"), -ALLOWED_DELAY_MINUTES)
         rows, found = pin_and_measure(
-            rows.distinct(), horizon=F.greatest(old_horizon, reached).cast("string")
+            self.undecided(rows.distinct()),
+            calls=F.count("*"),
+            horizon=F.greatest(old_horizon, reached).cast("string"),
         )
+        if found["calls"] and found["horizon"] == END_OF_TIME:
+            raise RuntimeError(f"{self.name} was finished, but more calls have arrived")
         self._advance(rows, found["horizon"], marks)
 
     def finish(self) -> None:
         if self.store.has(self.waiting_table):
-            self._advance(self.store.read(self.waiting_table), END_OF_TIME, {})
+            with temporary_pins(self.store.spark):
+                self._advance(self.undecided(self.store.read(self.waiting_table)), END_OF_TIME, {})
 
-    def unseen(self, batch: DataFrame) -> DataFrame:
-        """The rows of a batch that are not copies of calls already dealt with."""
-        return batch
+    def undecided(self, calls: DataFrame) -> DataFrame:
+        """The calls that neither this job nor another has dealt with."""
+        return calls
 
     @abstractmethod
     def decide(
@@ -145,8 +147,8 @@ class SettlingJob(WaitingJob):
     def ledger(self) -> Ledger:
         return Ledger(self.store, self.kind)
 
-    def unseen(self, batch: DataFrame) -> DataFrame:
-        return self.ledger.undecided(batch)
+    def undecided(self, calls: DataFrame) -> DataFrame:
+        return self.ledger.undecided(calls)
 
     def decide(
         self, on_time: DataFrame, late: DataFrame, horizon: Column

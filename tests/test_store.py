@@ -56,6 +56,13 @@ def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, tmp_path, notes)
     ]
 
 
+def test_a_source_with_columns_in_its_folder_names_is_not_rewritten(spark, messy, tmp_path):
+    reservations = Snapshot.open(spark, messy).seat_reservation
+    reservations.write.partitionBy("status").parquet(f"{tmp_path}/seat_reservation.parquet")
+    with pytest.raises(ValueError, match="partitioned by status"):
+        housekeeping.expire_lapsed_holds(Store(spark, f"{tmp_path}/store", str(tmp_path)), AS_OF)
+
+
 def test_a_snapshot_and_the_source_outlive_a_purge(spark, messy, open_store):
     def files():
         return {path: path.read_bytes() for path in Path(messy).iterdir()}
