@@ -131,16 +131,13 @@ def _grant_by_jumping(claims: DataFrame, seats: Groups) -> DataFrame:
     """
     is_request = F.col("request_id").isNotNull()
     standing_until = earlier_max(F.when(~is_request, F.col("until")))
-    requests = pin(
-        seats.accumulate(claims, ["turn"], Pass(blocked_until=standing_until)).where(
-            is_request & ~is_true(F.col("blocked_until") > F.col("turn"))
-        )
-    )
+    blocked = seats.accumulate_in_blocks(claims, ["turn"], Pass(blocked_until=standing_until))
+    requests = pin(blocked.where(is_request & ~is_true(F.col("blocked_until") > F.col("turn"))))
     starts = requests.select("seat_id", "turn", F.struct("turn", "request_id").alias("start"))
     ends = requests.select("seat_id", F.col("until").alias("turn"), "request_id")
     firsts = requests.groupBy("seat_id").agg(F.min_by("request_id", "turn").alias("request_id"))
     links = pin(
-        seats.accumulate(
+        seats.accumulate_in_blocks(
             starts.unionByName(ends, allowMissingColumns=True),
             [F.desc("turn"), "request_id"],
             Pass(following=earlier_min(F.col("start"))),

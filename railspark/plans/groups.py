@@ -118,17 +118,11 @@ class Groups:
         return self.apply(
             rows,
             lambda part: self._accumulate_whole(part, order, passes),
-            lambda part: self._accumulate_in_blocks(part, order, passes),
+            lambda part: self.accumulate_in_blocks(part, order, *passes),
         )
 
-    def _accumulate_whole(self, rows: DataFrame, order: Order, passes: Sequence[Pass]) -> DataFrame:
-        for step in passes:
-            rows = rows.withColumns(step.values()).withColumns(step.over_earlier(self.keys, order))
-        return rows
-
-    def _accumulate_in_blocks(
-        self, rows: DataFrame, order: Order, passes: Sequence[Pass]
-    ) -> DataFrame:
+    def accumulate_in_blocks(self, rows: DataFrame, order: Order, *passes: Pass) -> DataFrame:
+        """`accumulate` for rows that are already known to belong to hot groups."""
         rows = (
             rows.orderBy(*self.keys, *order)
             .withColumn("_place", F.monotonically_increasing_id())
@@ -148,3 +142,8 @@ class Groups:
                 .where(F.col("_place").isNotNull())
             )
         return rows.drop("_place", "_block")
+
+    def _accumulate_whole(self, rows: DataFrame, order: Order, passes: Sequence[Pass]) -> DataFrame:
+        for step in passes:
+            rows = rows.withColumns(step.values()).withColumns(step.over_earlier(self.keys, order))
+        return rows

@@ -1,13 +1,10 @@
 """Station names from GeoJSON map exports, parsed in the JVM one whole file at a time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railspark.functions.verdicts import first_failure, is_true
+from railspark.functions.verdicts import first_failure
 
-# `features` is a variant so that a member of an unexpected JSON type is skipped. A string field
-# would turn the number 7 into the name "7", and a struct field would fail the whole file.
-_SCHEMA = "ARRAY<STRUCT<features: VARIANT, end_of_file: STRING>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -22,28 +19,51 @@ def read_map_files(spark: SparkSession, folder: str) -> DataFrame:
 def parse_map_files(files: DataFrame) -> DataFrame:
     """Each `file_name` with the distinct `names` in its body, or the `reason` it is unreadable.
 
-    Spark's parser stops after the first JSON value and ignores what follows. So the body is parsed
-    as the first of two array elements, and counts only if the second, its own digest, is reached.
+    Values are read as variants, so that one of an unexpected JSON type is skipped. A string field
+    would turn the number 7 into the name "7", and a struct field would fail the whole file. A
+    variant cannot hold a repeated key, though. The features of such a file are read one by one
+    from their text instead, and the last value of the key counts.
     """
-    digest = F.md5("body")
-    framed = F.concat(F.lit("["), "body", F.lit(',{"end_of_file":"'), digest, F.lit('"}]'))
-    document, ending = F.get("parsed", 0), F.get("parsed", 1)
-    whole = is_true(document.isNotNull() & (ending["end_of_file"] == F.col("digest")))
 
-    features = F.try_variant_get(document["features"], "$", "array<variant>")
-    values = F.transform(features, lambda f: F.try_variant_get(f, "$.properties.name", "variant"))
+    def from_variant(feature: Column) -> Column:
+        return F.try_variant_get(feature, "$.properties.name", "variant")
+
+    def from_text(feature: Column) -> Column:
+        return F.from_json(feature, "properties STRUCT<name: VARIANT>")["properties"]["name"]
+
+    features = F.try_variant_get(_document("VARIANT")["features"], "$", "array<variant>")
+    as_text = _document("ARRAY<STRING>")
+    values = F.coalesce(
+        F.transform(features, from_variant),
+        F.transform(as_text["features"], from_text),
+        F.when(as_text.isNotNull(), F.array()),
+    )
     strings = F.filter(values, lambda value: F.schema_of_variant(value) == "STRING")
     names = F.array_remove(F.array_distinct(strings.cast("array<string>")), "")
-    return files.select(
-        "file_name",
-        digest.alias("digest"),
-        F.from_json(framed, _SCHEMA, _STRICT_JSON).alias("parsed"),
-    ).select(
-        "file_name",
-        "digest",
-        F.when(whole, names).alias("names"),
-        first_failure(NO_TEXT=F.col("digest").isNull(), NOT_A_JSON_OBJECT=~whole).alias("reason"),
+    reason = first_failure(
+        NO_TEXT=F.col("digest").isNull(), NOT_A_JSON_OBJECT=F.col("names").isNull()
     )
+    return (
+        files.withColumn("digest", F.md5("body"))
+        .select("file_name", "digest", names.alias("names"))
+        .withColumn("reason", reason)
+    )
+
+
+def _document(features_type: str) -> Column:
+    """The `body` with its features as that type; null unless it is one well-formed JSON object.
+
+    Spark's parser stops after the first JSON value and ignores what follows. So the body is parsed
+    as the first of two array elements, and counts only if the second, its own digest, is reached.
+    """
+    framed = F.concat(F.lit("["), "body", F.lit(',{"end_of_file":"'), "digest", F.lit('"}]'))
+    schema = f"ARRAY<STRUCT<features: {features_type}, end_of_file: STRING>>"
+
+    def if_whole(parts: Column) -> Column:
+        return F.when(F.get(parts, 1)["end_of_file"] == F.col("digest"), F.get(parts, 0))
+
+    # Going through a one-element array lets the parse run once although it is used twice.
+    return F.transform(F.array(F.from_json(framed, schema, _STRICT_JSON)), if_whole)[0]
 
 
 def station_names(parsed: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ READABLE = {
     json.dumps({"features": [*ODD_FEATURES, FEATURE]}): ["A"],
     json.dumps({"features": FEATURE}): [],
     json.dumps({"features": json.dumps([FEATURE])}): [],
+    '{"features": [{"id": 1, "id": 2, "properties": {"name": "B", "name": "A"}}]}': ["A"],
+    json.dumps({"features": [FEATURE | {"id": 10**50, "area": 1e308}]}): ["A"],
     '{"features": null}': [],
     "{}": [],
 }
