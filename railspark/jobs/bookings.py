@@ -59,11 +59,13 @@ def pending_bookings(store: Store, requests: DataFrame) -> replay.Bookings:
 
 
 def number_holds(store: Store, verdicts: DataFrame) -> DataFrame:
+    """Give each granted hold a new `reservation_id`."""
     first = store.next_id("seat_reservation")
     return number_accepted(verdicts, REQUEST_ORDER, "reservation_id", first)
 
 
 def number_sales(store: Store, verdicts: DataFrame) -> DataFrame:
+    """Give each accepted purchase a new `ticket_id`."""
     return number_accepted(verdicts, REQUEST_ORDER, "ticket_id", store.next_id("ticket"))
 
 
@@ -96,6 +98,7 @@ def purchase_writes(store: Store, verdicts: DataFrame) -> list[Write]:
 
 
 def debit_write(sales: DataFrame) -> Write:
+    """The write that charges the accepted sales to their accounts."""
     return Rewrite(
         "user_account",
         accepted_keys(sales, "user_id"),

@@ -67,8 +67,12 @@ def _cascade(store: Store, travels: DataFrame) -> list[Write]:
 
 
 def compact(store: Store, table: str) -> None:
-    """Rewrite a table that many small appends have left in many small files."""
-    store.publish(Replace(table, store.read(table).hint("rebalance")))
+    """Rewrite a table into few files, sorted by its first column.
+
+    That is the id, so the recent rows, which most changes concern, end up in few of the files.
+    """
+    rows = store.read(table)
+    store.publish(Replace(table, rows.orderBy(rows.columns[0])))
 
 
 def export_snapshot(store: Store, folder: str) -> None:

@@ -53,6 +53,7 @@ def latest_holds(holds: DataFrame) -> DataFrame:
 
 
 def requested_claims(requests: DataFrame) -> DataFrame:
+    """The claims of the requests that name a seat."""
     return requests.where(F.col("seat_id").isNotNull()).select(
         "seat_id",
         request_turn().alias("turn"),
@@ -145,6 +146,7 @@ def _grant_by_jumping(claims: DataFrame, seats: Groups) -> DataFrame:
         .where(is_request)
         .select("request_id", F.col("following.request_id").alias("next"))
         .join(firsts.select("request_id", F.lit(True).alias("granted")), "request_id", "left")
+        .fillna({"granted": False})
     )
     while True:
         links, found = pin_and_measure(
@@ -157,13 +159,13 @@ def _grant_by_jumping(claims: DataFrame, seats: Groups) -> DataFrame:
 def _double(links: DataFrame) -> DataFrame:
     """Grant what the granted point to, jump twice as far, and drop what nothing leads to."""
     targets = links.groupBy(F.col("next").alias("request_id")).agg(
-        F.bool_or(is_true(F.col("granted"))).alias("follows_grant")
+        F.bool_or("granted").alias("follows_grant")
     )
     onward = links.select(F.col("request_id").alias("next"), F.col("next").alias("after_next"))
     return (
         links.join(targets, "request_id", "left")
-        .withColumn("granted", F.coalesce(F.nullif("granted", F.lit(False)), "follows_grant"))
-        .where(F.col("granted").isNotNull())
+        .where(F.col("granted") | F.col("follows_grant").isNotNull())
+        .withColumn("granted", F.col("granted") | is_true(F.col("follows_grant")))
         .join(onward, "next", "left")
         .select("request_id", F.col("after_next").alias("next"), "granted")
     )

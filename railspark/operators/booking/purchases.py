@@ -97,14 +97,17 @@ def settle(
     If lots come from hold requests, `granted_holds` tells which exist, given the current guesses.
     """
     valid = first_failure(**_hold_rules(), **route_rules(F.col("requested_at"))).isNull()
-    state = pin(
-        attempts.withColumns(
-            {
-                "valid": valid,
-                "affordable": is_true(F.col("price") <= F.col("opening_balance")),
-                "withheld": F.lit(False),
-            }
-        )
+    facts = pin(attempts)
+    state = facts.select(
+        "request_id",
+        "requested_at",
+        "lot",
+        "user_id",
+        "price",
+        "opening_balance",
+        valid.alias("valid"),
+        is_true(F.col("price") <= F.col("opening_balance")).alias("affordable"),
+        F.lit(False).alias("withheld"),
     )
     lots, accounts = Groups(state, "lot"), Groups(state, "user_id")
     order = ["requested_at", "request_id"]
@@ -118,7 +121,7 @@ def settle(
         )
         state, found = pin_and_measure(charged, corrections=F.count_if("corrected"))
         if not found["corrections"]:
-            return state
+            return state.join(facts.drop(*state.drop("request_id").columns), "request_id")
 
 
 def sale_turns(settled: DataFrame) -> DataFrame:
