@@ -14,6 +14,7 @@ from railspark.functions.times import instant
 from railspark.functions.verdicts import is_true
 from railspark.operators.stops import known_stops, legs_between, paid_flows, stops_as, timed_stops
 from railspark.plans.checkpoints import pin, pin_and_measure
+from railspark.plans.components import connected_components
 from railspark.plans.joins import splittable
 from railspark.sources.snapshot import Snapshot
 
@@ -143,49 +144,22 @@ def _least_costs(
 
 
 def network_components(shop: Snapshot) -> DataFrame:
-    """Every station with the lowest id and the size of the group that trains connect it to.
-
-    Large-star and small-star steps alternate until every group is a star around its lowest id
-    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). That takes about log n
-    steps even on a long chain of lines.
-    """
+    """Every station with the lowest id and the size of the group that trains connect it to."""
     links = (
         known_stops(shop)
         .groupBy("travel_id")
         .agg(F.collect_set(_STATION).alias("stations"))
         .select(F.explode("stations").alias("node"), F.array_min("stations").alias("neighbour"))
     )
-    node, neighbour, lowest = F.col("node"), F.col("neighbour"), F.col("lowest")
-    while True:
-        links = pin(links.where(node != neighbour).distinct())
-        both_ways = links.union(links.select(neighbour, node))
-        nodes, found = pin_and_measure(
-            both_ways.groupBy("node").agg(
-                F.least(node, F.min(neighbour)).alias("lowest"), F.count("*").alias("degree")
-            ),
-            unsettled=F.count_if((lowest < node) & (F.col("degree") > 1)),
-        )
-        if not found["unsettled"]:
-            break
-        large = both_ways.where(neighbour > node).join(nodes, "node")
-        links = _small_star(large.select(neighbour, lowest).toDF("node", "neighbour").distinct())
-
-    members = shop.station.join(nodes, F.col("station_id") == node, "left").select(
-        "station_id", F.coalesce(lowest, "station_id").alias("component_id")
-    )
+    members = shop.station.join(
+        connected_components(links), F.col("station_id") == F.col("node"), "left"
+    ).select("station_id", F.coalesce("lowest", "station_id").alias("component_id"))
     sizes = members.groupBy("component_id").agg(F.count("*").alias("component_size"))
     return members.join(splittable(sizes), "component_id").select(
         "station_id", "component_id", "component_size"
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link every node, and all of its lower neighbours, to the lowest of them."""
-    lowest = links.groupBy("node").agg(F.min("neighbour").alias("lowest"))
-    moved = links.join(splittable(lowest), "node").select("neighbour", "lowest")
-    return moved.union(lowest).toDF("node", "neighbour")
-
-
 def station_rank(shop: Snapshot, iterations: int = RANK_ITERATIONS) -> DataFrame:
     """The PageRank `score` of every station, with links weighted by paid tickets.
 

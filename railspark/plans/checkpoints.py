@@ -6,7 +6,8 @@ really is small.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -15,7 +16,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from railspark.sources.files import Folder
+from railspark.sources.files import Folder, Scratch
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,8 +47,7 @@ def pin(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     `reader` is the session that the result belongs to, if not the one that `rows` belongs to.
     """
     spark = reader or rows.sparkSession
-    scratch = _block_scratch.get() or _application_scratch(spark, shared_folder(spark))
-    path = f"{scratch}/{uuid4().hex}"
+    path = f"{_current_scratch(spark)}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -60,16 +60,65 @@ def pin_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, d
 
 
 @contextmanager
-def temporary_pins(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that this thread pins within the block, once the block ends."""
-    with Folder(spark, shared_folder(spark)).scratch() as scratch:
-        token = _block_scratch.set(scratch)
-        try:
-            yield
-        finally:
-            _block_scratch.reset(token)
+def temporary_pins(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that this thread pins within the block, once the block ends.
+
+    Yields a function that pins a result outside the block, so that it outlives the rest.
+    """
+    outside = _current_scratch(spark)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        with _pinning_in(outside):
+            return pin(rows)
+
+    with Folder(spark, shared_folder(spark)).scratch() as scratch, _pinning_in(scratch):
+        yield keep
+
+
+class Rounds:
+    """Pins for a loop in which each round reads only the one before. Older rounds are removed."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = Folder(spark, _current_scratch(spark))
+        self._live: deque[Scratch] = deque()
+
+    def advance(self) -> None:
+        """Start a round."""
+        self._live.append(self._parent.scratch())
+        if len(self._live) > 2:
+            self._live.popleft().remove()
+
+    def pin(self, rows: DataFrame) -> DataFrame:
+        with _pinning_in(self._live[-1].uri):
+            return pin(rows)
+
+    def pin_and_measure(
+        self, rows: DataFrame, **aggregates: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        with _pinning_in(self._live[-1].uri):
+            return pin_and_measure(rows, **aggregates)
+
+
+def application_scratch(spark: SparkSession) -> str:
+    """A place in the shared folder that is removed when the application ends."""
+    return _application_scratch(spark, shared_folder(spark))
+
+
+def _current_scratch(spark: SparkSession) -> str:
+    return _block_scratch.get() or application_scratch(spark)
+
+
+@contextmanager
+def _pinning_in(scratch: str) -> Iterator[None]:
+    token = _block_scratch.set(scratch)
+    try:
+        yield
+    finally:
+        _block_scratch.reset(token)
 
 
 @cache
 def _application_scratch(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).application_scratch()
+    scratch = Folder(spark, parent).scratch()
+    scratch.remove_at_exit()
+    return scratch.uri

@@ -1,9 +1,14 @@
 """Joins that stay cheap when one key is hot, or one side is far smaller than the other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from railspark.plans.checkpoints import pin
 
+MIN_SALTS = 64
+
 
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare a table that was just grouped or joined by a key for a join on that same key.
@@ -15,6 +20,26 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Left-join a `table` with one row per key to `rows`, of which one key may hold any share.
+
+    Null keys match each other. A table within the broadcast threshold is broadcast. Otherwise the
+    rows are salted by the columns `spread_by`, and each table row is copied to just the salts that
+    its key has. `rows` is then read twice, so it should be a stored table.
+    """
+    table = table.withColumn("_key", F.struct(*keys)).drop(*keys)
+    keyed = rows.withColumn("_key", F.struct(*keys))
+    if _fits_broadcast(table):
+        return keyed.join(F.broadcast(table), "_key", "left").drop("_key")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.lit(max(MIN_SALTS, partitions))
+    salted = keyed.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copies = salted.select("_key", "_salt").distinct().join(table, "_key")
+    return salted.join(splittable(copies), ["_key", "_salt"], "left").drop("_key", "_salt")
+
+
 def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of `keys` in all of its columns. Null keys match nothing."""
     wanted = splittable(keys.dropna().distinct())

@@ -3,8 +3,6 @@
 PySpark has no API for these, so this is the one module that calls Hadoop's directly.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -36,33 +34,42 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode("utf-8"))
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         draft = self._new_path(self._path, f"_draft-{uuid4().hex}")
         target = self._new_path(self._path, name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def application_scratch(self) -> str:
-        """Create a subfolder under a new name, which is removed when the application ends."""
-        created = self._create_scratch()
-        self._fs.deleteOnExit(created)
-        return created.toString()
+    def scratch(self) -> "Scratch":
+        """Create a subfolder under a new name."""
+        return Scratch(self._fs, self._new_path(self._path, "scratch"))
 
-    @contextmanager
-    def scratch(self) -> Iterator[str]:
-        """Create a subfolder under a new name, which is removed when the block ends."""
-        created = self._create_scratch()
-        try:
-            yield created.toString()
-        finally:
-            self._fs.delete(created, True)
 
-    def _create_scratch(self) -> JavaObject:
-        created = self._new_path(self._path, f"scratch-{uuid4().hex}")
-        self._fs.mkdirs(created)
-        return created
+class Scratch:
+    """A folder made under a new name, which may be removed again. As a context, yields its URI."""
+
+    def __init__(self, file_system: JavaObject, stem: JavaObject):
+        self._fs = file_system
+        self._path = stem.suffix(f"-{uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self.uri: str = self._path.toString()
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
+    def __enter__(self) -> str:
+        return self.uri
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
