@@ -1,6 +1,7 @@
 """Joins that stay cheap when one key is hot, or one side is far smaller than the other."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,24 +21,38 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
-def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: Literal["left", "inner"] = "left",
 ) -> DataFrame:
-    """Left-join a `table` with one row per key to `rows`, of which one key may hold any share.
+    """Join a `table` with one row per key to `rows`, of which one key may hold any share.
 
-    Null keys match each other. A table within the broadcast threshold is broadcast. Otherwise the
-    rows are salted by the columns `spread_by`, and each table row is copied to just the salts that
-    its key has. `rows` is then read twice, so it should be a stored table.
+    The rows are salted by the columns `spread_by`, and each table row is copied to just the salts
+    that its key has. Null keys match each other. `rows` is read twice, so it should be stored.
     """
-    table = table.withColumn("_key", F.struct(*keys)).drop(*keys)
-    keyed = rows.withColumn("_key", F.struct(*keys))
-    if _fits_broadcast(table):
-        return keyed.join(F.broadcast(table), "_key", "left").drop("_key")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.lit(max(MIN_SALTS, partitions))
-    salted = keyed.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    copies = salted.select("_key", "_salt").distinct().join(table, "_key")
-    return salted.join(splittable(copies), ["_key", "_salt"], "left").drop("_key", "_salt")
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(max(MIN_SALTS, partitions)))
+    salted = rows.withColumns({"_key": F.struct(*keys), "_salt": salt})
+    copies = salted.select("_key", "_salt").distinct().join(shuffled(_keyed(table, keys)), "_key")
+    return salted.join(shuffled(copies), ["_key", "_salt"], how).drop("_key", "_salt")
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """A left `salted_join`, or a broadcast join if the table is within the broadcast threshold."""
+    if not _fits_broadcast(table):
+        return salted_join(rows, table, keys, spread_by)
+    keyed = rows.withColumn("_key", F.struct(*keys))
+    return keyed.join(F.broadcast(_keyed(table, keys)), "_key", "left").drop("_key")
+
+
+def shuffled(side: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the other one, so that the plan is the same at any size."""
+    return side.hint("merge")
 
 
 def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -58,6 +73,10 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     return pin(table.join(keys, keys.columns, "left_semi").select(table.columns))
 
 
+def _keyed(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return table.withColumn("_key", F.struct(*keys)).drop(*keys)
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Spark's own test for a broadcast join, on its estimate from the sizes of the files."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
