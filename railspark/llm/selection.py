@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railspark.llm.text import doc_id, text_hash
+from railspark.plans.joins import shuffled
 
 
 def whole_row(docs: DataFrame, without: str | None = None) -> Column:
@@ -33,7 +34,7 @@ def take_copies(docs: DataFrame, decisions: DataFrame, also_by: Sequence[str] =
     return (
         rows.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("rest")))
         .where(F.col("rank") == 1)
-        .join(wanted, "key")
+        .join(shuffled(wanted), "key")
         .select("row", F.explode(F.sequence(F.lit(1), "copies")))
         .select("row.*")
     )

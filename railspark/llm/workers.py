@@ -34,11 +34,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """The tuples that `function` yields for each row's values, moved in Arrow batches."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def as_batch(tuples: list[tuple]) -> pa.RecordBatch:
-        columns = zip(zip(*tuples), arrow_schema, strict=True)
-        return pa.record_batch([pa.array(v, field.type) for v, field in columns], arrow_schema)
+    as_batch = batch_builder(schema)
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
@@ -55,6 +51,17 @@ def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
     return map_batches(rows, run, schema)
 
 
+def batch_builder(schema: str) -> Callable[[list[tuple]], pa.RecordBatch]:
+    """A function, for use in tasks, that turns tuples into a batch of this schema."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def as_batch(tuples: list[tuple]) -> pa.RecordBatch:
+        columns = zip(zip(*tuples), arrow_schema, strict=True)
+        return pa.record_batch([pa.array(v, field.type) for v, field in columns], arrow_schema)
+
+    return as_batch
+
+
 @cache
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on every executor, including those that join later."""
