@@ -5,15 +5,30 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railspark.llm import exact_dedup, language, mixing, quality, simhash
+from railspark.llm import (
+    exact_dedup,
+    language,
+    mixing,
+    packing,
+    passages,
+    quality,
+    simhash,
+    templates,
+    token_store,
+)
+from railspark.llm.pii.detection import find_personal_data
+from railspark.plans.checkpoints import new_folder
 from railspark.sources.snapshot import table_path
 
+STREAM_END_ID = 0
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 FOLDS = 5
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_COPIES = 2
+SEQUENCE_TOKENS = 1024
+SEQUENCE_END_ID = 2
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +40,13 @@ def duckdb_statement(name: str) -> str:
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
+def token_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the documents' ids in the shared folder, and read back each one's place and CRC."""
+    path = new_folder(spark, "tokens")
+    token_store.write_tokens(read_documents(spark, folder), path, STREAM_END_ID)
+    return token_store.read_tokens(spark, path).drop("ids")
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash, and the smallest id among the near copies that it is linked to."""
     found = simhash.find_near_copies(read_documents(spark, folder), SHINGLE_WORDS, MAX_BIT_DISTANCE)
@@ -32,6 +54,32 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", in_hex.alias("fingerprint"), "component_id", "kept")
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page's article as plain text, without its site's template."""
+    pages = spark.read.parquet(table_path(folder, "pages"))
+    return templates.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the pattern matches."""
+
+    def listed(spans: str) -> Column:
+        fields = ("kind", "start", "end")
+        each = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+        return F.array_join(each, ",")
+
+    def counted(kind: str) -> Column:
+        matches = F.filter("base_spans", lambda span: span["kind"] == kind)
+        return F.size(matches).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(read_documents(spark, folder)).select(
+        "doc_id",
+        *map(counted, ["email", "ip", "card", "phone"]),
+        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality measures and verdict, with its source as its host."""
     return quality.judge_by_host(read_documents(spark, folder), host="source").select(
@@ -56,6 +104,17 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's passages of 50 words or more that another has too, and its text after."""
+    return passages.remove_repeated_passages(read_documents(spark, folder))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document, with its place in a training sequence."""
+    docs = read_documents(spark, folder)
+    return packing.pack_documents(docs, SEQUENCE_TOKENS, SEQUENCE_END_ID, keep_ids=False)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from every document, and its source's size and target."""
     plan = mixing.plan_mix(read_documents(spark, folder), SOURCE_WEIGHTS, MIX_BUDGET, MAX_COPIES)
