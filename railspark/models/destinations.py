@@ -1,29 +1,35 @@
-"""New destinations for a passenger, from where passengers with the same favourites go.
+"""New destinations for a passenger, from where similar passengers go.
 
-A passenger is described by their few favourite destinations, and a destination by the stations that
-its fans visit most. Both are fixed sizes of the model, so the work is linear in the visits even for
-an agency that has been everywhere and a hub where everybody has been. Every other station remains a
-candidate with a score of 0, ranked by its number of visitors.
+The model is a factorisation of all visits by alternating least squares (Hu, Koren and Volinsky,
+"Collaborative Filtering for Implicit Feedback Datasets", 2008). Training is linear in the visits,
+even for an agency that has been everywhere and a hub where everybody has been.
 """
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railspark.functions.statuses import is_paid
 from railspark.functions.times import instant
 from railspark.operators.stops import stops_as
 from railspark.plans.checkpoints import pin
-from railspark.plans.joins import splittable
+from railspark.plans.joins import look_up
 from railspark.plans.numbering import number_rows
 from railspark.sources.snapshot import Snapshot
 
-FAVOURITES = 3
-NEIGHBOURS = 10
+# Chosen on the last two weeks before the cutoff, by a model of the weeks before those.
+MODEL = {"rank": 32, "alpha": 20.0, "regParam": 5.0, "maxIter": 6}
+MIN_BLOCKS = 4
+PASSENGERS_PER_BLOCK = 500_000
+TIER_GROWTH = 16
 
 
-def recommend_destinations(shop: Snapshot, cutoff: datetime, places: int = 3) -> DataFrame:
+def recommend_destinations(
+    shop: Snapshot, cutoff: datetime, seed: int, places: int = 3
+) -> DataFrame:
     """The best stations not yet visited, for each passenger with a paid trip before `cutoff`."""
     destinations = stops_as(
         shop.travel_route, "end_stop_number", {"station_id": "travel_station_stop_id"}
@@ -32,72 +38,33 @@ def recommend_destinations(shop: Snapshot, cutoff: datetime, places: int = 3) ->
         shop.ticket.where(is_paid() & (F.col("ticket_created_at") < instant(cutoff)))
         .join(destinations, ["travel_id", "end_stop_number"])
         .groupBy("profile_id", "station_id")
-        .agg(F.count("*").alias("visits"))
+        .agg(F.log1p(F.count("*")).alias("rating"))
         .dropna()
     )
-    ranking = number_rows(
-        visits.groupBy("station_id").count(), [F.desc("count"), "station_id"], "popularity"
-    ).drop("count")
-    unvisited = (
-        _liked_by_similar(visits, ranking)
-        .unionByName(_most_popular(visits, ranking, places))
-        .unionByName(visits, allowMissingColumns=True)
-        .repartition("profile_id", "station_id")
-        .groupBy("profile_id", "station_id")
-        .agg(
-            F.sum("score").alias("score"),
-            F.min("popularity").alias("popularity"),
-            F.count("visits").alias("visited"),
-        )
-        .where("visited = 0")
-    )
-    best = _top(unvisited, "profile_id", places, F.desc("score"), "popularity")
-    return best.select("profile_id", "place", "station_id")
-
+    # A passenger needs as many ranked stations as they have visited, and `places` more. Passengers
+    # are served in a few tiers of that number, so that one agency does not set it for everybody.
+    tier = F.ceil(F.log(float(TIER_GROWTH), F.count("*") + places + 0.5)).alias("tier")
+    users = number_rows(visits.groupBy("profile_id").agg(tier), ["profile_id"], "user")
+    items = number_rows(visits.select("station_id").distinct(), ["station_id"], "item")
+    tiers = dict(users.groupBy("tier").count().collect())
+    if not tiers:
+        return visits.select("profile_id", F.lit(1).alias("place"), "station_id")
 
-def _liked_by_similar(visits: DataFrame, ranking: DataFrame) -> DataFrame:
-    """Scores in millionths: visits to a favourite, times the share of its fans who go there."""
-    favourites = pin(
-        _top(
-            visits.join(ranking, "station_id"),
-            "profile_id",
-            FAVOURITES,
-            F.desc("visits"),
-            F.desc("popularity"),
-        ).select("profile_id", F.col("station_id").alias("favourite"), "visits")
-    )
-    fans = favourites.groupBy("favourite").agg(F.count("*").alias("fans"))
-    shared = (
-        favourites.join(visits.drop("visits"), "profile_id")
-        .where(F.col("favourite") != F.col("station_id"))
-        .groupBy("favourite", "station_id")
-        .agg(F.count("*").alias("shared"))
-    )
-    neighbours = (
-        _top(shared, "favourite", NEIGHBOURS, F.desc("shared"), "station_id")
-        .join(fans, "favourite")
-        .join(ranking, "station_id")
+    ratings = pin(look_up(visits, items, ["station_id"], ["profile_id"]).join(users, "profile_id"))
+    blocks = sum(tiers.values()) // PASSENGERS_PER_BLOCK + MIN_BLOCKS
+    model = ALS(implicitPrefs=True, seed=seed, **MODEL).setNumBlocks(blocks).fit(ratings)
+    ranked = (
+        model.recommendForUserSubset(users.where(F.col("tier") == tier), TIER_GROWTH**tier)
+        for tier in tiers
     )
-    return favourites.join(splittable(neighbours), "favourite").select(
-        "profile_id",
-        "station_id",
-        "popularity",
-        F.expr("visits * (shared * 1000000 DIV fans)").alias("score"),
+    best_first = Window.partitionBy("user").orderBy(F.desc("rating"), "item")
+    best = pin(
+        reduce(DataFrame.union, ranked)
+        .select("user", F.inline("recommendations"))
+        .join(ratings, ["user", "item"], "left_anti")
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= places)
+        .select("user", "place", F.col("item").cast("bigint"))
     )
-
-
-def _most_popular(visits: DataFrame, ranking: DataFrame, places: int) -> DataFrame:
-    """Enough of the ranking for each passenger that `places` stations are new to them."""
-    return (
-        visits.groupBy("profile_id")
-        .count()
-        .withColumn("popularity", F.explode(F.sequence(F.lit(1), F.col("count") + places)))
-        .join(ranking, "popularity")
-        .select("profile_id", "station_id", "popularity", F.lit(0).alias("score"))
-    )
-
-
-def _top(rows: DataFrame, key: str, count: int, *order: Column | str) -> DataFrame:
-    """The first rows of each key with their `place`. Spark prunes the rest before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    named = look_up(best, items, ["item"], ["user"]).join(users, "user")
+    return named.select("profile_id", "place", "station_id")

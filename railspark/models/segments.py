@@ -15,9 +15,7 @@ from railspark.sources.snapshot import Snapshot
 
 SEGMENTS = 5
 RESTARTS = 2
-# Points are merged on a grid of a hundredth of a standard deviation before they are clustered.
-GRID_DIGITS = 2
-CELLS_PER_TASK = 20_000
+POINTS_PER_TASK = 20_000
 
 
 def passenger_segments(
@@ -38,43 +36,74 @@ def passenger_segments(
             total_or_zero(F.sum("ticket_price")).alias("total_spent"),
             F.datediff(F.lit(today), date_of(F.max("ticket_created_at"))).alias("days_since_last"),
         ),
-        **{f"{name}_mean": F.round(F.avg(trait), 8) for name, trait in traits.items()},
-        **{f"{name}_spread": F.round(F.stddev_pop(trait), 8) for name, trait in traits.items()},
+        **{f"{name}_mean": F.avg(trait) for name, trait in traits.items()},
+        **{f"{name}_spread": _spread(trait) for name, trait in traits.items()},
     )
-    point = [
-        (trait - found[f"{name}_mean"]) / spread
-        if (spread := found[f"{name}_spread"])
-        else F.lit(0.0)
-        for name, trait in traits.items()
-    ]
-    distances = F.array(
+    point = F.array(
         *(
-            sum((value - target) ** 2 for value, target in zip(point, centre))
-            for centre in _centres(passengers, point, segments, seed)
+            (trait - _settled(found[f"{name}_mean"])) / _settled(spread)
+            if (spread := found[f"{name}_spread"])
+            else F.lit(0.0)
+            for name, trait in traits.items()
         )
     )
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return passengers.withColumn("segment", nearest.cast("int"))
+    placed = passengers.withColumn("point", point)
+    nearest = _nearest(_centres(placed, segments, seed))
+    return placed.withColumn("segment", nearest["segment"]).drop("point")
+
+
+def _spread(trait: Column) -> Column:
+    return F.when(F.min(trait) < F.max(trait), F.stddev_pop(trait))
+
+
+def _settled(value: float) -> float:
+    """A sum of doubles without its last digits, which depend on the order of its terms."""
+    return float(f"{value:.10g}")
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared `distance` from a row's `point` to the nearest centre, and its `segment`."""
+
+    def distance(centre: list[float]) -> Column:
+        return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
+
+    options = (
+        F.struct(distance(centre).alias("distance"), F.lit(number).alias("segment"))
+        for number, centre in enumerate(centres)
+    )
+    return F.array_min(F.array(*options))
 
 
-def _centres(rows: DataFrame, point: list[Column], count: int, seed: int) -> list[list[float]]:
-    """Cluster the occupied grid cells, weighted by their number of points.
+def _centres(rows: DataFrame, count: int, seed: int) -> list[list[float]]:
+    """Cluster the distinct points, weighted by their passengers. Few points are their own centres.
 
-    The cells stay few however many passengers there are. Their layout is fixed here, because the
-    seeded start of k-means depends on how its input is partitioned.
+    The points' layout is fixed here, because the seeded start of k-means depends on how its input
+    is partitioned.
     """
-    cell = F.array(*(F.round(value, GRID_DIGITS) for value in point)).alias("cell")
-    cells, found = pin_and_measure(rows.groupBy(cell).count(), cells=F.count("*"))
-    if not found["cells"]:
-        return [[0.0] * len(point)]
+    points, found = pin_and_measure(rows.groupBy("point").count(), points=F.count("*"))
+    if found["points"] <= count:
+        return sorted(row.point for row in points.collect()) or [[0.0]]
     laid_out = (
-        cells.repartition(found["cells"] // CELLS_PER_TASK + 1, "cell")
-        .sortWithinPartitions("cell")
-        .select(array_to_vector(F.col("cell")).alias("features"), "count")
+        points.repartition(found["points"] // POINTS_PER_TASK + 1, "point")
+        .sortWithinPartitions("point")
+        .select(array_to_vector(F.col("point")).alias("features"), "count")
     )
     fits = [
         KMeans(k=count, seed=seed + restart, weightCol="count", tol=0.01).fit(laid_out)
         for restart in range(RESTARTS)
     ]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return sorted(centre.round(6).tolist() for centre in best.clusterCenters())
+    fitted = [[_settled(value) for value in centre] for centre in best.clusterCenters()]
+    return sorted(_all_in_use(points, fitted, count))
+
+
+def _all_in_use(points: DataFrame, centres: list[list[float]], count: int) -> list[list[float]]:
+    """k-means may leave segments empty. Each is moved to the point farthest from any centre."""
+    while True:
+        assigned = points.select(F.inline(F.array(_nearest(centres))), "point")
+        outermost = F.max(F.struct("distance", "point"))
+        farthest = dict(assigned.groupBy("segment").agg(outermost).collect())
+        if len(farthest) == count:
+            return centres
+        centres = [centres[segment] for segment in sorted(farthest)]
+        centres.append(max(farthest.values()).point)

@@ -49,7 +49,7 @@ def passenger_segments(
 
 
 def recommend_destinations(
-    spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF, seed: int = SEED
 ) -> DataFrame:
     """Three new destinations for every passenger, from what similar passengers booked."""
-    return destinations.recommend_destinations(Snapshot.open(spark, folder), cutoff)
+    return destinations.recommend_destinations(Snapshot.open(spark, folder), cutoff, seed)

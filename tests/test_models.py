@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from railspark import Snapshot
 from railspark.functions.times import instant
 from railspark.models import demand, outcomes, segments
-from railspark.queries import models
+from railspark.queries import all_queries, models
 from railspark.queries.inputs import AS_OF, SEED, TRAINING_CUTOFF
 from tests.support.model import Model
-from tests.support.tables import assert_same_rows, by, load, only, rows_of
+from tests.support.tables import assert_same_rows, at, by, load, only, rows_of, write_tables
 
 CUTOFF = TRAINING_CUTOFF
 SETTLED = {"PAID", "REFUNDED"}
@@ -133,6 +133,39 @@ def test_segment_figures(spark, folder):
     assert_same_rows(models.passenger_segments(spark, folder).drop("segment"), expected)
 
 
+def paid(number, profile, price=Decimal(10), stop=2):
+    """A ticket on travel 1 that was paid well before the cutoff."""
+    return (number, 1, profile, None, 1, stop, price, at(0), at(-30 * 24 * 60), "PAID")
+
+
+@pytest.mark.parametrize(
+    "cents", [[500], [500, 700], [500, 700, 700, 900], [0, *range(100_001, 100_151)]], ids=len
+)
+def test_few_or_close_points_use_as_many_segments_as_they_can(spark, tmp_path, cents):
+    tickets = [paid(number, number, Decimal(price) / 100) for number, price in enumerate(cents)]
+    found = models.passenger_segments(spark, write_tables(tmp_path, ticket=tickets)).collect()
+    assert len(found) == len(cents)
+    assert {row.segment for row in found} == set(range(min(len(set(cents)), 5)))
+    assert len({(row.total_spent, row.segment) for row in found}) == len(set(cents))
+
+
+@pytest.mark.parametrize("days", [-30, 0], ids=["before the cutoff", "after it"])
+@pytest.mark.parametrize(
+    "name", [name for name, query in all_queries().items() if query.__module__ == models.__name__]
+)
+def test_a_model_of_one_row(spark, tmp_path, name, days):
+    then = at(days * 24 * 60)
+    folder = write_tables(
+        tmp_path,
+        travel=[(1, then, 60, "X")],
+        travel_route=[(1, 1, 1, 0, Decimal(0), 0, 0), (1, 2, 2, 50, Decimal(10), 60, 60)],
+        seat=[(1, 1, 1)],
+        ticket=[(1, 1, 1, 1, 1, 2, Decimal(10), then, then, "PAID")],
+        seat_reservation=[(1, 1, 1, "PURCHASED", 1, 2, then, then, 1)],
+    )
+    assert len(all_queries()[name](spark, folder).collect()) <= 1
+
+
 def checked_recommendations(spark, folder):
     """Each passenger's recommended, earlier and later destinations."""
     model, earlier, later = Model(folder), defaultdict(set), defaultdict(set)
@@ -166,3 +199,22 @@ def test_recommendations_beat_popularity(spark, history):
         for profile, visited in earlier.items()
     )
     assert sum(not later[profile].isdisjoint(offered[profile]) for profile in earlier) > baseline
+
+
+def test_a_fourth_destination_decides_what_is_recommended(spark, tmp_path):
+    """Everybody goes to stations 1 to 3 most. Those who tried an even one also like the next."""
+    rarely = [(10,), (12,)] + [(even, even + 1) for even in range(10, 90, 2)] * 5
+    visits = [(n, stop) for n, stops in enumerate(rarely) for stop in (1, 1, 2, 2, 3, 3, *stops)]
+    folder = write_tables(
+        tmp_path,
+        travel_route=[(1, stop, stop) for stop in range(1, 90)],
+        ticket=[paid(number, profile, stop=stop) for number, (profile, stop) in enumerate(visits)],
+    )
+    offered, _, _ = checked_recommendations(spark, folder)
+    assert (offered[0][11], offered[1][13]) == (1, 1)
+
+
+def test_one_seed_gives_one_set_of_recommendations(spark, history, configure):
+    first = rows_of(models.recommend_destinations(spark, history))
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_same_rows(models.recommend_destinations(spark, history), first)
