@@ -13,12 +13,8 @@ from railspark.jobs.changes import append_tickets, merge_ticket_updates
 from railspark.jobs.scope import batch_job
 from railspark.operators import estimates, revenue
 from railspark.plans.checkpoints import pin
-from railspark.plans.joins import with_key_in
-from railspark.sources import logs
-from railspark.sources.catalog import register_table
-from railspark.sources.ledger import Ledger
 from railspark.sources.snapshot import Snapshot
-from railspark.sources.store import Replace, Store
+from railspark.sources.store import Replace, Rewrite, Store
 
 
 @dataclass(frozen=True)
@@ -64,28 +60,32 @@ SUMMARIES = (TRAVEL_REVENUE, POPULAR_CONNECTIONS, MONTHLY_SALES, PASSENGER_SKETC
 def materialize(store: Store, summary: Summary) -> None:
     """Compute a summary in full, replace its table, and describe it in the catalog."""
     store.publish(Replace(summary.table, summary.laid_out(summary.compute(store.snapshot()))))
-    _register(store, summary)
+    store.register(summary.table, summary.table, summary.description)
 
 
-@batch_job
 def refresh_travel_revenue(store: Store, changes: DataFrame) -> None:
-    """Apply the logged ticket changes, and recompute the revenue of only the travels they touch.
+    """Apply the logged ticket changes, and bring the stored revenue per travel up to date."""
+    if not store.has(TRAVEL_REVENUE.table):
+        materialize(store, TRAVEL_REVENUE)
+    merge_ticket_updates(store, changes)
+    append_tickets(store, changes)
+    update_travel_revenue(store)
+
+
+@batch_job
+def update_travel_revenue(store: Store) -> None:
+    """Upsert the revenue of the travels that any job has touched since it was last stored.
 
     A touched travel is summed up again from its tickets, since a refund may have removed its
-    lowest or highest price. That also makes it harmless to repeat the last step after a stop.
+    lowest or highest price. If a table was replaced whole in between, so is the summary.
     """
     summary = TRAVEL_REVENUE
-    if not store.has(summary.table):
+    since = store.last_written(summary.table)
+    tickets, travels = (store.changed_since(table, since) for table in ("ticket", "travel"))
+    if not since or tickets is None or travels is None:
         materialize(store, summary)
-    merge_ticket_updates(store, changes)
-    append_tickets(store, changes)
-
-    updates, inserts = (
-        Ledger(store, kind).accepted().select("change_id", "travel_id")
-        for kind in (logs.TICKET_UPDATE, logs.TICKET_INSERT)
-    )
-    logged = with_key_in(updates.union(inserts), changes.select("change_id"))
-    touched = pin(logged.select("travel_id").distinct())
+        return
+    touched = pin(tickets.select("travel_id").union(travels.select("travel_id")).distinct())
     shop = store.snapshot()
     fresh = summary.compute(
         shop.replacing(
@@ -93,12 +93,5 @@ def refresh_travel_revenue(store: Store, changes: DataFrame) -> None:
             ticket=shop.ticket.join(touched, "travel_id", "left_semi"),
         )
     )
-    merged = store.read(summary.table).join(touched, "travel_id", "left_anti").unionByName(fresh)
-    store.publish(Replace(summary.table, summary.laid_out(merged)))
-    _register(store, summary)
-
-
-def _register(store: Store, summary: Summary) -> None:
-    (folder,) = store.paths(summary.table)
-    schema = store.read(summary.table).schema.toDDL()
-    register_table(store.spark, summary.table, schema, folder, summary.description)
+    store.publish(Rewrite(summary.table, touched, lambda _: summary.laid_out(fresh)))
+    store.register(summary.table, summary.table, summary.description)

@@ -11,24 +11,33 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def catalog_name(table: str) -> str:
+    """The name of one of the shop's tables in the catalog."""
+    return f"shop_{table}"
+
+
+def description_of(spark: SparkSession, name: str) -> str | None:
+    """The description of a table or view; None if there is none."""
+    return spark.catalog.getTable(name).description if spark.catalog.tableExists(name) else None
+
+
 def register_table(
     spark: SparkSession, name: str, schema: str, path: str, description: str
 ) -> None:
     """Point an external table at a Parquet path. Registering again only moves the pointer."""
-    location = sql_string(path)
-    if not spark.catalog.tableExists(name):
-        spark.sql(
-            f"CREATE TABLE {name} ({schema}) USING parquet"
-            f" COMMENT {sql_string(description)} LOCATION {location}"
-        )
-    elif spark.catalog.getTable(name).tableType == "EXTERNAL":
+    location, comment = sql_string(path), sql_string(description)
+    if _make_way(spark, name, "EXTERNAL"):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        spark.sql(f"COMMENT ON TABLE {name} IS {comment}")
         spark.catalog.refreshTable(name)
     else:
-        raise ValueError(f"{name} already exists and is not an external table")
+        spark.sql(
+            f"CREATE TABLE {name} ({schema}) USING parquet COMMENT {comment} LOCATION {location}"
+        )
 
 
 def register_view(spark: SparkSession, name: str, query: str, description: str) -> None:
+    _make_way(spark, name, "VIEW")
     spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {sql_string(description)} AS {query}")
 
 
@@ -37,3 +46,16 @@ def register_function(spark: SparkSession, signature: str, body: str, descriptio
     spark.sql(
         f"CREATE OR REPLACE FUNCTION {signature} COMMENT {sql_string(description)} RETURN {body}"
     )
+
+
+def _make_way(spark: SparkSession, name: str, kind: str) -> bool:
+    """Whether `name` is an entry of this kind. A view and an external table replace each other.
+
+    Neither owns any data. A managed table does, so it is left alone.
+    """
+    found = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    if found == "MANAGED":
+        raise ValueError(f"{name} already exists as a managed table")
+    if found != kind and found in ("VIEW", "EXTERNAL"):
+        spark.sql(f"DROP {'VIEW' if found == 'VIEW' else 'TABLE'} {name}")
+    return found == kind

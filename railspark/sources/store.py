@@ -1,28 +1,30 @@
 """A folder of Parquet tables that several writes change together or not at all.
 
-A version is a small JSON file that lists the Parquet paths of every table. A job writes its rows
+A version is a small JSON file that says where the rows of every table lie. A job writes its rows
 into new folders and then creates the next version file. A job that stops earlier has changed
-nothing that a reader sees. No file is ever overwritten or removed, and tables that a job leaves
-alone are not copied.
+nothing that a reader sees. No file is ever overwritten or removed, and a small change writes only
+the rows that it changes.
 """
 
 import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import asdict, dataclass, replace
 from typing import Any
-from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from railspark.sources.catalog import catalog_name, description_of, register_table, register_view
 from railspark.sources.files import Folder
 from railspark.sources.schemas import ID_COLUMNS, SNAPSHOT_SCHEMAS
 from railspark.sources.snapshot import Snapshot, table_path
+from railspark.sources.stored_table import POSITION, StoredTable, fields_of
+
+MAX_OUTDATED_ROWS_SETTING = "spark.railspark.maxOutdatedRows"
+DEFAULT_MAX_OUTDATED_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -43,15 +45,17 @@ class Replace:
 
 @dataclass(frozen=True)
 class Rewrite:
-    """Pass a table through `change`, which may add any rows but alter only the `affected` ones.
+    """Put what `change` makes of a table's `affected` rows in their place.
 
-    Those are given by a condition, or by a table of keys in which a null matches a null. Only the
-    files that hold an affected row are written again.
+    Those are given by a condition, or by a table of keys in which a null matches a null. They are
+    noted as outdated and stay in their files. Once a table has too many such rows to broadcast, or
+    `at_once`, the files that hold any are written again without them.
     """
 
     table: str
     affected: Column | DataFrame
     change: Callable[[DataFrame], DataFrame]
+    at_once: bool = False
 
 
 Write = Append | Replace | Rewrite
@@ -59,14 +63,14 @@ Write = Append | Replace | Rewrite
 
 def delete(table: str, keys: DataFrame) -> Rewrite:
     """Remove the rows that equal a row of `keys` in all of its columns."""
-    return Rewrite(table, keys, lambda stored: _match(stored, keys, "anti"))
+    return Rewrite(table, keys, lambda stored: stored.limit(0), at_once=True)
 
 
 @dataclass(frozen=True)
 class _Written:
     """A table's entry in the next version, and the highest id among the rows just written."""
 
-    entry: dict[str, Any]
+    entry: StoredTable
     last_id: int | None
 
 
@@ -87,7 +91,7 @@ class Store:
         else:
             source = source and Folder(spark, source).uri
             tables = {
-                name: {"schema": schema, "paths": [table_path(source, name)] if source else []}
+                name: asdict(StoredTable(schema, source and table_path(source, name)))
                 for name, schema in SNAPSHOT_SCHEMAS.items()
             }
             self._state = {"version": 0, "tables": tables, "last_ids": {}, "marks": {}}
@@ -99,20 +103,24 @@ class Store:
     def has(self, table: str) -> bool:
         return table in self._state["tables"]
 
-    def paths(self, table: str) -> list[str]:
-        """The Parquet files and folders that make up a table, for any engine to read."""
-        return list(self._state["tables"][table]["paths"])
-
     def last_written(self, table: str) -> int:
         """The version in which a table was last written; 0 if it never was."""
-        return self._state["tables"].get(table, {}).get("written", 0)
+        return self._entry(table).written if self.has(table) else 0
 
     def read(self, table: str) -> DataFrame:
-        return self._read(self._state["tables"], table)
+        return self._entry(table).rows(self.spark)
 
     def snapshot(self) -> Snapshot:
         """The shop's tables as they are now. Later versions do not show in it."""
-        return Snapshot(self.spark, partial(self._read, self._state["tables"]))
+        tables = self._state["tables"]
+        return Snapshot(self.spark, lambda table: StoredTable(**tables[table]).rows(self.spark))
+
+    def changed_since(self, table: str, version: int) -> DataFrame | None:
+        """The rows added to or removed from a table after `version`; None if it was replaced."""
+        entry = self._entry(table)
+        if entry.replaced > version:
+            return None
+        return entry.scan(self.spark, [path for at, path in entry.changes if at > version])
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A note of progress that was published together with the rows it describes."""
@@ -130,8 +138,7 @@ class Store:
         """The write that stores rows in place of those with the same key."""
         if not self.has(table):
             return Append(table, rows)
-        keys = rows.select(*key)
-        return Rewrite(table, keys, lambda stored: _match(stored, keys, "anti").unionByName(rows))
+        return Rewrite(table, rows.select(*key), lambda _: rows)
 
     def publish(self, *writes: Write, marks: dict[str, Any] | None = None) -> None:
         """Carry out the writes, at most one for each table, and make them visible at once."""
@@ -148,59 +155,99 @@ class Store:
         last_ids = dict(self._state["last_ids"])
         for name in last_ids.keys() & written.keys():
             last_ids[name] = max(last_ids[name], written[name].last_id or 0)
+        entries = {name: asdict(done.entry) for name, done in written.items()}
         state = {
             "version": self.version + 1,
-            "tables": self._state["tables"] | {name: done.entry for name, done in written.items()},
+            "tables": self._state["tables"] | entries,
             "last_ids": last_ids,
             "marks": self._state["marks"] | (marks or {}),
         }
         self._versions.create_text(f"{state['version']:010d}.json", json.dumps(state, indent=1))
         self._state = state
+        for table in written.keys() & SNAPSHOT_SCHEMAS.keys():
+            if description_of(self.spark, catalog_name(table)) == self._description(table):
+                self.register(table)
+
+    def register(self, table: str, name: str | None = None, description: str | None = None) -> None:
+        """Point a name in the current database at a table's latest rows.
+
+        One of the shop's tables that is registered without a name of its own follows later writes.
+        """
+        entry = self._entry(table)
+        name, description = name or catalog_name(table), description or self._description(table)
+        if entry.is_one_folder:
+            register_table(self.spark, name, entry.schema, entry.folders[0], description)
+        else:
+            register_view(self.spark, name, entry.sql(), description)
 
-    def _read(self, tables: dict[str, Any], table: str) -> DataFrame:
-        return self._scan(tables[table]["schema"], tables[table]["paths"])
+    def _description(self, table: str) -> str:
+        return f"The {table} table of the store {self.root}."
 
-    def _scan(self, schema: str, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _entry(self, table: str) -> StoredTable:
+        return StoredTable(**self._state["tables"][table])
 
     def _write(self, write: Write) -> _Written:
-        entry = self._state["tables"].get(write.table)
-        schema = entry["schema"] if entry else _ddl(write.rows)
+        table, version = write.table, self.version + 1
+        entry = self._entry(table) if self.has(table) else StoredTable(_ddl(write.rows))
         if isinstance(write, Rewrite):
-            kept, touched = _split_files(self.read(write.table), write.affected)
-            rows = write.change(self._scan(schema, touched))
+            entry, affected = self._outdate(entry, write)
+            rows = write.change(affected)
         else:
-            kept = entry["paths"] if entry and isinstance(write, Append) else []
             rows = write.rows
-        rows = rows.select(
-            [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
-        )
+            if isinstance(write, Replace):
+                entry = StoredTable(entry.schema, replaced=version)
+        rows = rows.select([F.col(f.name).cast(f.dataType) for f in fields_of(entry.schema)])
 
-        ids = Observation() if write.table in self._state["last_ids"] else None
+        ids = Observation() if table in self._state["last_ids"] else None
         if ids:
-            rows = rows.observe(ids, F.max(ID_COLUMNS[write.table]).alias("last"))
-        folder = f"{self.root}/{write.table}/{self.version + 1:010d}-{uuid4().hex[:12]}"
-        rows.write.parquet(folder)
-        entry = {"schema": schema, "paths": [*kept, folder], "written": self.version + 1}
+            rows = rows.observe(ids, F.max(ID_COLUMNS[table]).alias("last"))
+        folder = self._save(table, rows)
+        paths, changes = [*entry.paths, folder], [*entry.changes, (version, folder)]
+        entry = replace(entry, paths=paths, changes=changes, written=version)
         return _Written(entry, ids and ids.get["last"])
 
-
-def _split_files(stored: DataFrame, affected: Column | DataFrame) -> tuple[list[str], list[str]]:
-    """The files of a table that hold no affected row, and those that do."""
-    rows = stored.withColumn("_file", F.col("_metadata.file_path"))
-    rows = rows.where(affected) if isinstance(affected, Column) else _match(rows, affected, "semi")
-    touched = {urlsplit(file) for (file,) in rows.select("_file").distinct().collect()}
-    files = {urlsplit(file): unquote(file) for file in sorted(stored.inputFiles())}
-    for column in stored.columns:
-        if any(f"/{column}=" in file for file in files.values()):
-            raise ValueError(f"the source is partitioned by {column}, which its files then lack")
-    rewritten = [files.pop(file) for file in sorted(touched)]
-    return list(files.values()), rewritten
-
-
-def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    key = F.struct(*keys.columns)
-    return rows.join(keys.distinct().select(key.alias("_key")), key == F.col("_key"), how)
+    def _outdate(self, entry: StoredTable, write: Rewrite) -> tuple[StoredTable, DataFrame]:
+        """The table without the affected rows, and those rows."""
+        affected, size = _matching(entry.positioned_rows(self.spark), write.affected), Observation()
+        folder = self._save(write.table, affected.observe(size, F.count("*").alias("rows")))
+        if size.get["rows"]:
+            entry = replace(
+                entry,
+                outdated=[*entry.outdated, folder],
+                outdated_rows=entry.outdated_rows + size.get["rows"],
+                changes=[*entry.changes, (self.version + 1, folder)],
+            )
+            limit = self.spark.conf.get(MAX_OUTDATED_ROWS_SETTING, str(DEFAULT_MAX_OUTDATED_ROWS))
+            if write.at_once or entry.outdated_rows > int(limit):
+                entry = self._without_outdated(write.table, entry)
+        return entry, entry.scan(self.spark, [folder])
+
+    def _without_outdated(self, table: str, entry: StoredTable) -> StoredTable:
+        """Write the files that hold outdated rows again. Only their names reach the driver."""
+        outdated = self.spark.read.parquet(*entry.outdated).select(*POSITION)
+        files = sorted(file for (file,) in outdated.select("_file").distinct().collect())
+        entry = replace(entry, outdated=(), outdated_rows=0)
+        rest = entry.positioned_rows(self.spark).where(F.col("_file").isin(files))
+        rest = rest.join(outdated, list(POSITION), "left_anti").drop(*POSITION)
+        paths = [*entry.paths, self._save(table, rest)]
+        return replace(entry, paths=paths, dropped_files=[*entry.dropped_files, *files])
+
+    def _save(self, table: str, rows: DataFrame) -> str:
+        folder = f"{self.root}/{table}/{self.version + 1:010d}-{uuid4().hex[:12]}"
+        rows.write.parquet(folder)
+        return folder
+
+
+def _matching(rows: DataFrame, affected: Column | DataFrame) -> DataFrame:
+    """The affected rows. The range of the first key reaches the scan, and skips row groups."""
+    if isinstance(affected, Column):
+        return rows.where(affected)
+    first = F.col(affected.columns[0])
+    lowest, highest = (affected.agg(end(first)).scalar() for end in (F.min, F.max))
+    keys = affected.toDF(*(f"_{name}_key" for name in affected.columns))
+    is_equal = [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(affected.columns, keys.columns)]
+    in_range = rows.where(first.between(lowest, highest) | first.isNull())
+    return in_range.join(keys.distinct(), is_equal, "left_semi")
 
 
 def _ddl(rows: DataFrame) -> str:

@@ -43,6 +43,11 @@ def load(folder: str, table: str) -> Rows:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def rows_written(root: Path) -> int:
+    """How many rows Spark has written anywhere under a folder."""
+    return sum(pq.read_metadata(file).num_rows for file in root.rglob("part-*.parquet"))
+
+
 def by(rows: Rows, key: str) -> dict:
     """Rows by a key. Of a log's copies, one is kept."""
     return {row[key]: row for row in rows}

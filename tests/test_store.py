@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from railspark import Snapshot, Store
+from railspark import Snapshot, Store, read_table
 from railspark.functions.times import instant
-from railspark.jobs import housekeeping
+from railspark.jobs import bookings, changes, housekeeping
 from railspark.queries.inputs import AS_OF
-from railspark.sources.store import Append, Replace, delete
-from tests.support.tables import assert_same_rows, by, load, rows_of
+from railspark.sources.schemas import SNAPSHOT_SCHEMAS
+from railspark.sources.store import MAX_OUTDATED_ROWS_SETTING, Append, Replace, delete
+from tests.support.tables import assert_same_rows, by, load, rows_of, rows_written
 
 
 @pytest.fixture
@@ -38,15 +39,20 @@ def test_a_second_writer_is_refused(open_store, notes):
     assert open_store().read("a").collect() == [(1, "first")]
 
 
-def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, tmp_path, notes):
+@pytest.mark.parametrize(("limit", "copied"), [("100", 0), ("1", 1)])
+def test_an_upsert_copies_other_rows_only_once_many_are_outdated(
+    spark, tmp_path, notes, configure, limit, copied
+):
+    configure({MAX_OUTDATED_ROWS_SETTING: limit})
     store = Store(spark, str(tmp_path / "a folder with 100% ódd name"))
     store.publish(Append("a", notes((1, "kept"), (2, "kept"))))
-    (untouched,) = store.read("a").inputFiles()
     store.publish(Append("a", notes((3, "kept"), (4, "old"), (None, "old"))))
     store.publish(store.upsert("a", notes((4, "new"), (None, "new"), (5, "new")), "key"))
-    store.publish(delete("a", notes((5, "")).select("key")))
+    assert rows_written(tmp_path) == 5 + 2 + 3 + copied
+    changed = sorted(row.text for row in store.changed_since("a", 2).collect())
+    assert changed == ["new", "new", "new", "old", "old"]
 
-    assert untouched in store.read("a").inputFiles()
+    store.publish(delete("a", notes((5, "")).select("key")))
     assert sorted(store.read("a").collect(), key=str) == [
         (1, "kept"),
         (2, "kept"),
@@ -56,11 +62,29 @@ def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, tmp_path, notes)
     ]
 
 
-def test_a_source_with_columns_in_its_folder_names_is_not_rewritten(spark, messy, tmp_path):
-    reservations = Snapshot.open(spark, messy).seat_reservation
-    reservations.write.partitionBy("status").parquet(f"{tmp_path}/seat_reservation.parquet")
-    with pytest.raises(ValueError, match="partitioned by status"):
-        housekeeping.expire_lapsed_holds(Store(spark, f"{tmp_path}/store", str(tmp_path)), AS_OF)
+def test_purchases_write_two_rows_for_each_reservation_that_they_change(
+    spark, messy, open_store, tmp_path
+):
+    store = open_store(messy)
+    bookings.buy_tickets(store, read_table(spark, messy, "booking_request"))
+    sold = store.read("purchase_accepted").count()
+    assert rows_written(tmp_path / "store" / "seat_reservation") == 2 * sold > 0
+
+
+def test_a_partitioned_source_takes_appends_merges_and_purges(spark, messy, tmp_path):
+    by_column = {"seat_reservation": ["status"], "ticket": ["travel_id"]}
+    for table in SNAPSHOT_SCHEMAS:
+        writer = read_table(spark, messy, table).write.partitionBy(by_column.get(table, []))
+        writer.parquet(f"{tmp_path}/source/{table}.parquet")
+    flat = Store(spark, f"{tmp_path}/flat", messy)
+    partitioned = Store(spark, f"{tmp_path}/partitioned", f"{tmp_path}/source")
+    for store in (flat, partitioned):
+        changes.append_reservations(store, read_table(spark, messy, "row_change"))
+        changes.merge_reservation_statuses(store, read_table(spark, messy, "row_change"))
+        housekeeping.purge_travels(store, spark.range(1, 3).toDF("travel_id"))
+    for table in by_column:
+        assert partitioned.read(table).columns == flat.read(table).columns
+        assert_same_rows(partitioned.read(table), rows_of(flat.read(table)))
 
 
 def test_a_snapshot_and_the_source_outlive_a_purge(spark, messy, open_store):
