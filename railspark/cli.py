@@ -87,9 +87,10 @@ def _search(args: Arguments) -> None:
 
 
 def _publish(args: Arguments) -> None:
-    """Publish a snapshot's views and lookup functions in the catalog."""
-    publishing.publish_views(build_session(), args.folder, args.as_of)
-    publishing.publish_lookups(build_session(), args.folder)
+    """Publish the views and SQL functions of a snapshot or a store in the catalog."""
+    source = args.folder or Store(build_session(), args.store)
+    publishing.publish_views(build_session(), source, args.as_of)
+    publishing.publish_lookups(build_session(), source)
 
 
 def _apply(args: Arguments) -> None:
@@ -194,7 +195,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(argument)
     command.add_argument("date", type=date.fromisoformat)
 
-    add("publish", _publish, clock).add_argument("folder")
+    source = add("publish", _publish, clock).add_mutually_exclusive_group(required=True)
+    source.add_argument("folder", nargs="?", help="a folder of tables")
+    source.add_argument("--store", help="a store, whose later writes show too")
 
     command = add("apply", _apply, store)
     command.add_argument("job", choices=LOG_JOBS)

@@ -1,14 +1,19 @@
-"""Applying the booking log."""
+"""Holding and buying seats: a whole log of requests, or a single one."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from railspark.functions.times import instant
 from railspark.jobs.changes import accepted_keys
 from railspark.jobs.scope import batch_job
 from railspark.operators.booking import balances, holds, purchases, replay
 from railspark.plans.numbering import number_accepted
 from railspark.sources import logs
 from railspark.sources.ledger import Ledger
+from railspark.sources.snapshot import empty_table
 from railspark.sources.store import Append, Rewrite, Store, Write
 
 REQUEST_ORDER = ["requested_at", "request_id"]
@@ -48,6 +53,60 @@ def replay_bookings(store: Store, requests: DataFrame) -> None:
     )
 
 
+class BookingRefused(ValueError):
+    """A single request was refused. `reason` is the code under which its ledger has it."""
+
+    def __init__(self, reason: str):
+        super().__init__(f"booking refused: {reason}")
+        self.reason = reason
+
+
+def reserve_seat(
+    store: Store,
+    request_id: int,
+    at: datetime,
+    seat_id: int,
+    profile_id: int,
+    start_stop: int,
+    end_stop: int,
+) -> int:
+    """Hold one seat and return the reservation's id, or raise `BookingRefused`.
+
+    Calling again with the same `request_id` and time changes nothing and gives the same answer.
+    """
+    claim = (seat_id, profile_id, start_stop, end_stop)
+    granted = _settle_one(store, reserve_seats, logs.HOLD, "HOLD", request_id, at, claim)
+    return granted.reservation_id
+
+
+def buy_ticket(
+    store: Store, request_id: int, at: datetime, user_id: int, reservation_id: int
+) -> int:
+    """Buy one held seat and return the ticket's id. It fails and repeats like `reserve_seat`."""
+    purchase = (user_id, reservation_id)
+    return _settle_one(store, buy_tickets, logs.BUY, "BUY", request_id, at, purchase).ticket_id
+
+
+def _settle_one(
+    store: Store,
+    job: Callable[[Store, DataFrame], None],
+    kind: logs.EntryKind,
+    request_kind: str,
+    request_id: int,
+    at: datetime,
+    arguments: tuple[int, ...],
+) -> Row:
+    values = dict(zip(kind.columns, (request_id, instant(at), instant(at), *arguments)))
+    values["request_kind"] = request_kind
+    fields = empty_table(store.spark, kind.log.table).schema
+    columns = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in fields]
+    job(store, store.spark.range(1, numPartitions=1).select(columns))
+    outcome = Ledger(store, kind).outcomes().where(F.col("request_id") == request_id).first()
+    if outcome.reason:
+        raise BookingRefused(outcome.reason)
+    return outcome
+
+
 def pending_bookings(store: Store, requests: DataFrame) -> replay.Bookings:
     """The undecided requests. A purchase of a hold from an earlier run names its reservation."""
     hold_ledger = Ledger(store, logs.HOLD)

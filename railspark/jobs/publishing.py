@@ -1,14 +1,15 @@
-"""Publishing a snapshot's views and lookups in the catalog, for people who work in SQL."""
+"""Publishing the views, the lookups and the search in the catalog, for people who work in SQL."""
 
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from railspark.operators.views import VIEWS
-from railspark.sources.catalog import register_function, register_table, register_view
+from railspark.sources.catalog import catalog_name, register_function, register_table, register_view
 from railspark.sources.files import Folder
 from railspark.sources.schemas import SNAPSHOT_SCHEMAS
 from railspark.sources.snapshot import Snapshot, table_path
+from railspark.sources.store import Store
 
 # The signature, description and body of each lookup for a single key.
 LOOKUP_FUNCTIONS = (
@@ -26,12 +27,19 @@ LOOKUP_FUNCTIONS = (
     (
         "travels_by_train(train STRING) RETURNS TABLE",
         "All runs of the train with this name.",
-        "SELECT * FROM shop_travel WHERE travel_train = train",
+        """
+        SELECT travel_id, travel_departure, travel_duration, travel_train
+        FROM shop_travel WHERE travel_train = train
+        """,
     ),
     (
         "seat_reservations(seat BIGINT) RETURNS TABLE",
         "The reservations of this seat, in any status.",
-        "SELECT * EXCEPT (seat_id, ticket_id) FROM shop_seat_reservation WHERE seat_id = seat",
+        """
+        SELECT reservation_id, profile_id, status, start_stop_number, end_stop_number, created_at,
+               expires_at
+        FROM shop_seat_reservation WHERE seat_id = seat
+        """,
     ),
     (
         "user_balance(email STRING) RETURNS DECIMAL(10, 2)",
@@ -50,18 +58,66 @@ LOOKUP_FUNCTIONS = (
     ),
 )
 
-
-def catalog_name(table: str) -> str:
-    """The name of a snapshot table in the catalog."""
-    return f"shop_{table}"
+SEARCH_FUNCTION = (
+    """find_connection(
+        from_name STRING, to_name STRING, travel_date DATE,
+        as_of TIMESTAMP_NTZ DEFAULT localtimestamp()
+    ) RETURNS TABLE""",
+    "The direct trains between two stations on a date, with fare and free seats.",
+    """
+    WITH legs AS (
+        SELECT travel.travel_id, travel_train, travel_departure,
+               travel_departure + make_dt_interval(
+                   0, 0, coalesce(alighting.arrival_offset, travel_duration)
+               ) AS arrival_datetime,
+               travel_duration, origin.station_name AS from_station,
+               destination.station_name AS to_station, boarding.travel_stop_number AS start_stop,
+               alighting.travel_stop_number AS end_stop,
+               CAST(alighting.travel_price - boarding.travel_price AS DECIMAL(10, 2)) AS price
+        FROM shop_station origin
+        JOIN shop_travel_route boarding ON boarding.travel_station_stop_id = origin.station_id
+        JOIN shop_travel travel ON travel.travel_id = boarding.travel_id
+        JOIN shop_travel_route alighting ON alighting.travel_id = travel.travel_id
+        JOIN shop_station destination ON destination.station_id = alighting.travel_station_stop_id
+        WHERE lower(origin.station_name) = lower(from_name)
+          AND lower(destination.station_name) = lower(to_name)
+          AND CAST(travel_departure AS DATE) = travel_date
+          AND boarding.travel_stop_number < alighting.travel_stop_number
+    ),
+    free AS (
+        SELECT travel_id, start_stop, end_stop, count(*) AS seats
+        FROM legs JOIN shop_seat seat USING (travel_id)
+        ANTI JOIN shop_seat_reservation claim
+            ON claim.seat_id = seat.seat_id AND claim.status IN ('HELD', 'PURCHASED')
+            AND claim.start_stop_number < end_stop AND claim.end_stop_number > start_stop
+        GROUP BY travel_id, start_stop, end_stop
+    ),
+    refusal AS (
+        SELECT CASE
+            WHEN coalesce(trim(from_name), '') = '' THEN 'FROM_BLANK'
+            WHEN coalesce(trim(to_name), '') = '' THEN 'TO_BLANK'
+            WHEN lower(from_name) = lower(to_name) THEN 'SAME_STATION'
+            WHEN travel_date IS NULL THEN 'DATE_NULL'
+            WHEN travel_date < CAST(as_of AS DATE) THEN 'DATE_PAST'
+        END AS reason
+    )
+    SELECT legs.*, CAST(coalesce(seats, 0) AS INT) AS available_seats
+    FROM legs LEFT JOIN free ON free.travel_id = legs.travel_id
+        AND free.start_stop = legs.start_stop AND free.end_stop = legs.end_stop
+    UNION ALL
+    SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+    FROM refusal WHERE assert_true(reason IS NULL, 'invalid search: ' || reason) IS NOT NULL
+    ORDER BY travel_departure, start_stop, travel_id, end_stop
+    """,
+)
 
 
-def publish_views(spark: SparkSession, folder: str, as_of: datetime | None = None) -> None:
-    """Publish the views over the snapshot in `folder`, replacing any published before.
+def publish_views(spark: SparkSession, source: str | Store, as_of: datetime | None = None) -> None:
+    """Publish the views over a snapshot's folder or a store, replacing any published before.
 
     They store no rows. Without `as_of`, holds count as live by the time at which a view is read.
     """
-    _publish_tables(spark, folder)
+    _publish_tables(spark, source)
     for view in VIEWS:
         register_view(spark, view.name, view.sql(catalog_name, as_of), view.description)
 
@@ -72,16 +128,21 @@ def register_views(shop: Snapshot, as_of: datetime | None = None) -> None:
         view.rows(shop, as_of).createOrReplaceTempView(view.name)
 
 
-def publish_lookups(spark: SparkSession, folder: str) -> None:
-    """Publish the lookups as SQL functions, as in `SELECT * FROM paid_tickets(7)`."""
-    _publish_tables(spark, folder)
-    for signature, description, body in LOOKUP_FUNCTIONS:
+def publish_lookups(spark: SparkSession, source: str | Store) -> None:
+    """Publish the lookups and the search as SQL functions, as in `SELECT * FROM paid_tickets(7)`.
+
+    Over a store, they see every write that is made while this database is the current one.
+    """
+    _publish_tables(spark, source)
+    for signature, description, body in (*LOOKUP_FUNCTIONS, SEARCH_FUNCTION):
         register_function(spark, signature, body, description)
 
 
-def _publish_tables(spark: SparkSession, folder: str) -> None:
-    folder = Folder(spark, folder).uri
-    for table in SNAPSHOT_SCHEMAS:
-        description = f"The {table} table of the ticket shop's snapshot."
-        schema, path = SNAPSHOT_SCHEMAS[table], table_path(folder, table)
-        register_table(spark, catalog_name(table), schema, path, description)
+def _publish_tables(spark: SparkSession, source: str | Store) -> None:
+    for table, schema in SNAPSHOT_SCHEMAS.items():
+        if isinstance(source, Store):
+            source.register(table)
+        else:
+            description = f"The {table} table of the ticket shop's snapshot."
+            path = table_path(Folder(spark, source).uri, table)
+            register_table(spark, catalog_name(table), schema, path, description)

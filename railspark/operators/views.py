@@ -76,7 +76,7 @@ OPEN_RESERVATIONS = View(
     "query_a2",
     "Reservations that are held or purchased, including holds that have lapsed.",
     """
-    SELECT * EXCEPT (start_stop_number, end_stop_number, ticket_id)
+    SELECT reservation_id, seat_id, profile_id, status, created_at, expires_at
     FROM $seat_reservation
     WHERE status IN ('HELD', 'PURCHASED')
     """,

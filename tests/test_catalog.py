@@ -4,15 +4,17 @@ from decimal import Decimal
 from uuid import uuid4
 
 import pytest
+from pyspark.errors import PySparkException
 
 from railspark import Snapshot, Store, read_table
-from railspark.jobs import housekeeping, publishing, summaries
+from railspark.jobs import bookings, housekeeping, publishing, summaries
 from railspark.operators import lookups, revenue
+from railspark.operators.search import find_connection
 from railspark.operators.views import VIEWS
-from railspark.queries import reports
+from railspark.queries import reports, search
 from railspark.queries.inputs import AS_OF
 from railspark.sources.store import Replace
-from tests.support.tables import assert_same_rows, at, by, rows_of, write_tables
+from tests.support.tables import assert_same_rows, at, by, load, rows_of, rows_written, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -120,3 +122,59 @@ def test_a_refresh_recomputes_only_touched_travels_and_applies_nothing_twice(
     for row in rows:
         untouched = row["tickets_sold"] < 0
         assert (old[row["travel_id"]] if untouched else row) == rebuilt[row["travel_id"]]
+
+
+def test_an_update_takes_in_purchases_and_purges_and_copies_no_other_travel(
+    spark, messy, open_store, tmp_path
+):
+    store, table = open_store(messy), summaries.TRAVEL_REVENUE.table
+    summaries.materialize(store, summaries.TRAVEL_REVENUE)
+    bookings.buy_tickets(store, read_table(spark, messy, "booking_request"))
+    summaries.update_travel_revenue(store)
+    travels, sold = store.read("travel"), store.read("purchase_accepted").select("travel_id")
+    assert rows_written(tmp_path / "store" / table) == travels.count() + 2 * sold.distinct().count()
+    assert_same_rows(spark.table(table), rows_of(revenue.travel_revenue(store.snapshot())))
+
+    for purged in (spark.range(1, 3).toDF("travel_id"), None):
+        housekeeping.purge_travels(store, purged)
+        summaries.update_travel_revenue(store)
+        assert_same_rows(spark.table(table), rows_of(revenue.travel_revenue(store.snapshot())))
+
+
+def test_the_search_in_sql(spark, messy):
+    publishing.publish_lookups(spark, messy)
+    shop, asked = Snapshot.open(spark, messy), by(load(messy, "lookup_request"), "request_id")
+    answered = search.match_legs(spark, messy).groupBy("request_id").count()
+    query = "SELECT * FROM find_connection(?, ?, ?, TIMESTAMP_NTZ '2025-02-01')"
+    for request_id, _ in answered.orderBy(answered["count"].desc(), "request_id").take(30)[::10]:
+        trip = [asked[request_id][name] for name in ("from_name", "to_name", "travel_date")]
+        expected = find_connection(shop, *trip, at(-9 * 24 * 60))
+        assert spark.sql(query, trip).dtypes == expected.dtypes
+        assert spark.sql(query, trip).collect() == expected.collect() != []
+    with pytest.raises(PySparkException, match="invalid search: SAME_STATION"):
+        spark.sql(query, ["a", "A", AS_OF.date()]).collect()
+    with pytest.raises(PySparkException, match="invalid search: DATE_PAST"):
+        spark.sql("SELECT * FROM find_connection('a', 'b', DATE '2020-01-01')").collect()
+
+
+def test_sql_over_a_store_shows_a_single_booking(spark, open_store, tmp_path):
+    source = write_tables(
+        tmp_path / "source",
+        travel=[(1, at(600))],
+        travel_route=[(1, 1), (1, 3)],
+        seat=[(5, 1)],
+        user_account=[(1, "a@example.org", "USER", Decimal(50)), (2, "b@example.org")],
+        passenger_profile=[(7, 1)],
+    )
+    store = open_store(source)
+    publishing.publish_lookups(spark, store)
+    publishing.publish_views(spark, store)
+
+    held = bookings.reserve_seat(store, 1, at(0), seat_id=5, profile_id=7, start_stop=1, end_stop=3)
+    with pytest.raises(bookings.BookingRefused, match="SEAT_HELD"):
+        bookings.reserve_seat(store, 2, at(1), seat_id=5, profile_id=7, start_stop=1, end_stop=3)
+    (ticket,) = {bookings.buy_ticket(open_store(), 3, at(2), 1, held) for _ in range(2)}
+
+    assert spark.sql("SELECT user_balance('a@example.org')").first()[0] == 30
+    assert spark.sql("SELECT ticket_id, seat_id FROM paid_tickets(1)").collect() == [(ticket, 5)]
+    assert spark.sql("SELECT status FROM query_a2").collect() == [("PURCHASED",)]
