@@ -1,11 +1,15 @@
 """Debiting accounts in order, where a debit that the balance cannot cover is skipped."""
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railspark.functions.money import MONEY
 from railspark.functions.verdicts import first_failure, if_accepted, is_accepted
-from railspark.plans.groups import Groups, Order, Pass, earlier_min, earlier_sorted, earlier_sum
+from railspark.plans.checkpoints import pin_and_measure
+from railspark.plans.groups import Groups, Pass, earlier_min, earlier_sum
 from railspark.sources.snapshot import Snapshot
 
 
@@ -15,39 +19,57 @@ def with_opening_balance(debits: DataFrame, shop: Snapshot) -> DataFrame:
     return debits.join(balances, "user_id", "left")
 
 
+def price_range(due: Column) -> dict[str, Column]:
+    """The aggregates that `with_balance_before` needs, over all rows that may be `due`."""
+    price = F.when(due, F.col("price"))
+    return {"cheapest": F.min(price), "dearest": F.max(price)}
+
+
 def with_balance_before(
-    debits: DataFrame, accounts: Groups, order: Order, due: Column
+    debits: DataFrame,
+    accounts: Groups,
+    order: Sequence[str],
+    due: Column,
+    cheapest: int | None,
+    dearest: int | None,
 ) -> DataFrame:
     """Add `balance_before` to rows with a `price` and an `opening_balance`.
 
     A row is charged if it is `due` and the balance covers its price, which must then be positive.
     This is not a running sum: from 40, prices 30, 20 and 10 are paid, refused and paid.
 
-    The running sum is right up to the first refusal, though, and what is left then is less than
-    one price. Of each price p only the first `leftover / p` later debits can be paid from it, so
-    those few are listed and replayed, however many debits the account has.
+    It is one in stretches, though. While the balance lies between a floor and twice that, every
+    price up to the floor is paid, and a dearer one that is paid takes the balance below it. So the
+    floor starts at the `dearest` price and halves until it is the `cheapest`, and each stretch is
+    two running aggregates. The work is linear in the debits and logarithmic in the range of prices.
     """
-    price, leftover = F.col("price"), F.col("leftover")
-    if_all_paid = F.col("opening_balance") - F.col("asked")
-    from_leftover = due & (if_all_paid < 0)
-    may_be_paid = from_leftover & (F.col("asked_at_price") + price <= leftover)
-    replayed = F.aggregate(
-        "last_debits.price",
-        F.coalesce(leftover, "opening_balance").cast(MONEY),
-        lambda left, debit: F.when(debit <= left, (left - debit).cast(MONEY)).otherwise(left),
-    )
-    balance = F.when(if_all_paid >= 0, if_all_paid.cast(MONEY)).otherwise(replayed)
+    if cheapest is not None and cheapest <= 0:
+        raise ValueError("a debit that is due must have a positive price")
+    floors = [] if dearest is None else [dearest]
+    while floors and floors[-1] > cheapest:
+        floors.append(Decimal(floors[-1]) / 2)
+    passes = [step for floor in floors for step in _down_to(floor, order, due)]
+    opened = debits.withColumns({"balance_before": F.col("opening_balance"), "open": F.lit(True)})
+    return accounts.accumulate(opened, order, *passes).drop("open", "spent", "fall")
+
+
+def _down_to(floor: int | Decimal, order: Sequence[str], due: Column) -> tuple[Pass, Pass]:
+    """Settle the `open` rows up to the one that takes their balance below `floor`.
+
+    Open rows share the balance that the stretch starts with. Those after that `fall` stay open.
+    """
+    price, balance, fall = F.col("price"), F.col("balance_before"), F.col("fall")
+    takes_part = F.col("open") & (balance >= floor)
+    before = balance - F.col("spent")
+    falls = takes_part & due & (price <= before) & (before - price < floor)
+    first_fall = earlier_min(F.when(falls, F.struct(*order, (before - price).alias("left"))))
+    settled = F.coalesce(fall["left"], before).cast(MONEY)
     return (
-        accounts.accumulate(
-            debits,
-            order,
-            Pass(asked=earlier_sum(F.when(due, price))),
-            Pass(leftover=earlier_min(F.when(if_all_paid >= 0, if_all_paid))),
-            Pass(per=["price"], asked_at_price=earlier_sum(F.when(from_leftover, price))),
-            Pass(last_debits=earlier_sorted(F.when(may_be_paid, F.struct("asked", price)))),
-        )
-        .withColumn("balance_before", balance)
-        .drop("asked", "leftover", "asked_at_price", "last_debits")
+        Pass(spent=earlier_sum(F.when(takes_part & due & (price <= floor), price))),
+        Pass(fall=first_fall).then(
+            balance_before=F.when(takes_part, settled).otherwise(balance),
+            open=F.when(takes_part, fall.isNotNull()).otherwise(F.col("open")),
+        ),
     )
 
 
@@ -64,15 +86,15 @@ def balance_after() -> Column:
     return if_accepted((F.col("balance_before") - F.col("price")).cast(MONEY))
 
 
-def debit_balances(priced: DataFrame, shop: Snapshot, order: Order) -> DataFrame:
+def debit_balances(priced: DataFrame, shop: Snapshot, order: Sequence[str]) -> DataFrame:
     """Charge each row's `price` to its `user_id`, unless the row already has a `reason`.
 
     Rows that cannot pay get a reason, and the others their `balance_after`.
     """
+    priced, prices = pin_and_measure(priced, **price_range(is_accepted()))
+    debits = with_opening_balance(priced, shop)
     return (
-        with_balance_before(
-            with_opening_balance(priced, shop), Groups(priced, "user_id"), order, is_accepted()
-        )
+        with_balance_before(debits, Groups(priced, "user_id"), order, is_accepted(), **prices)
         .withColumn("reason", F.coalesce("reason", first_failure(**funds_rules())))
         .select(*priced.columns, balance_after().alias("balance_after"))
     )

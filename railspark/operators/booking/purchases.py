@@ -16,19 +16,23 @@ from railspark.functions.verdicts import first_failure, if_accepted, is_accepted
 from railspark.operators.booking.balances import (
     balance_after,
     funds_rules,
+    price_range,
     with_balance_before,
     with_opening_balance,
 )
 from railspark.operators.narrowing import around_purchases
 from railspark.operators.rules.tickets import route_rules, with_route_facts
 from railspark.operators.stops import SEGMENT, boarding_time
-from railspark.plans.checkpoints import pin, pin_and_measure
+from railspark.plans.checkpoints import pin_and_measure
 from railspark.plans.groups import Groups, Pass, earlier_max
+from railspark.plans.revisions import Revised
 from railspark.sources.logs import BUY
 from railspark.sources.snapshot import Snapshot
 
 # What an attempt takes from the reservation that it tries to buy.
 OFFER = ["seat_id", "profile_id", "start_stop_number", "end_stop_number", "status", "expires_at"]
+# What settling adds to an attempt.
+_OUTCOME = ["affordable", "withheld", "sold_earlier", "balance_before"]
 
 
 def lot(
@@ -59,20 +63,16 @@ def stored_attempts(requests: DataFrame, shop: Snapshot) -> DataFrame:
 def price_purchases(requests: DataFrame, shop: Snapshot) -> DataFrame:
     """Add the `price` of each request and the `reason` why its hold is not for sale.
 
-    Each is judged alone against the stored reservations, as a quote would be.
+    Each is judged alone against the stored tables, as a quote would be, by all rules of a purchase
+    but the payer's funds. A request without a reason has a positive price.
     """
-    return stored_attempts(requests, shop).select(
-        *requests.columns,
-        purchase_price().alias("price"),
-        first_failure(**_hold_rules()).alias("reason"),
-    )
+    facts = _with_travel_facts(stored_attempts(requests, shop), shop)
+    return facts.select(*requests.columns, "price", _not_for_sale().alias("reason"))
 
 
 def with_purchase_facts(attempts: DataFrame, shop: Snapshot) -> DataFrame:
     """Add all that the stored tables say about an attempt: travel, route, price and balance."""
-    on_travel = attempts.join(shop.seat.select("seat_id", "travel_id"), "seat_id", "left")
-    facts = with_opening_balance(with_route_facts(on_travel, shop), shop)
-    return facts.withColumn("price", purchase_price())
+    return with_opening_balance(_with_travel_facts(attempts, shop), shop)
 
 
 def would_buy() -> Column:
@@ -91,37 +91,55 @@ def settle(
     the lots still unsold, each account is debited in order, which says anew who can afford what.
 
     Everything depends only on the past, so every pass corrects at least the earliest wrong guess,
-    and a pass that corrects nothing is the one-at-a-time result. The number of passes is the
-    longest chain of refusals that hand a lot on to another account, usually two to four.
+    and a pass that corrects nothing is the one-at-a-time result. Only the first pass takes all
+    attempts. A later one takes the lots with a corrected guess, and then the accounts for which
+    that changed what is on offer.
 
-    If lots come from hold requests, `granted_holds` tells which exist, given the current guesses.
+    If lots come from hold requests, `granted_holds` tells which exist on the seats of the given
+    guesses. A correction then reaches all lots of its seat.
     """
-    valid = first_failure(**_hold_rules(), **route_rules(F.col("requested_at"))).isNull()
-    facts = pin(attempts)
-    state = facts.select(
-        "request_id",
-        "requested_at",
-        "lot",
-        "user_id",
-        "price",
-        "opening_balance",
-        valid.alias("valid"),
+    facts, prices = pin_and_measure(
+        attempts.withColumn("valid", _not_for_sale().isNull()), **price_range(F.col("valid"))
+    )
+    by_seat = F.struct("seat_id", F.when(F.col("seat_id").isNull(), F.col("lot")).alias("lot"))
+    guesses = facts.select(
+        *["request_id", "requested_at", "lot", "user_id", "price", "opening_balance", "valid"],
+        (by_seat if granted_holds else F.col("lot")).alias("reach"),
         is_true(F.col("price") <= F.col("opening_balance")).alias("affordable"),
         F.lit(False).alias("withheld"),
     )
-    lots, accounts = Groups(state, "lot"), Groups(state, "user_id")
+    lots, accounts = Groups(guesses, "lot"), Groups(guesses, "user_id")
     order = ["requested_at", "request_id"]
-    due = F.col("valid") & ~F.col("withheld") & ~is_true(F.col("sold_earlier"))
-    affordable = is_true(F.col("price") <= F.col("balance_before"))
-    while True:
-        offered = _mark_withheld(state, granted_holds(state)) if granted_holds else state
-        offered = lots.accumulate(offered, order, Pass(sold_earlier=earlier_max(would_buy())))
-        charged = with_balance_before(offered, accounts, order, due).withColumns(
+    terms = F.struct("withheld", is_true(F.col("sold_earlier")).alias("sold"))
+    due = F.col("valid") & ~terms["withheld"] & ~terms["sold"]
+
+    def offer(rows: DataFrame, lots: Groups) -> DataFrame:
+        rows = _mark_withheld(rows, granted_holds(rows)) if granted_holds else rows
+        return lots.accumulate(rows, order, Pass(sold_earlier=earlier_max(would_buy())))
+
+    def charge(rows: DataFrame, accounts: Groups) -> tuple[DataFrame, int]:
+        affordable = is_true(F.col("price") <= F.col("balance_before"))
+        charged = with_balance_before(rows, accounts, order, due, **prices).withColumns(
             {"corrected": due & (affordable != F.col("affordable")), "affordable": affordable}
         )
-        state, found = pin_and_measure(charged, corrections=F.count_if("corrected"))
-        if not found["corrections"]:
-            return state.join(facts.drop(*state.drop("request_id").columns), "request_id")
+        charged, found = pin_and_measure(charged, corrections=F.count_if("corrected"))
+        return charged, found["corrections"]
+
+    charged, corrections = charge(offer(guesses, lots), accounts)
+    state = Revised(charged, "request_id")
+    while corrections:
+        reached = state.matching(charged.where("corrected").select("reach"))
+        offered = offer(reached.withColumn("old_terms", terms), lots.within(reached))
+        changed = offered.where(terms != F.col("old_terms"))
+        changed, found = pin_and_measure(changed, changes=F.count("*"))
+        if not found["changes"]:
+            break
+        state.revise(changed)
+        payers = state.matching(changed.select("user_id"))
+        charged, corrections = charge(payers, accounts.within(payers))
+        state.revise(charged)
+    settled = state.all().select("request_id", *_OUTCOME)
+    return facts.join(settled, "request_id")
 
 
 def sale_turns(settled: DataFrame) -> DataFrame:
@@ -173,6 +191,15 @@ def finalize_reservations(reservations: DataFrame, sales: DataFrame) -> DataFram
     )
 
 
+def _with_travel_facts(attempts: DataFrame, shop: Snapshot) -> DataFrame:
+    on_travel = attempts.join(shop.seat.select("seat_id", "travel_id"), "seat_id", "left")
+    return with_route_facts(on_travel, shop).withColumn("price", purchase_price())
+
+
+def _not_for_sale() -> Column:
+    return first_failure(**_hold_rules(), **route_rules(F.col("requested_at")))
+
+
 def _hold_rules() -> dict[str, Column]:
     return {
         "NO_RESERVATION": ~is_true(F.col("found")),

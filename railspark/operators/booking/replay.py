@@ -26,6 +26,8 @@ from railspark.operators.booking.purchases import (
 )
 from railspark.operators.narrowing import around_purchases
 from railspark.plans.checkpoints import pin
+from railspark.plans.groups import Groups
+from railspark.plans.joins import with_key_in
 from railspark.sources.snapshot import Snapshot
 
 
@@ -74,7 +76,7 @@ def stored_claims(holds: DataFrame, shop: Snapshot) -> DataFrame:
 
 
 def settle_together(holds: DataFrame, attempts: DataFrame, standing: DataFrame) -> Bookings:
-    """Settle attempts with purchase facts, granting the holds anew whenever the sales change.
+    """Settle attempts with purchase facts, granting a seat anew whenever its sales change.
 
     Once it is known when each lot would be sold, every claim simply ends at that turn or at its
     expiry, and seats are granted just as they are without purchases.
@@ -84,14 +86,19 @@ def settle_together(holds: DataFrame, attempts: DataFrame, standing: DataFrame)
     claims = pin(requested.unionByName(standing, allowMissingColumns=True))
     seats = seat_groups(claims)
 
-    def granted_holds(guesses: DataFrame) -> DataFrame:
-        ended = claims.join(sale_turns(guesses), "lot", "left").select(
+    def granted(some_claims: DataFrame, guesses: DataFrame, groups: Groups) -> DataFrame:
+        ended = some_claims.join(sale_turns(guesses), "lot", "left").select(
             "seat_id", "turn", F.least("until", "sold_at").alias("until"), "request_id"
         )
-        return grant(ended, seats)
+        return grant(ended, groups)
 
-    settled = settle(attempts, granted_holds)
-    return Bookings(hold_verdicts(holds, granted_holds(settled)), purchase_verdicts(settled))
+    def granted_on_their_seats(guesses: DataFrame) -> DataFrame:
+        rivals = with_key_in(claims, guesses.select("reach.seat_id"))
+        return granted(rivals, guesses, seats.within(rivals))
+
+    settled = settle(attempts, granted_on_their_seats)
+    grants = granted(claims, settled, seats)
+    return Bookings(hold_verdicts(holds, grants), purchase_verdicts(settled))
 
 
 def name_reservations(purchases: DataFrame, hold_outcomes: DataFrame) -> DataFrame:

@@ -155,7 +155,7 @@ def assign_seats(shop: Snapshot, as_of: datetime, seed: int) -> DataFrame:
         reason.alias("reason"),
     )
     terms = {"ticket_price": if_accepted(F.col("price").cast(MONEY)), "expires_at": hold_expiry()}
-    return debit_balances(pin(priced), shop, ["profile_id"]).withColumns(terms).drop("price")
+    return debit_balances(priced, shop, ["profile_id"]).withColumns(terms).drop("price")
 
 
 def _draw_trips(shop: Snapshot, seed: int) -> DataFrame:

@@ -8,6 +8,7 @@ earlier blocks are handed to it as one extra leading row, and then the same wind
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,18 +56,21 @@ def earlier_max(value: Column) -> Running:
     return Running(value, F.max)
 
 
-def earlier_sorted(value: Column) -> Running:
-    """The earlier non-null values, sorted. The caller must bound how many there can be."""
-    single = F.when(value.isNotNull(), F.array(value))
-    return Running(single, F.collect_list, lambda arrays: F.sort_array(F.flatten(arrays)))
-
-
 class Pass:
     """New columns computed side by side. `per` narrows the groups by further columns."""
 
     def __init__(self, per: Sequence[str] = (), **columns: Running):
         self.per = list(per)
         self.columns = columns
+        self.derived: dict[str, Column] = {}
+
+    def then(self, **derived: Column) -> Self:
+        """Also set these columns, from the running ones, before the next pass."""
+        self.derived = derived
+        return self
+
+    def finish(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self.derived) if self.derived else rows
 
     def values(self) -> dict[str, Column]:
         return {name: running.value for name, running in self.columns.items()}
@@ -98,6 +102,10 @@ class Groups:
         self._hot_keys, found = pin_and_measure(hot, keys=F.count("*"))
         self.any_hot: bool = found["keys"] > 0
 
+    def within(self, part: DataFrame) -> "Groups":
+        """The groups for a part of the rows, which may hold none of the hot ones."""
+        return Groups(part, *self.keys, limit=self.limit) if self.any_hot else self
+
     def apply(
         self,
         rows: DataFrame,
@@ -140,10 +148,12 @@ class Groups:
                 values.unionByName(leading_rows, allowMissingColumns=True)
                 .withColumns(step.over_earlier([*self.keys, "_block"], leading_row_first))
                 .where(F.col("_place").isNotNull())
+                .transform(step.finish)
             )
         return rows.drop("_place", "_block")
 
     def _accumulate_whole(self, rows: DataFrame, order: Order, passes: Sequence[Pass]) -> DataFrame:
         for step in passes:
             rows = rows.withColumns(step.values()).withColumns(step.over_earlier(self.keys, order))
+            rows = step.finish(rows)
         return rows

@@ -1,0 +1,52 @@
+"""A large table of which a loop revises a few rows at a time."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from railspark.plans.checkpoints import pin
+
+MAX_REVISIONS = 8
+
+
+class Revised:
+    """Stored rows with a unique `key`, and stored revisions of some. The newest row of a key wins.
+
+    The first rows are never shuffled or written again, so a revision costs what its own rows cost.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._first = rows
+        self._key = key
+        self._revisions: list[DataFrame] = []
+
+    def revise(self, rows: DataFrame) -> None:
+        if len(self._revisions) == MAX_REVISIONS:
+            # The earliest revision is usually the largest, so it is left as it is.
+            self._revisions[1:] = [pin(self._newest(self._revisions[1:]))]
+        self._revisions.append(rows.select(self._first.columns))
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that equal one of `wanted` in its columns, which revisions must not change."""
+        stacked = self._stacked([self._first, *self._revisions])
+        return self._latest(stacked.join(wanted, wanted.columns, "left_semi"))
+
+    def all(self) -> DataFrame:
+        if not self._revisions:
+            return self._first
+        revised = self._newest(self._revisions)
+        return self._first.join(revised, self._key, "left_anti").unionByName(revised)
+
+    def _newest(self, layers: list[DataFrame]) -> DataFrame:
+        return self._latest(self._stacked(layers))
+
+    def _stacked(self, layers: list[DataFrame]) -> DataFrame:
+        numbered = (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers))
+        return reduce(DataFrame.unionByName, numbered)
+
+    def _latest(self, stacked: DataFrame) -> DataFrame:
+        if self._revisions:
+            age = F.row_number().over(Window.partitionBy(self._key).orderBy(F.desc("_layer")))
+            stacked = stacked.withColumn("_age", age).where(F.col("_age") == 1)
+        return stacked.select(self._first.columns)

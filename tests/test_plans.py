@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from railspark.functions.turns import request_turn, turn_before
 from railspark.operators.booking.balances import with_balance_before
 from railspark.operators.booking.holds import grant
-from railspark.plans.checkpoints import pin, shared_folder, temporary_pins
-from railspark.plans.groups import Groups, Pass, earlier_max, earlier_sorted, earlier_sum
-from railspark.plans.joins import narrowed
+from railspark.plans.checkpoints import Rounds, pin, shared_folder, temporary_pins
+from railspark.plans.groups import Groups, Pass, earlier_max, earlier_sum
+from railspark.plans.joins import look_up, narrowed, salted_join
 from railspark.plans.numbering import number_rows
 from tests.support.tables import at
 
@@ -33,13 +33,13 @@ def test_running_aggregates(spark, pairs, limit):
     rows = [(turn, key, value) for turn, (key, value) in enumerate(pairs)]
     seen, expected = defaultdict(list), []
     for turn, key, value in rows:
-        values = sorted(seen[key])
-        expected.append((turn, key, value, sum(values), max(values, default=None), values))
+        values, top = seen[key], max(seen[key], default=None)
+        expected.append((turn, key, value, sum(values), top, None if top is None else top + 1))
         seen[key] += [] if value is None else [value]
 
     frame = pin(spark.createDataFrame(rows[::-1], "turn int, key int, value int").coalesce(1))
     value = F.col("value")
-    step = Pass(total=earlier_sum(value), top=earlier_max(value), all=earlier_sorted(value))
+    step = Pass(total=earlier_sum(value), top=earlier_max(value)).then(next=F.col("top") + 1)
     result = Groups(frame, "key", limit=limit).accumulate(frame, ["turn"], step)
     assert sorted(result.collect()) == expected
 
@@ -59,10 +59,21 @@ def test_debits_skip_what_the_balance_cannot_cover(spark, hot_keys, limit):
     schema = "turn int, user_id int, price bigint, due boolean, opening_balance decimal(10,2)"
     frame = pin(spark.createDataFrame(dice.sample(rows, len(rows)), schema))
     accounts = Groups(frame, "user_id", limit=limit)
-    result = with_balance_before(frame, accounts, ["turn"], F.col("due"))
+    result = with_balance_before(frame, accounts, ["turn"], F.col("due"), 10, 200)
     assert [row.balance_before for row in sorted(result.collect())] == expected
 
 
+def test_many_small_debits_after_one_large_refusal(spark):
+    """The account runs dry halfway through its 200,000 debits."""
+    price = F.when(F.col("id") == 0, 2_000_000).otherwise(10).alias("price")
+    opening = F.lit(1_000_005).cast("decimal(10,2)").alias("opening_balance")
+    frame = pin(spark.range(200_001).select("id", F.lit(1).alias("user_id"), price, opening))
+    accounts = Groups(frame, "user_id", limit=300_000)
+    result = with_balance_before(frame, accounts, ["id"], F.lit(True), 10, 2_000_000)
+    expected = F.greatest(1_000_005 - 10 * F.greatest(F.col("id") - 1, F.lit(0)), F.lit(5))
+    assert result.where(F.col("balance_before") == expected).count() == 200_001
+
+
 @pytest.mark.parametrize("limit", [3, 30, 1000])
 def test_seats_go_to_the_first_claim_after_the_last_has_ended(spark, hot_keys, limit):
     dice, rows, expected = random.Random(limit), [], []
@@ -107,6 +118,24 @@ def test_temporary_pins_are_removed_and_others_stay(spark):
     assert pin(kept).count() == 1
 
 
+def test_a_loop_keeps_only_its_last_two_rounds(spark):
+    rounds, files = Rounds(spark), []
+    for _ in range(4):
+        rounds.advance()
+        files += rounds.pin(spark.range(1, numPartitions=1)).inputFiles()
+    assert [Path(file.removeprefix("file://")).exists() for file in files] == [0, 0, 1, 1]
+
+
+@pytest.mark.parametrize("join", [salted_join, look_up])
+def test_a_hot_or_null_key_is_looked_up_in_several_tasks(spark, hot_keys, join):
+    rows = spark.range(900).select("id", F.when(F.col("id") % 3 == 0, F.col("id") % 2).alias("key"))
+    table = pin(spark.createDataFrame([(None, "null"), (0, "zero")], "key long, name string"))
+    joined = join(rows, table, ["key"], ["id"]).withColumn("task", F.spark_partition_id()).collect()
+    assert {(row.key, row.name) for row in joined} == {(None, "null"), (0, "zero"), (1, None)}
+    assert len(joined) == 900
+    assert len({row.task for row in joined if row.key is None}) >= 4
+
+
 def test_a_table_is_narrowed_only_by_keys_that_fit_a_broadcast(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     few, some, many = spark.range(3), spark.range(30), spark.range(3000)

@@ -10,6 +10,7 @@ from railspark import read_table
 from railspark.functions.times import instant
 from railspark.jobs import bookings, changes, roll_forward
 from railspark.operators.rules.routes import check_route_changes
+from railspark.plans.revisions import Revised
 from railspark.queries import bookings as booking_queries
 from railspark.queries import changes as change_queries
 from railspark.sources import logs
@@ -251,6 +252,29 @@ def test_a_refusal_is_handed_down_a_long_chain_of_buyers(spark, tmp_path):
     assert [row.reason is None for row in outcomes] == [user == wanted for user, wanted in asks]
 
 
+def test_later_passes_take_only_the_rows_that_a_correction_reaches(spark, tmp_path, monkeypatch):
+    chain = [(1, 1), (1, 2), (2, 2), (2, 3), (3, 3), (3, 4), (4, 4)]
+    asks = chain + [(number, number) for number in range(5, 500)]
+    folder = write_tables(
+        tmp_path,
+        travel_route=[(1, 1), (1, 2)],
+        seat=[(1, 1)],
+        user_account=[(user, None, None, Decimal(10)) for user in range(500)],
+        seat_reservation=[(number, 1, 1, "HELD", 1, 2) for number in range(500)],
+        booking_request=[(n, at(0), at(0), "BUY", *[None] * 4, *ask) for n, ask in enumerate(asks)],
+    )
+    taken = []
+
+    def matching(state, wanted, original=Revised.matching):
+        taken.extend(row.request_id for row in original(state, wanted).collect())
+        return original(state, wanted)
+
+    monkeypatch.setattr(Revised, "matching", matching)
+    outcomes = sorted(booking_queries.buy_tickets(spark, folder).collect())
+    assert [row.reason is None for row in outcomes] == [user == wanted for user, wanted in asks]
+    assert max(taken) < len(chain)
+
+
 def test_a_much_edited_route_is_walked_in_waves(spark, messy, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     edits = logs.ROUTE_CHANGE.entries(read_table(spark, messy, "row_change"))
