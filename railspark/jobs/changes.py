@@ -24,12 +24,13 @@ def accepted_keys(verdicts: DataFrame, key: str) -> DataFrame:
 def append_tickets(store: Store, changes: DataFrame, strict: bool = False) -> None:
     """Append the valid inserted tickets under new ids, without reservation or payment.
 
-    If `strict`, one invalid row refuses all rows of its `batch_id`.
+    If `strict`, one invalid row refuses all rows of its `batch_id`, also those of later runs.
     """
     ledger = Ledger(store, logs.TICKET_INSERT)
     verdicts = tickets.check_tickets(ledger.pending(changes), store.snapshot())
     if strict:
-        verdicts = tickets.refuse_failed_batches(pin(verdicts))
+        earlier = ledger.rejected() if ledger.started else None
+        verdicts = tickets.refuse_failed_batches(pin(verdicts), earlier)
     outcomes = number_accepted(verdicts, CHANGE_ORDER, "ticket_id", store.next_id("ticket"))
     store.publish(Append("ticket", tickets.inserted_tickets(outcomes)), *ledger.record(outcomes))
 

@@ -91,10 +91,12 @@ def check_ticket_updates(
     return judged.select(*updates.columns, "travel_id", reason.alias("reason"))
 
 
-def refuse_failed_batches(verdicts: DataFrame) -> DataFrame:
-    """Strict mode: reject the valid rows of every batch that has an invalid one."""
-    failed = verdicts.where(~is_accepted()).select("batch_id").distinct()
-    failed = failed.select(F.struct("batch_id").alias("failed_batch"))
+def refuse_failed_batches(verdicts: DataFrame, rejected_before: DataFrame | None) -> DataFrame:
+    """Strict mode: reject the valid rows of every batch that has, or has had, an invalid one."""
+    failed = verdicts.where(~is_accepted()).select("batch_id")
+    if rejected_before is not None:
+        failed = failed.union(rejected_before.select("batch_id"))
+    failed = failed.distinct().select(F.struct("batch_id").alias("failed_batch"))
     refusal = F.when(F.col("failed_batch").isNotNull(), BATCH_REFUSED)
     return (
         verdicts.join(failed, F.struct("batch_id") == F.col("failed_batch"), "left")
