@@ -4,9 +4,9 @@ A written stop must be numbered one above the highest of the travel's other stop
 highest may be deleted. A middle stop may still move to the end, which leaves a gap.
 
 Each verdict depends on the exact stops that all earlier accepted changes left, so one travel's
-changes have to be walked in order. Travels are walked in parallel, as sorted Arrow batches, with
-only one travel's stop numbers in memory. A travel with more than `WAVE_ROWS` changes is walked in
-waves that each start from the pinned result of the last, so that no task is unbounded.
+changes have to be walked in order. An ordinary travel's are folded as one array, in the JVM. Those
+of a hot travel stream through Python as sorted Arrow batches of the few columns that matter, in
+waves of `WAVE_ROWS` that each start from the pinned result of the last, so no task is unbounded.
 """
 
 import sys
@@ -15,13 +15,13 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railspark.functions.turns import change_turn
 from railspark.functions.verdicts import first_failure, is_accepted
 from railspark.plans.checkpoints import pin, pin_and_measure
-from railspark.plans.groups import Groups, Pass, earlier_count
+from railspark.plans.groups import Groups, Pass, earlier_count, max_group_rows
 from railspark.plans.joins import with_key_in
 from railspark.sources.snapshot import Snapshot
 
@@ -32,6 +32,7 @@ CHANGE_KINDS = ("INSERT", "UPDATE", "DELETE")
 WAVE_ROWS = 2_000_000
 
 _STOP = ["travel_id", "travel_stop_number"]
+_WALKED = ["travel_id", "change_kind", "old_stop_number", "new_stop_number"]
 
 
 def check_route_changes(
@@ -45,15 +46,16 @@ def check_route_changes(
         | ((kind != "INSERT") & F.col("old_stop_number").isNull())
         | ((kind != "DELETE") & F.col("new_stop_number").isNull()),
     )
-    screened = changes.withColumn("reason", malformed)
-    verdicts = [screened.where(~is_accepted())]
-    route = shop.travel_route
-    for number, wave in enumerate(_waves(screened.where(is_accepted()), wave_rows)):
-        route = with_key_in(route, wave.select("travel_id"))
-        route = pin(route) if number else route
-        verdicts.append(pin(_walk(wave, route)))
-        route = apply_route_changes(route, verdicts[-1])
-    return reduce(DataFrame.unionByName, verdicts)
+    screened = pin(changes.withColumn("reason", malformed))
+    well_formed = screened.where(is_accepted()).drop("reason")
+    # A fold copies its growing arrays at every step, so a travel counts as hot early.
+    limit = max(max_group_rows(shop.spark) // 50, 2)
+    judged = Groups(well_formed, "travel_id", limit=min(limit, wave_rows)).apply(
+        well_formed,
+        ordinary=lambda part: _fold(part, shop.travel_route),
+        hot=lambda part: _walk_in_waves(pin(part), shop.travel_route, wave_rows),
+    )
+    return pin(screened.where(~is_accepted()).unionByName(judged))
 
 
 def stop_events(verdicts: DataFrame) -> DataFrame:
@@ -90,6 +92,50 @@ def apply_route_changes(route: DataFrame, verdicts: DataFrame) -> DataFrame:
     return route.join(last, _STOP, "left_anti").unionByName(written)
 
 
+def _fold(changes: DataFrame, route: DataFrame) -> DataFrame:
+    """Add `reason` by folding each travel's changes over its ascending stop numbers."""
+
+    def state(stops: Column, reasons: Column) -> Column:
+        return F.struct(stops.alias("stops"), reasons.alias("reasons"))
+
+    def step(before: Column, change: Column) -> Column:
+        kind, old, new = (change[name] for name in _WALKED[1:])
+        stops = before["stops"]
+        others = F.when(kind == "INSERT", stops).otherwise(F.array_remove(stops, old))
+        highest, writes = F.try_element_at(others, F.lit(-1)).cast("bigint"), kind != "DELETE"
+        reason = first_failure(
+            NO_STOP=(kind != "INSERT") & ~F.array_contains(stops, old),
+            NOT_LAST=~writes & (old < highest),
+            FIRST_NOT_ONE=writes & highest.isNull() & (new != 1),
+            NOT_NEXT=writes & (new != highest + 1),
+        )
+        changed = F.when(writes, F.concat(others, F.array(new))).otherwise(others)
+        return state(F.nvl2(reason, stops, changed), F.concat(before["reasons"], F.array(reason)))
+
+    details = [column for column in changes.columns if column not in ("changed_at", "change_id")]
+    edits = changes.groupBy("travel_id").agg(
+        F.sort_array(F.collect_list(F.struct("changed_at", "change_id", *details))).alias("edits")
+    )
+    stored = (
+        route.join(changes.select("travel_id"), "travel_id", "left_semi")
+        .groupBy("travel_id")
+        .agg(F.sort_array(F.collect_set("travel_stop_number")).alias("stops"))
+    )
+    stops = F.coalesce("stops", F.array().cast("array<int>"))
+    reasons = F.aggregate("edits", state(stops, F.array().cast("array<string>")), step)["reasons"]
+    judged = F.zip_with("edits", reasons, lambda edit, reason: edit.withField("reason", reason))
+    return edits.join(stored, "travel_id", "left").select(F.inline(judged))
+
+
+def _walk_in_waves(changes: DataFrame, route: DataFrame, wave_rows: int) -> DataFrame:
+    verdicts = []
+    for wave in _waves(changes, wave_rows):
+        route = pin(with_key_in(route, wave.select("travel_id")))
+        verdicts.append(pin(wave.join(_walk(wave, route), "change_id")))
+        route = apply_route_changes(route, verdicts[-1])
+    return reduce(DataFrame.unionByName, verdicts)
+
+
 def _waves(changes: DataFrame, wave_rows: int) -> list[DataFrame]:
     """The changes in parts that hold at most `wave_rows` of any one travel, earliest first."""
     travels = Groups(changes, "travel_id", limit=wave_rows)
@@ -113,18 +159,17 @@ def _walk(changes: DataFrame, route: DataFrame) -> DataFrame:
         .sortWithinPartitions(
             "travel_id", F.asc_nulls_first("changed_at"), "change_id", "new_stop_number"
         )
-        .mapInArrow(_walk_sorted, rows.schema)
-        .where(F.col("change_kind").isNotNull())
+        .select("change_id", *_WALKED)
+        .mapInArrow(_walk_sorted, "change_id bigint, reason string")
     )
 
 
 def _walk_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fill in `reason`. A travel's stored stops, which have no kind, come before its changes."""
+    """Each change's `reason`. A travel's stored stops have no kind and precede its changes."""
     travel, stops = None, {}
-    inputs = ("travel_id", "change_kind", "old_stop_number", "new_stop_number")
     for batch in batches:
         reasons = []
-        for travel_id, kind, old, new in zip(*(batch[name].to_pylist() for name in inputs)):
+        for travel_id, kind, old, new in zip(*(batch[name].to_pylist() for name in _WALKED)):
             if travel_id != travel:
                 travel, stops = travel_id, {}
             reason = kind and _broken_rule(stops, kind, old, new)
@@ -133,9 +178,7 @@ def _walk_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 del stops[old]
             if reason is None and kind != "DELETE":
                 stops[new] = None
-        place = batch.schema.get_field_index("reason")
-        field = batch.schema.field(place)
-        yield batch.set_column(place, field, pa.array(reasons, field.type))
+        yield batch.select(["change_id"]).append_column("reason", pa.array(reasons, pa.string()))
 
 
 def _broken_rule(stops: dict[int, None], kind: str, old: int, new: int) -> str | None:

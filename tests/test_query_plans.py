@@ -4,17 +4,21 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from railspark import Snapshot, read_table
+from railspark.operators.search import find_connections
 from railspark.queries import all_queries
 from tests.support.tables import at, write_tables
 
 READ_ONLY_MODULES = ("reports", "lookups", "search", "audits", "analytics")
-STORING = ("materialize", "refresh", "publish", "find_connections", "approx_station")
+STORING = ("refresh", "publish")
 READ_ONLY = [
     name
     for name, query in all_queries().items()
     if query.__module__.endswith(READ_ONLY_MODULES) and not name.startswith(STORING)
 ]
+JOBS = ["append_tickets", "apply_route_changes", "merge_reservation_statuses", "buy_tickets"]
 
 
 @pytest.fixture
@@ -31,12 +35,56 @@ def no_broadcasts(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of everything that is pinned or stored during a test."""
+    plans = []
+
+    def parquet(writer, path, original=DataFrameWriter.parquet):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        original(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    return plans
+
+
+@pytest.mark.parametrize("name", READ_ONLY + JOBS)
 def test_only_equi_joins_no_forced_broadcast_and_no_python(
-    spark, messy, explain, no_broadcasts, name
+    spark, messy, explain, no_broadcasts, written_plans, name
 ):
-    plan = explain(all_queries()[name](spark, messy))
-    assert not re.search(r"\(\d+\) \w*(Cartesian|Broadcast|Python|Pandas|Arrow)", plan)
+    result = all_queries()[name](spark, messy)
+    for plan in written_plans + [explain(result)] * (name in READ_ONLY):
+        assert not re.search(r"(\(\d+\)|-) \w*(Cartesian|Broadcast|Python|Pandas|Arrow)", plan)
+
+
+def test_the_log_of_route_changes_is_read_once(spark, messy, configure, written_plans):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    all_queries()["check_route_changes"](spark, messy)
+    assert "".join(written_plans).count("row_change.parquet") == 1
+
+
+def test_reservations_of_unsearched_travels_are_never_aggregated(spark, tmp_path, monkeypatch):
+    folder = write_tables(
+        tmp_path,
+        station=[(1, "A"), (2, "B"), (3, "C")],
+        travel=[(1, at(60)), (2, at(60))],
+        travel_route=[(1, 1, 1), (1, 2, 2), (2, 1, 1), (2, 2, 3)],
+        seat=[(10, 1), (11, 1), (20, 2)],
+        seat_reservation=[(1, 10, 1, "HELD", 1, 2), (2, 20, 1, "HELD", 1, 2)],
+        lookup_request=[(1, at(0), at(0), "SEARCH", "a", "b", at(0).date())],
+    )
+    shop, grouped = Snapshot.open(spark, folder), set()
+    frame = type(shop.seat)
+
+    def group_by(rows, *keys, original=frame.groupBy):
+        if "seat_id" in rows.columns:
+            grouped.update(row.seat_id for row in rows.collect())
+        return original(rows, *keys)
+
+    monkeypatch.setattr(frame, "groupBy", group_by)
+    found = find_connections(read_table(spark, folder, "lookup_request"), shop)
+    assert found.select("travel_id", "available_seats").collect() == [(1, 1)]
+    assert grouped == {10, 11}
 
 
 def test_filters_and_columns_reach_the_scan(spark, messy, explain):
@@ -54,7 +102,11 @@ def one_big_customer(spark, tmp_path_factory):
         tmp_path_factory.mktemp("skewed"),
         user_account=[(number, f"u{number}") for number, _ in keys],
         passenger_profile=[(number, number) for number, _ in keys],
-        ticket=[(number, 1, key, None, 1, 2, Decimal(number)) for number, key in keys],
+        station=[(1, "Hub")],
+        travel=[(number,) for number in range(500)],
+        travel_route=[(number, stop, 1) for number in range(500) for stop in (1, 2)],
+        seat=[(number, 1) for number, _ in keys],
+        ticket=[(n, n % 500, key, None, 1, 2, Decimal(n)) for n, key in keys],
         seat_reservation=[(n, key, 1, "PURCHASED", 1, 2, at(n), at(n), key) for n, key in keys],
         lookup_request=[
             (2 * number + place, at(0), at(0), kind, None, None, None, f"u{key}", None, key)
@@ -65,7 +117,14 @@ def one_big_customer(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name", ["tickets_with_users", "user_balance", "seat_reservations", "reconcile_tickets"]
+    "name",
+    [
+        "tickets_with_users",
+        "ticket_details",
+        "user_balance",
+        "seat_reservations",
+        "reconcile_tickets",
+    ],
 )
 def test_a_join_on_a_hot_key_is_split(
     spark, one_big_customer, explain, configure, no_broadcasts, name
