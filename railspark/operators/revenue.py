@@ -81,20 +81,26 @@ def sale_month() -> Column:
     return month_of("ticket_created_at").cast("timestamp_ntz").alias("sale_month")
 
 
-def monthly_figures(passengers: Column) -> list[Column]:
-    """The aggregates of a month, given the one that a stream has to count in its own way."""
-    paid_price = F.when(is_paid(), F.col("ticket_price"))
-    return [
-        F.count("*").alias("total_tickets"),
-        F.count_if(is_paid()).alias("paid_tickets"),
-        F.count_if(is_refunded()).alias("refunded_tickets"),
-        F.sum(paid_price).alias("revenue"),
-        F.sum(F.when(is_refunded(), F.col("ticket_price"))).alias("refunded_amount"),
-        passengers.alias("unique_passengers"),
-        mean_price(paid_price).alias("avg_ticket_price"),
-    ]
+def monthly_sums() -> dict[str, Column]:
+    """The aggregates of a month that can be added up over parts of its tickets."""
+    return {
+        "total_tickets": F.count("*"),
+        "paid_tickets": F.count_if(is_paid()),
+        "refunded_tickets": F.count_if(is_refunded()),
+        "revenue": F.sum(F.when(is_paid(), F.col("ticket_price"))),
+        "refunded_amount": F.sum(F.when(is_refunded(), F.col("ticket_price"))),
+        "priced_tickets": F.count(F.when(is_paid(), F.col("ticket_price"))),
+    }
+
+
+def with_mean_price(months: DataFrame) -> DataFrame:
+    """Turn the `priced_tickets` of the `monthly_sums` into `avg_ticket_price`."""
+    mean = F.try_divide(F.col("revenue").cast("double"), "priced_tickets")
+    return months.withColumn("avg_ticket_price", mean).drop("priced_tickets")
 
 
 def monthly_sales(shop: Snapshot) -> DataFrame:
     """Sales, refunds and distinct passengers for every month in which a ticket was sold."""
-    return shop.ticket.groupBy(sale_month()).agg(*monthly_figures(F.count_distinct("profile_id")))
+    sums = (total.alias(name) for name, total in monthly_sums().items())
+    passengers = F.count_distinct("profile_id").alias("unique_passengers")
+    return with_mean_price(shop.ticket.groupBy(sale_month()).agg(*sums, passengers))

@@ -62,8 +62,7 @@ def stream_abandoned_holds(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly sales statistics, kept current as tickets arrive."""
-    job = _run(MonthlySales, spark, folder, time="ticket_created_at")
-    return job.store.read(job.TABLE)
+    return _run(MonthlySales, spark, folder, time="ticket_created_at").statistics()
 
 
 def stream_search_demand(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,7 +60,8 @@ class BuyTickets(SettlingJob):
 class AbandonedHolds(WaitingJob):
     """Reports for each hold request whether anybody tried to pay within its ten minutes.
 
-    A hold is appended to `TABLE` once the horizon has passed its expiry. Late calls are ignored.
+    A hold is appended to `TABLE` once the horizon has passed its expiry. Calls that came too late
+    to count are kept in `LATE_TABLE`.
     """
 
     name = "abandoned_holds"
@@ -70,6 +71,7 @@ class AbandonedHolds(WaitingJob):
         arguments=("request_kind", "seat_id", "hold_request_id"),
     )
     TABLE = "hold_follow_up"
+    LATE_TABLE = "hold_follow_up_late"
 
     def decide(
         self, on_time: DataFrame, late: DataFrame, horizon: Column
@@ -91,4 +93,7 @@ class AbandonedHolds(WaitingJob):
             .fillna({"buy_attempts": 0})
             .withColumn("abandoned", F.col("buy_attempts") == 0)
         )
-        return [Append(self.TABLE, report)], on_time.where(~is_over)
+        if self.store.has(self.LATE_TABLE):
+            late = late.join(self.store.read(self.LATE_TABLE), "request_id", "left_anti")
+        writes = [Append(self.TABLE, report), Append(self.LATE_TABLE, late)]
+        return writes, on_time.where(~is_over)

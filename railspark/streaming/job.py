@@ -38,7 +38,6 @@ class StreamJob(ABC):
 
     name: str
     reads: str
-    output_mode = "append"
 
     def __init__(self, store: Store):
         self.store = store
@@ -47,8 +46,7 @@ class StreamJob(ABC):
         """Start or resume the job. By default it stops once it has caught up."""
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.root}/_streams/{self.name}")
+            .writeStream.option("checkpointLocation", f"{self.store.root}/_streams/{self.name}")
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._on_batch)
             .start()

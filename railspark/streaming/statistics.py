@@ -1,103 +1,110 @@
-"""Statistics that are kept current as rows arrive."""
+"""Statistics that are kept current as rows arrive, in any order."""
 
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railspark.functions.money import MONEY_TOTAL
 from railspark.functions.names import is_blank, name_key
-from railspark.functions.times import epoch_seconds
-from railspark.operators.revenue import monthly_figures, sale_month
+from railspark.functions.verdicts import first_failure, is_accepted
+from railspark.operators.revenue import monthly_sums, sale_month, with_mean_price
 from railspark.plans.checkpoints import pin
+from railspark.plans.joins import narrowed
 from railspark.sources import logs
+from railspark.sources.ledger import Ledger
 from railspark.sources.store import Append
-from railspark.streaming.job import ALLOWED_DELAY_MINUTES, StreamJob, is_late
+from railspark.streaming.job import StreamJob, is_late
 
 
 class MonthlySales(StreamJob):
-    """Upserts the months that each batch of tickets changes into `TABLE`.
+    """Adds each batch of tickets to the sums of its months in `TABLE`.
 
-    A stream cannot count distinct values. So every ticket is aggregated twice, for its month and
-    for its passenger in that month, and a passenger whose tickets all came in the current batch is
-    added to the month's count. The state spreads over the cluster, and a hot passenger is combined
-    before the shuffle. There is no watermark, because a ticket counts however late it comes.
+    `PASSENGERS` lists who has been counted in which month. It is a table and is published with the
+    sums, so executors keep no state, and a ticket counts however late it comes.
     """
 
     name = "monthly_sales"
     reads = "ticket"
-    output_mode = "update"
     TABLE = "running_monthly_sales"
+    PASSENGERS = "monthly_passenger"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        nobody_and_holder = F.array_distinct(F.array(F.lit(None), "profile_id"))
-        is_new = F.col("passenger").isNotNull() & (F.min("batch_time") == F.max("batch_time"))
-        return (
-            stream.withColumn("batch_time", F.current_timestamp())
-            .withColumn("passenger", F.explode(nobody_and_holder))
-            .groupBy(sale_month(), "passenger")
-            .agg(*monthly_figures(passengers=is_new.cast("bigint")))
-        )
+        return stream.select(sale_month(), "profile_id", "ticket_status", "ticket_price")
 
     def apply(self, batch: DataFrame, marks: dict[str, Any]) -> None:
-        counts = batch.select("sale_month", "unique_passengers")
+        newcomers = pin(self._uncounted(batch.dropna(subset="profile_id")))
+        sums = (total.alias(name) for name, total in monthly_sums().items())
+        counted = newcomers.groupBy("sale_month").agg(F.count("*").alias("unique_passengers"))
+        parts = batch.groupBy("sale_month").agg(*sums)
+        parts = parts.unionByName(counted, allowMissingColumns=True)
         if self.store.has(self.TABLE):
-            counts = counts.union(self.store.read(self.TABLE).select(counts.columns))
-        totals = counts.groupBy(F.col("sale_month").alias("month")).agg(
-            F.sum("unique_passengers").alias("total")
-        )
-        months = (
-            batch.where(F.col("passenger").isNull())
-            .join(totals, F.col("sale_month").eqNullSafe(F.col("month")))
-            .withColumn("unique_passengers", F.col("total"))
-            .drop("passenger", "month", "total")
+            stored, months = self.store.read(self.TABLE), batch.select("sale_month").toDF("month")
+            is_changed = F.col("sale_month").eqNullSafe(F.col("month"))
+            parts = parts.unionByName(stored.join(months.distinct(), is_changed, "left_semi"))
+        totals = parts.groupBy("sale_month").agg(*(F.sum(c).alias(c) for c in parts.columns[1:]))
+        money = {name: F.col(name).cast(MONEY_TOTAL) for name in ("revenue", "refunded_amount")}
+        self.store.publish(
+            self.store.upsert(self.TABLE, pin(totals.withColumns(money)), "sale_month"),
+            Append(self.PASSENGERS, newcomers),
+            marks=marks,
         )
-        self.store.publish(self.store.upsert(self.TABLE, pin(months), "sale_month"), marks=marks)
+
+    def statistics(self) -> DataFrame:
+        """The monthly sales of all tickets so far."""
+        return with_mean_price(self.store.read(self.TABLE))
+
+    def _uncounted(self, tickets: DataFrame) -> DataFrame:
+        pairs = tickets.select("sale_month", "profile_id").distinct()
+        if not self.store.has(self.PASSENGERS):
+            return pairs
+        # Files that hold only earlier months are skipped.
+        month, earliest = F.col("sale_month"), tickets.agg(F.min("sale_month")).scalar()
+        recent = self.store.read(self.PASSENGERS).where((month >= earliest) | month.isNull())
+        return pairs.subtract(narrowed(recent, tickets.select("profile_id")))
 
 
 class SearchDemand(StreamJob):
     """Counts searches per origin in `TABLE`, over an hour that slides by quarters.
 
-    Searches that came too late are listed in `LATE_TABLE` instead. The watermark follows the time
-    of arrival, which a caller's clock cannot push ahead, and bounds the state to the recent ids.
+    Every search ends up in the ledger: as accepted if it was counted, or as LATE if it reached its
+    log too long after it was made. The ledger also tells copies, in whatever order they come.
     """
 
     name = "search_demand"
-    reads = logs.LOOKUPS.table
+    kind = replace(logs.SEARCH, name="counted_search", arguments=("from_name",))
+    reads = kind.log.table
     TABLE = "search_demand"
-    LATE_TABLE = "search_demand_late"
+
+    @property
+    def ledger(self) -> Ledger:
+        return Ledger(self.store, self.kind)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            logs.SEARCH.rows(stream)
-            .where(~is_blank("from_name"))
-            .withColumn("arrival", F.timestamp_seconds(epoch_seconds("received_at")))
-            .withWatermark("arrival", f"{ALLOWED_DELAY_MINUTES} minutes")
-            .dropDuplicatesWithinWatermark(["request_id"])
-            .select("request_id", "requested_at", "received_at", "from_name")
-        )
+        return self.kind.rows(stream).where(~is_blank("from_name"))
 
     def apply(self, batch: DataFrame, marks: dict[str, Any]) -> None:
-        started = self.store.has(self.TABLE)
-        if started and batch.isEmpty():
-            return
+        reason = first_failure(LATE=is_late("requested_at"))
+        searches = pin(self.ledger.undecided(batch.distinct()).withColumn("reason", reason))
         key = ["window_start", "origin"]
         hour = F.window("requested_at", "1 hour", "15 minutes")
         counts = (
-            batch.where(~is_late("requested_at"))
+            searches.where(is_accepted())
             .groupBy(hour, name_key("from_name").alias("origin"))
             .agg(F.count("*").alias("searches"))
             .select(F.col("window.start").alias("window_start"), "origin", "searches")
         )
-        if started:
-            so_far = self.store.read(self.TABLE).withColumnRenamed("searches", "so_far")
+        if self.store.has(self.TABLE):
+            earliest = searches.agg(F.min("requested_at") - F.expr("INTERVAL 1 HOUR")).scalar()
+            so_far = self.store.read(self.TABLE).where(F.col("window_start") > earliest)
+            so_far = so_far.withColumnRenamed("searches", "so_far")
             total = F.col("searches") + F.zeroifnull("so_far")
             counts = pin(counts.join(so_far, key, "left").select(*key, total.alias("searches")))
         self.store.publish(
-            self.store.upsert(self.TABLE, counts, *key),
-            Append(self.LATE_TABLE, batch.where(is_late("requested_at"))),
-            marks=marks,
+            self.store.upsert(self.TABLE, counts, *key), *self.ledger.record(searches), marks=marks
         )
 
     def late_searches(self) -> int:
         """How many searches have come too late to be counted."""
-        return self.store.read(self.LATE_TABLE).count()
+        return self.ledger.rejected().count()
