@@ -13,7 +13,7 @@ from railspark.functions.money import MONEY_TOTAL
 from railspark.functions.times import instant
 from railspark.functions.verdicts import is_true
 from railspark.operators.stops import known_stops, legs_between, paid_flows, stops_as, timed_stops
-from railspark.plans.checkpoints import pin, pin_and_measure
+from railspark.plans.checkpoints import Rounds, pin, pin_and_measure
 from railspark.plans.components import connected_components
 from railspark.plans.joins import splittable
 from railspark.sources.snapshot import Snapshot
@@ -126,9 +126,11 @@ def _least_costs(
 ) -> DataFrame:
     """Bellman-Ford by rides: each step boards only at the stations whose cost has just fallen."""
     best = frontier = origin
+    rounds = Rounds(origin.sparkSession)
     while True:
+        rounds.advance()
         offers = _rides_from(frontier, boardings, alightings, cost_after)
-        state, found = pin_and_measure(
+        state, found = rounds.pin_and_measure(
             best.withColumn("old_cost", F.col("cost"))
             .unionByName(offers, allowMissingColumns=True)
             .groupBy("station_id")
@@ -176,13 +178,15 @@ def station_rank(shop: Snapshot, iterations: int = RANK_ITERATIONS) -> DataFrame
     )
     count = max(found["count"], 1)
     scores, stranded = stations.withColumn("score", F.lit(1 / count)), found["dead_ends"] / count
+    rounds = Rounds(shop.spark)
     for _ in range(iterations):
+        rounds.advance()
         passed = flows.join(scores, "station_id").select(
             F.col("to_station_id").alias("station_id"),
             (F.col("score") * F.col("tickets_sold") / F.col("outflow")).alias("passed"),
         )
         base = (1 - RANK_DAMPING + RANK_DAMPING * stranded) / count
-        scores, found = pin_and_measure(
+        scores, found = rounds.pin_and_measure(
             stations.unionByName(passed, allowMissingColumns=True)
             .groupBy("station_id")
             .agg(

@@ -113,35 +113,32 @@ def profile_spending(spark: SparkSession, folder: str) -> DataFrame:
 
 def travel_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Paid sales and price statistics for every travel, computed now and not stored."""
-    return revenue.travel_revenue(Snapshot.open(spark, folder))
+    return _latest_departure_first(revenue.travel_revenue(Snapshot.open(spark, folder)))
 
 
 def popular_connections(spark: SparkSession, folder: str) -> DataFrame:
     """Paid sales for every pair of stations, computed now and not stored."""
-    return revenue.popular_connections(Snapshot.open(spark, folder))
+    return _best_selling_first(revenue.popular_connections(Snapshot.open(spark, folder)))
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, refunds and passengers for every month, computed now and not stored."""
-    return revenue.monthly_sales(Snapshot.open(spark, folder))
+    return _latest_month_first(revenue.monthly_sales(Snapshot.open(spark, folder)))
 
 
 def materialize_travel_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Store paid sales for every travel, and read them back, latest departure first."""
-    stored = _materialized(spark, folder, summaries.TRAVEL_REVENUE)
-    return stored.orderBy(F.desc_nulls_first("travel_departure"), "travel_id")
+    return _latest_departure_first(_materialized(spark, folder, summaries.TRAVEL_REVENUE))
 
 
 def materialize_popular_connections(spark: SparkSession, folder: str) -> DataFrame:
     """Store paid sales for every pair of stations, and read them back, best-selling first."""
-    stored = _materialized(spark, folder, summaries.POPULAR_CONNECTIONS)
-    return stored.orderBy(F.desc("tickets_sold"), "from_station", "to_station")
+    return _best_selling_first(_materialized(spark, folder, summaries.POPULAR_CONNECTIONS))
 
 
 def materialize_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Store sales, refunds and passengers for every month, and read them back, latest first."""
-    stored = _materialized(spark, folder, summaries.MONTHLY_SALES)
-    return stored.orderBy(F.desc_nulls_first("sale_month"))
+    return _latest_month_first(_materialized(spark, folder, summaries.MONTHLY_SALES))
 
 
 def refresh_travel_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,3 +152,15 @@ def _materialized(spark: SparkSession, folder: str, summary: summaries.Summary)
     store = new_store(spark, folder)
     summaries.materialize(store, summary)
     return store.read(summary.table)
+
+
+def _latest_departure_first(travels: DataFrame) -> DataFrame:
+    return travels.orderBy(F.desc_nulls_first("travel_departure"), "travel_id")
+
+
+def _best_selling_first(connections: DataFrame) -> DataFrame:
+    return connections.orderBy(F.desc("tickets_sold"), "from_station", "to_station")
+
+
+def _latest_month_first(months: DataFrame) -> DataFrame:
+    return months.orderBy(F.desc_nulls_first("sale_month"))
