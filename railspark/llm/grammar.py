@@ -71,7 +71,8 @@ class Grammar:
             is_id = symbols < terminals
             ids[places[is_id]] = self.alphabet[symbols[is_id]]
             opened = np.flatnonzero(~is_id)
-            (left, right), places = self.rules[symbols[opened] - np.intp(terminals)].T, places[opened]
+            left, right = self.rules[symbols[opened] - np.intp(terminals)].T
+            places = places[opened]
             middles = places + self._lengths[left]
             has_left, has_right = middles > 0, middles < len(ids)
             symbols = np.concatenate([left[has_left], right[has_right]])

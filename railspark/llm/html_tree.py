@@ -81,7 +81,7 @@ class Page:
 
 
 def parse(source: str) -> Page:
-    """Read any text as HTML. Open elements end with their parent, and stray end tags are ignored."""
+    """Read any text as HTML. Open elements end with their parent; stray end tags are ignored."""
     builder, position = _Builder(), 0
     while match := _MARKUP.search(source, position):
         if match.start() > position:

@@ -76,9 +76,12 @@ def remove_repeated_passages(
     )
 
 
-def _shared_windows(rows: DataFrame, min_words: int, gram_words: int, bucket_rows: int) -> DataFrame:
+def _shared_windows(
+    rows: DataFrame, min_words: int, gram_words: int, bucket_rows: int
+) -> DataFrame:
     """Each affected document's `runs` of window starts, marked if an earlier one has them too."""
-    contexts = pin(_contexts(rows, _shared_grams(rows, min_words, gram_words), min_words, gram_words))
+    grams = _shared_grams(rows, min_words, gram_words)
+    contexts = pin(_contexts(rows, grams, min_words, gram_words))
     entries = pin(
         contexts.groupBy("gram", "lead", "context").agg(
             F.min("owner").alias("lowest"), F.max("owner").alias("highest")
@@ -149,7 +152,7 @@ def _contexts(rows: DataFrame, shared: DataFrame, min_words: int, gram_words: in
 
 
 def _match_neighbours(entries: DataFrame, min_words: int, bucket_rows: int) -> DataFrame:
-    """The runs of shared windows of each entry, from blocks of whole buckets of the sorted array."""
+    """Each entry's runs of shared windows, from blocks of whole buckets of the sorted array."""
 
     def match(batches: Batches) -> Batches:
         for block in _whole_buckets(batches, bucket_rows):
@@ -158,9 +161,14 @@ def _match_neighbours(entries: DataFrame, min_words: int, bucket_rows: int) -> D
             if len(rows):
                 goes_on = (np.diff(rows) == 0) & (np.diff(starts) == 1) & (np.diff(owners) == 0)
                 first, last = np.append(True, ~goes_on), np.append(~goes_on, True)
-                columns = block["entry"].take(rows[first]), starts[first], starts[last], owners[first]
-                names = ["entry", "first_window", "last_window", "first_owner"]
-                yield pa.record_batch(list(columns), names)
+                yield pa.record_batch(
+                    {
+                        "entry": block["entry"].take(rows[first]),
+                        "first_window": starts[first],
+                        "last_window": starts[last],
+                        "first_owner": owners[first],
+                    }
+                )
 
     buckets = entries.repartition("gram").sortWithinPartitions("gram")
     return map_batches(buckets.withColumn("entry", _entry()), match, MATCH_SCHEMA)

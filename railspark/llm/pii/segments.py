@@ -83,7 +83,8 @@ class Stretch:
         skipped = max(0, first - MAX_TOKENS - CUE_TOKENS)
         tokens = _Tokens(self._text, self.bounds[skipped : last + 2])
         is_anchor = self._is_anchor[skipped : last + 2] | tokens.is_capitalised
-        ends = np.flatnonzero(tokens.is_word[first - skipped : last - skipped]) + first - skipped + 1
+        first, last = first - skipped, last - skipped
+        ends = np.flatnonzero(tokens.is_word[first:last]) + first + 1
         starts = (ends[:, None] - np.arange(1, MAX_TOKENS + 1)).ravel()
         starts, ends = starts[starts >= 0], np.repeat(ends, MAX_TOKENS)[starts >= 0]
         anchors, lines = _running(is_anchor), _running(tokens.starts_line)
@@ -97,7 +98,7 @@ class _Tokens:
     """The traits of some tokens as arrays of hashes, from which any segment's features follow."""
 
     def __init__(self, text: str, bounds: np.ndarray):
-        traits = [_traits(text[start:end], text[start - 1 : start]) for start, end in bounds.tolist()]
+        traits = [_traits(text[at:end], text[at - 1 : at]) for at, end in bounds.tolist()]
         columns = np.array(traits, np.uint64).T
         flags = columns[:4].astype(bool)
         self.is_word, self.can_start, self.is_capitalised, self.starts_line = flags

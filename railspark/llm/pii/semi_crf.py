@@ -51,7 +51,7 @@ class Tagger:
         if not ending_at:
             return []
         transitions = self.transitions.tolist()
-        # For each number of tokens and last label: the best score, and its entities as a linked list.
+        # By number of tokens and last label: the best score, and its entities as a linked list.
         best: dict[int, dict[int, tuple[float, tuple]]] = {0: {PLAIN: (0.0, ())}}
         for end in range(1, len(stretch) + 2):
             here = best[end] = {}
@@ -106,7 +106,8 @@ def train(examples: Iterable[Example], epochs: int = 2, rate: float = 0.5, seed:
             features = lesson.segments.features
             touched, slots = np.unique(features, return_inverse=True)
             gradient = np.zeros((len(touched), PLAIN))
-            np.add.at(gradient, slots.reshape(features.shape), (lesson.entities - entities)[:, None])
+            errors = lesson.entities - entities
+            np.add.at(gradient, slots.reshape(features.shape), errors[:, None])
             weight_energy[touched] += gradient**2
             weights[touched] += rate * gradient / np.sqrt(weight_energy[touched])
 
@@ -117,7 +118,9 @@ def train(examples: Iterable[Example], epochs: int = 2, rate: float = 0.5, seed:
     return Tagger(weights.astype(np.float32), transitions)
 
 
-def expected_counts(tagger: Tagger, tokens: int, segments: Segments) -> tuple[np.ndarray, np.ndarray]:
+def expected_counts(
+    tagger: Tagger, tokens: int, segments: Segments
+) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward: each candidate's probability by kind, and each transition's mean count."""
     add, transitions, scores = np.logaddexp.reduce, tagger.transitions, tagger.scores(segments)
     starts, ends, _ = segments
@@ -144,7 +147,8 @@ def expected_counts(tagger: Tagger, tokens: int, segments: Segments) -> tuple[np
 
 def _lesson(stretch: Stretch, spans: Sequence[Span]) -> _Lesson:
     segments = stretch.segments(0, len(stretch))
-    first_chars, last_chars = stretch.bounds[segments.starts, 0], stretch.bounds[segments.ends - 1, 1]
+    first_chars = stretch.bounds[segments.starts, 0]
+    last_chars = stretch.bounds[segments.ends - 1, 1]
     entities, transitions = np.zeros((len(first_chars), PLAIN)), np.zeros((LABELS, LABELS))
     labels, position = [PLAIN], 0
     for kind, start, end in sorted(spans, key=lambda span: span[1:]):

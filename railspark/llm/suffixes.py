@@ -43,7 +43,7 @@ def minimisers(words: Sequence[bytes], min_words: int, gram_words: int) -> Ancho
 
 
 class Matches(NamedTuple):
-    """Windows that several documents have: context `rows`, `starts` in those, and lowest `owners`."""
+    """Windows of several documents: context `rows`, `starts` in those, and lowest `owners`."""
 
     rows: np.ndarray
     starts: np.ndarray

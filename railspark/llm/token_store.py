@@ -110,7 +110,7 @@ def read_tokens(
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The stream from `start` up to `stop`, as one row of `start` and `ids` for each shard in it."""
+    """The stream from `start` up to `stop`, as a row of `start` and `ids` for each shard."""
 
     def decode(begin: int, size: int, *grammar: bytes) -> Iterator[tuple]:
         first, last = max(start, begin), min(stop, begin + size)

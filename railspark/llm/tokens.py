@@ -128,7 +128,8 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(symbol in vocabulary for symbol in splitter.alphabet())
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added.values())
+        and not any(token.lstrip or token.rstrip for token in added.values())
+        and not any(" " in token.content for token in added.values())
     )
     if not plain:
         return None

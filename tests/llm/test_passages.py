@@ -35,10 +35,11 @@ def by_every_window(rows, length):
         for at, window in enumerate(windows(text)):
             repeated.update(range(at, at + length) if len(owners[window]) > 1 else ())
             removed.update(range(at, at + length) if min(owners[window]) < rank(key) else ())
-        found = {"doc_id": key, "repeated": ranges(text, repeated), "removed": ranges(text, removed)}
+        found = {"repeated": ranges(text, repeated), "n_repeated_words": len(repeated)}
+        found |= {"removed": ranges(text, removed), "n_removed_words": len(removed)}
         for cut in reversed(found["removed"]):
             text = text[: cut["start"]] + text[cut["end"] :]
-        yield found | {"n_repeated_words": len(repeated), "n_removed_words": len(removed), "text": text}
+        yield found | {"doc_id": key, "text": text}
 
 
 @pytest.mark.parametrize("bucket_rows", [10_000, 60, 1], ids=["sorted", "some hot", "all hot"])

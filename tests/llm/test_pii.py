@@ -17,7 +17,7 @@ from railspark.llm.pii.semi_crf import LABELS, PLAIN, Tagger
 from tests.llm.support import documents, odd_rows, prose
 from tests.support.tables import by, load, rows_of
 
-FRAGMENTS = [*"0159.-+ ()@a_é\n", "256", "10.0.", "4111 1111 1111 1111", "a@b.c", "+49 30 123456", "٣"]
+FRAGMENTS = [*"0159٣.-+ ()@a_é\n", "256", "10.0.", "4111 1111 1111 1111", "a@b.c", "+49 30 123456"]
 
 
 def by_plain_patterns(text):
@@ -105,7 +105,7 @@ def test_the_default_tagger_on_held_out_sentences():
     [
         ("Write to jane.doe [at] example [dot] com today.", "Write to <email> today."),
         ("You can call 415-555-0132 at night.", "You can call <phone> at night."),
-        ("Dr. Okafor lives at 221 Baker Street, upstairs.", "Dr. <name> lives at <address>, upstairs."),
+        ("Dr. Okafor lives at 221 Baker Street, alone.", "Dr. <name> lives at <address>, alone."),
         ("So Maria Kowalska was born on 3 May 1984.", "So <name> was born on <birthdate>."),
         ("Use password=7602ad27cf5550de1c for now.", "Use password=<secret> for now."),
         ("My phone is 4155550132 these days.", "My phone is <phone> these days."),
@@ -124,8 +124,8 @@ def test_scoring_in_chunks_changes_nothing(monkeypatch):
 
 
 def test_a_tagger_is_fitted_on_a_bounded_sample_of_annotated_rows(spark):
-    examples = list(made_up_examples(600, seed=1))
-    labelled = spark.createDataFrame([*examples, (None, None)], f"text string, spans {detection.SPANS}")
+    examples = [*made_up_examples(600, seed=1), (None, None)]
+    labelled = spark.createDataFrame(examples, f"text string, spans {detection.SPANS}")
     tagger = detection.fit_tagger(labelled, max_rows=400)
     assert f_score(tagger, made_up_examples(200, seed=2)) > 0.8
 

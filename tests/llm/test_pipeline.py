@@ -12,9 +12,8 @@ from tests.support.tables import assert_same_rows, rows_of
 
 
 def test_every_stages_decisions_take_effect(spark, tmp_path, encode):
-    clean = [
-        (n, prose(n, 150, lang), lang, f"source {n % 3}") for n, lang in enumerate(["aa", "bb"] * 15)
-    ]
+    languages = enumerate(["aa", "bb"] * 15)
+    clean = [(n, prose(n, 150, lang), lang, f"source {n % 3}") for n, lang in languages]
     long = prose(77, 5000)
     planted = [
         (100, "0123 4567 !!!", "aa", "source 0"),

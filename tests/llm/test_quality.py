@@ -49,7 +49,9 @@ def test_a_host_is_blocked_only_on_much_evidence(spark, like_a_cluster):
     assert {host for host, row in hosts.items() if row["host_blocked"]} == {"spam", None}
     assert 0.3 < hosts["unlucky"]["host_failure_rate"] < hosts["spam"]["host_failure_rate"] < 0.75
     assert Counter(row["host"] for row in found if row["kept"]) == {
-        host: passing for host, (passing, _) in passing_and_failing.items() if host and host != "spam"
+        host: passing
+        for host, (passing, _) in passing_and_failing.items()
+        if host not in ("spam", None)
     }
 
 

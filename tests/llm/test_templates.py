@@ -50,7 +50,7 @@ def test_hostile_markup_takes_linear_time(unit):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' &;x", "p", "li", "h1", "nav", "article", "script", "!--"])))
+@given(st.lists(st.sampled_from([*"<>/=\"' &;x", *"p li h1 nav article script !--".split()])))
 def test_any_markup_gives_tidy_blocks(parts):
     text = templates.main_text(parse("".join(parts)))
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())
@@ -71,7 +71,7 @@ def test_subtrees_that_recur_on_a_host_are_deleted_there_only(spark, like_a_clus
         add(f"https://{'SHOP' if n % 2 else 'me@shop'}.example:80/{n}", page, "\n".join(lines))
         page = f"<article>{body}<p>Follow us for more</p></article>"
         add(f"http://blog.example/{n}", page, "\n".join(lines))
-        add(f"http://mirror.example/{n}", f"<nav>{n}</nav><p>One much-copied page", "One much-copied page")
+        add(f"http://mirror.example/{n}", f"<nav>{n}</nav><p>Much copied", "Much copied")
     add("http://other.example/", f"{box}<div>{notice}</div>", f"About us\nOpening hours\n{notice}")
     for url in [None, "", "not a url"] * 2:
         add(url, f"<p>{notice}<p>{len(rows)}", f"{notice}\n{len(rows)}")
