@@ -1,9 +1,10 @@
 """What a page's own markup says about which of its blocks are the article."""
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, compress
 
 from railspark.llm.html_tree import HEADINGS, Element, Page
 
@@ -33,7 +34,7 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECAS
 
 
 class Parts:
-    """For each block of a page, whether it is `furniture` and whether it is `in_article`.
+    """For each block of a page, whether it is `in_article`, and `content`: no furniture either.
 
     The article is the page's `article` element, else its `main`, else an element named like one.
     If the page marks none, `is_marked` is false and every block counts but lists of links.
@@ -45,7 +46,7 @@ class Parts:
         self._chars = [0, *accumulate(len(block.text) for block in blocks)]
         self._titles = [0, *accumulate(elements[block.owner].tag == "h1" for block in blocks)]
         self._in_landmark = self.covered_by(e for e in elements if _is_article(e) or _is_main(e))
-        self.furniture = self.covered_by(filter(self._is_furniture, elements))
+        self._furniture = self.covered_by(filter(self._is_furniture, elements))
         roots = self._roots(_is_article) or self._roots(_is_main) or self._roots(_is_named_article)
         self.is_marked = bool(roots)
         if roots:
@@ -55,6 +56,7 @@ class Parts:
                 block.link_share <= MAX_LINK_SHARE or elements[block.owner].tag in HEADINGS
                 for block in blocks
             ]
+        self.content = [a and not b for a, b in zip(self.in_article, self._furniture)]
 
     def covered_by(self, elements: Iterable[Element]) -> list[bool]:
         """For each block, whether it lies in one of the elements."""
@@ -64,6 +66,31 @@ class Parts:
             changes[element.last] -= 1
         return [depth > 0 for depth in accumulate(changes[:-1])]
 
+    def narrowed(self, kept: list[bool]) -> list[bool]:
+        """The `kept` blocks of an unmarked page that lie in the container of its article.
+
+        That is the smallest element around the title with a third of the text. Without a title, it
+        is the one whose own paragraphs are two thirds of the text, with its siblings of the same
+        tag and class. If there is no such element, all blocks stay.
+        """
+        if self.is_marked:
+            return kept
+        blocks, elements = self._page.blocks, self._page.elements
+        chars = [0, *accumulate(len(block.text) * stays for block, stays in zip(blocks, kept))]
+        owners = [elements[block.owner] for block in compress(blocks, kept)]
+        if container := next((owner for owner in owners if owner.tag == "h1"), None):
+            title = chars[container.last] - chars[container.first]
+            while 3 * (chars[container.last] - chars[container.first] - title) < chars[-1] - title:
+                container = elements[container.parent]
+            found = [container]
+        else:
+            own = Counter()
+            for block, owner in zip(compress(blocks, kept), owners):
+                own[block.owner if owner.has_children else owner.parent or 0] += len(block.text)
+            most = [elements[number] for number, size in own.items() if 3 * size >= 2 * chars[-1]]
+            found = [e for e in elements if _look(e) == _look(most[0])] if most else elements[:1]
+        return [stays and inside for stays, inside in zip(kept, self.covered_by(found))]
+
     def holds_title(self, element: Element) -> bool:
         return self._titles[element.last] > self._titles[element.first]
 
@@ -94,7 +121,7 @@ class Parts:
 
     def _roots(self, is_marked: Callable[[Element], bool]) -> list[Element]:
         """The marked elements with text of their own; of several, those with the page's title."""
-        clean = [0, *accumulate(not furniture for furniture in self.furniture)]
+        clean = [0, *accumulate(not furniture for furniture in self._furniture)]
         found = [e for e in self._page.elements if is_marked(e) and clean[e.last] > clean[e.first]]
         titled = [element for element in found if self.holds_title(element)]
         return titled + list(filter(self.holds_most_text, found)) if titled else found
@@ -112,6 +139,10 @@ def _is_named_article(element: Element) -> bool:
     return not ARTICLE_NAMES.isdisjoint(_names(element).lower().replace("_", "-").split())
 
 
+def _look(element: Element) -> tuple:
+    return element.parent, element.tag, element.attributes.get("class")
+
+
 def _names(element: Element) -> str:
     return f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
 

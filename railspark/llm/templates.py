@@ -2,11 +2,12 @@
 
 Every element's subtree is hashed, the hashes are counted per host, and the subtrees that recur on
 many of a host's pages are deleted. That finds menus, notices and footers whatever they are called.
-What changes from page to page, such as reader comments, is then told by its markup.
+What changes from page to page, such as reader comments, is then told by its markup or place.
 """
 
 from collections.abc import Iterator, Mapping, Set
 from enum import IntEnum
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def find_templates(pages: DataFrame, thresholds: Thresholds = THRESHOLDS) -> Dat
     def describe(host: str, source: str) -> list[tuple]:
         page = parse(source)
         parts = Parts(page)
-        article = xxh64_intdigest(_joined(page, parts, parts.furniture)) >> 1
+        article = xxh64_intdigest(_joined(page, parts.content)) >> 1
         return [(host, article, sorted({key for key, _ in _subtrees(page, parts)}))]
 
     hosted = _with_hosts(pages).where(F.isnotnull("host")).select("host", "html")
@@ -95,12 +96,12 @@ def main_text(page: Page, template: Set[int] = frozenset()) -> str:
     """The article of one page, once the subtrees of its host's template are deleted."""
     parts = Parts(page)
     deleted = parts.covered_by(e for key, e in _subtrees(page, parts) if key in template)
-    return _joined(page, parts, [a or b for a, b in zip(deleted, parts.furniture, strict=True)])
+    kept = [is_content and not gone for is_content, gone in zip(parts.content, deleted)]
+    return _joined(page, parts.narrowed(kept))
 
 
-def _joined(page: Page, parts: Parts, removed: list[bool]) -> str:
-    blocks = zip(page.blocks, parts.in_article, removed, strict=True)
-    return "\n".join(block.text for block, is_in, is_removed in blocks if is_in and not is_removed)
+def _joined(page: Page, kept: list[bool]) -> str:
+    return "\n".join(block.text for block in compress(page.blocks, kept))
 
 
 def _subtrees(page: Page, parts: Parts) -> Iterator[tuple[int, Element]]:

@@ -37,8 +37,14 @@ FURNISHED = """<!DOCTYPE html><html><head><title>Site</title><style>p > b {}</st
         ("<p>a<svg/>b<button>left open<p>c", "ableft open\nc"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<nav>nothing but a menu</nav>", ""),
+        ("<div>Buy</div><div><h1>Title</h1><p>The story</p></div><div><p>Wow!", "Title\nThe story"),
+        ("<div><h1>Title</h1></div><div><p>The story</p></div>", "Title\nThe story"),
+        (
+            "<div class=k>Buy</div><div class=q><p>A long first part</div><div class=q><p>End",
+            "A long first part\nEnd",
+        ),
     ],
-    ids=range(12),
+    ids=range(15),
 )
 def test_one_page_on_its_own(source, text):
     assert templates.main_text(parse(source)) == text
