@@ -7,6 +7,7 @@ close, the text is rejected: it is mixed, too short to tell, or in no known lang
 
 import string
 from collections.abc import Iterator, Mapping
+from operator import itemgetter
 
 import pyarrow as pa
 import zstandard
@@ -41,7 +42,8 @@ def learn_dictionaries(
     """A dictionary for each `lang`, from the whole `text` of about `sample_documents` of its rows.
 
     Rows with a null text or language teach nothing, and copies of a text count once. The model is
-    at most `max_languages` times `dictionary_words` short words; more languages are an error.
+    at most `max_languages` times `dictionary_words` short words; more languages are an error. The
+    commonest language comes first.
     """
     rows = labelled.select("doc_id", "lang", "text").dropna(subset=["lang", "text"])
     sizes = rows.groupBy("lang").count().limit(max_languages + 1).collect()
@@ -68,7 +70,9 @@ def learn_dictionaries(
         .groupBy("lang")
         .agg(F.array_join(commonest_last, " "))
     )
-    return {lang: f" {content} ".encode() for lang, content in sorted(contents.collect())}
+    learned = dict(contents.collect())
+    commonest_first = [lang for lang, _ in sorted(sizes, key=lambda size: (-size[1], size[0]))]
+    return {lang: f" {learned[lang]} ".encode() for lang in commonest_first if lang in learned}
 
 
 def identify_languages(
@@ -77,9 +81,9 @@ def identify_languages(
     """For every row: `doc_id`, `lang_pred`, `score` and `rejected`, from its whole text alone.
 
     `score` is the margin, the share of the runner-up's size that the best language saves. A row
-    under `min_margin` is rejected but keeps its best guess, and ties go to the first language by
-    name. A text that is null or has no letter is `und` and rejected, with a score of 0; so is every
-    text if no language was learned. A lone language competes with encoding without a dictionary.
+    under `min_margin` is rejected but keeps its best guess, and the earlier language wins a tie.
+    A text that is null or has no letter is `und` and rejected, with a score of 0; so is every text
+    if no language was learned. A lone language competes with encoding without a dictionary.
     """
     verdict = _verdict(docs.sparkSession, dictionaries, min_margin)
     return docs.select(doc_id(), verdict.alias("verdict")).select("doc_id", "verdict.*")
@@ -98,7 +102,7 @@ class Classifier:
     """Ranks the languages of one text at a time."""
 
     def __init__(self, dictionaries: Dictionaries):
-        self._languages = sorted(dictionaries)
+        self._languages = list(dictionaries)
         self._encoders = [_encoder(dictionaries[lang]) for lang in self._languages]
         self._plain = _encoder(b"")
 
@@ -112,7 +116,8 @@ class Classifier:
         def size(encoder: zstandard.ZstdCompressor) -> int:
             return sum(len(encoder.compress(block)) for block in blocks)
 
-        (best, language), *others = sorted(zip(map(size, self._encoders), self._languages))
+        sizes = zip(map(size, self._encoders), self._languages)
+        (best, language), *others = sorted(sizes, key=itemgetter(0))
         runner_up = others[0][0] if others else size(self._plain)
         return language, max(0.0, 1 - best / runner_up)
 
