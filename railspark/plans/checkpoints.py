@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from railspark.sources.files import Folder, Scratch
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _block_scratch: ContextVar[str | None] = ContextVar("block_scratch", default=None)
 
@@ -75,6 +76,20 @@ def temporary_pins(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         yield keep
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each step in the block as soon as the step has ended.
+
+    Once a step is pinned nothing reads them again, yet they would stay until a garbage collection.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 class Rounds:
     """Pins for a loop in which each round reads only the one before. Older rounds are removed."""
 
