@@ -80,7 +80,7 @@ def source_targets(
     `weights` names the sources, and any other weighs nothing; or it is a list that is dealt out
     again and again to the sources in code point order, null last. A target stops at `max_copies`
     times its source's size, and the excess is shared among the others by weight, until none is
-    above. Each round brings only four sums to the driver, so there may be any number of sources.
+    above. Each step collects only four sums, so there may be any number of sources.
     """
     weighted = _with_weights(sources, weights)
     weight, ceiling = F.col("weight"), F.col("source_size") * float(max_copies)

@@ -102,7 +102,7 @@ def _shared_windows(
         (F.col("owner") > F.col("first_owner")).alias("is_later"),
     )
     return (
-        salted_join(places, pin(by_entry), ["entry"], spread_by=["owner"], how="inner")
+        salted_join(places, pin(by_entry), ["entry"], spread_by=["owner", "text_hash"], how="inner")
         .select("owner", "text_hash", "starts", F.inline("matches"))
         .withColumn("start", F.explode("starts"))
         .groupBy("owner", "text_hash")
@@ -111,19 +111,19 @@ def _shared_windows(
 
 
 def _shared_grams(rows: DataFrame, min_words: int, gram_words: int) -> DataFrame:
-    """Each `owner` with those of its minimisers' `grams` that another document has as well."""
+    """Each `text_key` with those of its minimisers' `grams` that another row has as well."""
 
-    def grams_of(owner: int, text: bytes) -> Iterator[tuple]:
+    def grams_of(key: int, text: bytes) -> Iterator[tuple]:
         if len(words := text.split()) >= min_words:
-            yield owner, np.unique(minimisers(words, min_words, gram_words).grams)
+            yield key, np.unique(minimisers(words, min_words, gram_words).grams)
 
-    texts = rows.select("owner", F.col("text").cast("binary"))
-    anchors = pin(map_rows(texts, grams_of, "owner long, grams array<long>"))
-    anchors = anchors.select("owner", F.explode("grams").alias("gram"))
-    counts = anchors.groupBy("gram").count().where(F.col("count") > 1)
+    texts = rows.select(_text_key(), F.col("text").cast("binary"))
+    anchors = pin(map_rows(texts, grams_of, "text_key long, grams array<long>"))
+    anchors = anchors.select("text_key", F.explode("grams").alias("gram"))
+    shared = pin(anchors.groupBy("gram").count().where(F.col("count") > 1).select("gram"))
     return (
-        salted_join(anchors, pin(counts.select("gram")), ["gram"], spread_by=["owner"], how="inner")
-        .groupBy("owner")
+        salted_join(anchors, shared, ["gram"], spread_by=["text_key"], how="inner")
+        .groupBy("text_key")
         .agg(F.collect_set("gram").alias("grams"))
     )
 
@@ -143,7 +143,7 @@ def _contexts(rows: DataFrame, shared: DataFrame, min_words: int, gram_words: in
         for suffix, places in starts.items():
             yield owner, tie, *suffix, places
 
-    affected = rows.join(shuffled(shared), "owner")
+    affected = rows.withColumn("text_key", _text_key()).join(shuffled(shared), "text_key")
     return map_rows(
         affected.select("owner", "text_hash", F.col("text").cast("binary"), "grams"),
         cut_out,
@@ -219,6 +219,11 @@ def _merged(runs: list[dict], min_words: int) -> list[list[int]]:
     return ranges
 
 
+def _text_key() -> Column:
+    """Tells rows apart even if they share an id. A collision only adds candidates."""
+    return F.xxhash64("owner", "text_hash").alias("text_key")
+
+
 def _entry() -> Column:
     """Names a context, whose words also decide its gram and lead."""
     return _digest(F.col("context"))

@@ -91,7 +91,7 @@ def judge_by_host(
         rate.alias("host_failure_rate"),
         (1 - rate < min_relative_pass_rate * (1 - prior.mean)).alias("host_blocked"),
     )
-    return look_up(measured, verdicts, ["host"], spread_by=["doc_id"]).withColumn(
+    return look_up(measured, verdicts, ["host"], spread_by=["doc_id", "word_chars"]).withColumn(
         "kept", ~F.col("failed") & ~F.col("host_blocked")
     )
 

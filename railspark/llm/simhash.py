@@ -97,7 +97,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
             "fingerprint", F.coalesce("leader", "first").alias("leader")
         )
     )
-    return look_up(rows, classes, ["fingerprint"], spread_by=["doc_id"]).select(
+    return look_up(rows, classes, ["fingerprint"], spread_by=["doc_id", "text_hash"]).select(
         "doc_id",
         "fingerprint",
         F.col("leader.doc_id").alias("component_id"),
