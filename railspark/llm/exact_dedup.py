@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from railspark.llm.selection import take_kept
 from railspark.llm.text import ascii_lower, doc_id, text_hash, text_or_empty
 from railspark.plans.checkpoints import pin
-from railspark.plans.joins import look_up, splittable
+from railspark.plans.joins import salted_join, shuffled, splittable
 
 
 def sha256(content: Column) -> Column:
@@ -38,12 +38,12 @@ def find_exact_copies(
 
     # A digest that occurs once proves its text unique, so only the other texts are compared.
     counts = pin(digests.groupBy("digest").agg(F.count("*").alias("n")).where(F.col("n") > 1))
-    marked = pin(look_up(digests, counts, ["digest"], spread_by=["key"]))
+    marked = pin(salted_join(digests, counts, ["digest"], spread_by=["key"]))
     unique = marked.where(F.isnull("n")).withColumns(
         {"keep_id": F.col("key.doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     )
     suspects = pin(
-        rows.join(pin(marked.where(F.isnotnull("n")).select("key").distinct()), "key", "left_semi")
+        rows.join(shuffled(marked.where(F.isnotnull("n")).select("key")), "key", "left_semi")
         .select("key", normalise(F.col("text")).alias("content"))
         .withColumn("digest", digest(F.col("content")))
         .withColumn("salt", F.spark_partition_id() % salts)
