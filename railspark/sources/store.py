@@ -223,7 +223,7 @@ class Store:
         return entry, entry.scan(self.spark, [folder])
 
     def _without_outdated(self, table: str, entry: StoredTable) -> StoredTable:
-        """Write the files that hold outdated rows again. Only their names reach the driver."""
+        """Write the files that hold outdated rows again. Only their names are collected."""
         outdated = self.spark.read.parquet(*entry.outdated).select(*POSITION)
         files = sorted(file for (file,) in outdated.select("_file").distinct().collect())
         entry = replace(entry, outdated=(), outdated_rows=0)
