@@ -1,25 +1,38 @@
 """Encoding texts with a tokenizer file of the `tokenizers` library, in bounded memory."""
 
+import codecs
 import os
+import string
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from railspark.llm.word_cache import ID, WordCache, ranges
+
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ID = np.dtype("<u4")
+WORDS_AT_ONCE = 1 << 16
+WORDS_IN_A_RUN = 200
 
-MAX_CACHED_BYTES = 96 << 20
-ENTRY_OVERHEAD_BYTES = 120
-BYTES_AT_ONCE = 32 << 10
+# A space and Latin, Greek or Cyrillic letters, which no version of Unicode would split.
+PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+$"
 
 # The bytes with which a white space character can begin in UTF-8.
-_BEGINS_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_BEGIN_SPACE = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
+_SPACES = set(b" \t\n")
+_LETTERS = set(string.ascii_letters.encode())
+# How a byte-level vocabulary spells each byte: as itself if that is visible, else from U+0100 on.
+_STAND_INS = map(chr, count(256))
+_SYMBOLS = "".join(
+    symbol if symbol.isprintable() and symbol != " " else next(_STAND_INS)
+    for symbol in map(chr, range(256))
+)
 
 
 def default_tokenizer() -> str:
@@ -41,9 +54,9 @@ def _encoder(definition: str) -> "Encoder":
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
-    A byte-level BPE never merges across the space before a word. For such a tokenizer the texts are
-    cut there and each distinct word is encoded once, which is several times faster. Any other
-    tokenizer is handed the whole texts.
+    A byte-level BPE never merges across the space before a word, or past a word's last letter. For
+    such a tokenizer the texts are cut there and only words not seen before are encoded, which is
+    many times faster. Any other tokenizer is handed the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -52,67 +65,71 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._merges_only = Tokenizer(self._tokenizer.model)
+        self._cache = WordCache(self._encode_words)
+        # No cut is made within an added token or in the white space before one.
+        added = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._begin_words = set(range(256)) - _BEGIN_SPACE - {token[0] for token in added}
+        self._end_words = set(range(128)) - _LETTERS - set(b"".join(added))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and where each text's ids end."""
         if self._token_bytes is None:
-            encoded = [self._ids(text) for text in texts.to_pylist()]
-            ids = np.fromiter(chain.from_iterable(encoded), ID)
-            ends = np.cumsum([len(text_ids) for text_ids in encoded], dtype=np.int64)
+            ids, counts = _encode_each(self._tokenizer, texts.to_pylist())
+            ends = np.cumsum(counts)
         else:
             ids, ends = self._encode_by_words(texts.cast(pa.large_binary()).to_pylist())
         return np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
     def _encode_by_words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        content = np.frombuffer(b"".join(texts), np.uint8)
+        content = b"".join(texts)
+
+        def among(members: set[int]) -> np.ndarray:
+            return np.frombuffer(content.translate(bytes(b in members for b in range(256))), bool)
+
         text_ends = np.cumsum([len(text) for text in texts], dtype=np.int64)
-        spaces = np.flatnonzero(content[:-1] == ord(" "))
         is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[:-2] = among(_SPACES)[:-1] & among(self._begin_words)[1:]
+        # White space that ends a text does not belong to the first word of the next.
+        is_cut[text_ends - 1] = False
+        is_cut[1:-1] |= among(_LETTERS)[:-1] & among(self._end_words)[1:]
         is_cut[0] = is_cut[text_ends] = True
-        is_cut[spaces[~_BEGINS_SPACE[content[spaces + 1]]]] = True
         cuts = np.flatnonzero(is_cut)
 
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        packed = pa.array(self._look_up(words.dictionary.to_numpy(False)), pa.large_binary())
-        _, offsets, ids = packed.take(words.indices).buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(cuts)) // ID.itemsize
-        return np.frombuffer(ids, ID, bounds[-1]), bounds[np.searchsorted(cuts, text_ends)]
-
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        """Each word's ids as bytes. The cache starts afresh once it has outgrown its bound."""
-        if self._known_bytes > MAX_CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        ends = np.cumsum(np.fromiter(map(len, new), np.int64))
-        starts = [*np.flatnonzero(np.diff(ends // BYTES_AT_ONCE, prepend=-1)), len(new)]
-        for start, stop in zip(starts, starts[1:]):
-            self._learn(new[start:stop])
-        return list(map(self._known.__getitem__, words))
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode the words that begin at a cut as one text, and a text's first word alone."""
-        joinable = []
-        for word in words:
-            if len(word) > 1 and word[0] == ord(" ") and not _BEGINS_SPACE[word[1]]:
-                joinable.append(word)
-            else:
-                self._learn_joined([word])
-        self._learn_joined(joinable)
-
-    def _learn_joined(self, words: list[bytes]) -> None:
-        text = b"".join(words)
-        ids = np.array(self._ids(text.decode()), ID)
-        word_ends = np.cumsum(np.fromiter(map(len, words), np.int64))
-        counts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
-        packed, ends = ids.tobytes(), (counts * ID.itemsize).tolist()
-        self._known.update(zip(words, [packed[a:b] for a, b in zip([0, *ends], ends)]))
-        self._known_bytes += len(text) + len(packed) + ENTRY_OVERHEAD_BYTES * len(words)
+        parts = [(np.empty(0, ID), np.zeros(1, np.int64))]
+        for first in range(0, len(cuts) - 1, WORDS_AT_ONCE):
+            some = cuts[first : first + WORDS_AT_ONCE + 1]
+            parts.append(self._cache.look_up(content[some[0] : some[-1]], some - some[0]))
+        ids, counts = map(np.concatenate, zip(*parts))
+        return ids, np.cumsum(counts)[np.searchsorted(cuts, text_ends)]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        others = _encode_each(self._tokenizer, words.filter(~is_plain).to_pylist())
+        ids, counts = map(np.concatenate, zip(others, self._encode_plain(words.filter(is_plain))))
+        order = np.argsort(np.argsort(is_plain, kind="stable"))
+        return ids[ranges((np.cumsum(counts) - counts)[order], counts[order])], counts[order]
+
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words need no splitting, so runs of them go straight to the tokenizer's merges."""
+        spelt = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        runs = [
+            codecs.charmap_decode(b"".join(spelt[at : at + WORDS_IN_A_RUN]), None, _SYMBOLS)[0]
+            for at in range(0, len(spelt), WORDS_IN_A_RUN)
+        ]
+        ids, _ = _encode_each(self._merges_only, runs)
+        token_ends = np.cumsum(self._token_bytes[ids])
+        word_ends = np.cumsum(pc.binary_length(words))
+        last_tokens = np.searchsorted(token_ends, word_ends)
+        if (token_ends[last_tokens] != word_ends).any():
+            return _encode_each(self._tokenizer, words.to_pylist())
+        return ids, np.diff(last_tokens, prepend=-1)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the texts, and how many of those each text has."""
+    encoded = [text.ids for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(encoded), ID), np.fromiter(map(len, encoded), np.int64)
 
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
@@ -127,9 +144,10 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and not splitter.add_prefix_space
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not model.ignore_merges
         and all(symbol in vocabulary for symbol in splitter.alphabet())
-        and not any(token.lstrip or token.rstrip for token in added.values())
-        and not any(" " in token.content for token in added.values())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added.values())
+        and all(_SPACES.isdisjoint(token.content.encode()) for token in added.values())
     )
     if not plain:
         return None
