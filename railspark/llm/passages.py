@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from railspark.llm.suffixes import match_contexts, minimisers
 from railspark.llm.text import WORD, doc_id, text_hash, text_or_empty
 from railspark.llm.workers import Batches, map_batches, map_rows
-from railspark.plans.checkpoints import pin, temporary_pins
+from railspark.plans.checkpoints import pin, releasing_shuffles, temporary_pins
 from railspark.plans.groups import Groups
 from railspark.plans.joins import salted_join, shuffled
 
@@ -49,7 +49,7 @@ def remove_repeated_passages(
         raise ValueError("gram_words must be from 1 to min_words")
     owner = F.coalesce(doc_id(), F.lit(NO_ID)).alias("owner")
     rows = docs.select(doc_id(), owner, text_hash(), text_or_empty().alias("text"))
-    with temporary_pins(docs.sparkSession) as keep:
+    with temporary_pins(docs.sparkSession) as keep, releasing_shuffles(docs.sparkSession):
         windows = keep(_shared_windows(rows, min_words, gram_words, bucket_rows))
 
     def cut(key: int | None, text: str, runs: list[dict] | None) -> list[tuple]:
