@@ -41,35 +41,45 @@ def with_balance_before(
     It is one in stretches, though. While the balance lies between a floor and twice that, every
     price up to the floor is paid, and a dearer one that is paid takes the balance below it. So the
     floor starts at the `dearest` price and halves until it is the `cheapest`, and each stretch is
-    two running aggregates. The work is linear in the debits and logarithmic in the range of prices.
+    one running aggregate. The work is linear in the debits and logarithmic in the range of prices.
     """
     if cheapest is not None and cheapest <= 0:
         raise ValueError("a debit that is due must have a positive price")
     floors = [] if dearest is None else [dearest]
     while floors and floors[-1] > cheapest:
         floors.append(Decimal(floors[-1]) / 2)
-    passes = [step for floor in floors for step in _down_to(floor, order, due)]
-    opened = debits.withColumns({"balance_before": F.col("opening_balance"), "open": F.lit(True)})
-    return accounts.accumulate(opened, order, *passes).drop("open", "spent", "fall")
+    opened = debits.withColumn("balance_before", F.col("opening_balance"))
+    if not floors:
+        return opened
+
+    # For each floor, the running sum of the prices up to it, whether they are paid or not.
+    price = F.col("price")
+    small = {f"asked_{n}": F.when(due & (price <= floor), price) for n, floor in enumerate(floors)}
+    sums = Pass(**{name: earlier_sum(value) for name, value in small.items()}).then(
+        open=F.lit(True),
+        asked_earlier=F.struct(*(F.lit(0).alias(name) for name in small)),
+        asked_after=F.struct(*((F.col(n) + F.zeroifnull(v)).alias(n) for n, v in small.items())),
+    )
+    stretches = (_down_to(floor, asked, order, due) for floor, asked in zip(floors, small))
+    return accounts.accumulate(opened, order, sums, *stretches).select(opened.columns)
 
 
-def _down_to(floor: int | Decimal, order: Sequence[str], due: Column) -> tuple[Pass, Pass]:
+def _down_to(floor: int | Decimal, asked: str, order: Sequence[str], due: Column) -> Pass:
     """Settle the `open` rows up to the one that takes their balance below `floor`.
 
-    Open rows share the balance that the stretch starts with. Those after that `fall` stay open.
+    Open rows share the balance that the stretch starts with, and what was `asked_earlier`. Those
+    after the `fall` stay open, and take both from it.
     """
     price, balance, fall = F.col("price"), F.col("balance_before"), F.col("fall")
     takes_part = F.col("open") & (balance >= floor)
-    before = balance - F.col("spent")
+    before = balance - (F.col(asked) - F.col("asked_earlier")[asked])
     falls = takes_part & due & (price <= before) & (before - price < floor)
-    first_fall = earlier_min(F.when(falls, F.struct(*order, (before - price).alias("left"))))
+    after_fall = F.struct(*order, (before - price).alias("left"), "asked_after")
     settled = F.coalesce(fall["left"], before).cast(MONEY)
-    return (
-        Pass(spent=earlier_sum(F.when(takes_part & due & (price <= floor), price))),
-        Pass(fall=first_fall).then(
-            balance_before=F.when(takes_part, settled).otherwise(balance),
-            open=F.when(takes_part, fall.isNotNull()).otherwise(F.col("open")),
-        ),
+    return Pass(fall=earlier_min(F.when(falls, after_fall))).then(
+        balance_before=F.when(takes_part, settled).otherwise(balance),
+        open=F.when(takes_part, fall.isNotNull()).otherwise(F.col("open")),
+        asked_earlier=F.coalesce(fall["asked_after"], "asked_earlier"),
     )
 
 

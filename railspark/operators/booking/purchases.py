@@ -98,9 +98,9 @@ def settle(
     If lots come from hold requests, `granted_holds` tells which exist on the seats of the given
     guesses. A correction then reaches all lots of its seat.
     """
-    facts, prices = pin_and_measure(
-        attempts.withColumn("valid", _not_for_sale().isNull()), **price_range(F.col("valid"))
-    )
+    facts = attempts.withColumn("valid", _not_for_sale().isNull())
+    facts, prices = pin_and_measure(facts, size=F.count("*"), **price_range(F.col("valid")))
+    size = prices.pop("size")
     by_seat = F.struct("seat_id", F.when(F.col("seat_id").isNull(), F.col("lot")).alias("lot"))
     guesses = facts.select(
         *["request_id", "requested_at", "lot", "user_id", "price", "opening_balance", "valid"],
@@ -108,7 +108,7 @@ def settle(
         is_true(F.col("price") <= F.col("opening_balance")).alias("affordable"),
         F.lit(False).alias("withheld"),
     )
-    lots, accounts = Groups(guesses, "lot"), Groups(guesses, "user_id")
+    lots, accounts = (Groups(guesses, key, size=size) for key in ("lot", "user_id"))
     order = ["requested_at", "request_id"]
     terms = F.struct("withheld", is_true(F.col("sold_earlier")).alias("sold"))
     due = F.col("valid") & ~terms["withheld"] & ~terms["sold"]

@@ -94,13 +94,18 @@ class Groups:
     as later states of the same rows. Results never depend on which keys count as hot.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str, limit: int | None = None):
+    def __init__(
+        self, rows: DataFrame, *keys: str, limit: int | None = None, size: int | None = None
+    ):
+        """If the `size` of the rows is known and within the limit, nothing has to be measured."""
         self.keys = list(keys)
         self.limit = limit or max_group_rows(rows.sparkSession)
-        sizes = rows.groupBy(*keys).count()
-        hot = sizes.where(F.col("count") > self.limit).select(F.struct(*keys).alias("_hot_key"))
-        self._hot_keys, found = pin_and_measure(hot, keys=F.count("*"))
-        self.any_hot: bool = found["keys"] > 0
+        self.any_hot = False
+        if size is None or size > self.limit:
+            hot = rows.groupBy(*keys).count().where(F.col("count") > self.limit)
+            hot = hot.select(F.struct(*keys).alias("_hot_key"))
+            self._hot_keys, found = pin_and_measure(hot, keys=F.count("*"))
+            self.any_hot = found["keys"] > 0
 
     def within(self, part: DataFrame) -> "Groups":
         """The groups for a part of the rows, which may hold none of the hot ones."""
