@@ -15,6 +15,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from railspark.sources.files import Folder, Scratch
 
@@ -114,6 +115,19 @@ class Rounds:
             return pin_and_measure(rows, **aggregates)
 
 
+class GrowingPin:
+    """A pinned table that a loop adds to. It stays one scan however many parts it has."""
+
+    def __init__(self, spark: SparkSession):
+        self._path = f"{_current_scratch(spark)}/{uuid4().hex}"
+
+    def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """All rows so far, and how many of them are new."""
+        added = Observation()
+        rows.observe(added, F.count("*").alias("rows")).write.mode("append").parquet(self._path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._path), added.get["rows"]
+
+
 def application_scratch(spark: SparkSession) -> str:
     """A place in the shared folder that is removed when the application ends."""
     return _application_scratch(spark, shared_folder(spark))
