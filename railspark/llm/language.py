@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from railspark.llm.selection import whole_row
 from railspark.llm.text import doc_id, text_or_empty
-from railspark.llm.workers import ship_library
+from railspark.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
@@ -140,7 +140,7 @@ def _encoder(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _verdict(spark: SparkSession, dictionaries: Dictionaries, min_margin: float) -> Column:
-    ship_library(spark)
+    prepare_workers(spark)
     model = spark.sparkContext.broadcast(dict(dictionaries))
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")

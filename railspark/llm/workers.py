@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from railspark.plans.checkpoints import application_scratch
 from railspark.sources.files import Folder
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 BATCH_ROWS = 10_000
 
@@ -24,7 +25,7 @@ Batches = Iterator[pa.RecordBatch]
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` over batches of at most `BATCH_BYTES`, or of one row if that is larger."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def run(batches: Batches) -> Batches:
         yield from function(part for batch in batches for part in _halved(batch))
@@ -63,7 +64,18 @@ def batch_builder(schema: str) -> Callable[[list[tuple]], pa.RecordBatch]:
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and have Spark feed it small batches.
+
+    The JVM and Python each buffer a batch several times outside the heap, which at Spark's default
+    size is hundreds of megabytes a core. A size that the session already sets is left as it is.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES // 2)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on every executor, including those that join later."""
     package = __name__.partition(".")[0]
     content = io.BytesIO()
