@@ -15,6 +15,7 @@ from railspark.jobs import (
     bookings,
     changes,
     housekeeping,
+    partitioning,
     publishing,
     roll_forward,
     searches,
@@ -146,6 +147,11 @@ def _compact(args: Arguments) -> None:
     housekeeping.compact(_store(args), args.table)
 
 
+def _partition(args: Arguments) -> None:
+    """Lay out a store's travels, routes, seats, tickets and reservations by departure date."""
+    partitioning.partition_by_date(_store(args))
+
+
 def _export(args: Arguments) -> None:
     """Write a store's eight tables into a new folder."""
     housekeeping.export_snapshot(_store(args), args.folder)
@@ -224,5 +230,6 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--accounts", type=int, default=ACCOUNTS)
 
     add("compact", _compact, store).add_argument("table")
+    add("partition", _partition, store)
     add("export", _export, store).add_argument("folder")
     return parser

@@ -1,7 +1,10 @@
 """Answering the logged searches into tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from railspark.functions.verdicts import is_accepted
+from railspark.jobs.partitioning import TRAVEL_DATE
 from railspark.jobs.scope import batch_job
 from railspark.operators.search import check_searches, find_connections
 from railspark.plans.checkpoints import pin
@@ -14,10 +17,18 @@ CONNECTIONS = "connection"
 
 @batch_job
 def answer_searches(store: Store, lookups: DataFrame) -> None:
-    """Append the direct trains of new searches to `CONNECTIONS`, and set invalid ones aside."""
+    """Append the direct trains of new searches to `CONNECTIONS`, and set invalid ones aside.
+
+    In a store that is partitioned by date, the dates outside the searched span are not read.
+    """
     ledger = Ledger(store, logs.SEARCH)
     searches = pin(ledger.pending(lookups))
-    store.publish(
-        Append(CONNECTIONS, find_connections(searches, store.snapshot())),
-        *ledger.record(check_searches(searches)),
-    )
+    checked = check_searches(searches)
+    shop = store.snapshot(partitions=_may_serve(checked.where(is_accepted())))
+    store.publish(Append(CONNECTIONS, find_connections(searches, shop)), *ledger.record(checked))
+
+
+def _may_serve(searches: DataFrame) -> Column:
+    """The searched span of dates, and the undated rows, whose travel may have been added since."""
+    first, last = (searches.agg(end("travel_date")).scalar() for end in (F.min, F.max))
+    return F.col(TRAVEL_DATE).between(first, last) | F.col(TRAVEL_DATE).isNull()

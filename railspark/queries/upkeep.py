@@ -1,4 +1,4 @@
-"""Loading stations, expiring holds and purging travels."""
+"""Loading stations, expiring holds, and purging and partitioning travels."""
 
 from datetime import datetime
 from functools import reduce
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.functions.times import instant
-from railspark.jobs import housekeeping, stations
+from railspark.jobs import housekeeping, partitioning, stations
 from railspark.operators.rules.reservations import has_lapsed
 from railspark.queries.inputs import AS_OF, PURGE_CUTOFF, new_store
 from railspark.sources.geojson import parse_map_files, station_names
@@ -53,6 +53,17 @@ def purge_travels(spark: SparkSession, folder: str, cutoff: datetime = PURGE_CUT
     return reduce(DataFrame.union, counts)
 
 
+def partition_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the travels and all their rows by departure date, and count the rows of each date."""
+    store = new_store(spark, folder)
+    partitioning.partition_by_date(store)
+    dates = spark.read.schema("table_name STRING, travel_date DATE").parquet()
+    for table in housekeeping.TIMETABLE_TABLES:
+        if (rows := store.read_partitions(table)) is not None:
+            dates = dates.union(rows.select(F.lit(table), partitioning.TRAVEL_DATE))
+    return dates.groupBy(dates.columns).agg(F.count("*").alias("row_count"))
+
+
 def _row_counts(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
     rows = before.select(F.lit(True).alias("old")).union(after.select(F.lit(False)))
     rows_before, rows_after = F.count_if("old"), F.count_if(~F.col("old"))

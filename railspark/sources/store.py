@@ -43,6 +43,15 @@ class Replace:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Partition:
+    """Make these rows the whole table, in a subfolder for each value of their extra `column`."""
+
+    table: str
+    rows: DataFrame
+    column: str
+
+
 @dataclass(frozen=True)
 class Rewrite:
     """Put what `change` makes of a table's `affected` rows in their place.
@@ -58,7 +67,7 @@ class Rewrite:
     at_once: bool = False
 
 
-Write = Append | Replace | Rewrite
+Write = Append | Replace | Partition | Rewrite
 
 
 def delete(table: str, keys: DataFrame) -> Rewrite:
@@ -110,10 +119,19 @@ class Store:
     def read(self, table: str) -> DataFrame:
         return self._entry(table).rows(self.spark)
 
-    def snapshot(self) -> Snapshot:
-        """The shop's tables as they are now. Later versions do not show in it."""
-        tables = self._state["tables"]
-        return Snapshot(self.spark, lambda table: StoredTable(**tables[table]).rows(self.spark))
+    def snapshot(self, partitions: Column | None = None) -> Snapshot:
+        """The shop's tables as they are now. Later versions do not show in it.
+
+        Of a table written by `Partition`, only the `partitions` that meet a condition are read.
+        Rows written since then belong to no partition, and are always read.
+        """
+        spark, tables = self.spark, self._state["tables"]
+        return Snapshot(spark, lambda table: StoredTable(**tables[table]).rows(spark, partitions))
+
+    def read_partitions(self, table: str) -> DataFrame | None:
+        """A table's rows as `Partition` wrote them, with its column; None without partitions."""
+        entry = self._entry(table)
+        return entry.source_rows(self.spark) if entry.partitioned_by else None
 
     def changed_since(self, table: str, version: int) -> DataFrame | None:
         """The rows added to or removed from a table after `version`; None if it was replaced."""
@@ -187,6 +205,8 @@ class Store:
         return StoredTable(**self._state["tables"][table])
 
     def _write(self, write: Write) -> _Written:
+        if isinstance(write, Partition):
+            return self._write_partitions(write)
         table, version = write.table, self.version + 1
         entry = self._entry(table) if self.has(table) else StoredTable(_ddl(write.rows))
         if isinstance(write, Rewrite):
@@ -196,15 +216,22 @@ class Store:
             rows = write.rows
             if isinstance(write, Replace):
                 entry = StoredTable(entry.schema, replaced=version)
-        rows = rows.select([F.col(f.name).cast(f.dataType) for f in fields_of(entry.schema)])
-
-        ids = Observation() if table in self._state["last_ids"] else None
-        if ids:
-            rows = rows.observe(ids, F.max(ID_COLUMNS[table]).alias("last"))
-        folder = self._save(table, rows)
+        folder, last_id = self._save_noting_id(table, rows.select(_typed(entry.schema)))
         paths, changes = [*entry.paths, folder], [*entry.changes, (version, folder)]
         entry = replace(entry, paths=paths, changes=changes, written=version)
-        return _Written(entry, ids and ids.get["last"])
+        return _Written(entry, last_id)
+
+    def _write_partitions(self, write: Partition) -> _Written:
+        """Rebalancing gives a small partition one file, and splits a large one across tasks."""
+        table, column, version = write.table, write.column, self.version + 1
+        schema = self._entry(table).schema if self.has(table) else _ddl(write.rows.drop(column))
+        rows = write.rows.select(*_typed(schema), column).hint("rebalance", column)
+        rows = rows.sortWithinPartitions(column, rows.columns[0])
+        folder, last_id = self._save_noting_id(table, rows, column)
+        entry = StoredTable(schema, written=version, replaced=version)
+        if any(name.startswith(f"{column}=") for name in Folder(self.spark, folder).names()):
+            entry = replace(entry, source=folder, partitioned_by=_ddl(rows.select(column)))
+        return _Written(entry, last_id)
 
     def _outdate(self, entry: StoredTable, write: Rewrite) -> tuple[StoredTable, DataFrame]:
         """The table without the affected rows, and those rows."""
@@ -232,9 +259,17 @@ class Store:
         paths = [*entry.paths, self._save(table, rest)]
         return replace(entry, paths=paths, dropped_files=[*entry.dropped_files, *files])
 
-    def _save(self, table: str, rows: DataFrame) -> str:
+    def _save_noting_id(self, table: str, rows: DataFrame, *by: str) -> tuple[str, int | None]:
+        """The new folder, and the highest id in it if the store gives out this table's ids."""
+        if table not in self._state["last_ids"]:
+            return self._save(table, rows, *by), None
+        ids = Observation()
+        folder = self._save(table, rows.observe(ids, F.max(ID_COLUMNS[table]).alias("last")), *by)
+        return folder, ids.get["last"]
+
+    def _save(self, table: str, rows: DataFrame, *by: str) -> str:
         folder = f"{self.root}/{table}/{self.version + 1:010d}-{uuid4().hex[:12]}"
-        rows.write.parquet(folder)
+        rows.write.partitionBy(*by).parquet(folder)
         return folder
 
 
@@ -250,5 +285,9 @@ def _matching(rows: DataFrame, affected: Column | DataFrame) -> DataFrame:
     return in_range.join(keys.distinct(), is_equal, "left_semi")
 
 
+def _typed(schema: str) -> list[Column]:
+    return [F.col(field.name).cast(field.dataType) for field in fields_of(schema)]
+
+
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)

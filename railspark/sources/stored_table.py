@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ class StoredTable:
     The source is read on its own, so it may be partitioned by columns. The `outdated` folders hold
     `outdated_rows` rows with their `POSITION`; the store bounds that number, so they are broadcast.
     `changes` lists, by version, the folders of rows added or removed since it was last `replaced`.
+    `partitioned_by` declares a column that names the source's subfolders but is not in the table.
     """
 
     schema: str
@@ -32,6 +33,7 @@ class StoredTable:
     written: int = 0
     replaced: int = 0
     changes: Sequence[tuple[int, str]] = ()
+    partitioned_by: str | None = None
 
     @property
     def folders(self) -> list[str]:
@@ -39,17 +41,22 @@ class StoredTable:
 
     @property
     def is_one_folder(self) -> bool:
-        return len(self.folders) == 1 and not self.dropped_files and not self.outdated
-
-    def rows(self, spark: SparkSession) -> DataFrame:
-        return self.positioned_rows(spark).drop(*POSITION)
-
-    def positioned_rows(self, spark: SparkSession) -> DataFrame:
-        """The rows with their `POSITION`. Dropped files are skipped without being opened."""
-        parts = [paths for paths in (self.source and [self.source], self.paths) if paths]
-        position = [f"{value} AS {name}" for name, value in POSITION.items()]
-        scans = (self.scan(spark, paths).selectExpr("*", *position) for paths in parts or [()])
-        rows = reduce(DataFrame.unionByName, scans).select(*self.columns, *POSITION)
+        is_plain = not (self.dropped_files or self.outdated or self.partitioned_by)
+        return len(self.folders) == 1 and is_plain
+
+    def rows(self, spark: SparkSession, partitions: Column | None = None) -> DataFrame:
+        return self.positioned_rows(spark, partitions).drop(*POSITION)
+
+    def positioned_rows(self, spark: SparkSession, partitions: Column | None = None) -> DataFrame:
+        """The rows with their `POSITION`.
+
+        Dropped files are not opened, nor are partitions that fail the condition `partitions`.
+        """
+        scans = [self.source_rows(spark, partitions)] if self.source else []
+        if self.paths or not scans:
+            scans.append(self.scan(spark, self.paths))
+        position = [F.expr(value).alias(name) for name, value in POSITION.items()]
+        rows = reduce(DataFrame.union, (scan.select(*self.columns, *position) for scan in scans))
         if self.dropped_files:
             rows = rows.where(self._is_in_use())
         if self.outdated:
@@ -57,6 +64,13 @@ class StoredTable:
             rows = rows.join(F.broadcast(outdated), list(POSITION), "left_anti")
         return rows
 
+    def source_rows(self, spark: SparkSession, partitions: Column | None = None) -> DataFrame:
+        """The source as it was written, with the column that it is `partitioned_by`, if any."""
+        if not self.partitioned_by:
+            return self.scan(spark, [self.source])
+        rows = spark.read.schema(f"{self.schema}, {self.partitioned_by}").parquet(self.source)
+        return rows if partitions is None else rows.where(partitions)
+
     def scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         return spark.read.schema(self.schema).parquet(*paths)
 
