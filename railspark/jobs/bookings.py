@@ -1,5 +1,6 @@
 """Holding and buying seats: a whole log of requests, or a single one."""
 
+import secrets
 from collections.abc import Callable
 from datetime import datetime
 
@@ -63,28 +64,36 @@ class BookingRefused(ValueError):
 
 def reserve_seat(
     store: Store,
-    request_id: int,
-    at: datetime,
     seat_id: int,
     profile_id: int,
     start_stop: int,
     end_stop: int,
-) -> int:
-    """Hold one seat and return the reservation's id, or raise `BookingRefused`.
+    *,
+    at: datetime | None = None,
+    request_id: int | None = None,
+) -> Row:
+    """Hold one seat and return the new reservation, or raise `BookingRefused`.
 
-    Calling again with the same `request_id` and time changes nothing and gives the same answer.
+    `at` is the time of the call, by default now. Calling again with the same `request_id` changes
+    nothing and gives the same answer. Without one, the call gets a random negative id.
     """
     claim = (seat_id, profile_id, start_stop, end_stop)
     granted = _settle_one(store, reserve_seats, logs.HOLD, "HOLD", request_id, at, claim)
-    return granted.reservation_id
+    return holds.granted_reservations(granted).first()
 
 
 def buy_ticket(
-    store: Store, request_id: int, at: datetime, user_id: int, reservation_id: int
+    store: Store,
+    user_id: int,
+    reservation_id: int,
+    *,
+    at: datetime | None = None,
+    request_id: int | None = None,
 ) -> int:
     """Buy one held seat and return the ticket's id. It fails and repeats like `reserve_seat`."""
     purchase = (user_id, reservation_id)
-    return _settle_one(store, buy_tickets, logs.BUY, "BUY", request_id, at, purchase).ticket_id
+    sold = _settle_one(store, buy_tickets, logs.BUY, "BUY", request_id, at, purchase)
+    return sold.first().ticket_id
 
 
 def _settle_one(
@@ -92,18 +101,24 @@ def _settle_one(
     job: Callable[[Store, DataFrame], None],
     kind: logs.EntryKind,
     request_kind: str,
-    request_id: int,
-    at: datetime,
+    request_id: int | None,
+    at: datetime | None,
     arguments: tuple[int, ...],
-) -> Row:
-    values = dict(zip(kind.columns, (request_id, instant(at), instant(at), *arguments)))
-    values["request_kind"] = request_kind
-    fields = empty_table(store.spark, kind.log.table).schema
-    columns = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in fields]
-    job(store, store.spark.range(1, numPartitions=1).select(columns))
-    outcome = Ledger(store, kind).outcomes().where(F.col("request_id") == request_id).first()
-    if outcome.reason:
-        raise BookingRefused(outcome.reason)
+) -> DataFrame:
+    """The accepted outcome of one request, which is settled unless the ledger has it already."""
+    if request_id is None:
+        request_id = -1 - secrets.randbits(62)
+    ledger, is_this = Ledger(store, kind), F.col("request_id") == request_id
+    if not ledger.started or ledger.outcomes().where(is_this).isEmpty():
+        now = instant(at or datetime.now())
+        values = dict(zip(kind.columns, (request_id, now, now, *arguments)))
+        values["request_kind"] = request_kind
+        fields = empty_table(store.spark, kind.log.table).schema
+        columns = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in fields]
+        job(store, store.spark.range(1, numPartitions=1).select(columns))
+    outcome = ledger.outcomes().where(is_this)
+    if reason := outcome.first().reason:
+        raise BookingRefused(reason)
     return outcome
 
 

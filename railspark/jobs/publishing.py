@@ -14,7 +14,7 @@ from railspark.sources.store import Store
 # The signature, description and body of each lookup for a single key.
 LOOKUP_FUNCTIONS = (
     (
-        "user_tickets(email STRING) RETURNS TABLE",
+        "get_user_tickets(email STRING) RETURNS TABLE",
         "The tickets of all passengers of the accounts with this email.",
         """
         SELECT ticket_id, departure_date, ticket_price, ticket_status
@@ -25,7 +25,7 @@ LOOKUP_FUNCTIONS = (
         """,
     ),
     (
-        "travels_by_train(train STRING) RETURNS TABLE",
+        "get_travels_by_train(train STRING) RETURNS TABLE",
         "All runs of the train with this name.",
         """
         SELECT travel_id, travel_departure, travel_duration, travel_train
@@ -33,7 +33,7 @@ LOOKUP_FUNCTIONS = (
         """,
     ),
     (
-        "seat_reservations(seat BIGINT) RETURNS TABLE",
+        "get_seat_reservations(seat BIGINT) RETURNS TABLE",
         "The reservations of this seat, in any status.",
         """
         SELECT reservation_id, profile_id, status, start_stop_number, end_stop_number, created_at,
@@ -42,12 +42,12 @@ LOOKUP_FUNCTIONS = (
         """,
     ),
     (
-        "user_balance(email STRING) RETURNS DECIMAL(10, 2)",
+        "get_user_balance(email STRING) RETURNS DECIMAL(10, 2)",
         "The balance of the first account with this email, or null if there is none.",
         "SELECT min_by(user_balance, user_id) FROM shop_user_account WHERE user_email = email",
     ),
     (
-        "paid_tickets(account BIGINT) RETURNS TABLE",
+        "find_paid_tickets_by_user_id(account BIGINT) RETURNS TABLE",
         "The paid tickets of this account, in order of departure.",
         """
         SELECT ticket.*
@@ -59,7 +59,7 @@ LOOKUP_FUNCTIONS = (
 )
 
 SEARCH_FUNCTION = (
-    """find_connection(
+    """fn_find_connections(
         from_name STRING, to_name STRING, travel_date DATE,
         as_of TIMESTAMP_NTZ DEFAULT localtimestamp()
     ) RETURNS TABLE""",
@@ -84,13 +84,9 @@ SEARCH_FUNCTION = (
           AND CAST(travel_departure AS DATE) = travel_date
           AND boarding.travel_stop_number < alighting.travel_stop_number
     ),
-    free AS (
-        SELECT travel_id, start_stop, end_stop, count(*) AS seats
-        FROM legs JOIN shop_seat seat USING (travel_id)
-        ANTI JOIN shop_seat_reservation claim
-            ON claim.seat_id = seat.seat_id AND claim.status IN ('HELD', 'PURCHASED')
-            AND claim.start_stop_number < end_stop AND claim.end_stop_number > start_stop
-        GROUP BY travel_id, start_stop, end_stop
+    claims AS (
+        SELECT DISTINCT seat_id, start_stop_number, end_stop_number
+        FROM shop_seat_reservation WHERE status IN ('HELD', 'PURCHASED')
     ),
     refusal AS (
         SELECT CASE
@@ -101,9 +97,13 @@ SEARCH_FUNCTION = (
             WHEN travel_date < CAST(as_of AS DATE) THEN 'DATE_PAST'
         END AS reason
     )
-    SELECT legs.*, CAST(coalesce(seats, 0) AS INT) AS available_seats
-    FROM legs LEFT JOIN free ON free.travel_id = legs.travel_id
-        AND free.start_stop = legs.start_stop AND free.end_stop = legs.end_stop
+    SELECT legs.*,
+           CAST(count(seat.seat_id) FILTER (WHERE claims.seat_id IS NULL) AS INT) AS available_seats
+    FROM legs
+    LEFT JOIN shop_seat seat ON seat.travel_id = legs.travel_id
+    LEFT JOIN claims ON claims.seat_id = seat.seat_id
+        AND start_stop_number < end_stop AND end_stop_number > start_stop
+    GROUP BY ALL
     UNION ALL
     SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
     FROM refusal WHERE assert_true(reason IS NULL, 'invalid search: ' || reason) IS NOT NULL
@@ -129,9 +129,9 @@ def register_views(shop: Snapshot, as_of: datetime | None = None) -> None:
 
 
 def publish_lookups(spark: SparkSession, source: str | Store) -> None:
-    """Publish the lookups and the search as SQL functions, as in `SELECT * FROM paid_tickets(7)`.
+    """Publish the lookups and the search as SQL functions, replacing any published before.
 
-    Over a store, they see every write that is made while this database is the current one.
+    Over a store, their answers show every finished write.
     """
     _publish_tables(spark, source)
     for signature, description, body in (*LOOKUP_FUNCTIONS, SEARCH_FUNCTION):
@@ -139,10 +139,10 @@ def publish_lookups(spark: SparkSession, source: str | Store) -> None:
 
 
 def _publish_tables(spark: SparkSession, source: str | Store) -> None:
+    if isinstance(source, Store):
+        source.register_shop()
+        return
     for table, schema in SNAPSHOT_SCHEMAS.items():
-        if isinstance(source, Store):
-            source.register(table)
-        else:
-            description = f"The {table} table of the ticket shop's snapshot."
-            path = table_path(Folder(spark, source).uri, table)
-            register_table(spark, catalog_name(table), schema, path, description)
+        description = f"The {table} table of the ticket shop's snapshot."
+        path = table_path(Folder(spark, source).uri, table)
+        register_table(spark, catalog_name(table), schema, path, description)

@@ -5,8 +5,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railspark.jobs import bookings, function_calls, publishing
 from railspark.operators import lookups
-from railspark.queries.inputs import entries
+from railspark.queries.inputs import entries, new_store
 from railspark.sources import logs
 from railspark.sources.snapshot import Snapshot, read_table
 
@@ -41,5 +42,13 @@ def user_balance(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.user_balance(enquiries, Snapshot.open(spark, folder))
 
 
+def publish_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the SQL functions, settle all bookings, and answer every lookup through them."""
+    store = new_store(spark, folder)
+    publishing.publish_lookups(spark, store)
+    bookings.replay_bookings(store, read_table(spark, folder, logs.BOOKINGS.table))
+    return function_calls.summarize_answers(read_table(spark, folder, logs.LOOKUPS.table))
+
+
 def _asked(spark: SparkSession, folder: str, kind: logs.EntryKind) -> DataFrame:
     return kind.rows(read_table(spark, folder, kind.log.table))

@@ -1,6 +1,6 @@
 """Making tables, views and functions known to Spark's catalog, for people who work in SQL.
 
-Everything is created in the session's current database.
+A name without a database is created in the session's current one.
 """
 
 from pyspark.sql import SparkSession
@@ -11,9 +11,9 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def catalog_name(table: str) -> str:
+def catalog_name(table: str, database: str | None = None) -> str:
     """The name of one of the shop's tables in the catalog."""
-    return f"shop_{table}"
+    return f"`{database}`.shop_{table}" if database else f"shop_{table}"
 
 
 def description_of(spark: SparkSession, name: str) -> str | None:

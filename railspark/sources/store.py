@@ -10,6 +10,7 @@ import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
+from itertools import product
 from typing import Any
 from uuid import uuid4
 
@@ -25,6 +26,8 @@ from railspark.sources.stored_table import POSITION, StoredTable, fields_of
 
 MAX_OUTDATED_ROWS_SETTING = "spark.railspark.maxOutdatedRows"
 DEFAULT_MAX_OUTDATED_ROWS = 200_000
+# An empty file with this suffix notes a database whose tables follow the store.
+_FOLLOWS = ".follows"
 
 
 @dataclass(frozen=True)
@@ -94,6 +97,7 @@ class Store:
         self.spark = spark
         self.root = Folder(spark, root).uri
         self._versions = Folder(spark, f"{self.root}/_versions")
+        self._databases = Folder(spark, f"{self.root}/_databases")
         published = [name for name in self._versions.names() if name.endswith(".json")]
         if published:
             self._state = json.loads(self._versions.read_text(max(published)))
@@ -182,22 +186,32 @@ class Store:
         }
         self._versions.create_text(f"{state['version']:010d}.json", json.dumps(state, indent=1))
         self._state = state
-        for table in written.keys() & SNAPSHOT_SCHEMAS.keys():
-            if description_of(self.spark, catalog_name(table)) == self._description(table):
-                self.register(table)
-
-    def register(self, table: str, name: str | None = None, description: str | None = None) -> None:
-        """Point a name in the current database at a table's latest rows.
-
-        One of the shop's tables that is registered without a name of its own follows later writes.
-        """
+        self._update_catalog(written.keys() & SNAPSHOT_SCHEMAS.keys())
+
+    def register_shop(self) -> None:
+        """Put the shop's tables into the current database, where they follow all later writes."""
+        note = self.spark.catalog.currentDatabase() + _FOLLOWS
+        if note not in self._databases.names():
+            self._databases.create_text(note, "")
+        for table in SNAPSHOT_SCHEMAS:
+            self.register(table, catalog_name(table), self._description(table))
+
+    def register(self, table: str, name: str, description: str) -> None:
+        """Point a name in the catalog at a table's latest rows."""
         entry = self._entry(table)
-        name, description = name or catalog_name(table), description or self._description(table)
         if entry.is_one_folder:
             register_table(self.spark, name, entry.schema, entry.folders[0], description)
         else:
             register_view(self.spark, name, entry.sql(), description)
 
+    def _update_catalog(self, tables: set[str]) -> None:
+        """Register the tables again, except where their name has since been given to others."""
+        notes = (name for name in self._databases.names() if name.endswith(_FOLLOWS))
+        for note, table in product(notes, tables):
+            name = catalog_name(table, note.removesuffix(_FOLLOWS))
+            if description_of(self.spark, name) == self._description(table):
+                self.register(table, name, self._description(table))
+
     def _description(self, table: str) -> str:
         return f"The {table} table of the store {self.root}."
 

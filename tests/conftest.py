@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -70,6 +71,16 @@ def open_store(spark, tmp_path):
     return lambda source=None: Store(spark, str(tmp_path / "store"), source)
 
 
+@pytest.fixture
+def own_database(spark):
+    """Makes a new database the current one for the length of a test, and gives its name."""
+    name = f"test_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    spark.catalog.setCurrentDatabase(name)
+    yield name
+    spark.catalog.setCurrentDatabase("default")
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of a test."""

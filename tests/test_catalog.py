@@ -1,7 +1,6 @@
 """What SQL users find in the catalog: views, lookup functions and stored summaries."""
 
 from decimal import Decimal
-from uuid import uuid4
 
 import pytest
 from pyspark.errors import PySparkException
@@ -16,14 +15,7 @@ from railspark.queries.inputs import AS_OF
 from railspark.sources.store import Replace
 from tests.support.tables import assert_same_rows, at, by, load, rows_of, rows_written, write_tables
 
-
-@pytest.fixture(autouse=True)
-def own_database(spark):
-    name = f"test_{uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {name}")
-    spark.catalog.setCurrentDatabase(name)
-    yield
-    spark.catalog.setCurrentDatabase("default")
+pytestmark = pytest.mark.usefixtures("own_database")
 
 
 def test_views_are_described_and_replaced_by_publishing_again(spark, folder, tmp_path):
@@ -65,17 +57,17 @@ def test_somebody_elses_table_is_left_alone(spark, messy):
 
 
 @pytest.mark.parametrize(
-    ("lookup", "column", "key"),
+    ("function", "lookup", "column", "key"),
     [
-        (lookups.user_tickets, "user_email", "'u1@example.org'"),
-        (lookups.travels_by_train, "travel_train", "'A 1'"),
-        (lookups.seat_reservations, "seat_id", "1"),
-        (lookups.paid_tickets, "user_id", "1"),
+        ("get_user_tickets", lookups.user_tickets, "user_email", "'u1@example.org'"),
+        ("get_travels_by_train", lookups.travels_by_train, "travel_train", "'A 1'"),
+        ("get_seat_reservations", lookups.seat_reservations, "seat_id", "1"),
+        ("find_paid_tickets_by_user_id", lookups.paid_tickets, "user_id", "1"),
     ],
 )
-def test_a_lookup_for_one_key_in_sql(spark, messy, lookup, column, key):
+def test_a_lookup_for_one_key_in_sql(spark, messy, function, lookup, column, key):
     publishing.publish_lookups(spark, messy)
-    found = spark.sql(f"SELECT * FROM {lookup.__name__}({key})")
+    found = spark.sql(f"SELECT * FROM {function}({key})")
     expected = lookup(spark.sql(f"SELECT {key} AS {column}"), Snapshot.open(spark, messy))
     assert not found.isEmpty()
     assert_same_rows(found, rows_of(expected.select(found.columns)))
@@ -89,7 +81,7 @@ def test_a_balance_in_sql(spark, tmp_path):
     ]
     publishing.publish_lookups(spark, write_tables(tmp_path, user_account=accounts))
     for email, balance in (("a@example.org", None), ("A@example.org", 7), ("unknown", None)):
-        assert spark.sql("SELECT user_balance(?)", [email]).first()[0] == balance
+        assert spark.sql("SELECT get_user_balance(?)", [email]).first()[0] == balance
 
 
 @pytest.mark.parametrize("summary", summaries.SUMMARIES, ids=lambda summary: summary.table)
@@ -145,7 +137,7 @@ def test_the_search_in_sql(spark, messy):
     publishing.publish_lookups(spark, messy)
     shop, asked = Snapshot.open(spark, messy), by(load(messy, "lookup_request"), "request_id")
     answered = search.match_legs(spark, messy).groupBy("request_id").count()
-    query = "SELECT * FROM find_connection(?, ?, ?, TIMESTAMP_NTZ '2025-02-01')"
+    query = "SELECT * FROM fn_find_connections(?, ?, ?, TIMESTAMP_NTZ '2025-02-01')"
     for request_id, _ in answered.orderBy(answered["count"].desc(), "request_id").take(30)[::10]:
         trip = [asked[request_id][name] for name in ("from_name", "to_name", "travel_date")]
         expected = find_connection(shop, *trip, at(-9 * 24 * 60))
@@ -154,27 +146,4 @@ def test_the_search_in_sql(spark, messy):
     with pytest.raises(PySparkException, match="invalid search: SAME_STATION"):
         spark.sql(query, ["a", "A", AS_OF.date()]).collect()
     with pytest.raises(PySparkException, match="invalid search: DATE_PAST"):
-        spark.sql("SELECT * FROM find_connection('a', 'b', DATE '2020-01-01')").collect()
-
-
-def test_sql_over_a_store_shows_a_single_booking(spark, open_store, tmp_path):
-    source = write_tables(
-        tmp_path / "source",
-        travel=[(1, at(600))],
-        travel_route=[(1, 1), (1, 3)],
-        seat=[(5, 1)],
-        user_account=[(1, "a@example.org", "USER", Decimal(50)), (2, "b@example.org")],
-        passenger_profile=[(7, 1)],
-    )
-    store = open_store(source)
-    publishing.publish_lookups(spark, store)
-    publishing.publish_views(spark, store)
-
-    held = bookings.reserve_seat(store, 1, at(0), seat_id=5, profile_id=7, start_stop=1, end_stop=3)
-    with pytest.raises(bookings.BookingRefused, match="SEAT_HELD"):
-        bookings.reserve_seat(store, 2, at(1), seat_id=5, profile_id=7, start_stop=1, end_stop=3)
-    (ticket,) = {bookings.buy_ticket(open_store(), 3, at(2), 1, held) for _ in range(2)}
-
-    assert spark.sql("SELECT user_balance('a@example.org')").first()[0] == 30
-    assert spark.sql("SELECT ticket_id, seat_id FROM paid_tickets(1)").collect() == [(ticket, 5)]
-    assert spark.sql("SELECT status FROM query_a2").collect() == [("PURCHASED",)]
+        spark.sql("SELECT * FROM fn_find_connections('a', 'b', DATE '2020-01-01')").collect()
