@@ -80,7 +80,10 @@ def _query(args: Arguments) -> None:
 
 def _search(args: Arguments) -> None:
     """Find the direct trains between two stations on a date."""
-    shop = Snapshot.open(build_session(), args.folder)
+    if args.store:
+        shop = partitioning.read_day(Store(build_session(), args.store), args.date)
+    else:
+        shop = Snapshot.open(build_session(), args.folder)
     try:
         _deliver(find_connection(shop, args.origin, args.destination, args.date, _now(args)), args)
     except InvalidSearch as error:
@@ -197,7 +200,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("folder")
 
     command = add("search", _search, output, clock)
-    for argument in ("folder", "origin", "destination"):
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("folder", nargs="?", help="a folder of tables")
+    source.add_argument("--store", help="a store; if it is partitioned, only that date is read")
+    for argument in ("origin", "destination"):
         command.add_argument(argument)
     command.add_argument("date", type=date.fromisoformat)
 

@@ -24,8 +24,8 @@ TRAVEL_DATE = "travel_date"
 def partition_by_date(store: Store) -> None:
     """Lay out the travels, routes, seats, tickets and reservations by date, in one new version.
 
-    No row changes, so every job carries on from the result. Rows that jobs write afterwards lie
-    beside the dates until this one runs again.
+    No row changes, so every job carries on from the result. Rows that jobs add or change
+    afterwards lie beside the dates until this one runs again.
     """
     shop = store.snapshot()
     travels = shop.travel.withColumn(TRAVEL_DATE, date_of("travel_departure"))

@@ -48,7 +48,7 @@ class Replace:
 
 @dataclass(frozen=True)
 class Partition:
-    """Make these rows the whole table, in a subfolder for each value of their extra `column`."""
+    """Store a table's own `rows` again, in a subfolder for each value of an added `column`."""
 
     table: str
     rows: DataFrame
@@ -127,15 +127,15 @@ class Store:
         """The shop's tables as they are now. Later versions do not show in it.
 
         Of a table written by `Partition`, only the `partitions` that meet a condition are read.
-        Rows written since then belong to no partition, and are always read.
+        Rows added or changed since then belong to no partition, and are always read.
         """
         spark, tables = self.spark, self._state["tables"]
         return Snapshot(spark, lambda table: StoredTable(**tables[table]).rows(spark, partitions))
 
     def read_partitions(self, table: str) -> DataFrame | None:
-        """A table's rows as `Partition` wrote them, with its column; None without partitions."""
+        """The rows that lie in a partition, with its column; None if the table has none."""
         entry = self._entry(table)
-        return entry.source_rows(self.spark) if entry.partitioned_by else None
+        return entry.partitioned_rows(self.spark).drop(*POSITION) if entry.partitioned else None
 
     def changed_since(self, table: str, version: int) -> DataFrame | None:
         """The rows added to or removed from a table after `version`; None if it was replaced."""
@@ -220,7 +220,7 @@ class Store:
 
     def _write(self, write: Write) -> _Written:
         if isinstance(write, Partition):
-            return self._write_partitions(write)
+            return self._partition(write)
         table, version = write.table, self.version + 1
         entry = self._entry(table) if self.has(table) else StoredTable(_ddl(write.rows))
         if isinstance(write, Rewrite):
@@ -230,22 +230,26 @@ class Store:
             rows = write.rows
             if isinstance(write, Replace):
                 entry = StoredTable(entry.schema, replaced=version)
-        folder, last_id = self._save_noting_id(table, rows.select(_typed(entry.schema)))
+        rows, ids = self._noting_ids(table, rows.select(_typed(entry.schema)))
+        folder = self._save(table, rows)
         paths, changes = [*entry.paths, folder], [*entry.changes, (version, folder)]
         entry = replace(entry, paths=paths, changes=changes, written=version)
-        return _Written(entry, last_id)
+        return _Written(entry, ids and ids.get["last"])
 
-    def _write_partitions(self, write: Partition) -> _Written:
-        """Rebalancing gives a small partition one file, and splits a large one across tasks."""
+    def _partition(self, write: Partition) -> _Written:
         table, column, version = write.table, write.column, self.version + 1
-        schema = self._entry(table).schema if self.has(table) else _ddl(write.rows.drop(column))
-        rows = write.rows.select(*_typed(schema), column).hint("rebalance", column)
-        rows = rows.sortWithinPartitions(column, rows.columns[0])
-        folder, last_id = self._save_noting_id(table, rows, column)
-        entry = StoredTable(schema, written=version, replaced=version)
-        if any(name.startswith(f"{column}=") for name in Folder(self.spark, folder).names()):
-            entry = replace(entry, source=folder, partitioned_by=_ddl(rows.select(column)))
-        return _Written(entry, last_id)
+        schema, partitioned_by = self._entry(table).schema, _ddl(write.rows.select(column))
+        entry = StoredTable(schema, written=version, replaced=version, partitioned_by=partitioned_by)
+        return _Written(self._with_partitions(table, entry, write.rows), None)
+
+    def _with_partitions(self, table: str, entry: StoredTable, rows: DataFrame) -> StoredTable:
+        """Add rows by partition. A small one gets one file, and a large one is split over tasks."""
+        (column,) = fields_of(entry.partitioned_by).names
+        rows = rows.select(*_typed(entry.schema), column).hint("rebalance", column)
+        folder = self._save(table, rows.sortWithinPartitions(column, rows.columns[0]), column)
+        if not any(name.startswith(f"{column}=") for name in Folder(self.spark, folder).names()):
+            return entry
+        return replace(entry, partitioned=[*entry.partitioned, folder])
 
     def _outdate(self, entry: StoredTable, write: Rewrite) -> tuple[StoredTable, DataFrame]:
         """The table without the affected rows, and those rows."""
@@ -264,22 +268,30 @@ class Store:
         return entry, entry.scan(self.spark, [folder])
 
     def _without_outdated(self, table: str, entry: StoredTable) -> StoredTable:
-        """Write the files that hold outdated rows again. Only their names are collected."""
+        """Write the files that hold outdated rows again. Only their names are collected.
+
+        The other rows of those files stay in their partitions.
+        """
         outdated = self.spark.read.parquet(*entry.outdated).select(*POSITION)
         files = sorted(file for (file,) in outdated.select("_file").distinct().collect())
-        entry = replace(entry, outdated=(), outdated_rows=0)
-        rest = entry.positioned_rows(self.spark).where(F.col("_file").isin(files))
-        rest = rest.join(outdated, list(POSITION), "left_anti").drop(*POSITION)
-        paths = [*entry.paths, self._save(table, rest)]
-        return replace(entry, paths=paths, dropped_files=[*entry.dropped_files, *files])
 
-    def _save_noting_id(self, table: str, rows: DataFrame, *by: str) -> tuple[str, int | None]:
-        """The new folder, and the highest id in it if the store gives out this table's ids."""
+        def rest(rows: DataFrame) -> DataFrame:
+            in_files = rows.where(F.col("_file").isin(files))
+            return in_files.join(outdated, list(POSITION), "left_anti").drop(*POSITION)
+
+        entry = replace(entry, outdated=(), outdated_rows=0)
+        folder = self._save(table, rest(replace(entry, partitioned=()).positioned_rows(self.spark)))
+        if entry.partitioned:
+            entry = self._with_partitions(table, entry, rest(entry.partitioned_rows(self.spark)))
+        dropped = [*entry.dropped_files, *files]
+        return replace(entry, paths=[*entry.paths, folder], dropped_files=dropped)
+
+    def _noting_ids(self, table: str, rows: DataFrame) -> tuple[DataFrame, Observation | None]:
+        """Have the highest id noted as the rows are written, if the store gives out their ids."""
         if table not in self._state["last_ids"]:
-            return self._save(table, rows, *by), None
+            return rows, None
         ids = Observation()
-        folder = self._save(table, rows.observe(ids, F.max(ID_COLUMNS[table]).alias("last")), *by)
-        return folder, ids.get["last"]
+        return rows.observe(ids, F.max(ID_COLUMNS[table]).alias("last")), ids
 
     def _save(self, table: str, rows: DataFrame, *by: str) -> str:
         folder = f"{self.root}/{table}/{self.version + 1:010d}-{uuid4().hex[:12]}"

@@ -16,12 +16,12 @@ POSITION = {"_file": "_metadata.file_path", "_row": "_metadata.row_index"}
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The rows of `source` and `paths`, but for the `dropped_files` and the rows in `outdated`.
+    """The rows of all `folders`, but for the `dropped_files` and the rows in `outdated`.
 
     The source is read on its own, so it may be partitioned by columns. The `outdated` folders hold
     `outdated_rows` rows with their `POSITION`; the store bounds that number, so they are broadcast.
     `changes` lists, by version, the folders of rows added or removed since it was last `replaced`.
-    `partitioned_by` declares a column that names the source's subfolders but is not in the table.
+    `partitioned_by` declares the extra column that names the subfolders of the `partitioned` ones.
     """
 
     schema: str
@@ -33,15 +33,16 @@ class StoredTable:
     written: int = 0
     replaced: int = 0
     changes: Sequence[tuple[int, str]] = ()
+    partitioned: Sequence[str] = ()
     partitioned_by: str | None = None
 
     @property
     def folders(self) -> list[str]:
-        return [self.source, *self.paths] if self.source else list(self.paths)
+        return [folder for folder in (self.source, *self.partitioned, *self.paths) if folder]
 
     @property
     def is_one_folder(self) -> bool:
-        is_plain = not (self.dropped_files or self.outdated or self.partitioned_by)
+        is_plain = not (self.dropped_files or self.outdated or self.partitioned)
         return len(self.folders) == 1 and is_plain
 
     def rows(self, spark: SparkSession, partitions: Column | None = None) -> DataFrame:
@@ -52,24 +53,17 @@ class StoredTable:
 
         Dropped files are not opened, nor are partitions that fail the condition `partitions`.
         """
-        scans = [self.source_rows(spark, partitions)] if self.source else []
-        if self.paths or not scans:
-            scans.append(self.scan(spark, self.paths))
-        position = [F.expr(value).alias(name) for name, value in POSITION.items()]
-        rows = reduce(DataFrame.union, (scan.select(*self.columns, *position) for scan in scans))
-        if self.dropped_files:
-            rows = rows.where(self._is_in_use())
-        if self.outdated:
-            outdated = spark.read.schema("_file STRING, _row BIGINT").parquet(*self.outdated)
-            rows = rows.join(F.broadcast(outdated), list(POSITION), "left_anti")
-        return rows
-
-    def source_rows(self, spark: SparkSession, partitions: Column | None = None) -> DataFrame:
-        """The source as it was written, with the column that it is `partitioned_by`, if any."""
-        if not self.partitioned_by:
-            return self.scan(spark, [self.source])
-        rows = spark.read.schema(f"{self.schema}, {self.partitioned_by}").parquet(self.source)
-        return rows if partitions is None else rows.where(partitions)
+        parts = [paths for paths in (self.source and [self.source], self.paths) if paths]
+        scans = [_positioned(self.scan(spark, paths)) for paths in parts or [()]]
+        if self.partitioned:
+            rows = self._scan_partitions(spark)
+            scans.append(rows if partitions is None else rows.where(partitions))
+        rows = reduce(DataFrame.union, (scan.select(*self.columns, *POSITION) for scan in scans))
+        return self._current(rows)
+
+    def partitioned_rows(self, spark: SparkSession) -> DataFrame:
+        """Just the rows that lie in a partition, with its column and their `POSITION`."""
+        return self._current(self._scan_partitions(spark))
 
     def scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         return spark.read.schema(self.schema).parquet(*paths)
@@ -99,10 +93,27 @@ class StoredTable:
             query += f" ANTI JOIN ({union(self.outdated, '_file, _row')}) USING (_file, _row)"
         return f"{query} WHERE {self._is_in_use()}" if self.dropped_files else query
 
+    def _scan_partitions(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.schema(f"{self.schema}, {self.partitioned_by}")
+        return reduce(DataFrame.union, (_positioned(reader.parquet(f)) for f in self.partitioned))
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        if self.dropped_files:
+            rows = rows.where(self._is_in_use())
+        if self.outdated:
+            reader = rows.sparkSession.read.schema("_file STRING, _row BIGINT")
+            outdated = reader.parquet(*self.outdated)
+            rows = rows.join(F.broadcast(outdated), list(POSITION), "left_anti")
+        return rows
+
     def _is_in_use(self) -> str:
         return f"_file NOT IN ({', '.join(map(sql_string, self.dropped_files))})"
 
 
+def _positioned(scan: DataFrame) -> DataFrame:
+    return scan.selectExpr("*", *(f"{value} AS {name}" for name, value in POSITION.items()))
+
+
 @cache
 def fields_of(schema: str) -> StructType:
     return StructType.fromDDL(schema)

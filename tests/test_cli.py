@@ -29,6 +29,9 @@ def test_load_seed_export_and_search(spark, tmp_path, capsys):
 
     run("search", tmp_path / "shop", "east", "WEST", "2031-03-09", *clock)
     assert "|East" in capsys.readouterr().out
+    run("partition", *store)
+    run("search", *store, "east", "WEST", "2031-03-09", *clock)
+    assert "|East" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="SAME_STATION"):
         run("search", tmp_path / "shop", "east", "East", "2031-03-09", *clock)
 

@@ -10,7 +10,7 @@ from railspark.jobs.housekeeping import TIMETABLE_TABLES
 from railspark.jobs.partitioning import partition_by_date, read_day
 from railspark.queries.upkeep import partition_snapshot
 from railspark.sources.files import Folder
-from railspark.sources.store import Append
+from railspark.sources.store import Append, delete
 from tests.support.tables import assert_same_rows, at, load, rows_of, write_tables
 
 TODAY, TOMORROW = at(0).date(), at(1440).date()
@@ -74,6 +74,24 @@ def test_a_day_is_read_and_searched_without_other_dates(spark, two_days, open_st
     assert found.select("travel_id", "available_seats").collect() == [(1, 1)]
 
 
+def test_rows_that_share_a_file_with_deleted_ones_keep_their_date(spark, two_days, open_store):
+    store = open_store(two_days)
+    partition_by_date(store)
+    store.publish(delete("seat", spark.range(10, 31, 20).toDF("seat_id")))
+    seats = open_store().read_partitions("seat").select("seat_id", "travel_date")
+    assert sorted(seats.collect()) == [(11, TODAY), (20, TOMORROW), (40, None)]
+    assert open_store().read("seat").count() == 3
+
+
+def test_a_hot_date_is_written_by_several_tasks(spark, open_store, configure, tmp_path):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    store = open_store(write_tables(tmp_path / "source", travel=[(1, at(0))]))
+    seats = spark.range(100_000, numPartitions=8)
+    store.publish(Append("seat", seats.selectExpr("id seat_id", "1 travel_id", "1 seat_number")))
+    partition_by_date(store)
+    assert len(store.read_partitions("seat").inputFiles()) > 2
+
+
 def test_a_stop_publishes_nothing_and_reruns_store_no_row_twice(messy, open_store, monkeypatch):
     def stop(*_):
         raise InterruptedError
