@@ -237,9 +237,9 @@ class Store:
         return _Written(entry, ids and ids.get["last"])
 
     def _partition(self, write: Partition) -> _Written:
-        table, column, version = write.table, write.column, self.version + 1
-        schema, partitioned_by = self._entry(table).schema, _ddl(write.rows.select(column))
-        entry = StoredTable(schema, written=version, replaced=version, partitioned_by=partitioned_by)
+        table, version = write.table, self.version + 1
+        schema, column = self._entry(table).schema, _ddl(write.rows.select(write.column))
+        entry = StoredTable(schema, written=version, replaced=version, partitioned_by=column)
         return _Written(self._with_partitions(table, entry, write.rows), None)
 
     def _with_partitions(self, table: str, entry: StoredTable, rows: DataFrame) -> StoredTable:
