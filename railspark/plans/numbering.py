@@ -17,8 +17,13 @@ def number_rows(
     The rows are range-sorted, counted within each partition and pinned, so the numbers hold
     through retries. Only one count for each partition is collected.
     """
+    return number_in_place(rows.orderBy(*order), name, first)
+
+
+def number_in_place(rows: DataFrame, name: str, first: int = 1) -> DataFrame:
+    """`number_rows` in whatever order the rows happen to have, which takes no shuffle."""
     counted = pin(
-        rows.orderBy(*order).withColumns(
+        rows.withColumns(
             {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )
     )
