@@ -1,5 +1,6 @@
 """Each operator applied to a whole table of a folder, with the settings used in production."""
 
+from hashlib import sha256
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +12,17 @@ from railspark.llm import (
     mixing,
     packing,
     passages,
+    pieces,
     quality,
     simhash,
     templates,
     token_store,
+    vector_codes,
+    whitening,
 )
 from railspark.llm.pii.detection import find_personal_data
-from railspark.plans.checkpoints import new_folder
+from railspark.plans.checkpoints import new_folder, pin
+from railspark.plans.joins import look_up
 from railspark.sources.snapshot import table_path
 
 STREAM_END_ID = 0
@@ -29,12 +34,19 @@ MIX_BUDGET = 1.5
 MAX_COPIES = 2
 SEQUENCE_TOKENS = 1024
 SEQUENCE_END_ID = 2
+# Embeddings are whitened as positive fixed-point numbers: so many steps to one, from this zero.
+FIXED_POINT_STEPS = 64
+FIXED_POINT_ZERO = 1_000_000
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "embeddings"))
+
+
 def duckdb_statement(name: str) -> str:
     """The DuckDB statement that returns the same rows as the query `name`."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
@@ -121,6 +133,71 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's four-byte code and its error, with the error of its whole label."""
+    codes, books = vector_codes.compress_vectors(read_embeddings(spark, folder), carry=["label"])
+    codes = pin(codes)
+    by_label = pin(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return look_up(codes, by_label, ["label"], spread_by=["vec_id", "code"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of SentencePiece ids, and digests of them and of their decoding."""
+    encoded = pieces.encode_documents(read_documents(spark, folder))
+    return pieces.decode_documents(encoded).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, one row for each.
+
+    `deviation` is the row's squared distance from the mean times n squared, which is a whole
+    number. It is null where that does not fit 64 bits, from some ten million rows on.
+    """
+
+    def fixed_point(value: Column) -> Column:
+        steps = value.cast("double") * FIXED_POINT_STEPS
+        # From 2 ** 52 on a double is whole, or not finite, and `floor` would cut it to 64 bits.
+        return F.when(F.abs(steps) < 2.0**52, F.floor(steps)).otherwise(steps) + FIXED_POINT_ZERO
+
+    vectors = read_embeddings(spark, folder).select(
+        "vec_id", F.transform("embedding", fixed_point).alias("embedding")
+    )
+    rows, model, identity_error = whitening.whiten(vectors)
+    n = F.lit(model.count).cast("long")
+
+    def squared_gap(value: Column, total: Column) -> Column:
+        gap = F.try_subtract(F.try_multiply(n, value.try_cast("long")), total.try_cast("long"))
+        return F.try_multiply(gap, gap)
+
+    gaps = F.zip_with("embedding", F.lit(model.sums), squared_gap)
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, gap))
+    return (
+        rows.select("vec_id", "whitened", deviation.alias("deviation"))
+        .select("vec_id", "deviation", F.posexplode("whitened"))
+        .select(
+            "vec_id",
+            (F.col("pos") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            F.col("col").alias("whitened"),
+            F.lit(model.explained)[F.col("pos")].alias("explained"),
+            F.lit(identity_error).alias("identity_error"),
+        )
+    )
+
+
 def _held_out() -> Column:
     """Whether a document is in the first fold. One without an id is held out too."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(True))

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 )
+EMBEDDINGS = pa.schema(
+    {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+)
 # Names that the operators use for columns of their own.
 CLASHING = """key row rank rest copies kept digest salt size place owner host count verdict
-    text_hash fingerprint length ids template _key _salt""".split()
+    text_hash fingerprint length ids template _key _salt block chunk code error outline position
+    values whitened""".split()
 SYLLABLES = {
     "aa": "ka mi to ra nu shi ko ya".split(),
     "bb": "berg lich ung ver sch ein keit auf".split(),
@@ -26,6 +30,19 @@ def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> Da
     return with_clashing_columns(spark.createDataFrame(table).repartition(partitions))
 
 
+def embeddings(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:
+    """Rows of vec_id, embedding and label, with what is left out null, plus clashing columns."""
+    table = pa.Table.from_pylist([dict(zip(EMBEDDINGS.names, row)) for row in rows], EMBEDDINGS)
+    return with_clashing_columns(spark.createDataFrame(table).repartition(partitions))
+
+
+def broken_vectors(dimensions: int, first_id: int = -100) -> list[tuple]:
+    """Vectors that are null, empty or too short, or that hold a null or are not finite."""
+    rest = [0.5] * (dimensions - 1)
+    spoiled = [[*rest, value] for value in (None, float("nan"), float("inf"), float("-inf"))]
+    return list(enumerate([None, [], rest, *spoiled], first_id))
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in [*CLASHING, "odd.`name"]})
 
