@@ -4,7 +4,7 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -52,6 +52,7 @@ class PieceModel:
         pieces = self._whole.id_to_piece(list(range(self._whole.vocab_size())))
         self.keeps_words_apart = MARKER in pieces and not any(map(_CROSSES_A_MARKER.search, pieces))
         self.end_id: int = self._whole.eos_id()
+        self.id_type = np.dtype("<u2" if len(pieces) <= 1 << 16 else "<u4")
 
     def cut(self, texts: pa.BinaryArray) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The chunks of all the normalised texts in a row, and the bounds of each text's."""
@@ -67,14 +68,13 @@ class PieceModel:
             starts[markers + len(MARKER.encode())] = False
         starts[bounds] = True
         offsets = np.flatnonzero(starts)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-        return chunks.dictionary_encode(), np.searchsorted(offsets, bounds)
+        return _sliced(content, offsets).dictionary_encode(), np.searchsorted(offsets, bounds)
 
-    def segment(self, chunks: pa.BinaryArray) -> pa.ListArray:
-        """The ids of each chunk."""
+    def segment(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each chunk, packed as numbers of `id_type`."""
         ids = self._verbatim.encode(chunks.to_numpy(zero_copy_only=False).tolist(), num_threads=1)
-        return pa.array(ids, pa.list_(pa.int32()))
+        packed = np.fromiter(chain.from_iterable(ids), self.id_type).tobytes()
+        return _sliced(packed, np.cumsum([0, *map(len, ids)]) * self.id_type.itemsize)
 
     def decode(self, sequences: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids; null for a null one."""
@@ -82,3 +82,8 @@ class PieceModel:
         texts = [self._whole.decode(ids[start:end].tolist()) for start, end in bounds]
         is_null = sequences.is_null().to_numpy(zero_copy_only=False)
         return pa.array(texts, pa.string(), mask=is_null)
+
+
+def _sliced(content: bytes, offsets: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())

@@ -8,17 +8,18 @@ which holds for each position the number of a broadcast chunk, or a gap.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from railspark.llm.piece_model import PieceModel, share_model
 from railspark.llm.text import doc_id, text_hash, text_or_empty
-from railspark.llm.workers import Batches, map_batches, prepare_workers
+from railspark.llm.workers import Batches, map_batches
 from railspark.plans.checkpoints import pin, releasing_shuffles, temporary_pins
 from railspark.plans.joins import shuffled
 
@@ -28,13 +29,15 @@ GAP = -1
 Model = Callable[[], PieceModel]
 
 _DOCUMENT = ["text_hash", "doc_id"]
-_IDS = pa.list_(pa.int32())
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 
 
 def encode_documents(
     docs: DataFrame,
     model: str | None = None,
     add_end: bool = True,
+    decode: bool = False,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """For every row: `doc_id` and the `ids` that the `model` file gives its whole text.
@@ -42,7 +45,8 @@ def encode_documents(
     The ids are the library's own, without sampling or a start id, and with the model's end id if
     `add_end`. A null or empty text has no other ids. A text may have any length, rows that are
     repeated or share an id or have none each get their own ids, and an empty table gives no rows.
-    Other columns are not read. `broadcast_bytes` changes only the plan.
+    Other columns are not read. `broadcast_bytes` changes only the plan. With `decode`, the same
+    pass adds the `text` of `decode_documents`.
     """
     spark = docs.sparkSession
     shared = share_model(spark, model)
@@ -53,34 +57,24 @@ def encode_documents(
         fillings = keep(_fillings(texts, table, common, shared))
 
     def outline(batches: Batches) -> Batches:
-        for documents, _, numbers, bounds in _outlined(batches, common, shared):
+        for documents, _, numbers, bounds in _outlined(batches, common.value, shared()):
             outlines = pa.ListArray.from_arrays(bounds.astype(np.int32), numbers)
             yield documents.append_column("outline", outlines)
 
     def fill_in(batches: Batches) -> Batches:
-        known = common.value["ids"].combine_chunks().cast(_IDS)
         for batch in batches:
-            numbers = batch["outline"].flatten().to_numpy().copy()
-            gaps = np.flatnonzero(numbers == GAP)
-            numbers[gaps] = len(known) + np.arange(len(gaps))
-            chunks = pa.concat_arrays([known, batch["fillings"].flatten().cast(_IDS)]).take(numbers)
-            sizes = batch["outline"].value_lengths().to_numpy()
-            bounds = chunks.offsets.to_numpy()[np.cumsum([0, *sizes])]
-            ids = chunks.values.to_numpy()
-            if add_end:
-                ids = np.insert(ids, bounds[1:], shared().end_id)
-                bounds = bounds + np.arange(len(bounds), dtype=np.int32)
-            sequences = pa.ListArray.from_arrays(bounds, ids)
-            yield batch.select(["doc_id"]).append_column("ids", sequences)
+            ids = _filled(batch["outline"], batch["fillings"], common.value, shared(), add_end)
+            encoded = batch.select(["doc_id"]).append_column("ids", ids)
+            yield encoded.append_column("text", shared().decode(ids)) if decode else encoded
 
     key = F.struct(*_DOCUMENT).alias("key")
-    outlines = map_batches(texts, outline, "text_hash long, doc_id long, outline array<int>")
-    filled = outlines.select(key, "outline").join(
-        shuffled(fillings.select(key, "fillings")), "key", "left"
-    )
-    return map_batches(
-        filled.select("key.doc_id", "outline", "fillings"), fill_in, "doc_id long, ids array<int>"
+    filled = (
+        map_batches(texts, outline, "text_hash long, doc_id long, outline array<int>")
+        .select(key, "outline")
+        .join(shuffled(fillings.select(key, "fillings")), "key", "left")
+        .select("key.doc_id", "outline", "fillings")
     )
+    return map_batches(filled, fill_in, _DECODED if decode else _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
@@ -89,28 +83,50 @@ def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
     End ids leave no trace, so a document without other ids is empty. Null ids give a null text.
     Each row is decoded on its own and without a shuffle.
     """
-    prepare_workers(encoded.sparkSession)
     shared = share_model(encoded.sparkSession, model)
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(shared().decode, batches)
+    def decode(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.append_column("text", shared().decode(batch["ids"]))
 
-    return encoded.select(doc_id(), "ids", decode("ids").alias("text"))
+    return map_batches(encoded.select(doc_id(), F.col("ids").cast("array<int>")), decode, _DECODED)
 
 
 def chunk_table(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """Each distinct `chunk` of the texts, as UTF-8, with its number of `uses` and its `ids`."""
+    """Each distinct `chunk` of the texts, as UTF-8, with its number of `uses` and its `ids`.
+
+    Those are little-endian unsigned numbers, of 16 bits if the vocabulary allows and else of 32.
+    """
     texts = docs.select(text_or_empty().cast("binary").alias("text"))
     return _chunk_table(texts, share_model(docs.sparkSession, model))
 
 
+class _CommonChunks:
+    """Numbered `chunks` and their `ids`, in flat arrays that take `ENTRY_BYTES` more for each."""
+
+    ENTRY_BYTES = 16
+
+    def __init__(self, chunks: pa.BinaryArray, ids: pa.BinaryArray):
+        self.chunks, self.ids = chunks, ids
+        hashes = _hashes(chunks)
+        self._by_hash = np.argsort(hashes, kind="stable").astype(np.int32)
+        self._hashes = hashes[self._by_hash]
+
+    def numbers(self, wanted: pa.BinaryArray) -> np.ndarray:
+        """Each chunk's number, or `GAP`. One with an earlier chunk's hash is a gap as well."""
+        if not len(self.chunks):
+            return np.full(len(wanted), GAP, np.int32)
+        found = self._by_hash.take(np.searchsorted(self._hashes, _hashes(wanted)), mode="clip")
+        is_equal = pc.equal(self.chunks.take(found), wanted).to_numpy(zero_copy_only=False)
+        return np.where(is_equal, found, GAP)
+
+
 def _chunk_table(texts: DataFrame, model: Model) -> DataFrame:
     def count(batches: Batches) -> Batches:
         for batch in batches:
             chunks, _ = model().cut(batch["text"])
             uses = np.bincount(chunks.indices.to_numpy())
-            yield pa.record_batch({"chunk": chunks.dictionary.cast(pa.binary()), "uses": uses})
+            yield pa.record_batch({"chunk": chunks.dictionary, "uses": uses})
 
     def segment(batches: Batches) -> Batches:
         for batch in batches:
@@ -118,15 +134,15 @@ def _chunk_table(texts: DataFrame, model: Model) -> DataFrame:
 
     counted = map_batches(texts.select("text"), count, "chunk binary, uses long")
     distinct = counted.groupBy("chunk").agg(F.sum("uses").alias("uses"))
-    return map_batches(distinct, segment, "chunk binary, uses long, ids array<int>")
+    return map_batches(distinct, segment, "chunk binary, uses long, ids binary")
 
 
-def _commonest(table: DataFrame, max_bytes: int) -> pa.Table:
-    """The chunks with the most uses per byte, with their ids, in at most `max_bytes` of Arrow data.
+def _commonest(table: DataFrame, max_bytes: int) -> _CommonChunks:
+    """The chunks with the most uses per byte, in at most `max_bytes`.
 
     The cut is read off a histogram with eight steps per doubling, so of under a thousand rows.
     """
-    size = F.octet_length("chunk") + 4 * F.size("ids").cast("long") + 8
+    size = F.octet_length("chunk").cast("long") + F.octet_length("ids") + _CommonChunks.ENTRY_BYTES
     worth = F.floor(8 * F.log2(F.col("uses") / size))
     taken = F.lit(False)
     for step, step_bytes in sorted(table.groupBy(worth).agg(F.sum(size)).collect(), reverse=True):
@@ -135,33 +151,63 @@ def _commonest(table: DataFrame, max_bytes: int) -> pa.Table:
             break
         taken = worth >= step
     # Small numbers for frequent chunks make the outlines compress well.
-    return table.where(taken).toArrow().sort_by([("uses", "descending")]).drop_columns("uses")
+    rows = table.where(taken).toArrow().sort_by([("uses", "descending")])
+    return _CommonChunks(rows["chunk"].combine_chunks(), rows["ids"].combine_chunks())
 
 
 def _fillings(texts: DataFrame, table: DataFrame, common: Broadcast, model: Model) -> DataFrame:
     """Each document with gaps in its outline, and as `fillings` the ids of each gap in order."""
 
     def list_gaps(batches: Batches) -> Batches:
-        for documents, chunks, numbers, bounds in _outlined(batches, common, model):
+        for documents, chunks, numbers, bounds in _outlined(batches, common.value, model()):
             gaps = np.flatnonzero(numbers == GAP)
             rows = np.searchsorted(bounds, gaps, "right") - 1
             places = documents.take(rows).append_column("position", pa.array(gaps - bounds[rows]))
-            missing = chunks.take(gaps).dictionary_decode().cast(pa.binary())
-            yield places.append_column("chunk", missing)
+            yield places.append_column("chunk", chunks.take(gaps).dictionary_decode())
 
-    gaps = map_batches(texts, list_gaps, "text_hash long, doc_id long, position long, chunk binary")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    return gaps.join(shuffled(table), "chunk").groupBy(*_DOCUMENT).agg(in_order.alias("fillings"))
+    return (
+        map_batches(texts, list_gaps, "text_hash long, doc_id long, position long, chunk binary")
+        .join(shuffled(table), "chunk")
+        # The join has scattered each document's gaps, so no task could combine any beforehand.
+        .repartition(*_DOCUMENT)
+        .groupBy(*_DOCUMENT)
+        .agg(in_order.alias("fillings"))
+    )
 
 
 def _outlined(
-    batches: Batches, common: Broadcast, model: Model
+    batches: Batches, common: _CommonChunks, model: PieceModel
 ) -> Iterator[tuple[pa.RecordBatch, pa.DictionaryArray, np.ndarray, np.ndarray]]:
     """Each batch's document keys, its chunks, their numbers or `GAP`, and the documents' bounds."""
-    known = common.value["chunk"].to_numpy()
-    number_of = dict(zip(known, range(len(known)), strict=True))
     for batch in batches:
-        chunks, bounds = model().cut(batch["text"])
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(number_of.get, distinct, repeat(GAP)), np.int32, len(distinct))
-        yield batch.select(_DOCUMENT), chunks, numbers[chunks.indices.to_numpy()], bounds
+        chunks, bounds = model.cut(batch["text"])
+        numbers = common.numbers(chunks.dictionary)[chunks.indices.to_numpy()]
+        yield batch.select(_DOCUMENT), chunks, numbers, bounds
+
+
+def _filled(
+    outlines: pa.ListArray,
+    fillings: pa.ListArray,
+    common: _CommonChunks,
+    model: PieceModel,
+    add_end: bool,
+) -> pa.ListArray:
+    """The ids of each document, position by position."""
+    numbers = outlines.flatten().to_numpy().copy()
+    gaps = np.flatnonzero(numbers == GAP)
+    numbers[gaps] = len(common.ids) + np.arange(len(gaps))
+    packed = pa.concat_arrays([common.ids, fillings.flatten()]).take(numbers)
+    _, offsets, content = packed.buffers()
+    firsts = np.cumsum([0, *outlines.value_lengths().to_numpy()])
+    bounds = np.frombuffer(offsets, np.int32, len(packed) + 1)[firsts] // model.id_type.itemsize
+    ids = np.frombuffer(content, model.id_type, bounds[-1]).astype(np.int32)
+    if add_end:
+        ids = np.insert(ids, bounds[1:], model.end_id)
+        bounds = bounds + np.arange(len(bounds), dtype=np.int32)
+    return pa.ListArray.from_arrays(bounds, ids)
+
+
+def _hashes(chunks: pa.BinaryArray) -> np.ndarray:
+    values = chunks.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh32_intdigest, values), np.uint32, len(values))

@@ -150,8 +150,7 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of SentencePiece ids, and digests of them and of their decoding."""
-    encoded = pieces.encode_documents(read_documents(spark, folder))
-    return pieces.decode_documents(encoded).select(
+    return pieces.encode_documents(read_documents(spark, folder), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

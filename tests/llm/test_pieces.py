@@ -2,9 +2,10 @@
 
 from collections import Counter
 from hashlib import sha256
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -49,8 +50,8 @@ def test_the_chunks_of_any_text_give_its_ids(both_ways, texts):
     model, library = both_ways
     chunks, bounds = model.cut(pa.array([text.encode() for text in texts]))
     ids = model.segment(chunks.dictionary).take(chunks.indices).to_pylist() if len(chunks) else []
-    joined = [list(chain(*ids[start:end])) for start, end in pairwise(bounds)]
-    assert joined == library.encode(texts)
+    joined = [b"".join(ids[start:end]) for start, end in pairwise(bounds)]
+    assert [np.frombuffer(ids, model.id_type).tolist() for ids in joined] == library.encode(texts)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 20_000, 1 << 25], ids=["none", "some", "all"])
@@ -77,9 +78,8 @@ def test_each_word_is_in_the_table_once_and_the_commonest_fit_their_bytes(spark)
     assert found == sorted(counted.items())
 
     common = pieces._commonest(table, max_bytes=2000)
-    assert "▁the".encode() in common["chunk"].to_pylist()
-    sizes = [len(row["chunk"]) + 4 * len(row["ids"]) + 8 for row in common.to_pylist()]
-    assert 1000 < sum(sizes) <= 2000
+    assert "▁the".encode() in common.chunks.to_pylist()
+    assert 1000 < sum(array.nbytes for array in vars(common).values()) <= 2000
 
 
 def test_null_ids_and_an_empty_table(spark):
