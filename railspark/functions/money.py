@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(10,2)"
 MONEY_TOTAL = "decimal(20,2)"
+# The type of balances once credits have taken one beyond MONEY: the widest that fits 64 bits.
+BALANCE = "decimal(18,2)"
 
 # What a purchase costs for each stop number travelled, whatever fare the search quotes.
 PRICE_PER_STOP = 10

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railspark.functions.money import MONEY
+from railspark.functions.money import BALANCE
 from railspark.functions.verdicts import first_failure, if_accepted, is_accepted
 from railspark.plans.checkpoints import pin_and_measure
 from railspark.plans.groups import Groups, Pass, earlier_min, earlier_sum
@@ -20,7 +20,7 @@ def with_opening_balance(debits: DataFrame, shop: Snapshot) -> DataFrame:
 
 
 def price_range(due: Column) -> dict[str, Column]:
-    """The aggregates that `with_balance_before` needs, over all rows that may be `due`."""
+    """The aggregates that `debit_passes` needs, over all rows that may be `due`."""
     price = F.when(due, F.col("price"))
     return {"cheapest": F.min(price), "dearest": F.max(price)}
 
@@ -33,7 +33,16 @@ def with_balance_before(
     cheapest: int | None,
     dearest: int | None,
 ) -> DataFrame:
-    """Add `balance_before` to rows with a `price` and an `opening_balance`.
+    """Add `balance_before` to rows with a `price` and an `opening_balance`, by `debit_passes`."""
+    opened = debits.withColumn("balance_before", F.col("opening_balance"))
+    passes = debit_passes(order, due, cheapest, dearest)
+    return accounts.accumulate(opened, order, *passes).select(opened.columns)
+
+
+def debit_passes(
+    order: Sequence[str], due: Column, cheapest: int | None, dearest: int | None
+) -> list[Pass]:
+    """The passes that turn `balance_before` from the account's first balance into each row's own.
 
     A row is charged if it is `due` and the balance covers its price, which must then be positive.
     This is not a running sum: from 40, prices 30, 20 and 10 are paid, refused and paid.
@@ -48,9 +57,8 @@ def with_balance_before(
     floors = [] if dearest is None else [dearest]
     while floors and floors[-1] > cheapest:
         floors.append(Decimal(floors[-1]) / 2)
-    opened = debits.withColumn("balance_before", F.col("opening_balance"))
     if not floors:
-        return opened
+        return []
 
     # For each floor, the running sum of the prices up to it, whether they are paid or not.
     price = F.col("price")
@@ -60,8 +68,7 @@ def with_balance_before(
         asked_earlier=F.struct(*(F.lit(0).alias(name) for name in small)),
         asked_after=F.struct(*((F.col(n) + F.zeroifnull(v)).alias(n) for n, v in small.items())),
     )
-    stretches = (_down_to(floor, asked, order, due) for floor, asked in zip(floors, small))
-    return accounts.accumulate(opened, order, sums, *stretches).select(opened.columns)
+    return [sums, *(_down_to(floor, asked, order, due) for floor, asked in zip(floors, small))]
 
 
 def _down_to(floor: int | Decimal, asked: str, order: Sequence[str], due: Column) -> Pass:
@@ -75,7 +82,7 @@ def _down_to(floor: int | Decimal, asked: str, order: Sequence[str], due: Column
     before = balance - (F.col(asked) - F.col("asked_earlier")[asked])
     falls = takes_part & due & (price <= before) & (before - price < floor)
     after_fall = F.struct(*order, (before - price).alias("left"), "asked_after")
-    settled = F.coalesce(fall["left"], before).cast(MONEY)
+    settled = F.coalesce(fall["left"], before).cast(BALANCE)
     return Pass(fall=earlier_min(F.when(falls, after_fall))).then(
         balance_before=F.when(takes_part, settled).otherwise(balance),
         open=F.when(takes_part, fall.isNotNull()).otherwise(F.col("open")),
@@ -91,9 +98,10 @@ def funds_rules() -> dict[str, Column]:
     }
 
 
-def balance_after() -> Column:
+def balance_after(debits: DataFrame) -> Column:
     """The payer's balance after an accepted debit; null after a rejected one."""
-    return if_accepted((F.col("balance_before") - F.col("price")).cast(MONEY))
+    as_stored = debits.schema["opening_balance"].dataType
+    return if_accepted((F.col("balance_before") - F.col("price")).cast(as_stored))
 
 
 def debit_balances(priced: DataFrame, shop: Snapshot, order: Sequence[str]) -> DataFrame:
@@ -106,14 +114,15 @@ def debit_balances(priced: DataFrame, shop: Snapshot, order: Sequence[str]) -> D
     return (
         with_balance_before(debits, Groups(priced, "user_id"), order, is_accepted(), **prices)
         .withColumn("reason", F.coalesce("reason", first_failure(**funds_rules())))
-        .select(*priced.columns, balance_after().alias("balance_after"))
+        .select(*priced.columns, balance_after(debits).alias("balance_after"))
     )
 
 
 def debit_accounts(accounts: DataFrame, sales: DataFrame) -> DataFrame:
     """The account table after paying for the accepted sales."""
     spent = sales.where(is_accepted()).groupBy("user_id").agg(F.sum("ticket_price").alias("spent"))
-    balance = (F.col("user_balance") - F.zeroifnull("spent")).cast(MONEY)
+    as_stored = accounts.schema["user_balance"].dataType
+    balance = (F.col("user_balance") - F.zeroifnull("spent")).cast(as_stored)
     return (
         accounts.join(spent, "user_id", "left")
         .withColumn("user_balance", balance)

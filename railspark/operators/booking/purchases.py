@@ -11,21 +11,22 @@ from pyspark.sql import functions as F
 
 from railspark.functions.money import MONEY, purchase_price
 from railspark.functions.statuses import HELD, PAID, PURCHASED
+from railspark.functions.times import epoch_seconds
 from railspark.functions.turns import request_turn
 from railspark.functions.verdicts import first_failure, if_accepted, is_accepted, is_true
 from railspark.operators.booking.balances import (
     balance_after,
+    debit_passes,
     funds_rules,
     price_range,
-    with_balance_before,
     with_opening_balance,
 )
 from railspark.operators.narrowing import around_purchases
 from railspark.operators.rules.tickets import route_rules, with_route_facts
 from railspark.operators.stops import SEGMENT, boarding_time
 from railspark.plans.checkpoints import pin_and_measure
-from railspark.plans.groups import Groups, Pass, earlier_max
-from railspark.plans.revisions import Revised
+from railspark.plans.groups import Groups, Pass, earlier_max, earlier_min
+from railspark.plans.timeline import SECOND, Timeline
 from railspark.sources.logs import BUY
 from railspark.sources.snapshot import Snapshot
 
@@ -92,11 +93,12 @@ def settle(
 
     Everything depends only on the past, so every pass corrects at least the earliest wrong guess,
     and a pass that corrects nothing is the one-at-a-time result. Only the first pass takes all
-    attempts. A later one takes the lots with a corrected guess, and then the accounts for which
-    that changed what is on offer.
+    attempts. A later one resumes each lot at its first corrected guess. Where that changes what is
+    on offer, it resumes the account at its first such turn, from the balance stored there. The
+    attempts before the earliest of those turns are not even read.
 
     If lots come from hold requests, `granted_holds` tells which exist on the seats of the given
-    guesses. A correction then reaches all lots of its seat.
+    guesses. A correction then reaches all lots of its seat, from the seat's first attempt on.
     """
     facts = attempts.withColumn("valid", _not_for_sale().isNull())
     facts, prices = pin_and_measure(facts, size=F.count("*"), **price_range(F.col("valid")))
@@ -104,42 +106,58 @@ def settle(
     by_seat = F.struct("seat_id", F.when(F.col("seat_id").isNull(), F.col("lot")).alias("lot"))
     guesses = facts.select(
         *["request_id", "requested_at", "lot", "user_id", "price", "opening_balance", "valid"],
+        epoch_seconds("requested_at").alias(SECOND),
         (by_seat if granted_holds else F.col("lot")).alias("reach"),
         is_true(F.col("price") <= F.col("opening_balance")).alias("affordable"),
         F.lit(False).alias("withheld"),
     )
-    lots, accounts = (Groups(guesses, key, size=size) for key in ("lot", "user_id"))
-    order = ["requested_at", "request_id"]
+    reaches, accounts = (Groups(guesses, key, size=size) for key in ("reach", "user_id"))
+    order, second, state = ["requested_at", "request_id"], F.col(SECOND), Timeline("request_id")
     terms = F.struct("withheld", is_true(F.col("sold_earlier")).alias("sold"))
     due = F.col("valid") & ~terms["withheld"] & ~terms["sold"]
-
-    def offer(rows: DataFrame, lots: Groups) -> DataFrame:
-        rows = _mark_withheld(rows, granted_holds(rows)) if granted_holds else rows
-        return lots.accumulate(rows, order, Pass(sold_earlier=earlier_max(would_buy())))
-
-    def charge(rows: DataFrame, accounts: Groups) -> tuple[DataFrame, int]:
+    debits = debit_passes(order, due, **prices)
+
+    def offer(rows: DataFrame, reaches: Groups) -> DataFrame:
+        """Add the terms, and the second `reach_from` at which a correction would have to resume."""
+        sales = {"sold_earlier": earlier_max(would_buy())}
+        if not granted_holds:
+            return reaches.accumulate(rows, order, Pass(**sales).then(reach_from=second))
+        first = Pass(reach_from=earlier_min(second)).then(reach_from=F.least("reach_from", second))
+        rows = _mark_withheld(rows, granted_holds(rows))
+        return reaches.accumulate(rows, order, first, Pass(per=["lot"], **sales))
+
+    def charge(rows: DataFrame, accounts: Groups) -> tuple[DataFrame, int | None]:
+        """Store the rows with their balances. Returns the corrected ones and their first reach."""
         affordable = is_true(F.col("price") <= F.col("balance_before"))
-        charged = with_balance_before(rows, accounts, order, due, **prices).withColumns(
+        charged = accounts.accumulate(rows, order, *debits).select(rows.columns)
+        charged = charged.withColumns(
             {"corrected": due & (affordable != F.col("affordable")), "affordable": affordable}
         )
-        charged, found = pin_and_measure(charged, corrections=F.count_if("corrected"))
-        return charged, found["corrections"]
-
-    charged, corrections = charge(offer(guesses, lots), accounts)
-    state = Revised(charged, "request_id")
-    while corrections:
-        reached = state.matching(charged.where("corrected").select("reach"))
-        offered = offer(reached.withColumn("old_terms", terms), lots.within(reached))
-        changed = offered.where(terms != F.col("old_terms"))
-        changed, found = pin_and_measure(changed, changes=F.count("*"))
-        if not found["changes"]:
+        earliest = F.min(F.when(F.col("corrected"), F.col("reach_from")))
+        charged, found = state.add(charged, since=earliest)
+        return charged.where(F.col("corrected") & (second >= found["since"])), found["since"]
+
+    opened = offer(guesses, reaches).withColumnRenamed("opening_balance", "balance_before")
+    corrected, since = charge(opened, accounts)
+    while since is not None:
+        starts = corrected.groupBy("reach").agg(F.min("reach_from").alias("start"))
+        reached = state.resumed(starts, "reach", second, since)
+        offered = offer(reached.withColumn("old_terms", terms), reaches.within(reached))
+        changed, found = state.add(
+            offered.where(terms != F.col("old_terms")), since=F.min(F.when(F.col("valid"), second))
+        )
+        if found["since"] is None:
             break
-        state.revise(changed)
-        payers = state.matching(changed.select("user_id"))
-        charged, corrections = charge(payers, accounts.within(payers))
-        state.revise(charged)
-    settled = state.all().select("request_id", *_OUTCOME)
-    return facts.join(settled, "request_id")
+        turn = F.struct(*order)
+        starts = (
+            changed.where("valid")
+            .groupBy("user_id")
+            .agg(F.min(turn).alias("start"), F.min_by("balance_before", turn).alias("carried"))
+        )
+        payers = state.resumed(starts, "user_id", turn, found["since"])
+        payers = payers.drop("balance_before").withColumnRenamed("carried", "balance_before")
+        corrected, since = charge(payers, accounts.within(payers))
+    return facts.join(state.all().select("request_id", *_OUTCOME), "request_id")
 
 
 def sale_turns(settled: DataFrame) -> DataFrame:
@@ -159,7 +177,7 @@ def purchase_verdicts(settled: DataFrame) -> DataFrame:
         "seat_id",
         "profile_id",
         if_accepted(F.col("price").cast(MONEY)).alias("ticket_price"),
-        balance_after().alias("balance_after"),
+        balance_after(settled).alias("balance_after"),
         if_accepted(boarding_time()).alias("departure_date"),
     )
 
