@@ -4,17 +4,14 @@ A written stop must be numbered one above the highest of the travel's other stop
 highest may be deleted. A middle stop may still move to the end, which leaves a gap.
 
 Each verdict depends on the exact stops that all earlier accepted changes left, so one travel's
-changes have to be walked in order. An ordinary travel's are folded as one array, in the JVM. Those
-of a hot travel stream through Python as sorted Arrow batches of the few columns that matter, in
-waves of `WAVE_ROWS` that each start from the pinned result of the last, so no task is unbounded.
+changes have to be walked in order. They are folded as an array, in the JVM. Those of a hot travel
+are sorted and cut into blocks by many tasks, and the same fold carries the stops from block to
+block. That goes in waves of `WAVE_ROWS`, each from the pinned result of the last, so no task is
+unbounded.
 """
 
-import sys
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +22,12 @@ from railspark.plans.groups import Groups, Pass, earlier_count, max_group_rows
 from railspark.plans.joins import with_key_in
 from railspark.sources.snapshot import Snapshot
 
-# The walk is sent to executors as code, so they do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 CHANGE_KINDS = ("INSERT", "UPDATE", "DELETE")
-WAVE_ROWS = 2_000_000
+WAVE_ROWS = 500_000
 
 _STOP = ["travel_id", "travel_stop_number"]
-_WALKED = ["travel_id", "change_kind", "old_stop_number", "new_stop_number"]
+_ORDER = ["changed_at", "change_id"]
+_EDIT = ["change_kind", "old_stop_number", "new_stop_number"]
 
 
 def check_route_changes(
@@ -50,10 +45,11 @@ def check_route_changes(
     well_formed = screened.where(is_accepted()).drop("reason")
     # A fold copies its growing arrays at every step, so a travel counts as hot early.
     limit = max(max_group_rows(shop.spark) // 50, 2)
-    judged = Groups(well_formed, "travel_id", limit=min(limit, wave_rows)).apply(
+    travels = Groups(well_formed, "travel_id", limit=min(limit, wave_rows))
+    judged = travels.apply(
         well_formed,
-        ordinary=lambda part: _fold(part, shop.travel_route),
-        hot=lambda part: _walk_in_waves(pin(part), shop.travel_route, wave_rows),
+        ordinary=lambda part: _fold_whole(part, shop.travel_route),
+        hot=lambda part: _fold_in_waves(part, travels, shop.travel_route, wave_rows),
     )
     return pin(screened.where(~is_accepted()).unionByName(judged))
 
@@ -92,102 +88,98 @@ def apply_route_changes(route: DataFrame, verdicts: DataFrame) -> DataFrame:
     return route.join(last, _STOP, "left_anti").unionByName(written)
 
 
-def _fold(changes: DataFrame, route: DataFrame) -> DataFrame:
-    """Add `reason` by folding each travel's changes over its ascending stop numbers."""
-
-    def state(stops: Column, reasons: Column) -> Column:
-        return F.struct(stops.alias("stops"), reasons.alias("reasons"))
+def _fold_whole(changes: DataFrame, route: DataFrame) -> DataFrame:
+    """Add `reason`, taking each travel's changes as one block."""
+    details = [column for column in changes.columns if column not in _ORDER]
+    edits = changes.groupBy("travel_id").agg(F.array(_in_order(*details)).alias("blocks"))
+    return _fold(edits, route.join(changes.select("travel_id"), "travel_id", "left_semi"))
 
-    def step(before: Column, change: Column) -> Column:
-        kind, old, new = (change[name] for name in _WALKED[1:])
-        stops = before["stops"]
-        others = F.when(kind == "INSERT", stops).otherwise(F.array_remove(stops, old))
-        highest, writes = F.try_element_at(others, F.lit(-1)).cast("bigint"), kind != "DELETE"
-        reason = first_failure(
-            NO_STOP=(kind != "INSERT") & ~F.array_contains(stops, old),
-            NOT_LAST=~writes & (old < highest),
-            FIRST_NOT_ONE=writes & highest.isNull() & (new != 1),
-            NOT_NEXT=writes & (new != highest + 1),
-        )
-        changed = F.when(writes, F.concat(others, F.array(new))).otherwise(others)
-        return state(F.nvl2(reason, stops, changed), F.concat(before["reasons"], F.array(reason)))
 
-    details = [column for column in changes.columns if column not in ("changed_at", "change_id")]
-    edits = changes.groupBy("travel_id").agg(
-        F.sort_array(F.collect_list(F.struct("changed_at", "change_id", *details))).alias("edits")
-    )
-    stored = (
-        route.join(changes.select("travel_id"), "travel_id", "left_semi")
-        .groupBy("travel_id")
-        .agg(F.sort_array(F.collect_set("travel_stop_number")).alias("stops"))
-    )
-    stops = F.coalesce("stops", F.array().cast("array<int>"))
-    reasons = F.aggregate("edits", state(stops, F.array().cast("array<string>")), step)["reasons"]
-    judged = F.zip_with("edits", reasons, lambda edit, reason: edit.withField("reason", reason))
-    return edits.join(stored, "travel_id", "left").select(F.inline(judged))
-
-
-def _walk_in_waves(changes: DataFrame, route: DataFrame, wave_rows: int) -> DataFrame:
+def _fold_in_waves(
+    changes: DataFrame, travels: Groups, route: DataFrame, wave_rows: int
+) -> DataFrame:
+    """Add `reason` to the changes of hot travels, at most `wave_rows` of each at a time."""
+    counted = travels.accumulate_in_blocks(changes, _ORDER, Pass(earlier=earlier_count()))
+    counted, found = pin_and_measure(counted.sortWithinPartitions("earlier"), last=F.max("earlier"))
     verdicts = []
-    for wave in _waves(changes, wave_rows):
+    for first in range(0, found["last"] + 1, wave_rows):
+        wave = counted.where(F.col("earlier").between(first, first + wave_rows - 1))
+        edits = (
+            wave.groupBy("travel_id", F.expr(f"earlier DIV {travels.limit}"))
+            .agg(_in_order(*_EDIT).alias("block"))
+            .groupBy("travel_id")
+            .agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+        )
         route = pin(with_key_in(route, wave.select("travel_id")))
-        verdicts.append(pin(wave.join(_walk(wave, route), "change_id")))
+        reasons = _fold(edits, route).select("change_id", "reason")
+        verdicts.append(pin(wave.drop("earlier").join(reasons, "change_id")))
         route = apply_route_changes(route, verdicts[-1])
     return reduce(DataFrame.unionByName, verdicts)
 
 
-def _waves(changes: DataFrame, wave_rows: int) -> list[DataFrame]:
-    """The changes in parts that hold at most `wave_rows` of any one travel, earliest first."""
-    travels = Groups(changes, "travel_id", limit=wave_rows)
-    if not travels.any_hot:
-        return [changes]
-    counted = travels.accumulate(changes, [change_turn()], Pass(earlier=earlier_count()))
-    waved, found = pin_and_measure(
-        counted.select(*changes.columns, F.expr(f"earlier DIV {wave_rows}").alias("wave"))
-        .repartitionByRange("wave", "change_id")
-        .sortWithinPartitions("wave"),
-        last=F.max("wave"),
+def _in_order(*details: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*_ORDER, *details)))
+
+
+def _fold(edits: DataFrame, route: DataFrame) -> DataFrame:
+    """The changes in each travel's ordered `blocks`, with their `reason`.
+
+    The stops are carried as runs of consecutive numbers, so a step costs the same on a long route.
+    The reasons are gathered block by block, so a step copies no more than its own block's.
+    """
+    no_reasons = F.array().cast("array<string>")
+
+    def take_block(before: Column, block: Column) -> Column:
+        def finish(after: Column) -> Column:
+            return _state(after["runs"], F.concat(before["reasons"], after["reasons"]))
+
+        return F.aggregate(block, _state(before["runs"], no_reasons), _take_change, finish)
+
+    numbers = F.sort_array(F.collect_set(F.col("travel_stop_number").cast("bigint")))
+    stored = route.groupBy("travel_id").agg(numbers.alias("stops"))
+    stops = F.coalesce("stops", F.array().cast("array<bigint>"))
+    firsts = F.filter(stops, lambda number, at: ~F.get(stops, at - 1).eqNullSafe(number - 1))
+    lasts = F.filter(stops, lambda number, at: ~F.get(stops, at + 1).eqNullSafe(number + 1))
+    folded = F.aggregate("blocks", _state(F.zip_with(firsts, lasts, _run), no_reasons), take_block)
+    judged = F.zip_with(
+        F.flatten("blocks"), folded["reasons"], lambda edit, why: edit.withField("reason", why)
     )
-    return [waved.where(F.col("wave") == wave).drop("wave") for wave in range(found["last"] + 1)]
+    return edits.join(stored, "travel_id", "left").select(F.inline(judged))
+
+
+def _take_change(before: Column, change: Column) -> Column:
+    kind, old, new = (change[name] for name in _EDIT)
+    old, new = F.when(kind != "INSERT", old.cast("bigint")), new.cast("bigint")
+    runs, writes = before["runs"], kind != "DELETE"
 
+    def holds_old(run: Column) -> Column:
+        return old.between(run["first"], run["last"])
 
-def _walk(changes: DataFrame, route: DataFrame) -> DataFrame:
-    stored = route.select("travel_id", F.col("travel_stop_number").alias("new_stop_number"))
-    rows = changes.unionByName(stored, allowMissingColumns=True)
-    return (
-        rows.repartition("travel_id")
-        .sortWithinPartitions(
-            "travel_id", F.asc_nulls_first("changed_at"), "change_id", "new_stop_number"
+    def without_old(run: Column) -> Column:
+        sides = F.array(_run(run["first"], old - 1), _run(old + 1, run["last"]))
+        split = F.filter(sides, lambda side: side["first"] <= side["last"])
+        return F.when(holds_old(run), split).otherwise(F.array(run))
+
+    def judge(others: Column) -> Column:
+        top = F.try_element_at(others, F.lit(-1))
+        reason = first_failure(
+            NO_STOP=old.isNotNull() & ~F.exists(runs, holds_old),
+            NOT_LAST=~writes & (old < top["last"]),
+            FIRST_NOT_ONE=writes & top.isNull() & (new != 1),
+            NOT_NEXT=writes & (new != top["last"] + 1),
         )
-        .select("change_id", *_WALKED)
-        .mapInArrow(_walk_sorted, "change_id bigint, reason string")
-    )
+        lower = F.slice(others, 1, F.greatest(F.size(others) - 1, F.lit(0)))
+        extended = F.concat(lower, F.array(_run(F.coalesce(top["first"], new), new)))
+        after = F.when(reason.isNotNull(), runs).when(writes, extended).otherwise(others)
+        return _state(after, F.concat(before["reasons"], F.array(reason)))
+
+    # Passing the other stops through an array of one has them computed once, not at every use.
+    return F.transform(F.array(F.flatten(F.transform(runs, without_old))), judge)[0]
+
+
+def _run(first: Column, last: Column) -> Column:
+    return F.struct(first.alias("first"), last.alias("last"))
 
 
-def _walk_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each change's `reason`. A travel's stored stops have no kind and precede its changes."""
-    travel, stops = None, {}
-    for batch in batches:
-        reasons = []
-        for travel_id, kind, old, new in zip(*(batch[name].to_pylist() for name in _WALKED)):
-            if travel_id != travel:
-                travel, stops = travel_id, {}
-            reason = kind and _broken_rule(stops, kind, old, new)
-            reasons.append(reason)
-            if reason is None and kind in ("UPDATE", "DELETE"):
-                del stops[old]
-            if reason is None and kind != "DELETE":
-                stops[new] = None
-        yield batch.select(["change_id"]).append_column("reason", pa.array(reasons, pa.string()))
-
-
-def _broken_rule(stops: dict[int, None], kind: str, old: int, new: int) -> str | None:
-    """`stops` is an ordered set. It stays ascending, as only a new highest number is added."""
-    if kind != "INSERT" and old not in stops:
-        return "NO_STOP"
-    if kind == "DELETE":
-        return None if old == next(reversed(stops)) else "NOT_LAST"
-    highest = next((n for n in reversed(stops) if kind == "INSERT" or n != old), None)
-    if highest is None:
-        return None if new == 1 else "FIRST_NOT_ONE"
-    return None if new == highest + 1 else "NOT_NEXT"
+def _state(runs: Column, reasons: Column) -> Column:
+    return F.struct(runs.alias("runs"), reasons.alias("reasons"))

@@ -1,7 +1,12 @@
 """Comparing a store with the model."""
 
+from collections.abc import Callable
+
+import pytest
+
 from railspark import Store
 from railspark.sources import logs
+from railspark.sources.files import Folder
 from railspark.sources.ledger import Ledger
 from tests.support.model import Model
 from tests.support.tables import assert_same_rows, rows_of
@@ -34,3 +39,14 @@ def _origins(store: Store, id_column: str, *kinds: logs.EntryKind) -> dict[int,
         if Ledger(store, kind).started
         for row in rows_of(Ledger(store, kind).accepted())
     }
+
+
+def stopping_before_publishing(monkeypatch: pytest.MonkeyPatch, job: Callable[[], None]) -> None:
+    """Run a job that dies when all its rows are written, just before they would become visible."""
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "create_text", stop)
+        job()

@@ -10,13 +10,15 @@ from railspark import read_table
 from railspark.functions.times import instant
 from railspark.jobs import bookings, changes, roll_forward
 from railspark.operators.rules.routes import check_route_changes
-from railspark.plans.revisions import Revised
+from railspark.plans.groups import MAX_GROUP_ROWS_SETTING
+from railspark.plans.timeline import Timeline
 from railspark.queries import bookings as booking_queries
 from railspark.queries import changes as change_queries
 from railspark.sources import logs
 from railspark.sources.files import Folder
 from railspark.sources.ledger import Ledger
 from railspark.sources.snapshot import Snapshot
+from tests.support.metrics import SMALL_ROW_GROUPS, STATIC_PLANS, rows_read
 from tests.support.model import Model, calls
 from tests.support.stores import assert_same_tables
 from tests.support.tables import assert_same_rows, at, load, only, rows_of, write_tables
@@ -265,18 +267,63 @@ def test_later_passes_take_only_the_rows_that_a_correction_reaches(spark, tmp_pa
     )
     taken = []
 
-    def matching(state, wanted, original=Revised.matching):
-        taken.extend(row.request_id for row in original(state, wanted).collect())
-        return original(state, wanted)
+    def resumed(*arguments, original=Timeline.resumed):
+        taken.extend(row.request_id for row in original(*arguments).collect())
+        return original(*arguments)
 
-    monkeypatch.setattr(Revised, "matching", matching)
+    monkeypatch.setattr(Timeline, "resumed", resumed)
     outcomes = sorted(booking_queries.buy_tickets(spark, folder).collect())
     assert [row.reason is None for row in outcomes] == [user == wanted for user, wanted in asks]
     assert max(taken) < len(chain)
 
 
+def test_a_late_correction_does_not_read_the_agencys_earlier_rows(
+    spark, tmp_path, monkeypatch, configure
+):
+    """Account 2 cannot pay for its second hold, which the agency, account 1, therefore gets."""
+    configure(STATIC_PLANS | SMALL_ROW_GROUPS)
+    early = 3000
+    asks = [(1, number) for number in range(early)]
+    asks += [(2, early), (2, early + 1), (1, early + 1), (1, early + 2), (3, early + 2)]
+    balances = {1: 10 * early + 15, 2: 10, 3: 10}
+    folder = write_tables(
+        tmp_path,
+        travel_route=[(1, 1), (1, 2)],
+        seat=[(1, 1)],
+        user_account=[(user, None, None, Decimal(money)) for user, money in balances.items()],
+        seat_reservation=[(number, 1, 1, "HELD", 1, 2) for number in range(early + 3)],
+        booking_request=[(n, at(n), at(n), "BUY", *[None] * 4, *ask) for n, ask in enumerate(asks)],
+    )
+    taken, read = [], []
+
+    def resumed(*arguments, original=Timeline.resumed):
+        taken.extend(row.request_id for row in original(*arguments).collect())
+        read.append(rows_read(original(*arguments)))
+        return original(*arguments)
+
+    monkeypatch.setattr(Timeline, "resumed", resumed)
+    columns = ["request_id", "reason", "balance_after"]
+    outcomes = booking_queries.buy_tickets(spark, folder).select(columns)
+    assert_same_rows(outcomes, only(modelled(folder, logs.BUY_STORED)[1], *columns))
+    assert set(taken) == set(range(early + 1, early + 5))
+    assert max(read) < early / 10
+
+
+def test_a_route_that_grows_long_and_gets_gaps(spark, tmp_path, configure):
+    configure({MAX_GROUP_ROWS_SETTING: "5000"})
+    edits = [("INSERT", None, number) for number in range(1, 3001)]
+    edits += [("UPDATE", old, 3001 + moved) for moved, old in enumerate([1, 7, 9, 8, 8, 3000])]
+    edits += [("DELETE", number, None) for number in range(3006, 0, -1)] + [("INSERT", None, 2)]
+    common = {"changed_at": at(0), "received_at": at(0), "target_table": "travel_route"}
+    names = ("change_id", "travel_id", "change_kind", "old_stop_number", "new_stop_number")
+    log = [common | dict(zip(names, (number, 1, *edit))) for number, edit in enumerate(edits)]
+    folder = write_tables(tmp_path, row_change=log)
+    verdicts = change_queries.check_route_changes(spark, folder).select("change_id", "reason")
+    assert_same_rows(verdicts, only(modelled(folder, logs.ROUTE_CHANGE)[1], "change_id", "reason"))
+
+
 def test_a_much_edited_route_is_walked_in_waves(spark, messy, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    configure({MAX_GROUP_ROWS_SETTING: "150"})
     edits = logs.ROUTE_CHANGE.entries(read_table(spark, messy, "row_change"))
     verdicts = check_route_changes(edits, Snapshot.open(spark, messy), wave_rows=25)
     _, outcomes = modelled(messy, logs.ROUTE_CHANGE)
