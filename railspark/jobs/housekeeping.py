@@ -5,16 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from railspark.functions.times import instant
+from railspark.jobs.partitioning import emptied_dates, remember_ids
 from railspark.jobs.scope import batch_job
 from railspark.operators.rules import reservations
 from railspark.plans.checkpoints import pin
 from railspark.plans.joins import with_key_in
-from railspark.sources.schemas import SNAPSHOT_SCHEMAS
+from railspark.sources.schemas import SNAPSHOT_SCHEMAS, TIMETABLE_TABLES
 from railspark.sources.snapshot import empty_table, table_path
-from railspark.sources.store import Replace, Rewrite, Store, Write, delete
-
-# The travel table and all that depends on it.
-TIMETABLE_TABLES = ("travel", "travel_route", "seat", "ticket", "seat_reservation")
+from railspark.sources.store import Delete, Replace, Rewrite, Store, Write, lookup_options
 
 
 def expire_lapsed_holds(store: Store, as_of: datetime) -> None:
@@ -35,10 +33,12 @@ def purge_travels(store: Store, travels: DataFrame | None = None) -> None:
 
     With no travels named, all five tables are emptied. A reference that was already null or
     broken deletes nothing. The ids of deleted tickets and reservations are not given out again.
+
+    In a store that is partitioned by date, a date whose travels all go is dropped whole. Its routes
+    and reservations are not opened. Of its seats and tickets only the ids are read, because rows of
+    other dates may refer to them. A date that loses no row is not written.
     """
-    # Asking for an id makes the store remember the highest one, before its row can be deleted.
-    for table in ("ticket", "seat_reservation"):
-        store.next_id(table)
+    remember_ids(store)
     store.publish(*(_clearing(store) if travels is None else _cascade(store, travels)))
 
 
@@ -48,21 +48,19 @@ def _clearing(store: Store) -> list[Write]:
 
 def _cascade(store: Store, travels: DataFrame) -> list[Write]:
     shop = store.snapshot()
-
-    def ids_referring(rows: DataFrame, key: str, *deleted: DataFrame) -> DataFrame:
-        first, *others = (rows.join(ids, ids.columns, "left_semi").select(key) for ids in deleted)
-        return pin(first.union(*others).distinct() if others else first)
-
     travel_ids = pin(with_key_in(shop.travel.select("travel_id"), travels.select("travel_id")))
-    seat_ids = ids_referring(shop.seat, "seat_id", travel_ids)
-    ticket_ids = ids_referring(shop.ticket, "ticket_id", travel_ids, seat_ids)
-    reservation_ids = ids_referring(shop.seat_reservation, "reservation_id", seat_ids, ticket_ids)
+    seat_ids = pin(shop.seat.join(travel_ids, "travel_id", "left_semi").select("seat_id"))
+    own = shop.ticket.join(travel_ids, "travel_id", "left_semi")
+    others = shop.ticket.join(travel_ids, "travel_id", "left_anti")
+    tickets = own.unionByName(others.join(seat_ids, "seat_id", "left_semi"))
+    tickets = pin(tickets.select("ticket_id", "travel_id"))
+    dates = emptied_dates(store, travel_ids)
     return [
-        delete("travel", travel_ids),
-        delete("travel_route", travel_ids),
-        delete("seat", seat_ids),
-        delete("ticket", ticket_ids),
-        delete("seat_reservation", reservation_ids),
+        Delete("travel", [travel_ids], dates, trace=travel_ids),
+        Delete("travel_route", [travel_ids], dates),
+        Delete("seat", [travel_ids], dates),
+        Delete("ticket", [tickets.drop("travel_id")], dates, tickets.drop("ticket_id").distinct()),
+        Delete("seat_reservation", [seat_ids, tickets.drop("travel_id")], dates),
     ]
 
 
@@ -78,4 +76,4 @@ def compact(store: Store, table: str) -> None:
 def export_snapshot(store: Store, folder: str) -> None:
     """Write the shop's tables as a snapshot of their own. Existing tables are not overwritten."""
     for table in SNAPSHOT_SCHEMAS:
-        store.read(table).write.parquet(table_path(folder, table))
+        store.read(table).write.options(**lookup_options(table)).parquet(table_path(folder, table))

@@ -14,10 +14,11 @@ from railspark.functions.times import date_of
 from railspark.jobs.scope import batch_job
 from railspark.plans.checkpoints import pin
 from railspark.plans.joins import with_key_in
+from railspark.sources.schemas import TRAVEL_DATE
 from railspark.sources.snapshot import Snapshot
 from railspark.sources.store import Partition, Store
 
-TRAVEL_DATE = "travel_date"
+_PARTITIONED_IN = "partitioned in version"
 
 
 @batch_job
@@ -37,7 +38,30 @@ def partition_by_date(store: Store) -> None:
         "ticket": _dated(shop.ticket, travels, "travel_id"),
         "seat_reservation": _dated(shop.seat_reservation, seats, "seat_id"),
     }
-    store.publish(*(Partition(table, rows, TRAVEL_DATE) for table, rows in tables.items()))
+    remember_ids(store)
+    writes = (Partition(table, rows) for table, rows in tables.items())
+    store.publish(*writes, marks={_PARTITIONED_IN: store.version + 1})
+
+
+def remember_ids(store: Store) -> None:
+    """Have the store note the highest ticket and reservation ids, before their rows can go."""
+    for table in ("ticket", "seat_reservation"):
+        store.next_id(table)
+
+
+def emptied_dates(store: Store, travel_ids: DataFrame) -> set[date]:
+    """The dates under which no other travels than these can have any rows.
+
+    A travel that was retimed since the partitioning still has its rows under its old date. If it is
+    no longer known which were, no date is certain.
+    """
+    stored = store.dates("travel")
+    changed = store.changed_since("travel", store.mark(_PARTITIONED_IN, 0))
+    if not stored or changed is None:
+        return set()
+    staying = store.read("travel").union(changed).join(travel_ids, "travel_id", "left_anti")
+    in_use = staying.select(date_of("travel_departure").alias("day")).distinct()
+    return stored - {row.day for row in in_use.collect()}
 
 
 def read_day(store: Store, day: date) -> Snapshot:

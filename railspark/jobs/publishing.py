@@ -5,11 +5,18 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from railspark.operators.views import VIEWS
-from railspark.sources.catalog import catalog_name, register_function, register_table, register_view
+from railspark.sources.catalog import (
+    catalog_name,
+    register_filed,
+    register_function,
+    register_table,
+    register_view,
+)
 from railspark.sources.files import Folder
-from railspark.sources.schemas import SNAPSHOT_SCHEMAS
+from railspark.sources.schemas import DATE_OWNERS, SNAPSHOT_SCHEMAS, TIMETABLE_TABLES
 from railspark.sources.snapshot import Snapshot, table_path
 from railspark.sources.store import Store
+from railspark.sources.stored_table import fields_of
 
 # The signature, description and body of each lookup for a single key.
 LOOKUP_FUNCTIONS = (
@@ -58,36 +65,80 @@ LOOKUP_FUNCTIONS = (
     ),
 )
 
+# The arguments enter in one place, at the start. Called for a whole table, the function then begins
+# with the distinct trips asked for, and pairs only the stops that those lead to. Every later join
+# is also on the day, so a literal date prunes all tables' partitions when the call is planned.
+_SEARCHED_LEGS = """
+    asked AS (
+        SELECT lower(from_name) AS from_key, lower(to_name) AS to_key, travel_date AS day
+    ),
+    stops AS (
+        SELECT travel_date AS day, travel_id, travel_station_stop_id AS station_id,
+               struct(travel_stop_number AS number, travel_price AS price, arrival_offset) AS stop
+        FROM dated_travel_route
+    ),
+    served AS (
+        SELECT day, station_id, station_name, calls
+        FROM (SELECT day, station_id, count(*) AS calls FROM stops GROUP BY ALL)
+        JOIN shop_station USING (station_id)
+    ),
+    -- A trip is followed from the end at which fewer trains call, so rarely from a hub.
+    ends AS (
+        SELECT asked.day, origin.station_name AS from_station, origin.station_id AS from_id,
+               target.station_name AS to_station, target.station_id AS to_id,
+               origin.calls <= target.calls AS forward
+        FROM asked
+        JOIN served origin ON origin.day = asked.day AND lower(origin.station_name) = from_key
+        JOIN served target ON target.day = asked.day AND lower(target.station_name) = to_key
+        WHERE from_key != to_key
+    ),
+    legs AS (
+        SELECT ends.day, near.travel_id, from_station, to_station,
+               if(forward, near.stop, far.stop) AS boarding,
+               if(forward, far.stop, near.stop) AS alighting
+        FROM ends
+        JOIN stops near ON near.day = ends.day AND near.station_id = if(forward, from_id, to_id)
+        JOIN stops far ON far.day = ends.day AND far.station_id = if(forward, to_id, from_id)
+            AND far.travel_id = near.travel_id
+    )"""
+
+# One summary for each travel, as in `operators.availability`. A shape without a start is its seats.
+_SEAT_SUMMARIES = """
+    seats_and_claims AS (
+        SELECT travel_date AS day, seat_id, NULL AS travel_id, start_stop_number AS start,
+               max(end_stop_number) AS finish
+        FROM dated_seat_reservation
+        WHERE status IN ('HELD', 'PURCHASED') AND start_stop_number IS NOT NULL
+        GROUP BY travel_date, seat_id, start_stop_number
+        UNION ALL
+        SELECT travel_date, seat_id, travel_id, NULL, NULL FROM dated_seat
+    ),
+    shapes AS (
+        SELECT day, travel_id, start, finish, earlier_finish, count(*) AS seats
+        FROM (
+            SELECT day, coalesce(travel_id, max(travel_id) OVER earlier) AS travel_id, start,
+                   finish, max(finish) OVER earlier AS earlier_finish
+            FROM seats_and_claims
+            WINDOW earlier AS (
+                PARTITION BY day, seat_id ORDER BY start
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+            )
+        )
+        GROUP BY ALL
+    ),
+    summaries AS (
+        SELECT day, travel_id, collect_list(struct(start, finish, earlier_finish, seats)) AS shapes
+        FROM shapes GROUP BY ALL
+    )"""
+
 SEARCH_FUNCTION = (
     """fn_find_connections(
         from_name STRING, to_name STRING, travel_date DATE,
         as_of TIMESTAMP_NTZ DEFAULT localtimestamp()
     ) RETURNS TABLE""",
     "The direct trains between two stations on a date, with fare and free seats.",
-    """
-    WITH legs AS (
-        SELECT travel.travel_id, travel_train, travel_departure,
-               travel_departure + make_dt_interval(
-                   0, 0, coalesce(alighting.arrival_offset, travel_duration)
-               ) AS arrival_datetime,
-               travel_duration, origin.station_name AS from_station,
-               destination.station_name AS to_station, boarding.travel_stop_number AS start_stop,
-               alighting.travel_stop_number AS end_stop,
-               CAST(alighting.travel_price - boarding.travel_price AS DECIMAL(10, 2)) AS price
-        FROM shop_station origin
-        JOIN shop_travel_route boarding ON boarding.travel_station_stop_id = origin.station_id
-        JOIN shop_travel travel ON travel.travel_id = boarding.travel_id
-        JOIN shop_travel_route alighting ON alighting.travel_id = travel.travel_id
-        JOIN shop_station destination ON destination.station_id = alighting.travel_station_stop_id
-        WHERE lower(origin.station_name) = lower(from_name)
-          AND lower(destination.station_name) = lower(to_name)
-          AND CAST(travel_departure AS DATE) = travel_date
-          AND boarding.travel_stop_number < alighting.travel_stop_number
-    ),
-    claims AS (
-        SELECT DISTINCT seat_id, start_stop_number, end_stop_number
-        FROM shop_seat_reservation WHERE status IN ('HELD', 'PURCHASED')
-    ),
+    f"""
+    WITH {_SEARCHED_LEGS}, {_SEAT_SUMMARIES},
     refusal AS (
         SELECT CASE
             WHEN coalesce(trim(from_name), '') = '' THEN 'FROM_BLANK'
@@ -97,13 +148,24 @@ SEARCH_FUNCTION = (
             WHEN travel_date < CAST(as_of AS DATE) THEN 'DATE_PAST'
         END AS reason
     )
-    SELECT legs.*,
-           CAST(count(seat.seat_id) FILTER (WHERE claims.seat_id IS NULL) AS INT) AS available_seats
+    SELECT legs.travel_id, travel_train, travel_departure,
+           travel_departure + make_dt_interval(
+               0, 0, coalesce(alighting.arrival_offset, travel_duration)
+           ) AS arrival_datetime,
+           travel_duration, from_station, to_station, boarding.number AS start_stop,
+           alighting.number AS end_stop,
+           CAST(alighting.price - boarding.price AS DECIMAL(10, 2)) AS price,
+           CAST(zeroifnull(aggregate(shapes, 0L, (free, shape) -> CASE
+               WHEN shape.start IS NULL THEN free + shape.seats
+               WHEN shape.earlier_finish > boarding.number THEN free
+               WHEN shape.start < alighting.number AND shape.finish > boarding.number
+                   THEN free - shape.seats
+               ELSE free
+           END)) AS INT) AS available_seats
     FROM legs
-    LEFT JOIN shop_seat seat ON seat.travel_id = legs.travel_id
-    LEFT JOIN claims ON claims.seat_id = seat.seat_id
-        AND start_stop_number < end_stop AND end_stop_number > start_stop
-    GROUP BY ALL
+    JOIN dated_travel travel ON travel.travel_date = legs.day AND travel.travel_id = legs.travel_id
+    LEFT JOIN summaries ON summaries.day = legs.day AND summaries.travel_id = legs.travel_id
+    WHERE boarding.number < alighting.number
     UNION ALL
     SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
     FROM refusal WHERE assert_true(reason IS NULL, 'invalid search: ' || reason) IS NOT NULL
@@ -139,10 +201,36 @@ def publish_lookups(spark: SparkSession, source: str | Store) -> None:
 
 
 def _publish_tables(spark: SparkSession, source: str | Store) -> None:
+    """Publish each table as `shop_<table>`, and the timetable's also as `dated_<table>`."""
     if isinstance(source, Store):
         source.register_shop()
-        return
+    else:
+        _publish_snapshot(spark, Folder(spark, source).uri)
+    for table in TIMETABLE_TABLES:
+        description = f"The {table} table with the date on which each row's travel leaves."
+        register_view(spark, f"dated_{table}", _dated_rows(table), description)
+
+
+def _publish_snapshot(spark: SparkSession, folder: str) -> None:
     for table, schema in SNAPSHOT_SCHEMAS.items():
         description = f"The {table} table of the ticket shop's snapshot."
-        path = table_path(Folder(spark, source).uri, table)
-        register_table(spark, catalog_name(table), schema, path, description)
+        register_table(spark, catalog_name(table), schema, table_path(folder, table), description)
+    for table in TIMETABLE_TABLES:
+        undated = f"SELECT *, CAST(NULL AS DATE) AS travel_date FROM {catalog_name(table)}"
+        register_filed(spark, table, undated, database=None)
+
+
+def _dated_rows(table: str) -> str:
+    """A row under a date has that date. Only the other rows have to look theirs up."""
+    if table in DATE_OWNERS:
+        owner, key = DATE_OWNERS[table]
+        day, lookup = "owner.travel_date", f"LEFT JOIN dated_{owner} owner USING ({key})"
+    else:
+        day, lookup = "CAST(travel_departure AS DATE)", ""
+    columns = ", ".join(f"loose.{name}" for name in fields_of(SNAPSHOT_SCHEMAS[table]).names)
+    return f"""
+        WITH filed AS (SELECT * FROM filed_{table})
+        SELECT * FROM filed WHERE travel_date IS NOT NULL
+        UNION ALL
+        SELECT {columns}, {day} FROM filed loose {lookup} WHERE loose.travel_date IS NULL
+    """

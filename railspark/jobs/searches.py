@@ -1,15 +1,15 @@
 """Answering the logged searches into tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railspark.functions.verdicts import is_accepted
-from railspark.jobs.partitioning import TRAVEL_DATE
+from railspark.functions.verdicts import if_accepted
 from railspark.jobs.scope import batch_job
-from railspark.operators.search import check_searches, find_connections
-from railspark.plans.checkpoints import pin
+from railspark.operators.search import check_searches, connect_trips, valid_trips
+from railspark.plans.checkpoints import pin_and_measure
 from railspark.sources import logs
 from railspark.sources.ledger import Ledger
+from railspark.sources.schemas import TRAVEL_DATE
 from railspark.sources.store import Append, Store
 
 CONNECTIONS = "connection"
@@ -19,16 +19,13 @@ CONNECTIONS = "connection"
 def answer_searches(store: Store, lookups: DataFrame) -> None:
     """Append the direct trains of new searches to `CONNECTIONS`, and set invalid ones aside.
 
-    In a store that is partitioned by date, the dates outside the searched span are not read.
+    In a store that is partitioned by date, the dates outside the searched span are not read. The
+    undated rows are, since their travel may have been added later.
     """
-    ledger = Ledger(store, logs.SEARCH)
-    searches = pin(ledger.pending(lookups))
-    checked = check_searches(searches)
-    shop = store.snapshot(partitions=_may_serve(checked.where(is_accepted())))
-    store.publish(Append(CONNECTIONS, find_connections(searches, shop)), *ledger.record(checked))
-
-
-def _may_serve(searches: DataFrame) -> Column:
-    """The searched span of dates, and the undated rows, whose travel may have been added since."""
-    first, last = (searches.agg(end("travel_date")).scalar() for end in (F.min, F.max))
-    return F.col(TRAVEL_DATE).between(first, last) | F.col(TRAVEL_DATE).isNull()
+    ledger, day = Ledger(store, logs.SEARCH), if_accepted("travel_date")
+    checked, span = pin_and_measure(
+        check_searches(ledger.pending(lookups)), first=F.min(day), last=F.max(day)
+    )
+    may_serve = F.col(TRAVEL_DATE).between(span["first"], span["last"]) | F.isnull(TRAVEL_DATE)
+    connections = connect_trips(valid_trips(checked), store.snapshot(partitions=may_serve))
+    store.publish(Append(CONNECTIONS, connections), *ledger.record(checked))

@@ -9,6 +9,13 @@ SETTINGS = {
     # A join on a hot key is split across tasks, even if that costs another shuffle afterwards.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Dates are pruned by a join's other side even if that is too large to broadcast.
+    "spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly": "false",
+    # Runtime Bloom filters, of 8 MB, take over for join sides somewhat too large to broadcast.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "64MB",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "16000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "16000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "67108864",
     # A stream batch runs more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",

@@ -3,7 +3,9 @@
 A name without a database is created in the session's current one.
 """
 
-from pyspark.sql import SparkSession
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def sql_string(text: str) -> str:
@@ -11,9 +13,15 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def catalog_name(table: str, database: str | None = None) -> str:
+def catalog_name(table: str, database: str | None = None, prefix: str = "shop") -> str:
     """The name of one of the shop's tables in the catalog."""
-    return f"`{database}`.shop_{table}" if database else f"shop_{table}"
+    return f"`{database}`.{prefix}_{table}" if database else f"{prefix}_{table}"
+
+
+def register_filed(spark: SparkSession, table: str, query: str, database: str | None) -> None:
+    """Keep as `filed_<table>` a query for a table's rows and the date partition of each."""
+    description = f"The {table} table with the date that each row is stored under, or null."
+    register_view(spark, catalog_name(table, database, "filed"), query, description)
 
 
 def description_of(spark: SparkSession, name: str) -> str | None:
@@ -36,6 +44,16 @@ def register_table(
         )
 
 
+def register_bucketed(rows: DataFrame, name: str, path: str, key: str, buckets: int) -> None:
+    """Write rows to a new `path`, one sorted file for each bucket, as an external table."""
+    spark, draft = rows.sparkSession, f"{name}_{uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(draft, "parquet", path=path)
+    if _make_way(spark, name, "EXTERNAL"):
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+
+
 def register_view(spark: SparkSession, name: str, query: str, description: str) -> None:
     _make_way(spark, name, "VIEW")
     spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {sql_string(description)} AS {query}")

@@ -58,3 +58,23 @@ ID_COLUMNS = {
     "ticket": "ticket_id",
     "seat_reservation": "reservation_id",
 }
+
+# The columns by which single rows are looked up. Stored files get a Bloom filter on each.
+LOOKUP_COLUMNS = {
+    "travel": ["travel_train"],
+    "user_account": ["user_email"],
+    "passenger_profile": ["user_id"],
+    "ticket": ["profile_id"],
+    "seat_reservation": ["seat_id"],
+}
+
+# The date on which a travel leaves, and the tables whose rows take it from an owner by a key.
+TRAVEL_DATE = "travel_date"
+DATE_OWNERS = {
+    "travel_route": ("travel", "travel_id"),
+    "seat": ("travel", "travel_id"),
+    "ticket": ("travel", "travel_id"),
+    "seat_reservation": ("seat", "seat_id"),
+}
+# The travel table and all that depends on it.
+TIMETABLE_TABLES = ("travel", *DATE_OWNERS)

@@ -7,9 +7,11 @@ the rows that it changes.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
+from datetime import date
+from functools import reduce
 from itertools import product
 from typing import Any
 from uuid import uuid4
@@ -18,14 +20,28 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from railspark.sources.catalog import catalog_name, description_of, register_table, register_view
+from railspark.sources import catalog
 from railspark.sources.files import Folder
-from railspark.sources.schemas import ID_COLUMNS, SNAPSHOT_SCHEMAS
+from railspark.sources.schemas import (
+    ID_COLUMNS,
+    LOOKUP_COLUMNS,
+    SNAPSHOT_SCHEMAS,
+    TIMETABLE_TABLES,
+    TRAVEL_DATE,
+)
 from railspark.sources.snapshot import Snapshot, table_path
-from railspark.sources.stored_table import POSITION, StoredTable, fields_of
-
-MAX_OUTDATED_ROWS_SETTING = "spark.railspark.maxOutdatedRows"
-DEFAULT_MAX_OUTDATED_ROWS = 200_000
+from railspark.sources.stored_table import (
+    NO_DATE,
+    PART,
+    POSITION,
+    StoredTable,
+    fields_of,
+    part_name,
+)
+
+# However long a stream runs, a table has at most so many added folders, and so many noted changes.
+MAX_FOLDERS = 16
+MAX_CHANGES = 500
 # An empty file with this suffix notes a database whose tables follow the store.
 _FOLLOWS = ".follows"
 
@@ -48,11 +64,10 @@ class Replace:
 
 @dataclass(frozen=True)
 class Partition:
-    """Store a table's own `rows` again, in a subfolder for each value of an added `column`."""
+    """Store a table's own `rows` again, in a subfolder for each value of an added `TRAVEL_DATE`."""
 
     table: str
     rows: DataFrame
-    column: str
 
 
 @dataclass(frozen=True)
@@ -60,22 +75,32 @@ class Rewrite:
     """Put what `change` makes of a table's `affected` rows in their place.
 
     Those are given by a condition, or by a table of keys in which a null matches a null. They are
-    noted as outdated and stay in their files. Once a table has too many such rows to broadcast, or
-    `at_once`, the files that hold any are written again without them.
+    noted as outdated and stay in their files. Once a table has too many such rows to broadcast, the
+    folders and dates that hold any are written again without them. A new `schema` may widen types.
     """
 
     table: str
     affected: Column | DataFrame
     change: Callable[[DataFrame], DataFrame]
-    at_once: bool = False
+    schema: str | None = None
+
 
+@dataclass(frozen=True)
+class Delete:
+    """Remove whole `dates` unread, and the rows that match a row of one of the tables of `keys`.
+
+    A null matches nothing. Of the folders and dates that hold such rows, the other rows are written
+    again; the deleted ones are never copied. `changed_since` shows the `trace` in their place,
+    which has some of the table's columns. Without one, the table counts as replaced.
+    """
 
-Write = Append | Replace | Partition | Rewrite
+    table: str
+    keys: Sequence[DataFrame]
+    dates: Collection[date] = ()
+    trace: DataFrame | None = None
 
 
-def delete(table: str, keys: DataFrame) -> Rewrite:
-    """Remove the rows that equal a row of `keys` in all of its columns."""
-    return Rewrite(table, keys, lambda stored: stored.limit(0), at_once=True)
+Write = Append | Replace | Partition | Rewrite | Delete
 
 
 @dataclass(frozen=True)
@@ -132,10 +157,14 @@ class Store:
         spark, tables = self.spark, self._state["tables"]
         return Snapshot(spark, lambda table: StoredTable(**tables[table]).rows(spark, partitions))
 
+    def dates(self, table: str) -> set[date]:
+        """The dates under which a table has a partition."""
+        return {date.fromisoformat(day) for day in self._entry(table).dates if day != NO_DATE}
+
     def read_partitions(self, table: str) -> DataFrame | None:
         """The rows that lie in a partition, with its column; None if the table has none."""
         entry = self._entry(table)
-        return entry.partitioned_rows(self.spark).drop(*POSITION) if entry.partitioned else None
+        return entry.dated_rows(self.spark) if entry.dates else None
 
     def changed_since(self, table: str, version: int) -> DataFrame | None:
         """The rows added to or removed from a table after `version`; None if it was replaced."""
@@ -190,27 +219,34 @@ class Store:
 
     def register_shop(self) -> None:
         """Put the shop's tables into the current database, where they follow all later writes."""
-        note = self.spark.catalog.currentDatabase() + _FOLLOWS
-        if note not in self._databases.names():
-            self._databases.create_text(note, "")
+        database = self.spark.catalog.currentDatabase()
+        if database + _FOLLOWS not in self._databases.names():
+            self._databases.create_text(database + _FOLLOWS, "")
         for table in SNAPSHOT_SCHEMAS:
-            self.register(table, catalog_name(table), self._description(table))
+            self._register_in(database, table)
 
     def register(self, table: str, name: str, description: str) -> None:
         """Point a name in the catalog at a table's latest rows."""
         entry = self._entry(table)
         if entry.is_one_folder:
-            register_table(self.spark, name, entry.schema, entry.folders[0], description)
+            (folder,) = entry.undated_folders
+            catalog.register_table(self.spark, name, entry.schema, folder, description)
         else:
-            register_view(self.spark, name, entry.sql(), description)
+            catalog.register_view(self.spark, name, entry.sql(), description)
+
+    def _register_in(self, database: str, table: str) -> None:
+        self.register(table, catalog.catalog_name(table, database), self._description(table))
+        if table in TIMETABLE_TABLES:
+            query = self._entry(table).sql(with_date=True)
+            catalog.register_filed(self.spark, table, query, database)
 
     def _update_catalog(self, tables: set[str]) -> None:
         """Register the tables again, except where their name has since been given to others."""
         notes = (name for name in self._databases.names() if name.endswith(_FOLLOWS))
-        for note, table in product(notes, tables):
-            name = catalog_name(table, note.removesuffix(_FOLLOWS))
-            if description_of(self.spark, name) == self._description(table):
-                self.register(table, name, self._description(table))
+        for database, table in product((note.removesuffix(_FOLLOWS) for note in notes), tables):
+            name = catalog.catalog_name(table, database)
+            if catalog.description_of(self.spark, name) == self._description(table):
+                self._register_in(database, table)
 
     def _description(self, table: str) -> str:
         return f"The {table} table of the store {self.root}."
@@ -219,72 +255,100 @@ class Store:
         return StoredTable(**self._state["tables"][table])
 
     def _write(self, write: Write) -> _Written:
-        if isinstance(write, Partition):
-            return self._partition(write)
         table, version = write.table, self.version + 1
         entry = self._entry(table) if self.has(table) else StoredTable(_ddl(write.rows))
+        if isinstance(write, Replace | Partition):
+            entry = StoredTable(entry.schema, replaced=version)
+        entry = replace(self._in_few_folders(table, entry), written=version)
+        if isinstance(write, Partition):
+            return _Written(self._with_dates(table, entry, write.rows), None)
+        if isinstance(write, Delete):
+            return _Written(self._delete(entry, write), None)
         if isinstance(write, Rewrite):
+            entry = replace(entry, schema=write.schema or entry.schema)
             entry, affected = self._outdate(entry, write)
             rows = write.change(affected)
         else:
             rows = write.rows
-            if isinstance(write, Replace):
-                entry = StoredTable(entry.schema, replaced=version)
         rows, ids = self._noting_ids(table, rows.select(_typed(entry.schema)))
         folder = self._save(table, rows)
-        paths, changes = [*entry.paths, folder], [*entry.changes, (version, folder)]
-        entry = replace(entry, paths=paths, changes=changes, written=version)
+        entry = self._noting_change(replace(entry, paths=[*entry.paths, folder]), folder)
         return _Written(entry, ids and ids.get["last"])
 
-    def _partition(self, write: Partition) -> _Written:
-        table, version = write.table, self.version + 1
-        schema, column = self._entry(table).schema, _ddl(write.rows.select(write.column))
-        entry = StoredTable(schema, written=version, replaced=version, partitioned_by=column)
-        return _Written(self._with_partitions(table, entry, write.rows), None)
-
-    def _with_partitions(self, table: str, entry: StoredTable, rows: DataFrame) -> StoredTable:
-        """Add rows by partition. A small one gets one file, and a large one is split over tasks."""
-        (column,) = fields_of(entry.partitioned_by).names
-        rows = rows.select(*_typed(entry.schema), column).hint("rebalance", column)
-        folder = self._save(table, rows.sortWithinPartitions(column, rows.columns[0]), column)
-        if not any(name.startswith(f"{column}=") for name in Folder(self.spark, folder).names()):
-            return entry
-        return replace(entry, partitioned=[*entry.partitioned, folder])
+    def _with_dates(self, table: str, entry: StoredTable, rows: DataFrame) -> StoredTable:
+        """Add rows by date. A small date gets one file, and a large one is split over tasks."""
+        rows = rows.select(*_typed(entry.schema), TRAVEL_DATE).hint("rebalance", TRAVEL_DATE)
+        rows = rows.sortWithinPartitions(TRAVEL_DATE, rows.columns[0])
+        folder, prefix = self._save(table, rows, TRAVEL_DATE), f"{TRAVEL_DATE}="
+        names = (name for name in Folder(self.spark, folder).names() if name.startswith(prefix))
+        return replace(entry, dates=entry.dates | {n.removeprefix(prefix): folder for n in names})
+
+    def _delete(self, entry: StoredTable, write: Delete) -> StoredTable:
+        entry = entry.without([day.isoformat() for day in write.dates])
+        rows = entry.located_rows(self.spark)
+        hits = (rows.join(keys, keys.columns, "left_semi").select(PART) for keys in write.keys)
+        parts = _parts_of(reduce(DataFrame.union, hits))
+        entry = self._written_again(write.table, entry, parts, *write.keys)
+        if write.trace is None:
+            return replace(entry, replaced=self.version + 1, changes=())
+        return self._noting_change(entry, self._save(write.table, write.trace))
 
     def _outdate(self, entry: StoredTable, write: Rewrite) -> tuple[StoredTable, DataFrame]:
         """The table without the affected rows, and those rows."""
-        affected, size = _matching(entry.positioned_rows(self.spark), write.affected), Observation()
+        affected, size = _matching(entry.located_rows(self.spark), write.affected), Observation()
         folder = self._save(write.table, affected.observe(size, F.count("*").alias("rows")))
         if size.get["rows"]:
             entry = replace(
-                entry,
+                self._noting_change(entry, folder),
                 outdated=[*entry.outdated, folder],
                 outdated_rows=entry.outdated_rows + size.get["rows"],
-                changes=[*entry.changes, (self.version + 1, folder)],
             )
-            limit = self.spark.conf.get(MAX_OUTDATED_ROWS_SETTING, str(DEFAULT_MAX_OUTDATED_ROWS))
-            if write.at_once or entry.outdated_rows > int(limit):
-                entry = self._without_outdated(write.table, entry)
+        if not entry.has_few_outdated(self.spark):
+            parts = _parts_of(self.spark.read.parquet(*entry.outdated))
+            entry = self._written_again(write.table, entry, parts)
+            entry = replace(entry, outdated=(), outdated_rows=0)
         return entry, entry.scan(self.spark, [folder])
 
-    def _without_outdated(self, table: str, entry: StoredTable) -> StoredTable:
-        """Write the files that hold outdated rows again. Only their names are collected.
+    def _in_few_folders(self, table: str, entry: StoredTable) -> StoredTable:
+        """Make room for one more folder of rows, and one of outdated ones.
 
-        The other rows of those files stay in their partitions.
+        A folder that outweighs all smaller ones together is left alone. So a row is copied only
+        into a folder at least twice as large, and a logarithmic number of times.
         """
-        outdated = self.spark.read.parquet(*entry.outdated).select(*POSITION)
-        files = sorted(file for (file,) in outdated.select("_file").distinct().collect())
+        if len(entry.outdated) >= MAX_FOLDERS:
+            positions = self.spark.read.parquet(*entry.outdated).select(PART, *POSITION)
+            entry = replace(entry, outdated=[self._save(table, positions.hint("rebalance"))])
+        if len(entry.paths) < MAX_FOLDERS:
+            return entry
+        sizes = {part_name(path): Folder(self.spark, path).size() for path in entry.paths}
+        small = sorted(sizes, key=sizes.get)
+        while len(small) > 2 and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+            small.pop()
+        return self._written_again(table, entry, small)
 
-        def rest(rows: DataFrame) -> DataFrame:
-            in_files = rows.where(F.col("_file").isin(files))
-            return in_files.join(outdated, list(POSITION), "left_anti").drop(*POSITION)
+    def _written_again(
+        self, table: str, entry: StoredTable, parts: Collection[str], *unwanted: DataFrame
+    ) -> StoredTable:
+        """Replace parts by their current rows that match no `unwanted` key, each under its date."""
 
-        entry = replace(entry, outdated=(), outdated_rows=0)
-        folder = self._save(table, rest(replace(entry, partitioned=()).positioned_rows(self.spark)))
-        if entry.partitioned:
-            entry = self._with_partitions(table, entry, rest(entry.partitioned_rows(self.spark)))
-        dropped = [*entry.dropped_files, *files]
-        return replace(entry, paths=[*entry.paths, folder], dropped_files=dropped)
+        def rest(rows: DataFrame) -> DataFrame:
+            for keys in unwanted:
+                rows = rows.join(keys, keys.columns, "left_anti")
+            return rows
+
+        old, entry = entry.only(parts), entry.without(parts)
+        if old.undated_folders:
+            rows = rest(old.without(old.dates).rows(self.spark)).select(entry.columns)
+            entry = replace(entry, paths=[*entry.paths, self._save(table, rows)])
+        if old.dates:
+            entry = self._with_dates(table, entry, rest(old.dated_rows(self.spark)))
+        return entry
+
+    def _noting_change(self, entry: StoredTable, folder: str) -> StoredTable:
+        changes = [*entry.changes, (self.version + 1, folder)]
+        if len(changes) > MAX_CHANGES:
+            entry = replace(entry, replaced=changes.pop(0)[0])
+        return replace(entry, changes=changes)
 
     def _noting_ids(self, table: str, rows: DataFrame) -> tuple[DataFrame, Observation | None]:
         """Have the highest id noted as the rows are written, if the store gives out their ids."""
@@ -295,10 +359,21 @@ class Store:
 
     def _save(self, table: str, rows: DataFrame, *by: str) -> str:
         folder = f"{self.root}/{table}/{self.version + 1:010d}-{uuid4().hex[:12]}"
-        rows.write.partitionBy(*by).parquet(folder)
+        rows.write.options(**lookup_options(table)).partitionBy(*by).parquet(folder)
         return folder
 
 
+def lookup_options(table: str) -> dict[str, bool]:
+    """Parquet options for a Bloom filter on each lookup column, sized by its distinct values."""
+    filters = {f"parquet.bloom.filter.enabled#{c}": True for c in LOOKUP_COLUMNS.get(table, ())}
+    return filters | {"parquet.bloom.filter.adaptive.enabled": True}
+
+
+def _parts_of(rows: DataFrame) -> list[str]:
+    """The parts that hold any of the rows. The version file lists all there can be."""
+    return [part for (part,) in rows.select(PART).distinct().collect()]
+
+
 def _matching(rows: DataFrame, affected: Column | DataFrame) -> DataFrame:
     """The affected rows. The range of the first key reaches the scan, and skips row groups."""
     if isinstance(affected, Column):

@@ -1,119 +1,162 @@
 """Where the rows of one version of a store's table lie."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cache, reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from railspark.sources.catalog import sql_string
+from railspark.sources.schemas import TRAVEL_DATE
+
+MAX_OUTDATED_ROWS_SETTING = "spark.railspark.maxOutdatedRows"
+DEFAULT_MAX_OUTDATED_ROWS = 200_000
 
 # The columns that name a stored row, and where they come from.
 POSITION = {"_file": "_metadata.file_path", "_row": "_metadata.row_index"}
+# The column that names a row's part, and the names of the source and of the null date.
+PART = "_part"
+SOURCE = "source"
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
+_FOLDER_NAME = "split_part(_metadata.file_path, '/', -2)"
+_DATE_NAME = f"coalesce(CAST({TRAVEL_DATE} AS STRING), '{NO_DATE}')"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The rows of all `folders`, but for the `dropped_files` and the rows in `outdated`.
+    """The rows of a table's parts, but for the `outdated_rows` that the folders `outdated` name.
 
-    The source is read on its own, so it may be partitioned by columns. The `outdated` folders hold
-    `outdated_rows` rows with their `POSITION`; the store bounds that number, so they are broadcast.
-    `changes` lists, by version, the folders of rows added or removed since it was last `replaced`.
-    `partitioned_by` declares the extra column that names the subfolders of the `partitioned` ones.
+    A part is the `source`, which may be partitioned by columns, or one of the `paths`, or one of
+    the `dates`, each of which is a subfolder of the folder that it maps to. Parts are dropped or
+    written again whole, so no file is ever listed. `changes` gives, by version, the folders that
+    tell which rows were added or removed since the table last counted as `replaced`.
     """
 
     schema: str
     source: str | None = None
     paths: Sequence[str] = ()
-    dropped_files: Sequence[str] = ()
+    dates: Mapping[str, str] = field(default_factory=dict)
     outdated: Sequence[str] = ()
     outdated_rows: int = 0
     written: int = 0
     replaced: int = 0
     changes: Sequence[tuple[int, str]] = ()
-    partitioned: Sequence[str] = ()
-    partitioned_by: str | None = None
 
     @property
-    def folders(self) -> list[str]:
-        return [folder for folder in (self.source, *self.partitioned, *self.paths) if folder]
+    def columns(self) -> list[str]:
+        return fields_of(self.schema).names
 
     @property
-    def is_one_folder(self) -> bool:
-        is_plain = not (self.dropped_files or self.outdated or self.partitioned)
-        return len(self.folders) == 1 and is_plain
+    def undated_folders(self) -> list[str]:
+        return [folder for folder in (self.source, *self.paths) if folder]
 
-    def rows(self, spark: SparkSession, partitions: Column | None = None) -> DataFrame:
-        return self.positioned_rows(spark, partitions).drop(*POSITION)
+    @property
+    def is_one_folder(self) -> bool:
+        return len(self.undated_folders) == 1 and not (self.outdated or self.dates)
 
-    def positioned_rows(self, spark: SparkSession, partitions: Column | None = None) -> DataFrame:
-        """The rows with their `POSITION`.
+    @property
+    def parts(self) -> set[str]:
+        return {SOURCE, *map(part_name, self.paths), *self.dates}
+
+    def only(self, parts: Collection[str]) -> Self:
+        return replace(
+            self,
+            source=self.source if SOURCE in parts else None,
+            paths=[path for path in self.paths if part_name(path) in parts],
+            dates={day: folder for day, folder in self.dates.items() if day in parts},
+        )
 
-        Dropped files are not opened, nor are partitions that fail the condition `partitions`.
-        """
-        parts = [paths for paths in (self.source and [self.source], self.paths) if paths]
-        scans = [_positioned(self.scan(spark, paths)) for paths in parts or [()]]
-        if self.partitioned:
-            rows = self._scan_partitions(spark)
-            scans.append(rows if partitions is None else rows.where(partitions))
-        rows = reduce(DataFrame.union, (scan.select(*self.columns, *POSITION) for scan in scans))
-        return self._current(rows)
-
-    def partitioned_rows(self, spark: SparkSession) -> DataFrame:
-        """Just the rows that lie in a partition, with its column and their `POSITION`."""
-        return self._current(self._scan_partitions(spark))
+    def without(self, parts: Collection[str]) -> Self:
+        return self.only(self.parts.difference(parts))
+
+    def has_few_outdated(self, spark: SparkSession) -> bool:
+        """Whether the positions of the outdated rows may be broadcast."""
+        limit = spark.conf.get(MAX_OUTDATED_ROWS_SETTING, str(DEFAULT_MAX_OUTDATED_ROWS))
+        return self.outdated_rows <= int(limit)
+
+    def rows(self, spark: SparkSession, dates: Column | None = None) -> DataFrame:
+        return self.located_rows(spark, dates).drop(PART, *POSITION)
+
+    def located_rows(self, spark: SparkSession, dates: Column | None = None) -> DataFrame:
+        """The rows with their `PART` and `POSITION`. Dates that fail `dates` are not opened."""
+
+        def located(scan: DataFrame, part: str) -> DataFrame:
+            return scan.selectExpr(*self.columns, f"{part} AS {PART}", *_aliased(POSITION))
+
+        scans = []
+        for folder, is_live in self._dated_folders().items():
+            scan = spark.read.schema(f"{self.schema}, {TRAVEL_DATE} DATE").parquet(folder)
+            scan = scan.where(is_live)
+            scans.append(located(scan if dates is None else scan.where(dates), _DATE_NAME))
+        if self.source:
+            scans.append(located(self.scan(spark, [self.source]), f"'{SOURCE}'"))
+        if self.paths or not scans:
+            scans.append(located(self.scan(spark, self.paths), _FOLDER_NAME))
+        rows = reduce(DataFrame.union, scans)
+        if not self.outdated:
+            return rows
+        outdated = spark.read.schema("_file STRING, _row BIGINT").parquet(*self.outdated)
+        if self.has_few_outdated(spark):
+            outdated = F.broadcast(outdated)
+        return rows.join(outdated, list(POSITION), "left_anti")
+
+    def dated_rows(self, spark: SparkSession) -> DataFrame:
+        """Just the rows that lie under a date, with their `TRAVEL_DATE`."""
+        rows = self.only(self.dates).located_rows(spark)
+        return rows.select(*self.columns, F.col(PART).try_cast("date").alias(TRAVEL_DATE))
 
     def scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         return spark.read.schema(self.schema).parquet(*paths)
 
-    @property
-    def columns(self) -> list[str]:
-        return fields_of(self.schema).names
-
-    def sql(self) -> str:
-        """A query for the same rows, which a catalog can keep as a view."""
-
-        def union(folders: Sequence[str], columns: str) -> str:
-            quoted = (folder.replace("`", "``") for folder in folders)
-            return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{name}`" for name in quoted)
-
-        typed = ", ".join(
-            f"CAST({field.name if self.folders else 'NULL'} AS {field.dataType.simpleString()})"
-            f" AS {field.name}"
-            for field in fields_of(self.schema)
-        )
-        if not self.folders:
-            return f"SELECT {typed} WHERE false"
-        position = ", ".join(f"{value} AS {name}" for name, value in POSITION.items())
-        stored = union(self.folders, f"{typed}, {position}")
-        query = f"SELECT {', '.join(self.columns)} FROM ({stored})"
-        if self.outdated:
-            query += f" ANTI JOIN ({union(self.outdated, '_file, _row')}) USING (_file, _row)"
-        return f"{query} WHERE {self._is_in_use()}" if self.dropped_files else query
-
-    def _scan_partitions(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(f"{self.schema}, {self.partitioned_by}")
-        return reduce(DataFrame.union, (_positioned(reader.parquet(f)) for f in self.partitioned))
+    def sql(self, with_date: bool = False) -> str:
+        """A query for the same rows, which a catalog can keep as a view.
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        if self.dropped_files:
-            rows = rows.where(self._is_in_use())
+        `with_date` adds the `TRAVEL_DATE` that a row lies under, or null. Filters and joins on
+        that column prune the dates' folders.
+        """
+        fields = fields_of(self.schema)
+
+        def select(folder: str, day: str, condition: str) -> str:
+            typed = {f.name: f"CAST({f.name} AS {f.dataType.simpleString()})" for f in fields}
+            columns = typed | POSITION | {"_date": f"CAST({day} AS DATE)"}
+            return f"SELECT {', '.join(_aliased(columns))} FROM {_files(folder)} WHERE {condition}"
+
+        stored = [select(path, TRAVEL_DATE, live) for path, live in self._dated_folders().items()]
+        stored += [select(path, "NULL", "true") for path in self.undated_folders]
+        if not stored:
+            nulls = {f.name: f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields}
+            nulls |= {TRAVEL_DATE: "CAST(NULL AS DATE)"} if with_date else {}
+            return f"SELECT {', '.join(_aliased(nulls))} WHERE false"
+        wanted = [*self.columns, f"_date AS {TRAVEL_DATE}"] if with_date else self.columns
+        query = f"SELECT {', '.join(wanted)} FROM ({' UNION ALL '.join(stored)})"
         if self.outdated:
-            reader = rows.sparkSession.read.schema("_file STRING, _row BIGINT")
-            outdated = reader.parquet(*self.outdated)
-            rows = rows.join(F.broadcast(outdated), list(POSITION), "left_anti")
-        return rows
+            positions = (f"SELECT _file, _row FROM {_files(folder)}" for folder in self.outdated)
+            query += f" ANTI JOIN ({' UNION ALL '.join(positions)}) USING (_file, _row)"
+        return query
 
-    def _is_in_use(self) -> str:
-        return f"_file NOT IN ({', '.join(map(sql_string, self.dropped_files))})"
+    def _dated_folders(self) -> dict[str, str]:
+        """Each folder of dates, with the condition for those of them that are still in use."""
+        days: dict[str, list[str]] = {}
+        for day, folder in self.dates.items():
+            days.setdefault(folder, []).append(f"'{day}'")
+        return {folder: f"{_DATE_NAME} IN ({', '.join(live)})" for folder, live in days.items()}
 
 
-def _positioned(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr("*", *(f"{value} AS {name}" for name, value in POSITION.items()))
+def part_name(path: str) -> str:
+    return path.rpartition("/")[2]
 
 
 @cache
 def fields_of(schema: str) -> StructType:
     return StructType.fromDDL(schema)
+
+
+def _aliased(columns: Mapping[str, str]) -> list[str]:
+    return [f"{value} AS {name}" for name, value in columns.items()]
+
+
+def _files(folder: str) -> str:
+    return f"parquet.`{folder.replace('`', '``')}`"

@@ -3,14 +3,17 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from railspark import Store, read_table
-from railspark.jobs import changes, housekeeping, searches
-from railspark.jobs.housekeeping import TIMETABLE_TABLES
+from railspark.functions.times import instant
+from railspark.jobs import changes, housekeeping, publishing, searches, summaries
 from railspark.jobs.partitioning import partition_by_date, read_day
 from railspark.queries.upkeep import partition_snapshot
-from railspark.sources.files import Folder
-from railspark.sources.store import Append, delete
+from railspark.sources.schemas import TIMETABLE_TABLES
+from railspark.sources.store import Append, Delete, Rewrite
+from railspark.sources.stored_table import MAX_OUTDATED_ROWS_SETTING
+from tests.support.stores import stopping_before_publishing
 from tests.support.tables import assert_same_rows, at, load, rows_of, write_tables
 
 TODAY, TOMORROW = at(0).date(), at(1440).date()
@@ -31,8 +34,8 @@ def two_days(spark, tmp_path) -> str:
     )
 
 
-def spoil_tomorrow(root: Path) -> None:
-    files = list(root.glob(f"*/*/travel_date={TOMORROW}/*.parquet"))
+def spoil_tomorrow(root: Path, table: str = "*") -> None:
+    files = list(root.glob(f"{table}/*/travel_date={TOMORROW}/*.parquet"))
     assert files
     for file in files:
         file.write_text("Deliberately broken for the test, so that opening this file fails.")
@@ -77,12 +80,84 @@ def test_a_day_is_read_and_searched_without_other_dates(spark, two_days, open_st
 def test_rows_that_share_a_file_with_deleted_ones_keep_their_date(spark, two_days, open_store):
     store = open_store(two_days)
     partition_by_date(store)
-    store.publish(delete("seat", spark.range(10, 31, 20).toDF("seat_id")))
+    store.publish(Delete("seat", [spark.range(10, 31, 20).toDF("seat_id")]))
     seats = open_store().read_partitions("seat").select("seat_id", "travel_date")
     assert sorted(seats.collect()) == [(11, TODAY), (20, TOMORROW), (40, None)]
     assert open_store().read("seat").count() == 3
 
 
+def test_a_purge_drops_a_whole_date_unread_and_leaves_the_others_unwritten(
+    spark, two_days, open_store, tmp_path
+):
+    store = open_store(two_days)
+    partition_by_date(store)
+    dated_files = set(tmp_path.glob("store/*/*/travel_date=*/*"))
+    for table in ("travel_route", "seat_reservation"):
+        spoil_tomorrow(tmp_path / "store", table)
+    housekeeping.purge_travels(open_store(), spark.range(2, 3).toDF("travel_id"))
+    left = [len(open_store().read(table).collect()) for table in TIMETABLE_TABLES]
+    assert left == [2, 3, 4, 0, 3], "the ticket of today has a seat of tomorrow, so it goes too"
+    assert set(tmp_path.glob("store/*/*/travel_date=*/*")) == dated_files
+
+
+def test_a_retimed_travel_keeps_its_rows_when_its_old_date_is_purged(spark, open_store, tmp_path):
+    travels, seats = [(1, at(0)), (2, at(1))], [(10, 1), (20, 2)]
+    store = open_store(write_tables(tmp_path / "source", travel=travels, seat=seats))
+    partition_by_date(store)
+    later = {"travel_departure": instant(at(1440))}
+    store.publish(Rewrite("travel", F.col("travel_id") == 2, lambda row: row.withColumns(later)))
+    housekeeping.purge_travels(store, spark.range(1, 2).toDF("travel_id"))
+    assert store.read("seat").collect() == [(20, 2, None)]
+
+
+def test_the_revenue_follows_a_purge_of_whole_dates(spark, messy, tmp_path, own_database):
+    flat, dated = (Store(spark, f"{tmp_path}/{name}", messy) for name in ("flat", "dated"))
+    partition_by_date(dated)
+    summaries.materialize(dated, summaries.TRAVEL_REVENUE)
+    for store in (flat, dated):
+        departed = F.col("travel_departure") < instant(at(200))
+        housekeeping.purge_travels(store, store.read("travel").where(departed))
+    assert dated.dates("seat") == {TODAY, TOMORROW}
+    for table in TIMETABLE_TABLES:
+        assert_same_rows(dated.read(table), rows_of(flat.read(table)))
+    summaries.update_travel_revenue(dated)
+    assert dated.changed_since("travel_revenue", dated.version - 1) is not None
+    rebuilt = summaries.TRAVEL_REVENUE.compute(flat.snapshot())
+    assert_same_rows(dated.read("travel_revenue"), rows_of(rebuilt))
+
+
+def test_a_large_merge_writes_only_the_dates_that_it_touches(
+    two_days, open_store, configure, tmp_path
+):
+    configure({MAX_OUTDATED_ROWS_SETTING: "0"})
+    store = open_store(two_days)
+    partition_by_date(store)
+    renumbered = {"seat_number": F.lit(7)}
+    store.publish(Rewrite("seat", F.col("seat_id") == 10, lambda row: row.withColumns(renumbered)))
+    assert sorted(store.read("seat").collect())[:3] == [(10, 1, 7), (11, 1, None), (20, 2, None)]
+    copies = [len(list(tmp_path.glob(f"store/seat/*/*={day}"))) for day in (TODAY, TOMORROW)]
+    assert copies == [2, 1]
+
+
+def test_sql_opens_only_the_dates_asked_for(spark, two_days, open_store, tmp_path, own_database):
+    store = open_store(two_days)
+    partition_by_date(store)
+    publishing.publish_lookups(spark, store)
+    later = write_tables(tmp_path / "later", seat_reservation=[(5, 11, 7, "HELD", 1, 2), (6, 20)])
+    store.publish(Append("seat_reservation", read_table(spark, later, "seat_reservation")))
+    dates = spark.sql("SELECT reservation_id, travel_date FROM dated_seat_reservation").collect()
+    assert dict(dates) == {1: TODAY, 2: TOMORROW, 3: None, 4: None, 5: TODAY, 6: TOMORROW}
+    spoil_tomorrow(tmp_path / "store")
+
+    search = f"fn_find_connections('a', 'b', DATE '{TODAY}', TIMESTAMP_NTZ '{TODAY}')"
+    assert spark.sql(f"SELECT travel_id, available_seats FROM {search}").collect() == [(1, 0)]
+    seats_on_searched_dates = spark.sql(
+        "SELECT seat_id FROM dated_seat JOIN {log} USING (travel_date) WHERE from_name = 'a'",
+        log=read_table(spark, two_days, "lookup_request").drop("seat_id"),
+    )
+    assert sorted(seats_on_searched_dates.collect()) == [(10,), (11,)]
+
+
 def test_a_hot_date_is_written_by_several_tasks(spark, open_store, configure, tmp_path):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
     store = open_store(write_tables(tmp_path / "source", travel=[(1, at(0))]))
@@ -93,12 +168,7 @@ def test_a_hot_date_is_written_by_several_tasks(spark, open_store, configure, tm
 
 
 def test_a_stop_publishes_nothing_and_reruns_store_no_row_twice(messy, open_store, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "create_text", stop)
-        partition_by_date(open_store(messy))
+    stopping_before_publishing(monkeypatch, lambda: partition_by_date(open_store(messy)))
     assert all(open_store(messy).read_partitions(table) is None for table in TIMETABLE_TABLES)
 
     for _ in range(2):

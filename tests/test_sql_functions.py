@@ -8,6 +8,7 @@ import pytest
 from railspark import read_table
 from railspark.jobs import bookings, function_calls, partitioning, publishing
 from railspark.queries.lookups import publish_functions
+from tests.support.metrics import STATIC_PLANS, rows_out_of
 from tests.support.model import Model, calls
 from tests.support.tables import Rows, assert_same_rows, at, by, load, write_tables
 from tests.support.timetable import all_rides, valid_searches
@@ -109,6 +110,31 @@ def test_bulk_calls_become_equi_joins(spark, messy, configure, capsys):
     assert not re.search("Cartesian|Broadcast|Python", capsys.readouterr().out)
 
 
+def test_bulk_calls_pair_only_the_searched_stops(spark, tmp_path, configure):
+    """All 30 travels have 20 stops and 20 seats, and leave from the hub, station 0."""
+    configure(STATIC_PLANS)
+    stops = [(travel, n + 1, n and 100 * travel + n) for travel in range(30) for n in range(20)]
+    folder = write_tables(
+        tmp_path,
+        station=[(station, f"S{station}") for station in {stop[2] for stop in stops}],
+        travel=[(travel, at(60)) for travel in range(30)],
+        travel_route=stops,
+        seat=[(number, number // 20) for number in range(600)],
+        lookup_request=[
+            (station, at(0), at(0), "SEARCH", "S0", f"S{station}", at(0).date())
+            for _, number, station in stops
+            if number > 18
+        ],
+    )
+    publishing.publish_lookups(spark, folder)
+    found = spark.sql(
+        "SELECT * FROM {log}, LATERAL fn_find_connections(from_name, to_name, travel_date, day)",
+        log=read_table(spark, folder, "lookup_request").withColumnRenamed("requested_at", "day"),
+    )
+    assert max(rows_out_of(found, "Join")) <= len(stops)
+    assert [row.available_seats for row in found.collect()] == [20] * 60
+
+
 def test_the_catalog_describes_every_function(spark, messy):
     publishing.publish_lookups(spark, messy)
     for signature, description, _ in (*publishing.LOOKUP_FUNCTIONS, publishing.SEARCH_FUNCTION):

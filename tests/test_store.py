@@ -10,8 +10,9 @@ from railspark import Snapshot, Store, read_table
 from railspark.functions.times import instant
 from railspark.jobs import bookings, changes, housekeeping
 from railspark.queries.inputs import AS_OF
-from railspark.sources.schemas import SNAPSHOT_SCHEMAS
-from railspark.sources.store import MAX_OUTDATED_ROWS_SETTING, Append, Replace, delete
+from railspark.sources.schemas import SNAPSHOT_SCHEMAS, TIMETABLE_TABLES
+from railspark.sources.store import Append, Delete, Replace
+from railspark.sources.stored_table import MAX_OUTDATED_ROWS_SETTING
 from tests.support.tables import assert_same_rows, by, load, rows_of, rows_written
 
 
@@ -52,7 +53,8 @@ def test_an_upsert_copies_other_rows_only_once_many_are_outdated(
     changed = sorted(row.text for row in store.changed_since("a", 2).collect())
     assert changed == ["new", "new", "new", "old", "old"]
 
-    store.publish(delete("a", notes((5, "")).select("key")))
+    store.publish(Delete("a", [notes((5, "")).select("key")]))
+    assert store.changed_since("a", 2) is None
     assert sorted(store.read("a").collect(), key=str) == [
         (1, "kept"),
         (2, "kept"),
@@ -94,7 +96,7 @@ def test_a_snapshot_and_the_source_outlive_a_purge(spark, messy, open_store):
     store, original = open_store(messy), files()
     before = store.snapshot()
     housekeeping.purge_travels(store)
-    assert all(store.read(table).isEmpty() for table in housekeeping.TIMETABLE_TABLES)
+    assert all(store.read(table).isEmpty() for table in TIMETABLE_TABLES)
     assert_same_rows(before.ticket, load(messy, "ticket"))
     assert_same_rows(store.read("station"), load(messy, "station"))
     assert open_store().next_id("ticket") > max(by(load(messy, "ticket"), "ticket_id"))
@@ -104,7 +106,7 @@ def test_a_snapshot_and_the_source_outlive_a_purge(spark, messy, open_store):
 def test_purging_twice_leaves_the_same_rows(spark, messy, open_store):
     """Travel 999 is referred to but does not exist, so naming it deletes nothing."""
     gone, expected = {"travel_id": {1, 3}, "seat_id": set(), "ticket_id": set()}, {}
-    for table in housekeeping.TIMETABLE_TABLES:
+    for table in TIMETABLE_TABLES:
         rows = load(messy, table)
         expected[table] = [r for r in rows if not any(r.get(c) in ids for c, ids in gone.items())]
         if (key := f"{table}_id") in gone:
@@ -116,6 +118,35 @@ def test_purging_twice_leaves_the_same_rows(spark, messy, open_store):
             assert_same_rows(open_store().read(table), rows)
 
 
+def test_a_purge_copies_no_deleted_row_and_notes_no_file(spark, messy, open_store, tmp_path):
+    store = open_store(messy)
+    housekeeping.purge_travels(store, spark.range(1, 30).toDF("travel_id"))
+    for table in ("travel_route", "seat", "seat_reservation"):
+        assert rows_written(tmp_path / "store" / table) == store.read(table).count() > 0
+    (version,) = (tmp_path / "store" / "_versions").glob("*.json")
+    assert "part-" not in version.read_text() and "seat.parquet" not in version.read_text()
+
+
+@pytest.mark.parametrize(
+    ("limit", "writes"), [(3, 9), pytest.param(16, 100, marks=pytest.mark.exhaustive)]
+)
+def test_many_small_writes_leave_few_folders(spark, open_store, monkeypatch, limit, writes):
+    monkeypatch.setattr("railspark.sources.store.MAX_FOLDERS", limit)
+    monkeypatch.setattr("railspark.sources.store.MAX_CHANGES", 6)
+    store, first = open_store(), spark.range(20_000, numPartitions=1)
+    store.publish(Append("a", first.withColumn("revised", F.lit(False))))
+    (large,) = store.read("a").inputFiles()
+    for number in range(writes):
+        revised = spark.range(number, number + 2, numPartitions=1)
+        store.publish(store.upsert("a", revised.withColumn("revised", F.lit(True)), "id"))
+        files = store.read("a").inputFiles()
+        assert large in files and len({Path(file).parent for file in files}) <= 2 * limit
+    counts = dict(open_store().read("a").groupBy("revised").count().collect())
+    assert counts == {True: writes + 1, False: 20_000 - writes - 1}
+    assert store.changed_since("a", 1) is None
+    assert store.changed_since("a", store.version - 3).count() == 3 * 4
+
+
 def test_expiring_twice_changes_only_the_status_of_lapsed_holds(messy, open_store):
     expected = [
         row | {"status": "EXPIRED"}
