@@ -1,13 +1,15 @@
 """Lookups for a whole table of keys at once. Keys match exactly, and may repeat or be null.
 
-For one key at a time, `railspark.jobs.publishing` provides each lookup as an SQL function.
+For one key at a time, `railspark.jobs.publishing` provides each lookup as an SQL function. Those
+that read one table skip row groups by the Bloom filters of a store's files. The two that lead from
+an account to its tickets do so in the forms at the end of this module.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.functions.statuses import is_paid
-from railspark.plans.joins import splittable, with_key_in
+from railspark.plans.joins import fetched, splittable, with_key_in
 from railspark.sources.snapshot import Snapshot
 
 
@@ -61,3 +63,19 @@ def paid_tickets(asked: DataFrame, shop: Snapshot) -> DataFrame:
         .select("user_id", *shop.ticket.columns)
         .orderBy("user_id", F.asc_nulls_last("departure_date"), "ticket_id")
     )
+
+
+def tickets_of_email(shop: Snapshot, email: str) -> DataFrame:
+    """`user_tickets` for one email."""
+    accounts = shop.user_account.where(F.col("user_email") == email).select("user_id")
+    passengers = fetched(shop.passenger_profile, accounts)
+    return fetched(shop.ticket, passengers.select("profile_id")).select(
+        "ticket_id", "departure_date", "ticket_price", "ticket_status"
+    )
+
+
+def paid_tickets_of_account(shop: Snapshot, user_id: int) -> DataFrame:
+    """`paid_tickets` for one account."""
+    passengers = shop.passenger_profile.where(F.col("user_id") == user_id)
+    paid = fetched(shop.ticket.where(is_paid()), passengers.select("profile_id"))
+    return paid.orderBy(F.asc_nulls_last("departure_date"), "ticket_id")

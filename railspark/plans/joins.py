@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from railspark.plans.checkpoints import pin
 
 MIN_SALTS = 64
+MAX_LISTED_KEYS = 1000
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def salted_join(
     spread_by: Sequence[str],
     how: Literal["left", "inner"] = "left",
 ) -> DataFrame:
-    """Join a `table` with one row per key to `rows`, of which one key may hold any share.
+    """Join a `table` with few rows per key to `rows`, of which one key may hold any share.
 
     The rows are salted by the columns `spread_by`, and each table row is copied to just the salts
     that its key has. Null keys match each other. `rows` is read twice, so it should be stored.
@@ -61,6 +62,19 @@ def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(wanted, keys.columns, "left_semi").select(rows.columns)
 
 
+def fetched(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """`with_key_in` for one column of keys that are usually few.
+
+    Up to `MAX_LISTED_KEYS` become a filter. Unlike a join, that reaches Parquet, which then skips
+    row groups by their Bloom filters.
+    """
+    (key,) = keys.columns
+    listed = [value for (value,) in keys.dropna().limit(MAX_LISTED_KEYS + 1).collect()]
+    if len(listed) > MAX_LISTED_KEYS:
+        return with_key_in(table, keys)
+    return table.where(F.col(key).isin(listed))
+
+
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     """A stand-in for `table` in which to look up `keys`: it has at least their rows.
 

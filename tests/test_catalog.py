@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from railspark import Snapshot, Store, read_table
 from railspark.jobs import bookings, housekeeping, publishing, summaries
@@ -12,7 +13,10 @@ from railspark.operators.search import find_connection
 from railspark.operators.views import VIEWS
 from railspark.queries import reports, search
 from railspark.queries.inputs import AS_OF
+from railspark.sources.schemas import LOOKUP_COLUMNS
+from railspark.sources.snapshot import empty_table
 from railspark.sources.store import Replace
+from tests.support.metrics import SMALL_ROW_GROUPS, STATIC_PLANS, rows_read
 from tests.support.tables import assert_same_rows, at, by, load, rows_of, rows_written, write_tables
 
 pytestmark = pytest.mark.usefixtures("own_database")
@@ -73,6 +77,44 @@ def test_a_lookup_for_one_key_in_sql(spark, messy, function, lookup, column, key
     assert_same_rows(found, rows_of(expected.select(found.columns)))
 
 
+def test_a_lookup_for_one_key_skips_most_row_groups(spark, open_store, configure):
+    """The keys are scattered, so the least and greatest of a row group rule out nothing."""
+    configure(STATIC_PLANS | SMALL_ROW_GROUPS)
+    store, size = open_store(), 10_007
+    scattered = F.col("id") * 4001 % size
+
+    def filled(table):
+        fields = empty_table(spark, table).schema
+        values = {fields.names[0]: F.col("id"), LOOKUP_COLUMNS[table][0]: scattered}
+        values["ticket_status"] = "PAID"
+        columns = [F.lit(values.get(name)).alias(name) for name in fields.names]
+        return Replace(table, spark.range(size, numPartitions=1).select(columns))
+
+    store.publish(*map(filled, LOOKUP_COLUMNS))
+    publishing.publish_lookups(spark, store)
+    for answer in (
+        spark.sql("SELECT * FROM get_seat_reservations(5000)"),
+        spark.sql("SELECT * FROM get_travels_by_train('5000')"),
+        spark.sql("SELECT * FROM shop_user_account WHERE user_email = '5000'"),
+        lookups.tickets_of_email(store.snapshot(), "5000"),
+        lookups.paid_tickets_of_account(store.snapshot(), 5000),
+    ):
+        assert 0 < rows_read(answer) < size / 5
+        assert len(answer.collect()) == 1
+
+
+@pytest.mark.parametrize("listed", [0, 1000])
+def test_an_accounts_tickets_however_many_passengers_it_has(spark, messy, monkeypatch, listed):
+    monkeypatch.setattr("railspark.plans.joins.MAX_LISTED_KEYS", listed)
+    shop = Snapshot.open(spark, messy)
+    asked = spark.sql("SELECT 1 AS user_id, 'u1@example.org' AS user_email")
+    for found, expected in (
+        (lookups.tickets_of_email(shop, "u1@example.org"), lookups.user_tickets(asked, shop)),
+        (lookups.paid_tickets_of_account(shop, 1), lookups.paid_tickets(asked, shop)),
+    ):
+        assert_same_rows(found, rows_of(expected.select(found.columns)))
+
+
 def test_a_balance_in_sql(spark, tmp_path):
     accounts = [
         (1, "a@example.org", "USER", None),

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from railspark import Snapshot, read_table
+from railspark.jobs import bucketing
 from railspark.operators.search import find_connections
 from railspark.queries import all_queries
-from tests.support.tables import at, write_tables
+from tests.support.tables import assert_same_rows, at, rows_of, write_tables
 
 READ_ONLY_MODULES = ("reports", "lookups", "search", "audits", "analytics")
 STORING = ("refresh", "publish")
@@ -87,6 +88,27 @@ def test_reservations_of_unsearched_travels_are_never_aggregated(spark, tmp_path
     assert grouped == {10, 11}
 
 
+def test_unsearched_reservations_meet_a_bloom_filter_before_their_shuffle(
+    spark, messy, capsys, configure, no_broadcasts
+):
+    configure({"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"})
+    searches = read_table(spark, messy, "lookup_request")
+    find_connections(searches, Snapshot.open(spark, messy)).explain()
+    filtered_scan = r"Filter .*status#\d+ IN .*might_contain.*xxhash64\(seat_id"
+    assert re.search(filtered_scan, capsys.readouterr().out)
+
+
+def test_bucketed_tickets_find_both_ends_without_a_shuffle(
+    spark, messy, open_store, explain, no_broadcasts, own_database
+):
+    store = open_store(messy)
+    for buckets in (2, 3):
+        bucketing.bucket_by_travel(store, buckets)
+    assert "Exchange" not in explain(bucketing.ticket_ends(store.snapshot()))
+    expected = rows_of(all_queries()["ticket_details"](spark, messy))
+    assert_same_rows(bucketing.ticket_details(store.snapshot()), expected)
+
+
 def test_filters_and_columns_reach_the_scan(spark, messy, explain):
     plan = explain(all_queries()["travel_revenue"](spark, messy))
     assert "EqualTo(ticket_status,PAID)" in plan
