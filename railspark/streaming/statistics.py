@@ -45,8 +45,9 @@ class MonthlySales(StreamJob):
             parts = parts.unionByName(stored.join(months.distinct(), is_changed, "left_semi"))
         totals = parts.groupBy("sale_month").agg(*(F.sum(c).alias(c) for c in parts.columns[1:]))
         money = {name: F.col(name).cast(MONEY_TOTAL) for name in ("revenue", "refunded_amount")}
+        totals = totals.withColumns(money).fillna({"unique_passengers": 0})
         self.store.publish(
-            self.store.upsert(self.TABLE, pin(totals.withColumns(money)), "sale_month"),
+            self.store.upsert(self.TABLE, pin(totals), "sale_month"),
             Append(self.PASSENGERS, newcomers),
             marks=marks,
         )
