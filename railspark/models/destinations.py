@@ -6,14 +6,14 @@ even for an agency that has been everywhere and a hub where everybody has been.
 """
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.functions.statuses import is_paid
 from railspark.functions.times import instant
+from railspark.models.factor_search import BREADTH, best_items
 from railspark.operators.stops import stops_as
 from railspark.plans.checkpoints import pin
 from railspark.plans.joins import look_up
@@ -24,13 +24,15 @@ from railspark.sources.snapshot import Snapshot
 MODEL = {"rank": 32, "alpha": 20.0, "regParam": 5.0, "maxIter": 6}
 MIN_BLOCKS = 4
 PASSENGERS_PER_BLOCK = 500_000
-TIER_GROWTH = 16
 
 
 def recommend_destinations(
-    shop: Snapshot, cutoff: datetime, seed: int, places: int = 3
+    shop: Snapshot, cutoff: datetime, seed: int, places: int = 3, breadth: float = BREADTH
 ) -> DataFrame:
-    """The best stations not yet visited, for each passenger with a paid trip before `cutoff`."""
+    """The best stations not yet visited, for each passenger with a paid trip before `cutoff`.
+
+    `breadth` says how many stations are scored for each passenger; see `factor_search.best_items`.
+    """
     destinations = stops_as(
         shop.travel_route, "end_stop_number", {"station_id": "travel_station_stop_id"}
     )
@@ -41,30 +43,16 @@ def recommend_destinations(
         .agg(F.log1p(F.count("*")).alias("rating"))
         .dropna()
     )
-    # A passenger needs as many ranked stations as they have visited, and `places` more. Passengers
-    # are served in a few tiers of that number, so that one agency does not set it for everybody.
-    tier = F.ceil(F.log(float(TIER_GROWTH), F.count("*") + places + 0.5)).alias("tier")
-    users = number_rows(visits.groupBy("profile_id").agg(tier), ["profile_id"], "user")
+    users = number_rows(visits.select("profile_id").distinct(), ["profile_id"], "user")
     items = number_rows(visits.select("station_id").distinct(), ["station_id"], "item")
-    tiers = dict(users.groupBy("tier").count().collect())
-    if not tiers:
+    passengers = users.count()
+    if not passengers:
         return visits.select("profile_id", F.lit(1).alias("place"), "station_id")
 
     ratings = pin(look_up(visits, items, ["station_id"], ["profile_id"]).join(users, "profile_id"))
-    blocks = sum(tiers.values()) // PASSENGERS_PER_BLOCK + MIN_BLOCKS
+    blocks = passengers // PASSENGERS_PER_BLOCK + MIN_BLOCKS
     model = ALS(implicitPrefs=True, seed=seed, **MODEL).setNumBlocks(blocks).fit(ratings)
-    ranked = (
-        model.recommendForUserSubset(users.where(F.col("tier") == tier), TIER_GROWTH**tier)
-        for tier in tiers
-    )
-    best_first = Window.partitionBy("user").orderBy(F.desc("rating"), "item")
-    best = pin(
-        reduce(DataFrame.union, ranked)
-        .select("user", F.inline("recommendations"))
-        .join(ratings, ["user", "item"], "left_anti")
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= places)
-        .select("user", "place", F.col("item").cast("bigint"))
-    )
+    seen = ratings.select("user", "item")
+    best = pin(best_items(model.userFactors, model.itemFactors, seen, places, seed, breadth))
     named = look_up(best, items, ["item"], ["user"]).join(users, "user")
     return named.select("profile_id", "place", "station_id")

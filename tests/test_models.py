@@ -1,5 +1,6 @@
 """The models beat simple baselines on held-out rows, without seeing those rows' outcomes."""
 
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import islice
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from railspark import Snapshot
 from railspark.functions.times import instant
-from railspark.models import demand, outcomes, segments
+from railspark.models import demand, factor_search, outcomes, segments
 from railspark.queries import all_queries, models
 from railspark.queries.inputs import AS_OF, SEED, TRAINING_CUTOFF
 from tests.support.model import Model
@@ -214,6 +215,29 @@ def test_a_fourth_destination_decides_what_is_recommended(spark, tmp_path):
     assert (offered[0][11], offered[1][13]) == (1, 1)
 
 
+@pytest.mark.parametrize(("breadth", "recall"), [(factor_search.BREADTH, 0.9), (float("inf"), 1)])
+def test_searching_clusters_finds_what_scoring_every_pair_finds(spark, capsys, breadth, recall):
+    draw = np.random.default_rng(4)
+    users, items = draw.integers(-30, 30, (200, 6)), draw.integers(-30, 30, (900, 6))
+    seen = [(user, item) for user in range(200) for item in range(user, user + 5 if user else 898)]
+    scores = (users @ items.T).astype(float)
+    scores[tuple(np.transpose(seen))] = -np.inf
+    ranked = np.argsort(-scores, kind="stable")[:, :3]
+    exact = {(u, n + 1, i) for (u, n), i in np.ndenumerate(ranked) if scores[u, i] > -np.inf}
+
+    def factors(matrix):
+        rows = list(enumerate(matrix.astype(float).tolist()))
+        return spark.createDataFrame(rows, "id int, features array<float>").coalesce(2)
+
+    visits = spark.createDataFrame(seen, "user long, item long").coalesce(2)
+    found = factor_search.best_items(factors(users), factors(items), visits, 3, SEED, breadth)
+    rows = found.collect()
+    assert len(rows) == len(exact)
+    assert len(exact.intersection(map(tuple, rows))) >= recall * len(exact)
+    found.explain()
+    assert not re.search("Cartesian|NestedLoop", capsys.readouterr().out)
+
+
 def test_one_seed_gives_one_set_of_recommendations(spark, history, configure):
     first = rows_of(models.recommend_destinations(spark, history))
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
