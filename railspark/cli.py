@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark import Snapshot, Store, build_session, read_table
-from railspark.functions.times import instant
+from railspark.functions.times import date_of, instant
 from railspark.jobs import (
     bookings,
+    bucketing,
     changes,
+    customers,
+    feed,
     housekeeping,
     partitioning,
     publishing,
@@ -139,6 +142,18 @@ def _purge(args: Arguments) -> None:
         housekeeping.purge_travels(store, store.read("travel").where(departed))
 
 
+def _refund(args: Arguments) -> None:
+    """Refund the tickets and cancel the reservations of all travels on some days."""
+    store = _store(args)
+    is_cancelled = date_of("travel_departure").between(args.first_day, args.last_day)
+    customers.refund_cancelled_travels(store, store.read("travel").where(is_cancelled), _now(args))
+
+
+def _merge_customers(args: Arguments) -> None:
+    """Merge the accounts that share an email, and the namesakes within each account."""
+    customers.merge_duplicate_customers(_store(args))
+
+
 def _seed(args: Arguments) -> None:
     """Replace the timetable with sample data, add sample accounts, and book tickets."""
     store = _store(args)
@@ -155,6 +170,16 @@ def _partition(args: Arguments) -> None:
     partitioning.partition_by_date(_store(args))
 
 
+def _bucket(args: Arguments) -> None:
+    """Put a copy of a store's tickets and routes into the catalog, in buckets by travel."""
+    bucketing.bucket_by_travel(_store(args), args.buckets)
+
+
+def _export_feed(args: Arguments) -> None:
+    """Write a store's timetable as CSV files for journey planners."""
+    feed.export_timetable_feed(_store(args).snapshot(), args.folder)
+
+
 def _export(args: Arguments) -> None:
     """Write a store's eight tables into a new folder."""
     housekeeping.export_snapshot(_store(args), args.folder)
@@ -230,6 +255,11 @@ def _parser() -> argparse.ArgumentParser:
     travels.add_argument("--before", type=datetime.fromisoformat, help="those that left earlier")
     travels.add_argument("--all", action="store_true")
 
+    command = add("refund", _refund, store, clock)
+    for argument in ("first_day", "last_day"):
+        command.add_argument(argument, type=date.fromisoformat)
+    add("merge-customers", _merge_customers, store)
+
     command = add("seed", _seed, store, clock)
     command.add_argument("--seed", type=int, default=0)
     command.add_argument("--travels", type=int, default=TRAVELS)
@@ -237,5 +267,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("compact", _compact, store).add_argument("table")
     add("partition", _partition, store)
+    add("bucket", _bucket, store).add_argument("buckets", type=int)
+    add("export-feed", _export_feed, store).add_argument("folder")
     add("export", _export, store).add_argument("folder")
     return parser

@@ -14,7 +14,6 @@ from railspark.operators.booking.balances import debit_balances
 from railspark.operators.booking.holds import hold_expiry, latest_holds
 from railspark.operators.rules.tickets import route_rules, with_route_facts
 from railspark.operators.stops import SEGMENT, boarding_time
-from railspark.plans.checkpoints import pin
 from railspark.plans.joins import splittable
 from railspark.plans.numbering import number_rows
 from railspark.sources.snapshot import Snapshot

@@ -1,6 +1,6 @@
 """The default arguments of the queries, and how they open their folder."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,8 @@ AS_OF = datetime(2025, 2, 10, 9, 0)
 TRAINING_CUTOFF = datetime(2025, 1, 27)
 # Travels that left before this time are purged.
 PURGE_CUTOFF = datetime(2025, 1, 15)
+# The first and the last day on which all travels are cancelled.
+SUSPENSION = (date(2025, 2, 11), date(2025, 2, 13))
 SEED = 42
 
 

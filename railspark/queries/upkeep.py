@@ -1,4 +1,4 @@
-"""Loading stations, expiring holds, and purging and partitioning travels."""
+"""Loading stations, expiring holds, and purging, partitioning and exporting travels."""
 
 from datetime import datetime
 from functools import reduce
@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.functions.times import instant
-from railspark.jobs import housekeeping, partitioning, stations
+from railspark.jobs import feed, housekeeping, partitioning, stations
+from railspark.operators.feed import trip_stops
 from railspark.operators.rules.reservations import has_lapsed
+from railspark.plans.checkpoints import new_folder
 from railspark.queries.inputs import AS_OF, PURGE_CUTOFF, new_store
 from railspark.sources.geojson import parse_map_files, station_names
-from railspark.sources.snapshot import read_table
+from railspark.sources.schemas import TIMETABLE_TABLES, TRAVEL_DATE
+from railspark.sources.snapshot import Snapshot, read_table
 
 
 def read_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +51,7 @@ def purge_travels(spark: SparkSession, folder: str, cutoff: datetime = PURGE_CUT
     housekeeping.purge_travels(store, departed)
     counts = (
         _row_counts(table, before.table(table), store.read(table))
-        for table in housekeeping.TIMETABLE_TABLES
+        for table in TIMETABLE_TABLES
     )
     return reduce(DataFrame.union, counts)
 
@@ -58,12 +61,19 @@ def partition_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark, folder)
     partitioning.partition_by_date(store)
     dates = spark.read.schema("table_name STRING, travel_date DATE").parquet()
-    for table in housekeeping.TIMETABLE_TABLES:
+    for table in TIMETABLE_TABLES:
         if (rows := store.read_partitions(table)) is not None:
-            dates = dates.union(rows.select(F.lit(table), partitioning.TRAVEL_DATE))
+            dates = dates.union(rows.select(F.lit(table), TRAVEL_DATE))
     return dates.groupBy(dates.columns).agg(F.count("*").alias("row_count"))
 
 
+def export_timetable_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the timetable as CSV files of trips, and return every trip's stops as read back."""
+    target = new_folder(spark, "feed")
+    feed.export_timetable_feed(Snapshot.open(spark, folder), target)
+    return trip_stops(feed.read_feed(spark, target))
+
+
 def _row_counts(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
     rows = before.select(F.lit(True).alias("old")).union(after.select(F.lit(False)))
     rows_before, rows_after = F.count_if("old"), F.count_if(~F.col("old"))
