@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railspark.functions.money import BALANCE
-from railspark.functions.verdicts import first_failure, if_accepted, is_accepted
+from railspark.functions.verdicts import first_failure, if_accepted, is_accepted, is_true
 from railspark.plans.checkpoints import pin_and_measure
 from railspark.plans.groups import Groups, Pass, earlier_min, earlier_sum
 from railspark.sources.snapshot import Snapshot
@@ -20,7 +20,7 @@ def with_opening_balance(debits: DataFrame, shop: Snapshot) -> DataFrame:
 
 
 def price_range(due: Column) -> dict[str, Column]:
-    """The aggregates that `debit_passes` needs, over all rows that may be `due`."""
+    """The aggregates that `with_balance_before` needs, over all rows that may be `due`."""
     price = F.when(due, F.col("price"))
     return {"cheapest": F.min(price), "dearest": F.max(price)}
 
@@ -33,27 +33,71 @@ def with_balance_before(
     cheapest: int | None,
     dearest: int | None,
 ) -> DataFrame:
-    """Add `balance_before` to rows with a `price` and an `opening_balance`, by `debit_passes`."""
-    opened = debits.withColumn("balance_before", F.col("opening_balance"))
-    passes = debit_passes(order, due, cheapest, dearest)
-    return accounts.accumulate(opened, order, *passes).select(opened.columns)
+    """Add `balance_before` to rows with a `price` and an `opening_balance`.
 
+    A row is charged if it is `due` and the balance covers its price, which must then be positive.
+    This is not a running sum: from 40, prices 30, 20 and 10 are paid, refused and paid. An ordinary
+    account is folded as one array. A hot one takes a few running aggregates, over many tasks.
+    """
+    if cheapest is not None and cheapest <= 0:
+        raise ValueError("a debit that is due must have a positive price")
+    debits = debits.withColumn("balance_before", F.col("opening_balance"))
+
+    def in_stretches(hot: DataFrame) -> DataFrame:
+        passes = _stretches(order, due, cheapest, dearest)
+        return accounts.accumulate_in_blocks(hot, order, *passes).select(debits.columns)
+
+    return accounts.apply(debits, lambda part: _folded(part, order, due), in_stretches)
+
+
+def _folded(debits: DataFrame, order: Sequence[str], due: Column) -> DataFrame:
+    """The fold notes only the first refusal and the few debits paid after it, so it is linear."""
+
+    def state(left: Column, refused: Column, paid_later: Column) -> Column:
+        fields = {"left": left.cast(BALANCE), "refused": refused, "paid_later": paid_later}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def take(account: Column, place: Column) -> Column:
+        left, refused, later = (account[name] for name in ("left", "refused", "paid_later"))
+        price = F.col("_debits")[place]["_asked"]
+        noted = F.when(refused.isNull(), later).otherwise(F.concat(later, F.array(place)))
+        return (
+            F.when(price <= left, state(left - price, refused, noted))
+            .when(price > left, state(left, F.coalesce(refused, place), later))
+            .otherwise(account)
+        )
+
+    details = [name for name in debits.columns if name not in ("user_id", *order)]
+    debit = F.struct(*order, *details, F.when(due, F.col("price")).alias("_asked"))
+    opening = F.col("_debits")[0]["balance_before"]
+    first = state(opening, F.lit(None).cast("int"), F.array().cast("array<int>"))
+    outcome = F.aggregate(F.sequence(F.lit(0), F.size("_debits") - 1), first, take)
+    place = F.col("pos")
+    is_refused = (place >= F.col("_end.refused")) & ~F.array_contains("_end.paid_later", place)
+    in_order = Window.partitionBy("user_id").orderBy(place)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    spent = F.zeroifnull(F.sum(F.when(~is_true(is_refused), F.col("_asked"))).over(earlier))
+    balance = (F.col("balance_before") - spent).cast(BALANCE).alias("balance_before")
+    return (
+        debits.groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(debit)).alias("_debits"))
+        .withColumn("_end", outcome)
+        .select("user_id", "_end", F.posexplode("_debits"))
+        .select("user_id", "_end", place, "col.*")
+        .select(*(balance if name == "balance_before" else name for name in debits.columns))
+    )
 
-def debit_passes(
+
+def _stretches(
     order: Sequence[str], due: Column, cheapest: int | None, dearest: int | None
 ) -> list[Pass]:
-    """The passes that turn `balance_before` from the account's first balance into each row's own.
-
-    A row is charged if it is `due` and the balance covers its price, which must then be positive.
-    This is not a running sum: from 40, prices 30, 20 and 10 are paid, refused and paid.
+    """The debits as running sums in stretches.
 
-    It is one in stretches, though. While the balance lies between a floor and twice that, every
-    price up to the floor is paid, and a dearer one that is paid takes the balance below it. So the
-    floor starts at the `dearest` price and halves until it is the `cheapest`, and each stretch is
-    one running aggregate. The work is linear in the debits and logarithmic in the range of prices.
+    While the balance lies between a floor and twice that, every price up to the floor is paid, and
+    a dearer one that is paid takes the balance below it. So the floor starts at the `dearest` price
+    and halves until it is the `cheapest`, and each stretch is one running aggregate. The work is
+    linear in the debits and logarithmic in the range of prices.
     """
-    if cheapest is not None and cheapest <= 0:
-        raise ValueError("a debit that is due must have a positive price")
     floors = [] if dearest is None else [dearest]
     while floors and floors[-1] > cheapest:
         floors.append(Decimal(floors[-1]) / 2)

@@ -16,9 +16,9 @@ from railspark.functions.turns import request_turn
 from railspark.functions.verdicts import first_failure, if_accepted, is_accepted, is_true
 from railspark.operators.booking.balances import (
     balance_after,
-    debit_passes,
     funds_rules,
     price_range,
+    with_balance_before,
     with_opening_balance,
 )
 from railspark.operators.narrowing import around_purchases
@@ -115,7 +115,6 @@ def settle(
     order, second, state = ["requested_at", "request_id"], F.col(SECOND), Timeline("request_id")
     terms = F.struct("withheld", is_true(F.col("sold_earlier")).alias("sold"))
     due = F.col("valid") & ~terms["withheld"] & ~terms["sold"]
-    debits = debit_passes(order, due, **prices)
 
     def offer(rows: DataFrame, reaches: Groups) -> DataFrame:
         """Add the terms, and the second `reach_from` at which a correction would have to resume."""
@@ -129,16 +128,14 @@ def settle(
     def charge(rows: DataFrame, accounts: Groups) -> tuple[DataFrame, int | None]:
         """Store the rows with their balances. Returns the corrected ones and their first reach."""
         affordable = is_true(F.col("price") <= F.col("balance_before"))
-        charged = accounts.accumulate(rows, order, *debits).select(rows.columns)
-        charged = charged.withColumns(
+        charged = with_balance_before(rows, accounts, order, due, **prices).withColumns(
             {"corrected": due & (affordable != F.col("affordable")), "affordable": affordable}
         )
         earliest = F.min(F.when(F.col("corrected"), F.col("reach_from")))
         charged, found = state.add(charged, since=earliest)
         return charged.where(F.col("corrected") & (second >= found["since"])), found["since"]
 
-    opened = offer(guesses, reaches).withColumnRenamed("opening_balance", "balance_before")
-    corrected, since = charge(opened, accounts)
+    corrected, since = charge(offer(guesses, reaches), accounts)
     while since is not None:
         starts = corrected.groupBy("reach").agg(F.min("reach_from").alias("start"))
         reached = state.resumed(starts, "reach", second, since)
@@ -155,7 +152,7 @@ def settle(
             .agg(F.min(turn).alias("start"), F.min_by("balance_before", turn).alias("carried"))
         )
         payers = state.resumed(starts, "user_id", turn, found["since"])
-        payers = payers.drop("balance_before").withColumnRenamed("carried", "balance_before")
+        payers = payers.drop("opening_balance").withColumnRenamed("carried", "opening_balance")
         corrected, since = charge(payers, accounts.within(payers))
     return facts.join(state.all().select("request_id", *_OUTCOME), "request_id")
 
