@@ -1,7 +1,8 @@
 """One page as a tree of its block elements, read as forgivingly as a browser reads it.
 
-Inline markup is dissolved into the text. Nothing here recurses or looks back through the open
-elements, so time is linear and depth is no limit.
+Inline markup is dissolved into the text, but for hidden elements and adverts, whose text is left
+out. Nothing here recurses or looks back through the open elements, so time is linear and depth is
+no limit.
 """
 
 import html
@@ -11,6 +12,8 @@ from dataclasses import dataclass, field
 
 from xxhash import xxh64
 
+from railspark.llm.markings import INTRUDER_WORDS, is_hidden, marks
+
 # Elements that start a new block of text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
@@ -20,6 +23,8 @@ BLOCKS = HEADINGS | frozenset(
 )
 # Elements without content that end a line.
 BREAKS = frozenset(["br", "hr"])
+# Other elements whose attributes cannot hide any text: they have none, or are the whole page.
+UNMARKED = frozenset("area base body col embed html img input link meta source track wbr".split())
 # Elements whose content is never text of the page. The first kind runs to the end if left open.
 RAW = frozenset(["script", "style", "textarea"])
 UNREAD = RAW | frozenset(
@@ -43,6 +48,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for tag in UNREAD}
+_MAY_MARK = re.compile("class|hidden|style", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -65,7 +71,6 @@ class Block:
 
     text: str
     owner: int
-    link_share: float
 
 
 @dataclass
@@ -106,6 +111,19 @@ def parse(source: str) -> Page:
     return builder.finish()
 
 
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
+
+
+@dataclass(slots=True)
+class _Muted:
+    """An inline element that is left out: its tag, how many such are open, and its block depth."""
+
+    tag: str
+    nested: int
+    depth: int
+
+
 class _Builder:
     def __init__(self) -> None:
         self.never_ended: set[str] = set()
@@ -113,40 +131,43 @@ class _Builder:
         self._open: list[tuple[int, Element, xxh64]] = []
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._in_link = False
-        self._link_chars = 0
+        self._muted: _Muted | None = None
         self._push("", {})
 
     def add_text(self, text: str) -> None:
+        if self._muted:
+            return
         if "&" in text:
             text = html.unescape(_HUGE_REFERENCE.sub("�", text))
         self._pieces.append(text)
-        if self._in_link:
-            self._link_chars += len(text.strip())
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             self._end_block()
             while (innermost := self._open[-1][1].tag) == "p" or innermost in ENDS.get(tag, ()):
                 self._pop()
-            found = _ATTRIBUTE.findall(attributes) if attributes else ()
-            self._push(tag, {name.lower(): "".join(value) for name, *value in found})
+            self._push(tag, _attributes(attributes))
         elif tag in BREAKS:
             self._end_block()
-        elif tag == "a":
-            self._in_link = "href" in attributes.lower()
+        elif self._muted:
+            self._muted.nested += tag == self._muted.tag
+        elif tag not in UNMARKED and _MAY_MARK.search(attributes) and not attributes.endswith("/"):
+            parsed = _attributes(attributes)
+            if is_hidden(parsed) or marks(parsed, "class") & INTRUDER_WORDS:
+                self._muted = _Muted(tag, 1, len(self._open))
 
     def end(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_block()
-            self._in_link = False
             if tag in HEADINGS and self._open[-1][1].tag in HEADINGS:
                 self._pop()
             elif self._open_tags[tag]:
                 while self._pop() != tag:
                     pass
-        elif tag == "a":
-            self._in_link = False
+        elif self._muted and tag == self._muted.tag:
+            self._muted.nested -= 1
+            if not self._muted.nested:
+                self._muted = None
 
     def finish(self) -> Page:
         self._end_block()
@@ -158,9 +179,9 @@ class _Builder:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 owner, _, digest = self._open[-1]
-                self._page.blocks.append(Block(text, owner, self._link_chars / len(text)))
+                self._page.blocks.append(Block(text, owner))
                 digest.update(f"{text}\n")
-            self._pieces, self._link_chars = [], 0
+            self._pieces = []
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1][0] if self._open else None
@@ -172,6 +193,8 @@ class _Builder:
     def _pop(self) -> str:
         _, element, digest = self._open.pop()
         self._open_tags[element.tag] -= 1
+        if self._muted and self._muted.depth > len(self._open):
+            self._muted = None
         element.last, element.digest = len(self._page.blocks), digest.intdigest()
         if self._open and element.last > element.first:
             _, parent, parent_digest = self._open[-1]

@@ -1,62 +1,58 @@
-"""What a page's own markup says about which of its blocks are the article."""
+"""What a page's own markup says about which of its blocks are the article.
+
+No block is dropped for its size or its share of the page. Where the markup leaves a doubt the text
+stays, and it is for the site's template to remove it.
+"""
 
-import re
-from collections import Counter
 from collections.abc import Callable, Iterable
-from functools import lru_cache
-from itertools import accumulate, compress
+from itertools import accumulate
 
 from railspark.llm.html_tree import HEADINGS, Element, Page
+from railspark.llm.markings import (
+    COMMENT_WORDS,
+    FURNITURE_WORDS,
+    HEADER,
+    INTRUDER_WORDS,
+    is_hidden,
+    marks,
+)
 
-# Tags, ARIA roles and words in class names or ids that mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+# Tags and ARIA roles that mark what surrounds an article.
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies copyright disqus footer gdpr masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# A class name that starts with one of these describes the article, as in "tag-cookies".
-DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
-# Class names and ids that commonly mark the article where no element does.
-ARTICLE_NAMES = frozenset(
-    """article article-body article-content content entry entry-content main main-content post
-    post-body post-content story story-body""".split()
-)
-MAX_LINK_SHARE = 0.7
 
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_GENERATED = re.compile(r"[0-9][A-Za-z]")
-_HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+Test = Callable[[Element], bool]
 
 
 class Parts:
-    """For each block of a page, whether it is `in_article`, and `content`: no furniture either.
+    """For each block of a page, whether it is `content`, and whether it is marked `in_article`.
 
-    The article is the page's `article` element, else its `main`, else an element named like one.
-    If the page marks none, `is_marked` is false and every block counts but lists of links.
+    Furniture is told by its tag or role, and more weakly by its name or by being a form or the
+    page's header. A weak sign never removes the article, or anything around it. Of the rest, the
+    content is the `main` and all `article` elements. It is the whole page if there are none, or if
+    there is no `main` and the title stands outside the articles, which may then be mere teasers.
     """
 
     def __init__(self, page: Page):
         self._page = page
-        blocks, elements = page.blocks, page.elements
-        self._chars = [0, *accumulate(len(block.text) for block in blocks)]
-        self._titles = [0, *accumulate(elements[block.owner].tag == "h1" for block in blocks)]
-        self._in_landmark = self.covered_by(e for e in elements if _is_article(e) or _is_main(e))
-        self._furniture = self.covered_by(filter(self._is_furniture, elements))
-        roots = self._roots(_is_article) or self._roots(_is_main) or self._roots(_is_named_article)
-        self.is_marked = bool(roots)
-        if roots:
-            self.in_article = self.covered_by(roots)
-        else:
-            self.in_article = [
-                block.link_share <= MAX_LINK_SHARE or elements[block.owner].tag in HEADINGS
-                for block in blocks
-            ]
-        self.content = [a and not b for a, b in zip(self.in_article, self._furniture)]
+        self._chars = [0, *accumulate(len(block.text) for block in page.blocks)]
+        elements = [element for element in page.elements if element.first < element.last]
+        self.holds_title = _holding(self.covered_by(filter(_is_title, elements)))
+
+        certain = list(filter(_is_furniture, elements))
+        in_landmark = self.covered_by(e for e in elements if _is_article(e) or _is_main(e))
+        suspects = [e for e in elements if _seems_furniture(e, in_landmark[e.first])]
+        wrappers = self._wrappers(certain, suspects)
+        furniture = certain + [suspect for suspect in suspects if suspect not in wrappers]
+
+        mains, articles = self._outside(furniture, _is_main), self._outside(furniture, _is_article)
+        is_marked = mains or (articles and not self._outside(furniture + articles, _is_title))
+        is_marked = is_marked or any(map(self.holds_title, articles))
+        inside = self.covered_by(mains + articles if is_marked else page.elements[:1])
+        self.in_article = self.covered_by(articles or mains)
+        self.content = [a and not b for a, b in zip(inside, self.covered_by(furniture))]
 
     def covered_by(self, elements: Iterable[Element]) -> list[bool]:
         """For each block, whether it lies in one of the elements."""
@@ -66,65 +62,61 @@ class Parts:
             changes[element.last] -= 1
         return [depth > 0 for depth in accumulate(changes[:-1])]
 
-    def narrowed(self, kept: list[bool]) -> list[bool]:
-        """The `kept` blocks of an unmarked page that lie in the container of its article.
-
-        That is the smallest element around the title with a third of the text. Without a title, it
-        is the one whose own paragraphs are two thirds of the text, with its siblings of the same
-        tag and class. If there is no such element, all blocks stay.
-        """
-        if self.is_marked:
-            return kept
-        blocks, elements = self._page.blocks, self._page.elements
-        chars = [0, *accumulate(len(block.text) * stays for block, stays in zip(blocks, kept))]
-        owners = [elements[block.owner] for block in compress(blocks, kept)]
-        if container := next((owner for owner in owners if owner.tag == "h1"), None):
-            title = chars[container.last] - chars[container.first]
-            while 3 * (chars[container.last] - chars[container.first] - title) < chars[-1] - title:
-                container = elements[container.parent]
-            found = [container]
-        else:
-            own = Counter()
-            for block, owner in zip(compress(blocks, kept), owners):
-                own[block.owner if owner.has_children else owner.parent or 0] += len(block.text)
-            most = [elements[number] for number, size in own.items() if 3 * size >= 2 * chars[-1]]
-            found = [e for e in elements if _look(e) == _look(most[0])] if most else elements[:1]
-        return [stays and inside for stays, inside in zip(kept, self.covered_by(found))]
-
-    def holds_title(self, element: Element) -> bool:
-        return self._titles[element.last] > self._titles[element.first]
-
     def holds_most_text(self, element: Element) -> bool:
         return 2 * (self._chars[element.last] - self._chars[element.first]) > self._chars[-1]
 
-    def _is_furniture(self, element: Element) -> bool:
-        """Marked as furniture, unless it wraps the article or is the article's own header."""
-        if element.first == element.last:
-            return False
-        attributes = element.attributes
-        words = _marking_words(_names(element)) if attributes else frozenset()
-        marked = (
-            element.tag in FURNITURE_TAGS
-            or attributes.get("role") in FURNITURE_ROLES
-            or not FURNITURE_WORDS.isdisjoint(words)
-            or "hidden" in attributes
-            or ("style" in attributes and _HIDDEN.search(attributes["style"]))
-        )
-        if not marked and (element.tag == "header" or "header" in words):
-            marked = not self._in_landmark[element.first] and ARTICLE_NAMES.isdisjoint(words)
-        return bool(marked) and not self._wraps_article(element)
-
-    def _wraps_article(self, element: Element) -> bool:
-        if element.tag == "form" and element.last - element.first == len(self._page.blocks) > 1:
-            return True
-        return self.holds_title(element) and self.holds_most_text(element)
-
-    def _roots(self, is_marked: Callable[[Element], bool]) -> list[Element]:
-        """The marked elements with text of their own; of several, those with the page's title."""
-        clean = [0, *accumulate(not furniture for furniture in self._furniture)]
-        found = [e for e in self._page.elements if is_marked(e) and clean[e.last] > clean[e.first]]
-        titled = [element for element in found if self.holds_title(element)]
-        return titled + list(filter(self.holds_most_text, found)) if titled else found
+    def _outside(self, others: list[Element], is_wanted: Test) -> list[Element]:
+        """The wanted elements that have any text outside the `others`."""
+        has_own_text = _holding([not covered for covered in self.covered_by(others)])
+        return [e for e in self._page.elements if is_wanted(e) and has_own_text(e)]
+
+    def _wrappers(self, certain: list[Element], suspects: list[Element]) -> set[Element]:
+        """The elements around the `main`, and around the article if no other one stands free.
+
+        Reader comments are often `article` elements, and pass for the article only if nothing else
+        is left. A form or a named element around the whole page is its frame.
+        """
+        elements, blocks = self._page.elements, len(self._page.blocks)
+        cores = self._outside(certain, _is_main)
+        if not self._outside(certain + suspects, _is_article):
+            has_rest = not all(self.covered_by(certain + suspects))
+            barred = certain + [e for e in suspects if has_rest and _is_comment(e)]
+            cores += self._outside(barred, _is_article)
+            if not self._outside(certain + suspects, _is_title) and not cores:
+                cores += self._outside(barred, _is_title)
+        wrappers = {suspect for suspect in suspects if suspect.last - suspect.first == blocks > 1}
+        around = set()
+        for element in cores:
+            while element not in around:
+                around.add(element)
+                element = elements[element.parent or 0]
+        return wrappers | around
+
+
+def _is_furniture(element: Element) -> bool:
+    attributes = element.attributes
+    return element.tag in FURNITURE_TAGS or (
+        bool(attributes) and (attributes.get("role") in FURNITURE_ROLES or is_hidden(attributes))
+    )
+
+
+def _seems_furniture(element: Element, in_landmark: bool) -> bool:
+    """Within an article, ids mostly repeat its headings, and a header holds its own title."""
+    if element.tag == "form" or (element.tag == HEADER and not in_landmark):
+        return True
+    if not element.attributes or element.tag in HEADINGS or _is_main(element):
+        return False
+    if _is_article(element):
+        return _is_comment(element)
+    classes, ids = marks(element.attributes, "class"), marks(element.attributes, "id")
+    if in_landmark:
+        return bool(classes & FURNITURE_WORDS or ids & INTRUDER_WORDS)
+    return bool((classes | ids) & FURNITURE_WORDS) or HEADER in classes | ids
+
+
+def _is_comment(element: Element) -> bool:
+    words = marks(element.attributes, "class", "id")
+    return "comment" in words or bool(words & COMMENT_WORDS)
 
 
 def _is_article(element: Element) -> bool:
@@ -135,24 +127,11 @@ def _is_main(element: Element) -> bool:
     return element.tag == "main" or element.attributes.get("role") == "main"
 
 
-def _is_named_article(element: Element) -> bool:
-    return not ARTICLE_NAMES.isdisjoint(_names(element).lower().replace("_", "-").split())
-
-
-def _look(element: Element) -> tuple:
-    return element.parent, element.tag, element.attributes.get("class")
-
-
-def _names(element: Element) -> str:
-    return f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
+def _is_title(element: Element) -> bool:
+    return element.tag == "h1"
 
 
-@lru_cache(maxsize=4096)
-def _marking_words(names: str) -> frozenset[str]:
-    """The words of class names and ids, but for describing names and generated ones like x3ad9f."""
-    found = set()
-    for name in names.split():
-        words = [word.lower() for word in _WORD.findall(name)]
-        if words and words[0] not in DESCRIBING_WORDS and not _GENERATED.search(name):
-            found.update(words)
-    return frozenset(found)
+def _holding(blocks: list[bool]) -> Test:
+    """A test of whether an element holds any of these blocks."""
+    counts = [0, *accumulate(blocks)]
+    return lambda element: counts[element.last] > counts[element.first]

@@ -2,7 +2,7 @@
 
 Every element's subtree is hashed, the hashes are counted per host, and the subtrees that recur on
 many of a host's pages are deleted. That finds menus, notices and footers whatever they are called.
-What changes from page to page, such as reader comments, is then told by its markup or place.
+What changes from page to page, such as reader comments, is then told by its markup.
 """
 
 from collections.abc import Iterator, Mapping, Set
@@ -41,7 +41,8 @@ def extract_main_text(pages: DataFrame, thresholds: Thresholds = THRESHOLDS) ->
 
     Character references are decoded, white space within a block becomes one space, and the blocks
     are joined by newlines. Null or empty HTML gives an empty text. A page whose URL is null or
-    names no host has no template. Repeated rows each get the text.
+    names no host has no template. A page is read whole, however long. Repeated rows each get the
+    text, other columns are not read, and an empty table gives no rows.
     """
     rows = _with_hosts(pages)
     templates = pin(find_templates(pages, thresholds))
@@ -97,7 +98,7 @@ def main_text(page: Page, template: Set[int] = frozenset()) -> str:
     parts = Parts(page)
     deleted = parts.covered_by(e for key, e in _subtrees(page, parts) if key in template)
     kept = [is_content and not gone for is_content, gone in zip(parts.content, deleted)]
-    return _joined(page, parts.narrowed(kept))
+    return _joined(page, kept)
 
 
 def _joined(page: Page, kept: list[bool]) -> str:
@@ -109,7 +110,7 @@ def _subtrees(page: Page, parts: Parts) -> Iterator[tuple[int, Element]]:
     for element in page.elements[1:]:
         if element.first == element.last:
             continue
-        is_inside = parts.is_marked and parts.in_article[element.first]
+        is_inside = parts.in_article[element.first]
         if is_inside or (parts.holds_title(element) and parts.holds_most_text(element)):
             kind = Kind.ARTICLE
         elif parts.holds_title(element) or parts.holds_most_text(element):

@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -31,25 +32,78 @@ FURNISHED = """<!DOCTYPE html><html><head><title>Site</title><style>p > b {}</st
         ("<ul><li>a<li class=ad>b<li>c</ul><table><tr><td>d<td>e</table></div>", "a\nc\nd\ne"),
         ("<form><nav>menu</nav><div><p>All in a form</p></div></form>", "All in a form"),
         ('<div class="sidebar-left"><h1>Title</h1><p>Wrapped</p></div>', "Title\nWrapped"),
-        ('<div><a href="/a">A</a> <a href="/b">Link list</a></div><p>Prose', "Prose"),
+        ('<p>See <a href="/a">the whole report</a><p>Prose', "See the whole report\nProse"),
         ("<p>cut off<script>var a = '<p>", "cut off"),
         ('<p>cut off<a href="/x', "cut off"),
         ("<p>a<svg/>b<button>left open<p>c", "ableft open\nc"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<nav>nothing but a menu</nav>", ""),
-        ("<div>Buy</div><div><h1>Title</h1><p>The story</p></div><div><p>Wow!", "Title\nThe story"),
         ("<div><h1>Title</h1></div><div><p>The story</p></div>", "Title\nThe story"),
-        (
-            "<div class=k>Buy</div><div class=q><p>A long first part</div><div class=q><p>End",
-            "A long first part\nEnd",
-        ),
+        ("<div><h1>Title</h1><p>The longer half</div><div><p>End", "Title\nThe longer half\nEnd"),
+        ("<p>a<span class=ad><span>Buy</span> it</span> b<b hidden>x<p>c<img hidden>d", "a b\ncd"),
+        ("<main><p>Story</p><article>Teaser</article></main><div>Legal", "Story\nTeaser"),
+        ("<h1>Title</h1><p>Story</p><article>Teaser</article>", "Title\nStory\nTeaser"),
+        ("<p>Hi<article><h1>A long one</h1></article><article>Two", "A long one\nTwo"),
+        ("<p>Story</p><div id=comments><article>First!</article></div>", "Story"),
+        ("<div class=post><header><h1>Title</h1></header><p>Story", "Title\nStory"),
     ],
-    ids=range(15),
+    ids=range(20),
 )
 def test_one_page_on_its_own(source, text):
     assert templates.main_text(parse(source)) == text
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        '<article class="post comments-open">{}</article><p>Legal',
+        '<article class="post sponsored">{}</article><p>Legal',
+        '<div class="layout-sidebar"><article>{}</article></div>',
+        '<header><h1>Site</h1></header><div class="sidebar"><article>{}</article></div>',
+        '<main><div class="widget"><article>{}</article></div><p class="widget">Weather</main>',
+        "<form><main>{}</main></form><form>Search</form>",
+        '<div class="comments"><article>{}</article></div><footer>Legal</footer>',
+    ],
+    ids=range(7),
+)
+def test_no_name_removes_the_article_or_its_sections(frame):
+    names = ['id="related-work"', 'id="social-security"', 'class="share-price"', 'id="cookies"']
+    story = "<h2>Title</h2>" + "".join(f"<div {name}>{n}</div>" for n, name in enumerate(names))
+    assert templates.main_text(parse(frame.format(story))) == "Title\n0\n1\n2\n3"
+
+
+def unmarked_sites():
+    """Pages whose markup says nothing. On each host, box k is on the first k pages of 40."""
+    for host, page in ((host, page) for host in ("a", "b") for page in range(40)):
+        boxes = [f"<ul><li>{host} {k}</ul>" for k in (2, 3, 4, 23, 24, 40) if page < k]
+        yield f"http://{host}/{page}", boxes, prose(page, 40)
+
+
+def test_templates_are_the_subtrees_that_a_plain_count_finds(spark, like_a_cluster):
+    rows, counts = [], Counter()
+    for url, boxes, story in unmarked_sites():
+        rows.append((len(rows), url, f"{''.join(boxes)}<p>{story}"))
+        subtrees = [element for box in boxes for element in parse(box).elements[1:]]
+        counts.update((url.split("/")[2], e.tag, e.digest >> 3) for e in subtrees)
+    least = {"ul": 0.1 * 40, "li": 0.6 * 40}
+    expected = {(host, digest) for (host, tag, digest), n in counts.items() if n >= least[tag]}
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = templates.find_templates(pages).collect()
+    assert {(host, key >> 2) for host, template in found for key in template} == expected
+
+
+def test_the_query_needs_the_template_where_the_markup_says_nothing(spark, tmp_path):
+    rows, expected = [], {}
+    for url, boxes, story in unmarked_sites():
+        rows.append((len(rows), url, f"{''.join(boxes[-3:])}<p>{story}"))
+        expected[url] = story
+        assert templates.main_text(parse(rows[-1][2])) != story
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.main_texts(spark, str(tmp_path))
+    assert dict(found.select("url", "text").collect()) == expected
+
+
 @pytest.mark.parametrize("unit", ["<div>", "<b>", "</p>", "<button>", "<!>", "<a b='"])
 def test_hostile_markup_takes_linear_time(unit):
     assert templates.main_text(parse("word" + unit * 50_000)) == "word"
