@@ -10,10 +10,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railspark.llm.selection import take_kept
+from railspark.llm.selection import other_values, whole_row
 from railspark.llm.text import ascii_lower, doc_id, text_hash, text_or_empty
 from railspark.plans.checkpoints import pin
-from railspark.plans.joins import salted_join, shuffled, splittable
+from railspark.plans.joins import shuffled, splittable
+
+SALTS = 256
+# Texts are hashed into this many slots, which bounds the broadcast list of slots with copies.
+SLOTS = 1 << 22
+
+Transform = Callable[[Column], Column]
 
 
 def sha256(content: Column) -> Column:
@@ -22,33 +28,24 @@ def sha256(content: Column) -> Column:
 
 def find_exact_copies(
     docs: DataFrame,
-    normalise: Callable[[Column], Column] = ascii_lower,
-    digest: Callable[[Column], Column] = sha256,
-    salts: int = 256,
+    normalise: Transform = ascii_lower,
+    digest: Transform = sha256,
+    salts: int = SALTS,
 ) -> DataFrame:
     """For every row: `doc_id`, `keep_id`, `group_size`, `kept`, `digest` and `text_hash`.
 
-    Texts are equal if they are identical after `normalise`; null counts as empty. Of equal texts
-    the row with the largest id is kept, and a null id only if there is no other. Repeated rows are
-    copies like any other: all count in `group_size`, and exactly one row of a group is `kept`.
+    Texts are equal if they are identical after `normalise`, over their whole length; null counts as
+    empty. Of equal texts the row with the largest id is kept, and a null id only if there is no
+    other. Repeated rows are copies like any other: all count in `group_size`, and exactly one row
+    of a group is `kept`.
     """
-    rows = docs.select(doc_id(), text_or_empty().alias("text"))
-    rows = rows.select(F.struct("doc_id", text_hash()).alias("key"), "text")
-    digests = pin(rows.select("key", digest(normalise(F.col("text"))).alias("digest")))
-
-    # A digest that occurs once proves its text unique, so only the other texts are compared.
-    counts = pin(digests.groupBy("digest").agg(F.count("*").alias("n")).where(F.col("n") > 1))
-    marked = pin(salted_join(digests, counts, ["digest"], spread_by=["key"]))
-    unique = marked.where(F.isnull("n")).withColumns(
+    rows = docs.select(_key(), normalise(text_or_empty()).alias("content"))
+    digests = pin(rows.select("key", digest(F.col("content")).alias("digest"), _slot()))
+    slots = _slots_with_copies(digests)
+    unique = digests.join(slots, "slot", "left_anti").withColumns(
         {"keep_id": F.col("key.doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     )
-    suspects = pin(
-        rows.join(shuffled(marked.where(F.isnotnull("n")).select("key")), "key", "left_semi")
-        .select("key", normalise(F.col("text")).alias("content"))
-        .withColumn("digest", digest(F.col("content")))
-        .withColumn("salt", F.spark_partition_id() % salts)
-        .withColumn("row", F.monotonically_increasing_id())
-    )
+    suspects = _suspects(rows, slots, digest, salts)
     compared = _with_groups(suspects, _combine(suspects)).withColumns(
         {"keep_id": F.col("winner.key.doc_id"), "kept": F.col("row") == F.col("winner.row")}
     )
@@ -57,8 +54,44 @@ def find_exact_copies(
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows that `find_exact_copies` keeps, with all their columns: one for each text."""
-    return take_kept(docs, find_exact_copies(docs))
+    """The rows that `find_exact_copies` keeps, with all their columns: one for each text.
+
+    Of rows that differ only in other columns, the same one stays on every run. Rows that are no
+    suspects go straight from the scan into the result.
+    """
+    key = _key().withField("rest", F.xxhash64(other_values(docs))).alias("key")
+    content = ascii_lower(text_or_empty()).alias("content")
+    rows = docs.select(key, content, whole_row(docs).alias("whole"))
+    slots = _slots_with_copies(rows.select(sha256(F.col("content")).alias("digest"), _slot()))
+    unique = rows.select("whole", _slot()).join(slots, "slot", "left_anti")
+    suspects = _suspects(rows, slots, sha256, SALTS)
+    winners = suspects.join(shuffled(_combine(suspects).select("winner.row")), "row", "left_semi")
+    return unique.select("whole.*").union(winners.select("whole.*"))
+
+
+def _key() -> Column:
+    return F.struct(doc_id(), text_hash()).alias("key")
+
+
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("content"), F.lit(SLOTS)).alias("slot")
+
+
+def _slots_with_copies(digests: DataFrame) -> DataFrame:
+    """The slots in which a digest occurs twice. The texts of all other slots are unique."""
+    repeated = digests.groupBy("digest", "slot").count().where(F.col("count") > 1)
+    return F.broadcast(pin(repeated.select("slot").distinct()))
+
+
+def _suspects(rows: DataFrame, slots: DataFrame, digest: Transform, salts: int) -> DataFrame:
+    """The rows that may be copies, picked and salted in the scan. No text is shuffled for that."""
+    return pin(
+        rows.withColumn("slot", _slot())
+        .join(slots, "slot", "left_semi")
+        .withColumn("digest", digest(F.col("content")))
+        .withColumn("salt", F.spark_partition_id() % salts)
+        .withColumn("row", F.monotonically_increasing_id())
+    )
 
 
 def _combine(suspects: DataFrame) -> DataFrame:

@@ -15,6 +15,11 @@ def whole_row(docs: DataFrame, without: str | None = None) -> Column:
     return F.struct(*(F.col(f"`{name}`") for name in names))
 
 
+def other_values(docs: DataFrame) -> Column:
+    """All that rows with one id and one text can differ in, as a string to order them by."""
+    return F.struct(F.isnull("text"), whole_row(docs, without="text")).cast("string")
+
+
 def take_copies(docs: DataFrame, decisions: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Each document as many times as its `decisions` add up to in `copies`, with all its columns.
 
@@ -28,7 +33,7 @@ def take_copies(docs: DataFrame, decisions: DataFrame, also_by: Sequence[str] =
     )
     rows = docs.select(
         F.struct(doc_id(), text_hash(), *also_by).alias("key"),
-        F.struct(F.isnull("text"), whole_row(docs, without="text")).cast("string").alias("rest"),
+        other_values(docs).alias("rest"),
         whole_row(docs).alias("row"),
     )
     return (

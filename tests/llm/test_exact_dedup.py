@@ -1,9 +1,11 @@
 """Exact copies, against grouping the texts one by one and against DuckDB."""
 
+import re
 from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from railspark.llm import exact_dedup, queries
@@ -56,3 +58,26 @@ def test_the_query_agrees_with_duckdb(spark, corpus):
         database.read_parquet(f"{corpus}/documents.parquet").create_view("documents")
         expected = database.sql(queries.duckdb_statement("exact_copies")).fetchall()
     assert sorted(map(tuple, queries.exact_copies(spark, corpus).collect())) == sorted(expected)
+
+
+def test_unique_texts_that_share_a_slot_with_copies_stay(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "SLOTS", 2)
+    assert exact_dedup.drop_exact_copies(documents(spark, ROWS)).count() == len(groups())
+
+
+def test_texts_are_combined_before_they_are_first_shuffled(spark, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    documents(spark, ROWS).write.parquet(f"{tmp_path}/documents")
+    feeding = []
+
+    def parquet(writer, path, original=DataFrameWriter.parquet):
+        nodes = [writer._df._jdf.queryExecution().executedPlan()]
+        for node in nodes:
+            nodes += [node.children().apply(place) for place in range(node.children().size())]
+            if node.nodeName() == "Exchange" and re.search("text#|content#", str(node.output())):
+                feeding.append(node.child().nodeName())
+        original(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    exact_dedup.find_exact_copies(spark.read.parquet(f"{tmp_path}/documents"))
+    assert len(feeding) == 2 and all(name.endswith("Aggregate") for name in feeding)
