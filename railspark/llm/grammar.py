@@ -7,10 +7,10 @@ from typing import Self
 
 import numpy as np
 
-MAX_SYMBOLS = 1 << 16
 # A rule costs as much room as four symbols, so a rarer pair is not worth one.
 MIN_PAIR_COUNT = 5
-MIN_ROUND_SAVING = 0.01
+
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -28,19 +28,23 @@ class Grammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray) -> Self:
-        """Replace pairs until a round saves next to nothing, or symbols would outgrow 16 bits."""
+        """Replace pairs until none occurs `MIN_PAIR_COUNT` times without overlapping itself.
+
+        Pairs with equal counts take turns in a fixed but scattered order. Only the pairs that were
+        frequent, or are new, are counted again, so the many late rounds cost little.
+        """
         is_used = np.bincount(ids) > 0
         alphabet = np.flatnonzero(is_used)
-        sequence = (np.cumsum(is_used) - 1).astype(_symbol_type(len(alphabet)))[ids]
-        rules, lengths = np.empty((0, 2), sequence.dtype), np.ones(len(alphabet), np.int64)
-        while len(lengths) < MAX_SYMBOLS and len(sequence) > 1:
-            before = len(sequence)
-            sequence, pairs = _replace_pairs(sequence, len(lengths))
-            rules = np.concatenate([rules, pairs])
+        sequence = (np.cumsum(is_used) - 1).astype(np.uint32)[ids]
+        rules, lengths = [np.empty((0, 2), np.uint32)], np.ones(len(alphabet), np.int64)
+        is_open = np.ones(len(sequence), bool)
+        while is_open[:-1].any():
+            sequence, is_open, pairs = _replace_pairs(sequence, is_open, len(lengths))
+            rules.append(pairs)
             lengths = np.concatenate([lengths, lengths[pairs].sum(axis=1)])
-            if before - len(sequence) < MIN_ROUND_SAVING * before:
-                break
-        return cls(alphabet, rules, lengths[len(alphabet) :], sequence)
+        symbol = _symbol_type(len(lengths))
+        pairs = np.concatenate(rules).astype(symbol)
+        return cls(alphabet, pairs, lengths[len(alphabet) :], sequence.astype(symbol))
 
     def to_bytes(self) -> tuple[bytes, ...]:
         """The four arrays, little-endian: ids and lengths in 32 bits, symbols in 16 if they fit."""
@@ -53,10 +57,10 @@ class Grammar:
 
     @classmethod
     def from_bytes(cls, alphabet: bytes, rules: bytes, lengths: bytes, sequence: bytes) -> Self:
-        ids = np.frombuffer(alphabet, "<u4")
-        symbol = _symbol_type(len(ids))
+        ids, rule_lengths = np.frombuffer(alphabet, "<u4"), np.frombuffer(lengths, "<u4")
+        symbol = _symbol_type(len(ids) + len(rule_lengths))
         pairs = np.frombuffer(rules, symbol).reshape(-1, 2)
-        return cls(ids, pairs, np.frombuffer(lengths, "<u4"), np.frombuffer(sequence, symbol))
+        return cls(ids, pairs, rule_lengths, np.frombuffer(sequence, symbol))
 
     def expand(self, start: int, stop: int) -> np.ndarray:
         """The ids from `start` up to `stop`. Only the rules that reach into them are opened."""
@@ -88,39 +92,58 @@ class Grammar:
         return np.concatenate([[0], np.cumsum(self._lengths[self.sequence])])
 
 
-def _symbol_type(terminals: int) -> str:
-    return "<u2" if terminals <= MAX_SYMBOLS else "<u4"
+def _symbol_type(symbols: int) -> str:
+    return "<u2" if symbols <= 1 << 16 else "<u4"
 
 
-def _replace_pairs(sequence: np.ndarray, next_symbol: int) -> tuple[np.ndarray, np.ndarray]:
-    """One round: the shorter sequence, and the pairs that its new symbols stand for.
+def _replace_pairs(
+    sequence: np.ndarray, is_open: np.ndarray, next_symbol: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One round: the shorter sequence, where it `is_open`, and the pairs of its new symbols.
 
-    Where two frequent pairs overlap the more frequent one wins, as if it had been replaced first.
+    A place is open if the pair that starts there may be frequent. Where two frequent pairs overlap
+    the more frequent one wins, as if it had been replaced first.
     """
-    pairs = sequence[:-1].astype(np.uint32) << 16 | sequence[1:]
-    entries = np.empty((len(pairs), 2), "<u4")
-    entries[:, 0], entries[:, 1] = np.arange(len(pairs), dtype=np.uint32), pairs
-    entries.view("<u8").sort(axis=0)
-    places, ordered = entries.T
-    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    places, pairs = _sorted_pairs(sequence, np.flatnonzero(is_open[:-1]), next_symbol)
+    starts = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
     counts = np.diff(starts, append=len(pairs))
-
     frequent = np.flatnonzero(counts >= MIN_PAIR_COUNT)
-    frequent = frequent[np.argsort(counts[frequent], kind="stable")][next_symbol - MAX_SYMBOLS :]
-    rank_of_pair = np.zeros(len(starts), np.uint16)
+    scattered = pairs[starts[frequent]].view(np.uint64) * _MIX
+    frequent = frequent[np.lexsort(((scattered ^ scattered >> 29) * _MIX, counts[frequent]))]
+    rank_of_pair = np.zeros(len(starts), np.uint32)
     rank_of_pair[frequent] = np.arange(1, len(frequent) + 1)
-    ranks = np.zeros(len(pairs) + 2, np.uint16)
-    ranks[1:-1][places] = np.repeat(rank_of_pair, counts)
+    ranks = np.zeros(len(sequence) + 2, np.uint32)
     rank = ranks[1:-1]
-    chosen = _every_other(np.flatnonzero((rank > 0) & (rank >= ranks[:-2]) & (rank >= ranks[2:])))
+    rank[places] = np.repeat(rank_of_pair, counts)
+    is_open = rank > 0
+    chosen = _every_other(np.flatnonzero(is_open & (rank >= ranks[:-2]) & (rank >= ranks[2:])))
 
     is_worthwhile = np.bincount(rank[chosen], minlength=len(frequent) + 1) >= MIN_PAIR_COUNT
+    if not is_worthwhile[-1]:
+        # Nothing outranks the top pair, so it was frequent only by overlapping itself.
+        is_open &= rank < len(frequent)
     chosen = chosen[is_worthwhile[rank[chosen]]]
-    replaced, stays = sequence.copy(), np.ones(len(sequence), bool)
-    replaced[chosen] = (np.cumsum(is_worthwhile) + (next_symbol - 1))[rank[chosen]]
+    examples = places[starts[frequent[is_worthwhile[1:]]]]
+    rules = np.column_stack([sequence[examples], sequence[examples + 1]])
+    sequence[chosen] = (np.cumsum(is_worthwhile) + (next_symbol - 1))[rank[chosen]]
+    is_open[chosen[chosen > 0] - 1] = True
+    stays = np.ones(len(sequence), bool)
     stays[chosen + 1] = False
-    rules = ordered[starts[frequent[is_worthwhile[1:]]]]
-    return replaced[stays], np.column_stack([rules >> 16, rules & 0xFFFF]).astype(sequence.dtype)
+    return sequence[stays], is_open[stays], rules
+
+
+def _sorted_pairs(
+    sequence: np.ndarray, places: np.ndarray, symbols: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places in the order of the pairs that start at them, and those pairs as numbers."""
+    pairs = sequence[places].astype(np.int64) * symbols + sequence[1:][places]
+    bits = len(sequence).bit_length()
+    if (symbols**2).bit_length() + bits > 63:
+        order = np.argsort(pairs)
+        return places[order], pairs[order]
+    # Sorting both in one number is several times faster.
+    entries = np.sort(pairs << bits | places)
+    return entries & (1 << bits) - 1, entries >> bits
 
 
 def _every_other(places: np.ndarray) -> np.ndarray:
