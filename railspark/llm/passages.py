@@ -3,11 +3,13 @@
 Only the suffixes at minimiser positions are kept, about one in twenty, and of those only the ones
 whose first gram is a minimiser in another document too. Equal ones are combined, the rest are
 sorted bucket by bucket, and matches between neighbours are extended both ways (see `suffixes`).
+A bucket too large for a task is split by more of the words around its gram, and sorted in parts.
 The result is exact: the words of every window of `min_words` that two documents share.
 """
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,11 @@ from railspark.plans.joins import salted_join, shuffled
 
 MIN_WORDS = 50
 GRAM_WORDS = 10
-BUCKET_ROWS = 10_000
+# The most distinct contexts of one bucket in a task, and about how many are sorted at once.
+BUCKET_ROWS = 500
+BLOCK_ROWS = 10_000
+# Splitting a bucket cuts each context into at most this many.
+SPLIT = 7
 NO_ID = -(1 << 63)
 
 MATCH_SCHEMA = "entry binary, first_window long, last_window long, first_owner long"
@@ -43,7 +49,8 @@ def remove_repeated_passages(
     A passage is repeated if another document has the same `min_words` or more words in a row,
     whatever the white space. The document with the smallest id keeps it, and it is cut from the
     others' texts. Passages are ranges of code points. Repeats within one document do not count, and
-    rows that share an id are one document; a null id is the smallest. A null text becomes empty.
+    rows that share an id are one document; a null id is the smallest. A null text becomes empty,
+    and a text of any length is searched whole.
     """
     if not 0 < gram_words <= min_words:
         raise ValueError("gram_words must be from 1 to min_words")
@@ -82,19 +89,9 @@ def _shared_windows(
     """Each affected document's `runs` of window starts, marked if an earlier one has them too."""
     grams = _shared_grams(rows, min_words, gram_words)
     contexts = pin(_contexts(rows, grams, min_words, gram_words))
-    entries = pin(
-        contexts.groupBy("gram", "lead", "context").agg(
-            F.min("owner").alias("lowest"), F.max("owner").alias("highest")
-        )
-    )
-    matches = Groups(entries, "gram", limit=bucket_rows).apply(
-        entries,
-        ordinary=lambda part: _match_neighbours(part, min_words, bucket_rows),
-        hot=lambda part: _match_windows(part, min_words),
-    )
-    by_entry = matches.groupBy("entry").agg(
-        F.collect_list(F.struct("first_window", "last_window", "first_owner")).alias("matches")
-    )
+    owned = contexts.withColumns({"lowest": F.col("owner"), "highest": F.col("owner")})
+    leads = min_words - gram_words + 1
+    by_entry = _matches(owned, min_words, leads, leads, bucket_rows)
     places = contexts.select("entry", "owner", "text_hash", "starts")
     run = F.struct(
         (F.col("start") + F.col("first_window")).alias("first"),
@@ -102,7 +99,7 @@ def _shared_windows(
         (F.col("owner") > F.col("first_owner")).alias("is_later"),
     )
     return (
-        salted_join(places, pin(by_entry), ["entry"], spread_by=["owner", "text_hash"], how="inner")
+        salted_join(places, by_entry, ["entry"], spread_by=["owner", "text_hash"], how="inner")
         .select("owner", "text_hash", "starts", F.inline("matches"))
         .withColumn("start", F.explode("starts"))
         .groupBy("owner", "text_hash")
@@ -151,11 +148,75 @@ def _contexts(rows: DataFrame, shared: DataFrame, min_words: int, gram_words: in
     ).withColumn("entry", _entry())
 
 
-def _match_neighbours(entries: DataFrame, min_words: int, bucket_rows: int) -> DataFrame:
+def _matches(
+    contexts: DataFrame, min_words: int, leads: int, span: int, bucket_rows: int
+) -> DataFrame:
+    """Each distinct context's `entry` with its `matches`: the runs of its shared windows.
+
+    A window starts one of `leads` numbers of words before its minimiser, and those of a bucket lie
+    within a `span` of such numbers. The contexts of a hot bucket are cut into parts with a narrower
+    span, whose windows have more words in common, and those words name their new buckets. At a span
+    of one a bucket is a single window, so the splitting always ends.
+    """
+    entries = pin(
+        contexts.groupBy("gram", "lead", "context").agg(
+            F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
+        )
+    )
+
+    def in_parts(hot: DataFrame) -> DataFrame:
+        narrower = -(-span // SPLIT)
+        parts = pin(_parts(hot, min_words, leads, narrower))
+        found = _matches(parts, min_words, leads, narrower, bucket_rows)
+        places = parts.select("entry", "whole", "shift")
+        ends = [(F.col(end) + F.col("shift")).alias(end) for end in ("first_window", "last_window")]
+        return (
+            salted_join(places, found, ["entry"], spread_by=["whole"], how="inner")
+            .select(F.col("whole").alias("entry"), "shift", F.inline("matches"))
+            .select("entry", *ends, "first_owner")
+        )
+
+    as_they_are = partial(_match_neighbours, min_words=min_words)
+    if span == 1:
+        matches = as_they_are(entries)
+    else:
+        matches = Groups(entries, "gram", limit=bucket_rows).apply(entries, as_they_are, in_parts)
+    run = F.struct("first_window", "last_window", "first_owner")
+    return pin(matches.groupBy("entry").agg(F.collect_list(run).alias("matches")))
+
+
+def _parts(entries: DataFrame, min_words: int, leads: int, span: int) -> DataFrame:
+    """Each context cut into shorter ones, by which `span` of leads its windows fall into."""
+    lead, lowest = F.col("lead"), F.col("lowest_lead")
+    last_lead = lead - (F.size("words") - min_words)
+    highest = F.least(lowest + span, F.lit(leads)) - 1
+    own_lead, own_last = F.least(highest, lead), F.greatest(lowest, last_lead)
+
+    def words(before: Column, count: Column) -> Column:
+        taken = F.slice("words", (lead - before + 1).cast("int"), count.cast("int"))
+        return F.concat_ws(" ", taken).cast("binary")
+
+    spans = F.sequence(last_lead - last_lead % span, lead, F.lit(span).cast("long"))
+    return (
+        entries.withColumn("whole", _entry())
+        .withColumn("words", F.split(F.col("context").cast("string"), " "))
+        .withColumn("lowest_lead", F.explode(spans))
+        .select(
+            *["whole", "lowest", "highest"],
+            (lead - own_lead).alias("shift"),
+            F.xxhash64(lowest, words(lowest, min_words - (highest - lowest))).alias("gram"),
+            own_lead.alias("lead"),
+            words(own_lead, min_words + own_lead - own_last).alias("context"),
+        )
+        .withColumn("entry", _entry())
+    )
+
+
+def _match_neighbours(entries: DataFrame, min_words: int) -> DataFrame:
     """Each entry's runs of shared windows, from blocks of whole buckets of the sorted array."""
 
     def match(batches: Batches) -> Batches:
-        for block in _whole_buckets(batches, bucket_rows):
+        for block in _whole_buckets(batches, BLOCK_ROWS):
             numbers = (block[name].to_numpy() for name in ("lead", "lowest", "highest"))
             rows, starts, owners = match_contexts(block["context"], *numbers, min_words)
             if len(rows):
@@ -174,26 +235,6 @@ def _match_neighbours(entries: DataFrame, min_words: int, bucket_rows: int) -> D
     return map_batches(buckets.withColumn("entry", _entry()), match, MATCH_SCHEMA)
 
 
-def _match_windows(entries: DataFrame, min_words: int) -> DataFrame:
-    """The same for buckets too large for a task: they are split by each window's whole content."""
-    words = F.split(F.col("context").cast("string"), " ")
-    window = F.concat_ws(" ", F.slice("words", F.col("first_window") + 1, min_words))
-    windows = pin(
-        entries.select(_entry().alias("entry"), "lowest", "highest", words.alias("words"))
-        .withColumn("first_window", F.explode(F.sequence(F.lit(0), F.size("words") - min_words)))
-        .select("entry", "lowest", "highest", "first_window", _digest(window).alias("window"))
-    )
-    shared = (
-        windows.groupBy("window")
-        .agg(F.min("lowest").alias("first_owner"), F.max("highest").alias("last_owner"))
-        .where(F.col("first_owner") < F.col("last_owner"))
-    )
-    start = F.col("first_window").cast("long")
-    return salted_join(windows, pin(shared), ["window"], spread_by=["entry"], how="inner").select(
-        "entry", start.alias("first_window"), start.alias("last_window"), "first_owner"
-    )
-
-
 def _whole_buckets(batches: Batches, block_rows: int) -> Batches:
     """Regroup rows sorted by gram into blocks of about `block_rows` that split no bucket."""
     block = None

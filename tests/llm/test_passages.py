@@ -51,6 +51,21 @@ def test_texts_of_few_words_that_match_in_every_way(spark, like_a_cluster, bucke
     assert_same_rows(found, list(by_every_window(rows, 12)))
 
 
+def test_a_hot_bucket_is_sorted_in_parts_of_bounded_size(spark, monkeypatch):
+    """A line of 45 words is in every text, and becomes a passage in the pairs that extend it."""
+    line, sizes = prose(0, 45), []
+    rows = [(n, f"{prose(n, 30)} {line} {prose(n // 2 + 900, n % 9)} x{n}") for n in range(1, 90)]
+
+    def match(entries, min_words, original=passages._match_neighbours):
+        sizes.extend(row["count"] for row in entries.groupBy("gram").count().collect())
+        return original(entries, min_words)
+
+    monkeypatch.setattr(passages, "_match_neighbours", match)
+    found = rows_of(passages.remove_repeated_passages(documents(spark, rows), bucket_rows=10))
+    assert_same_rows(found, list(by_every_window(rows, 50)))
+    assert {bool(row["repeated"]) for row in found} == {True, False} and max(sizes) <= 10
+
+
 def test_fifty_words_are_a_passage_but_forty_nine_are_not(spark):
     fifty, shorter, own = prose(1, 50), prose(2, 49), prose(3, 60)
     rows = [
