@@ -5,13 +5,14 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railspark.llm.pii.examples import made_up_examples
+from railspark.llm.pii.examples import corpus_examples, made_up_examples
 from railspark.llm.pii.patterns import Span, match_patterns
 from railspark.llm.pii.semi_crf import KINDS, Tagger, train
 from railspark.llm.text import doc_id, text_or_empty
 from railspark.llm.workers import map_rows
 
 SPANS = "array<struct<kind string, start long, end long>>"
+MAX_LINE_CHARS = 1000
 
 
 def find_personal_data(
@@ -39,11 +40,28 @@ def find_personal_data(
 
 
 @cache
-def default_tagger(examples: int = 2000, seed: int = 0) -> Tagger:
+def default_tagger(examples: int = 3000, seed: int = 0) -> Tagger:
     """A tagger trained on made-up sentences. It is a table of fixed size, about 5 MB."""
     return train(made_up_examples(examples, seed))
 
 
+def adapt_tagger(docs: DataFrame, max_lines: int = 2000, seed: int = 0) -> Tagger:
+    """Train on a corpus without annotations, by `corpus_examples`.
+
+    The sample is at most `max_lines` distinct lines, of at most `MAX_LINE_CHARS` each, from about
+    as many documents. It depends on the rows alone. An empty table gives the default tagger.
+    """
+    stride = docs.count() // max_lines + 1
+    lines = (
+        docs.where(F.pmod(F.xxhash64(doc_id()), F.lit(stride)) == 0)
+        .select(F.explode(F.split(text_or_empty(), "\n")).alias("line"))
+        .where(F.length("line") <= MAX_LINE_CHARS)
+        .distinct()
+    )
+    sample = lines.orderBy(F.xxhash64("line"), "line").limit(max_lines).collect()
+    return train(corpus_examples([row.line for row in sample], seed))
+
+
 def fit_tagger(labelled: DataFrame, max_rows: int = 5000, epochs: int = 2) -> Tagger:
     """Train on a sample of at most `max_rows` annotated sentences: `text` and all its `spans`."""
     rows = labelled.select("text", "spans").dropna()

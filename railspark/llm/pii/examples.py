@@ -1,15 +1,17 @@
-"""Made-up sentences with known spans, which teach the default tagger without real personal data.
+"""Sentences with known spans, which teach a tagger without anybody having to annotate a text.
 
-In a format, # is a digit, A a capital letter, h a hexadecimal digit and * any letter or digit.
+Made-up entities are planted among filler words, or among phrases of a corpus. In a format, # is a
+digit, A a capital letter, h a hexadecimal digit, * any letter or digit, and ~ a letter of a script
+without capitals.
 """
 
 import random
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from railspark.llm.pii import lexicon
-from railspark.llm.pii.patterns import Span
+from railspark.llm.pii.patterns import Span, match_patterns
 from railspark.llm.pii.semi_crf import KINDS, Example
 
 # Formats that are personal data wherever they stand.
@@ -34,7 +36,14 @@ EVIDENT = {
         "+# (###) ###-####",
         "+## ## #### ####",
     ],
-    "name": ["{Given} {Family}", "{Given} {Word}", "{Given} {Given} {Family}"],
+    "name": [
+        "{Given} {Family}",
+        "{Given} {Word}",
+        "{Word} {Family}",
+        "{Given} {Given} {Family}",
+        "{Given} A. {Word}",
+        "{Given} {Word}-{Word}",
+    ],
     "address": [
         "## {Word} {Street}",
         "### {Word} {Word} {Street}",
@@ -48,16 +57,17 @@ EVIDENT = {
 CUED = {
     "card": ["#### #### #### ####", "####-####-####-####", "#" * 16],
     "phone": ["#" * 10, "### ### ###", "###-####", "0### #######"],
-    "name": ["{Word} {Word}"],
+    "name": ["{Word} {Word}", "{Word} {Word}", "{Word}-{Word} {Word}", "~~~", "~~~~ ~~~~"],
     "birthdate": ["##/##/19##", "19##-##-##", "##.##.19##", "# {Month} 19##", "{Month} ##, 19##"],
     "identity": ["#" * 9, "A########"],
-    "secret": ["#" + "h" * 39, "#" + "h" * 31, "#" + "*" * 23, "***#******"],
+    "secret": ["#" + "h" * 39, "#" + "h" * 31, "#" + "*" * 23, "***#******", "{word}"],
 }
 # Formats that are never personal data.
 DECOYS = [
     *["#", "##", "###", "####", "#####", "#.#", "#.##.#", "v#.#.#", "#,###.##", "##:##", "##%"],
     *["19##-20##", "###-#-##-######-#", "###.##.###.##", "#.#.###.###", "{word} = {word}", "A#"],
     *["{Word} {Word} {Word}", "{Word} {Word}", "## {word}", "## {Word}", "@{word}", "{Word} #.#"],
+    *["AA AAAA", "AAAA AAAAAA AAA", "AAAAA. AAA AAAA, AA"],
 ]
 
 _FILLERS = "the of and to in is was for on at by it a der die und la de et les el que y".split()
@@ -67,6 +77,7 @@ _ALPHABETS = {
     "A": string.ascii_uppercase,
     "h": string.digits + "abcdef",
     "*": string.ascii_letters + string.digits,
+    "~": "山田王李김민محدאב",
 }
 _LISTS = {
     "{Given}": lexicon.GIVEN_NAMES,
@@ -75,31 +86,56 @@ _LISTS = {
     "{Rue}": lexicon.LEADING_STREET_WORDS,
     "{Month}": lexicon.MONTHS,
 }
-_SLOT = re.compile(r"\{\w+\}|[#Ah*]")
+_SLOT = re.compile(r"\{\w+\}|[#Ah*~]")
+
+
+def corpus_examples(lines: Sequence[str], seed: int, planted: int = 3000) -> Iterator[Example]:
+    """What some lines of a corpus can teach: their pattern matches, and `planted` entities.
+
+    A line is used only if, apart from its matches, it has no digit, at sign or assignment, since
+    those may be personal data that nothing has marked.
+    """
+    prose = []
+    for line in lines:
+        spans = match_patterns(line)
+        doubts = (doubt.start() for doubt in re.finditer(r"[\d@=]", line))
+        if all(any(start <= doubt < end for _, start, end in spans) for doubt in doubts):
+            if spans:
+                yield line, spans
+            else:
+                prose += line.split()
+    yield from made_up_examples(planted, seed, prose)
+
 
+def made_up_examples(count: int, seed: int, prose: Sequence[str] = ()) -> Iterator[Example]:
+    """Sentences around a few entities and decoys, with the entities' spans.
 
-def made_up_examples(count: int, seed: int) -> Iterator[Example]:
-    """Sentences of filler words around a few entities and decoys, with the entities' spans."""
+    Half of the text between them is made of runs of the words of `prose`, if there are any.
+    """
     draw = random.Random(seed)
     for _ in range(count):
-        text, spans = _filler(draw, 0), []
+        text, spans = _filler(draw, 0, prose), []
         for _ in range(draw.randint(1, 2)):
             kind, lead, value, tail = _entity(draw) if draw.random() < 0.6 else _decoy(draw)
             text += lead
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
             text += value + tail + draw.choice([" ", " ", " ", ", ", ". ", "!! ", ".\n", " | "])
-            text += _filler(draw, 3)
+            text += _filler(draw, 3, prose)
         yield text, spans
 
 
 def _entity(draw: random.Random) -> tuple[str, str, str, str]:
-    kind = draw.choice([*KINDS, "name", "phone"])
+    kind = draw.choice([*KINDS, "name", "name", "phone", "secret"])
     if kind == "name" and draw.random() < 0.3:
         title = draw.choice(lexicon.HONORIFICS).title() + draw.choice([". ", " "])
         formats = ["{Word}", "{Family}", "{Word} {Word}", *EVIDENT[kind]]
         return kind, title, _fill(draw, draw.choice(formats)), ""
+    if kind == "name" and draw.random() < 0.15:
+        return kind, "", _fill(draw, "{Word} {Word}"), f" {draw.choice(lexicon.REPORTING_VERBS)}"
     chosen = draw.choice(EVIDENT.get(kind, []) + CUED.get(kind, []))
+    if chosen == "{word}":
+        return kind, draw.choice(lexicon.CUES[kind]) + draw.choice(["=", " = "]), _word(draw), ""
     lead, tail = "", ""
     if chosen in CUED.get(kind, ()) or draw.random() < 0.3:
         lead, tail = _announced(draw, lexicon.CUES[kind], assigned=kind == "secret")
@@ -107,6 +143,8 @@ def _entity(draw: random.Random) -> tuple[str, str, str, str]:
 
 
 def _decoy(draw: random.Random) -> tuple[None, str, str, str]:
+    if draw.random() < 0.15:
+        return None, f"{draw.choice(lexicon.CUES[draw.choice(KINDS)])} ", _word(draw), ""
     chosen = draw.choice(draw.choice([DECOYS, DECOYS, DECOYS, *CUED.values()]))
     lead, tail = "", ""
     if draw.random() < 0.3:
@@ -134,8 +172,11 @@ def _fill(draw: random.Random, pattern: str) -> str:
     return _SLOT.sub(value, pattern)
 
 
-def _filler(draw: random.Random, least: int) -> str:
+def _filler(draw: random.Random, least: int, prose: Sequence[str]) -> str:
     count = draw.randint(least, 4)
+    if prose and draw.random() < 0.5:
+        first = draw.randrange(len(prose))
+        return "".join(f"{word} " for word in prose[first : first + count])
     text = "".join(draw.choice([_word(draw), draw.choice(_FILLERS)]) + " " for _ in range(count))
     return text.capitalize() if text.count(" ") > 1 and draw.random() < 0.3 else text
 

@@ -11,6 +11,7 @@ FAMILY_NAMES = """
     taylor wagner weber williams wilson
 """.split()
 HONORIFICS = "mr mrs ms miss dr prof herr frau mme mlle monsieur madame señor señora".split()
+REPORTING_VERBS = "said says wrote told asked replied sagte schrieb dijo".split()
 STREET_WORDS = "street road avenue lane drive boulevard court square".split()
 LEADING_STREET_WORDS = "rue calle avenida".split()
 MONTHS = """
@@ -39,6 +40,7 @@ WORD_CLASSES = {
         "given": GIVEN_NAMES,
         "family": FAMILY_NAMES,
         "honorific": HONORIFICS,
+        "reporting": REPORTING_VERBS,
         "street": STREET_WORDS + LEADING_STREET_WORDS,
         "month": MONTHS,
         **{f"cue:{kind}": cues for kind, cues in CUES.items()},

@@ -1,40 +1,33 @@
-"""Candidate segments of a text, and the features of each as a whole.
+"""The tokens of a whole text, its candidate segments, and the features of each as a whole.
 
-Personal data always holds an anchor: a digit, an at sign, a capitalised word next to another or
-after a title, or a value after "=". Only the stretches around anchors can hold an entity, so the
-whole text is scanned for anchors and everything between those stretches is plain text.
+A segment's *outline* is its sequence of token types and spaces, such as "capitalised word, space,
+capitalised word". The model weighs only the outlines that it has seen on an entity in training, and
+gives all others no probability. So the candidates, at any place and in any script, are the segments
+with such an outline, and one pass of an automaton over the text finds them all.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable
+from functools import cached_property
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 from xxhash import xxh64_intdigest as _hash
 
-from railspark.llm.pii.lexicon import HONORIFICS, WORD_CLASSES
+from railspark.llm.pii.lexicon import WORD_CLASSES
+from railspark.llm.pii.patterns import match_patterns
 
 MAX_TOKENS = 16
 CUE_TOKENS = 4
 FEATURE_BITS = 17
-# How far a stretch reaches to either side of an anchor, before it is widened to whole words.
-REACH_CHARS = 40
-
-_UPPER, _LOWER = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
-_TITLE_ENDS = "|".join(rf"(?<={title[0].upper()}){title[1:]}" for title in HONORIFICS)
-_ANCHOR = re.compile(
-    rf"""[0-9@=\[(A-ZÀ-ÖØ-Þ] (?:
-        (?<=[0-9]) [0-9]*+
-      | (?<=@)
-      | (?<==) \ ?["']?\w
-      | (?<=[\[(]) at[\])]
-      | (?<={_UPPER}) (?<!\w.) (?:{_LOWER}++ | (?:{_TITLE_ENDS})\.) (?:\ {_UPPER}{_LOWER}++)++
-    )""",
-    re.VERBOSE,
-)
-_TOKEN = re.compile(r"[^\W_]+|\S")
-_REST_OF_WORD = re.compile(r"\S*")
-_SHAPES = [("a", str.islower), ("A", str.isupper), ("Aa", str.istitle)]
+MAX_CACHED_TOKENS = 1 << 18
+
+# A token with the white space before it. A word may hold accents and Indic or Thai vowel signs.
+_PIECE = re.compile(r"\s*+(?:[^\W_]+(?:[\u0300-\u036f\u0900-\u0e4e]+[^\W_]*)*|\S)")
+# In an outline a token is three characters: whether it is a cue, what is before it, and its type.
+_CUE, _NO_CUE = "\v", "\f"
+_SHAPES = [("a", str.islower), ("A", str.isupper), ("Aa", lambda word: word[0].isupper())]
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,65 +39,100 @@ class Segments(NamedTuple):
     features: np.ndarray
 
 
-def stretches(text: str) -> Iterator["Stretch"]:
-    """The parts of a text around its anchors. Parts that touch are one, however long that gets."""
-    start, stop = 0, 0
-    for anchor in _ANCHOR.finditer(text):
-        if anchor.start() - REACH_CHARS > stop:
-            if stop:
-                yield Stretch(text, start, stop)
-            start = max(stop, text.rfind(" ", stop, anchor.start() - REACH_CHARS))
-        if anchor.end() + REACH_CHARS > stop:
-            stop = _REST_OF_WORD.match(text, anchor.end() + REACH_CHARS).end()
-    if stop:
-        yield Stretch(text, start, stop)
-
-
-class Stretch:
-    """Consecutive tokens of a text: runs of letters and digits, and single other characters."""
-
-    def __init__(self, text: str, start: int, stop: int):
-        spans = (match.span() for match in _TOKEN.finditer(text, start, stop))
-        self.bounds = np.fromiter(spans, np.dtype((np.int64, 2)))
-        last_chars = [anchor.end() - 1 for anchor in _ANCHOR.finditer(text, start, stop)]
-        self._is_anchor = np.zeros(len(self), bool)
-        self._is_anchor[np.searchsorted(self.bounds[:, 1], last_chars, "right")] = True
+class Tokens:
+    """All tokens of a text: runs of letters and digits, and single other characters."""
+
+    def __init__(self, text: str):
         self._text = text
+        self._pieces = _PIECE.findall(text.rstrip())
+        coded = "".join(map(_CODES.__getitem__, self._pieces))
+        cues = (cue.start() // 3 for cue in re.finditer(_CUE, coded))
+        self.cued = {cue + step + 1 for cue in cues for step in range(CUE_TOKENS)}
+        self.coded = coded.replace(_CUE, _NO_CUE)
 
     def __len__(self) -> int:
-        return len(self.bounds)
-
-    def segments(self, first: int, last: int) -> Segments:
-        """The candidates that end with one of the tokens from `first` up to `last`.
-
-        A candidate has at most `MAX_TOKENS` tokens on one line, ends in a letter or digit, and
-        holds an anchor or a capitalised word.
-        """
-        skipped = max(0, first - MAX_TOKENS - CUE_TOKENS)
-        tokens = _Tokens(self._text, self.bounds[skipped : last + 2])
-        is_anchor = self._is_anchor[skipped : last + 2] | tokens.is_capitalised
-        first, last = first - skipped, last - skipped
-        ends = np.flatnonzero(tokens.is_word[first:last]) + first + 1
-        starts = (ends[:, None] - np.arange(1, MAX_TOKENS + 1)).ravel()
-        starts, ends = starts[starts >= 0], np.repeat(ends, MAX_TOKENS)[starts >= 0]
-        anchors, lines = _running(is_anchor), _running(tokens.starts_line)
-        is_possible = tokens.can_start[starts] & (anchors[ends] > anchors[starts])
-        is_possible &= lines[ends] == lines[starts + 1]
-        starts, ends = starts[is_possible], ends[is_possible]
-        return Segments(starts + skipped, ends + skipped, tokens.features(starts, ends))
-
-
-class _Tokens:
+        return len(self._pieces)
+
+    @cached_property
+    def bounds(self) -> np.ndarray:
+        """Each token's first code point and the one after its last."""
+        ends = np.cumsum(np.fromiter(map(len, self._pieces), np.int64))
+        sizes = np.fromiter(map(len, map(str.lstrip, self._pieces)), np.int64)
+        return np.column_stack([ends - sizes, ends])
+
+    def outline(self, start: int, end: int) -> str:
+        return self.coded[3 * start + 2 : 3 * end]
+
+    def segments(self, candidates: list[tuple[int, int]]) -> Segments:
+        """Describe one or more candidates, given by end and start."""
+        ends, starts = np.array(candidates).T
+        skipped = max(0, starts.min() - CUE_TOKENS)
+        traits = _Traits(self._text, self.bounds[skipped : ends.max() + 2])
+        spans = zip(self.bounds[starts, 0].tolist(), self.bounds[ends - 1, 1].tolist(), strict=True)
+        checks = np.array([self._checked.get(span, 0) for span in spans], np.uint64)
+        return Segments(starts, ends, traits.features(starts - skipped, ends - skipped, checks))
+
+    @cached_property
+    def _checked(self) -> dict[tuple[int, int], int]:
+        return {(start, end): _hash(kind) for kind, start, end in match_patterns(self._text)}
+
+
+class Outlines:
+    """The outlines of entities, each with whether it stood just after a cue such as "password"."""
+
+    def __init__(self, seen: Iterable[tuple[str, bool]]):
+        self.seen = frozenset(seen)
+        self._anywhere = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for outline, is_cued in sorted(self.seen):
+            if not is_cued:
+                self._anywhere.add_word(outline)
+        self._anywhere.make_automaton()
+
+    def candidates(self, tokens: Tokens) -> list[tuple[int, int]]:
+        """The end and start of each candidate, in order. Some outlines count only after a cue."""
+        matches = self._anywhere.iter(tokens.coded) if len(self._anywhere) else ()
+        found = {(last // 3 + 1, (last - length) // 3) for last, length in matches}
+        for start in tokens.cued:
+            for end in range(start + 1, min(start + MAX_TOKENS, len(tokens)) + 1):
+                if (tokens.outline(start, end), True) in self.seen:
+                    found.add((end, start))
+        return sorted(found)
+
+
+class _Codes(dict[str, str]):
+    """The three characters of each token, remembered for a bounded number of short ones."""
+
+    def __missing__(self, piece: str) -> str:
+        token = piece.lstrip()
+        if not token[0].isalnum():
+            kind = token
+        elif not token.isalpha() and any(map(str.isdigit, token)):
+            kind = "9"
+        else:
+            kind = "a" if token[0].islower() else "A" if token[0].isupper() else "x"
+        is_cue = WORD_CLASSES.get(token.lower(), "").startswith(("cue:", "honorific"))
+        space = "\n" if "\n" in piece else " " if len(piece) > len(token) else "\t"
+        code = f"{_CUE if is_cue else _NO_CUE}{space}{kind}"
+        if len(self) == MAX_CACHED_TOKENS:
+            self.clear()
+        if len(piece) <= 32:
+            self[piece] = code
+        return code
+
+
+_CODES = _Codes()
+
+
+class _Traits:
     """The traits of some tokens as arrays of hashes, from which any segment's features follow."""
 
     def __init__(self, text: str, bounds: np.ndarray):
         traits = [_traits(text[at:end], text[at - 1 : at]) for at, end in bounds.tolist()]
         columns = np.array(traits, np.uint64).T
-        flags = columns[:4].astype(bool)
-        self.is_word, self.can_start, self.is_capitalised, self.starts_line = flags
-        self._digits, self._spaced, self._coarse, self._fine, self._cue = columns[4:]
+        self._digits, self._spaced, self._coarse, self._fine, self._cue = columns
 
-    def features(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def features(self, starts: np.ndarray, ends: np.ndarray, checks: np.ndarray) -> np.ndarray:
+        """`checks` tells which pattern, if any, matches exactly a segment and passes its check."""
         spaced = np.concatenate([self._spaced, np.ones(2, np.uint64)])
         coarse = np.concatenate([self._coarse, np.full(2, _hash("a"), np.uint64)])
         before, after = coarse[starts - 1] + spaced[starts], coarse[ends] + spaced[ends]
@@ -116,6 +144,9 @@ class _Tokens:
             (rough,),
             (exact,),
             (digits,),
+            (checks,),
+            (checks, rough),
+            (cue, before),
             (cue,),
             (cue, rough),
             (cue, exact),
@@ -154,7 +185,7 @@ def _running(values: np.ndarray) -> np.ndarray:
 
 
 def _traits(token: str, previous: str) -> tuple[int, ...]:
-    is_word, word_class = token.isalnum(), WORD_CLASSES.get(token.lower(), "")
+    is_word, word_class = token[0].isalnum(), WORD_CLASSES.get(token.lower(), "")
     is_cue = word_class.startswith("cue:")
     digits = 0 if token.isalpha() else sum(map(str.isdigit, token))
     coarse = fine = token
@@ -166,7 +197,4 @@ def _traits(token: str, previous: str) -> tuple[int, ...]:
         else:
             coarse = fine = case if is_cue else case + word_class
             fine = token if token in ("at", "dot") else fine
-    return (
-        *(is_word, is_word or token in "(+", token.istitle(), previous == "\n"),
-        *(digits, not previous.strip(), _hash(coarse), _hash(fine), is_cue and _hash(word_class)),
-    )
+    return digits, not previous.strip(), _hash(coarse), _hash(fine), is_cue and _hash(word_class)

@@ -9,78 +9,88 @@ labels. Dynamic programming finds the best one, choosing boundaries and kinds to
 import random
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from railspark.llm.pii.lexicon import CUES
 from railspark.llm.pii.patterns import Span
-from railspark.llm.pii.segments import FEATURE_BITS, MAX_TOKENS, Segments, Stretch, stretches
+from railspark.llm.pii.segments import FEATURE_BITS, MAX_TOKENS, Outlines, Segments, Tokens
 
 KINDS = list(CUES)
 PLAIN = len(KINDS)
 LABELS = PLAIN + 1
-TOKENS_AT_ONCE = 1024
+TOKENS_AT_ONCE = 64
 
 Example = tuple[str, Sequence[Span]]
+# The kind of each entity, by its end and start in tokens.
+Entities = dict[tuple[int, int], int]
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """`weights[feature, kind]`, and `transitions[earlier label, later label]`."""
+    """`weights[feature, kind]`, `transitions[earlier label, later label]` and the `outlines`."""
 
     weights: np.ndarray
     transitions: np.ndarray
+    outlines: Outlines
 
     def tag(self, text: str) -> list[Span]:
-        """The entities of the text's best segmentation, in order."""
+        """The entities of the whole text's best segmentation, in order."""
+        tokens = Tokens(text)
         return [
-            Span(KINDS[kind], int(stretch.bounds[start, 0]), int(stretch.bounds[end - 1, 1]))
-            for stretch in stretches(text)
-            for start, end, kind in self.decode(stretch)
+            Span(KINDS[kind], int(tokens.bounds[start, 0]), int(tokens.bounds[end - 1, 1]))
+            for start, end, kind in self.decode(tokens)
         ]
 
     def scores(self, segments: Segments) -> np.ndarray:
         return self.weights[segments.features].sum(axis=1)
 
-    def decode(self, stretch: Stretch) -> list[tuple[int, int, int]]:
-        """Viterbi over segments: the first token, end and kind of each entity of the best path."""
-        ending_at: dict[int, list[tuple[int, int, float]]] = {}
-        for start, end, kind, score in self._contenders(stretch):
+    def decode(self, tokens: Tokens) -> list[tuple[int, int, int]]:
+        """Viterbi over segments: the first token, end and kind of each entity of the best path.
+
+        One plain token after another weighs nothing, so a run of them is taken in one step.
+        """
+        ending_at: dict[int, list[tuple[int, int, float]]] = {0: [], len(tokens) + 1: []}
+        for start, end, kind, score in self._contenders(tokens):
+            ending_at.setdefault(start, [])
             ending_at.setdefault(end, []).append((start, kind, score))
-        if not ending_at:
-            return []
         transitions = self.transitions.tolist()
         # By number of tokens and last label: the best score, and its entities as a linked list.
         best: dict[int, dict[int, tuple[float, tuple]]] = {0: {PLAIN: (0.0, ())}}
-        for end in range(1, len(stretch) + 2):
+        for previous, end in pairwise(sorted(ending_at)):
             here = best[end] = {}
-            for start, label, score in [(end - 1, PLAIN, 0.0), *ending_at.get(end, ())]:
+            for start, label, score in [(previous, PLAIN, 0.0), *ending_at[end]]:
                 for earlier, (total, path) in best[start].items():
                     total += transitions[earlier][label] + score
                     if label not in here or total > here[label][0]:
                         here[label] = total, path if label == PLAIN else (path, (start, end, label))
-            best.pop(end - MAX_TOKENS, None)
         entities, (_, path) = [], here[PLAIN]
         while path:
             path, entity = path
             entities.append(entity)
         return entities[::-1]
 
-    def _contenders(self, stretch: Stretch) -> Iterator[tuple[int, int, int, float]]:
+    def _contenders(self, tokens: Tokens) -> Iterator[tuple[int, int, int, float]]:
         """The scored segments, without those that plain tokens beat next to any neighbours."""
-        entering = (self.transitions[:, :PLAIN] - self.transitions[:, PLAIN:]).max(axis=0)
-        leaving = (self.transitions[:PLAIN] - self.transitions[PLAIN:]).max(axis=1)
-        for first in range(0, len(stretch), TOKENS_AT_ONCE):
-            segments = stretch.segments(first, first + TOKENS_AT_ONCE)
+        candidates = self.outlines.candidates(tokens)
+        for _, near in groupby(candidates, lambda candidate: candidate[0] // TOKENS_AT_ONCE):
+            segments = tokens.segments(list(near))
             scores = self.scores(segments)
-            rows, kinds = np.nonzero(scores + entering + leaving > 0)
+            rows, kinds = np.nonzero(scores + self._best_neighbours > 0)
             columns = segments.starts[rows], segments.ends[rows], kinds, scores[rows, kinds]
             yield from zip(*(column.tolist() for column in columns))
 
+    @cached_property
+    def _best_neighbours(self) -> np.ndarray:
+        entering = (self.transitions[:, :PLAIN] - self.transitions[:, PLAIN:]).max(axis=0)
+        return entering + (self.transitions[:PLAIN] - self.transitions[PLAIN:]).max(axis=1)
+
 
 class _Lesson(NamedTuple):
-    """One stretch to learn from: its candidates, and the counts of its true segmentation."""
+    """One text to learn from: its candidates, and the counts of its true segmentation."""
 
     tokens: int
     segments: Segments
@@ -92,11 +102,21 @@ def train(examples: Iterable[Example], epochs: int = 2, rate: float = 0.5, seed:
     """Maximise the likelihood of the examples' segmentations with AdaGrad.
 
     The weight of one plain token after another stays zero, so that the amount of plain text around
-    an entity has no say. Spans that are no candidates, or overlap an earlier one, are passed over.
+    an entity has no say. Spans that cut a token, are too long or overlap another are passed over.
     """
-    lessons = [_lesson(stretch, spans) for text, spans in examples for stretch in stretches(text)]
+    texts = [(tokens := Tokens(text), _entities(tokens, spans)) for text, spans in examples]
+    outlines = Outlines(
+        (tokens.outline(start, end), start in tokens.cued)
+        for tokens, truth in texts
+        for end, start in truth
+    )
+    lessons = [
+        _lesson(tokens, truth, candidates)
+        for tokens, truth in texts
+        if (candidates := outlines.candidates(tokens))
+    ]
     weights, transitions = np.zeros((1 << FEATURE_BITS, PLAIN)), np.zeros((LABELS, LABELS))
-    tagger = Tagger(weights, transitions)
+    tagger = Tagger(weights, transitions, outlines)
     weight_energy, transition_energy = np.full_like(weights, 0.1), np.full_like(transitions, 10.0)
     draw = random.Random(seed)
     for _ in range(epochs):
@@ -115,7 +135,7 @@ def train(examples: Iterable[Example], epochs: int = 2, rate: float = 0.5, seed:
             gradient[PLAIN, PLAIN] = 0
             transition_energy += gradient**2
             transitions += rate * gradient / np.sqrt(transition_energy)
-    return Tagger(weights.astype(np.float32), transitions)
+    return Tagger(weights.astype(np.float32), transitions, outlines)
 
 
 def expected_counts(
@@ -145,18 +165,28 @@ def expected_counts(
     return entities, np.exp(ended[:, :, None] + transitions + rest[:, None] - total).sum(axis=0)
 
 
-def _lesson(stretch: Stretch, spans: Sequence[Span]) -> _Lesson:
-    segments = stretch.segments(0, len(stretch))
-    first_chars = stretch.bounds[segments.starts, 0]
-    last_chars = stretch.bounds[segments.ends - 1, 1]
-    entities, transitions = np.zeros((len(first_chars), PLAIN)), np.zeros((LABELS, LABELS))
-    labels, position = [PLAIN], 0
+def _entities(tokens: Tokens, spans: Sequence[Span]) -> Entities:
+    firsts, lasts = ({at: n for n, at in enumerate(column.tolist())} for column in tokens.bounds.T)
+    entities, position = {}, 0
     for kind, start, end in sorted(spans, key=lambda span: span[1:]):
-        for row in np.flatnonzero((first_chars == start) & (last_chars == end)):
-            if segments.starts[row] >= position:
-                entities[row, KINDS.index(kind)] = 1
-                labels += [PLAIN] * (segments.starts[row] - position) + [KINDS.index(kind)]
-                position = segments.ends[row]
-    labels += [PLAIN] * (len(stretch) - position + 1)
+        first, last = firsts.get(start, -1), lasts.get(end, -1)
+        if position <= first <= last < first + MAX_TOKENS:
+            position = last + 1
+            entities[position, first] = KINDS.index(kind)
+    return entities
+
+
+def _lesson(tokens: Tokens, truth: Entities, candidates: list[tuple[int, int]]) -> _Lesson:
+    """The plain tokens before the first candidate and after the last are left out."""
+    starts, ends, features = tokens.segments(candidates)
+    entities, transitions = np.zeros((len(candidates), PLAIN)), np.zeros((LABELS, LABELS))
+    first = position = starts.min()
+    labels = [PLAIN]
+    for (end, start), kind in truth.items():
+        entities[candidates.index((end, start)), kind] = 1
+        labels += [PLAIN] * (start - position) + [kind]
+        position = end
+    labels += [PLAIN] * (ends.max() - position + 1)
     np.add.at(transitions, (labels[:-1], labels[1:]), 1)
-    return _Lesson(len(stretch), segments, entities, transitions)
+    segments = Segments(starts - first, ends - first, features)
+    return _Lesson(ends.max() - first, segments, entities, transitions)

@@ -20,7 +20,7 @@ from railspark.llm import (
     vector_codes,
     whitening,
 )
-from railspark.llm.pii.detection import find_personal_data
+from railspark.llm.pii.detection import adapt_tagger, find_personal_data
 from railspark.plans.checkpoints import new_folder, pin
 from railspark.plans.joins import look_up
 from railspark.sources.snapshot import table_path
@@ -84,7 +84,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         matches = F.filter("base_spans", lambda span: span["kind"] == kind)
         return F.size(matches).cast("long").alias(f"n_{kind}")
 
-    return find_personal_data(read_documents(spark, folder)).select(
+    docs = read_documents(spark, folder)
+    return find_personal_data(docs, adapt_tagger(docs)).select(
         "doc_id",
         *map(counted, ["email", "ip", "card", "phone"]),
         F.sha2(listed("base_spans"), 256).alias("base_sha256"),

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,8 +13,9 @@ from railspark.llm import queries
 from railspark.llm.pii import detection, semi_crf
 from railspark.llm.pii.examples import made_up_examples
 from railspark.llm.pii.patterns import match_patterns
-from railspark.llm.pii.segments import FEATURE_BITS, stretches
+from railspark.llm.pii.segments import FEATURE_BITS, MAX_TOKENS, Outlines, Tokens
 from railspark.llm.pii.semi_crf import LABELS, PLAIN, Tagger
+from tests.llm.annotated import annotated_sentences
 from tests.llm.support import documents, odd_rows, prose
 from tests.support.tables import by, load, rows_of
 
@@ -66,15 +68,17 @@ def test_long_runs_take_linear_time(unit):
 def test_dynamic_programming_agrees_with_listing_every_segmentation(seed):
     draw = np.random.default_rng(seed)
     weights = draw.normal(-0.05, 0.3, (1 << FEATURE_BITS, PLAIN))
-    tagger = Tagger(weights, draw.normal(0, 1, (LABELS, LABELS)))
+    tokens = Tokens("on 12 Elm-4")
+    every = [(end, start) for end in range(len(tokens) + 1) for start in range(end)]
+    outlines = Outlines((tokens.outline(start, end), False) for end, start in every[seed % 2 :: 2])
+    tagger = Tagger(weights, draw.normal(0, 1, (LABELS, LABELS)), outlines)
     tagger.transitions[PLAIN, PLAIN] = 0
-    (stretch,) = stretches("on 12 Elm-4")
-    segments = stretch.segments(0, len(stretch))
+    segments = tokens.segments(outlines.candidates(tokens))
     scores = tagger.scores(segments)
 
     def paths(position, label):
         """Every way on from a position: its score, and its entities as a candidate and a kind."""
-        if position > len(stretch):
+        if position > len(tokens):
             yield 0.0, ()
             return
         for total, rest in paths(position + 1, PLAIN):
@@ -87,13 +91,42 @@ def test_dynamic_programming_agrees_with_listing_every_segmentation(seed):
 
     listed = list(paths(0, PLAIN))
     best = [(segments.starts[row], segments.ends[row], kind) for row, kind in max(listed)[1]]
-    assert tagger.decode(stretch) == best
+    assert tagger.decode(tokens) == best
 
     marginals, whole = np.zeros_like(scores), np.logaddexp.reduce([total for total, _ in listed])
     for total, entities in listed:
         for entity in entities:
             marginals[entity] += np.exp(total - whole)
-    assert semi_crf.expected_counts(tagger, len(stretch), segments)[0] == pytest.approx(marginals)
+    assert semi_crf.expected_counts(tagger, len(tokens), segments)[0] == pytest.approx(marginals)
+
+
+def test_decoding_equals_trying_every_segment_at_every_token():
+    tagger = detection.default_tagger()
+    text = f" {prose(1, 60)} ".join(text for text, _ in made_up_examples(25, seed=7))
+    tokens, best = Tokens(text), [{PLAIN: (0.0, [])}]
+    for end in range(1, len(tokens) + 2):
+        steps = [(end - 1, PLAIN, 0.0)]
+        for start in range(max(0, end - MAX_TOKENS), end if end <= len(tokens) else 0):
+            outline = tokens.outline(start, end)
+            if tagger.outlines.seen & {(outline, False), (outline, start in tokens.cued)}:
+                (scores,) = tagger.scores(tokens.segments([(end, start)])).tolist()
+                steps += [(start, kind, score) for kind, score in enumerate(scores)]
+        best.append({})
+        for start, label, score in steps:
+            for earlier, (total, path) in best[start].items():
+                total += tagger.transitions[earlier, label] + score
+                way = total, path + [(start, end, label)] * (label != PLAIN)
+                best[end][label] = max(best[end].get(label, way), way)
+    assert tagger.decode(tokens) == best[-1][PLAIN][1] != []
+
+
+def test_precision_and_recall_on_sentences_that_no_generator_wrote(spark, corpus):
+    tagger, counts = detection.adapt_tagger(queries.read_documents(spark, corpus)), Counter()
+    for text, truth in annotated_sentences():
+        found = set(detection.merge_spans(match_patterns(text), tagger.tag(text)))
+        counts.update(right=len(found & truth), found=len(found), true=len(truth))
+    assert counts["right"] / counts["found"] > 0.8, counts
+    assert counts["right"] / counts["true"] > 0.6, counts
 
 
 def test_the_default_tagger_on_held_out_sentences():
@@ -109,6 +142,8 @@ def test_the_default_tagger_on_held_out_sentences():
         ("So Maria Kowalska was born on 3 May 1984.", "So <name> was born on <birthdate>."),
         ("Use password=7602ad27cf5550de1c for now.", "Use password=<secret> for now."),
         ("My phone is 4155550132 these days.", "My phone is <phone> these days."),
+        ("Ask Dr. Łukasz Żółkiewski, or Name: Иван Петров.", "Ask Dr. <name>, or Name: <name>."),
+        ("Patient: 佐藤花子 has password=correcthorse", "Patient: <name> has password=<secret>"),
         ("The invoice 4155550132 for version 2.4.1 came from New York on 12/03/2021.", None),
     ],
 )
