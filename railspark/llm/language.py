@@ -92,7 +92,12 @@ def identify_languages(
 def drop_unidentified(
     docs: DataFrame, dictionaries: Dictionaries, min_margin: float = MIN_MARGIN
 ) -> DataFrame:
-    """The rows that `identify_languages` does not reject, unchanged and without a shuffle."""
+    """The rows that `identify_languages` does not reject, unchanged and without a shuffle.
+
+    Without any dictionary nothing can be told about a language, and all texts with a letter stay.
+    """
+    if not dictionaries:
+        return docs.where(text_or_empty().rlike(r"\p{L}"))
     verdict = _verdict(docs.sparkSession, dictionaries, min_margin)
     judged = docs.select(whole_row(docs).alias("row"), verdict.alias("verdict"))
     return judged.where(~F.col("verdict.rejected")).select("row.*")

@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railspark.llm.text import doc_id, text_or_empty
+from railspark.llm.text import doc_id, text_hash, text_or_empty
 from railspark.llm.tokens import share_encoder
 from railspark.llm.workers import Batches, batch_builder, map_batches
 from railspark.plans.checkpoints import pin
+from railspark.plans.joins import shuffled
 from railspark.plans.numbering import number_rows
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
+PIECE_SCHEMA = """
+    doc_id long, text_hash long, piece int, start long, length long, ids_crc32 long, ids binary"""
 
 
 class Run(NamedTuple):
@@ -51,25 +53,39 @@ def pack_documents(
 
     A document is its ids and `end_id`, so a null or empty text is one id. Only a document longer
     than `capacity` is cut: into full pieces, after a first piece that holds the remainder. Rows
-    that are repeated, or have a null id, are each packed. With `keep_ids`, the column `ids` holds
-    the piece as little-endian unsigned 32-bit numbers, for `build_sequences`.
+    that are repeated, or have a null id, are each packed. Equally long pieces are placed in the
+    order of their ids.
+
+    With `keep_ids`, the column `ids` holds the piece as little-endian unsigned 32-bit numbers, for
+    `build_sequences`. The texts are then encoded twice: that is cheaper than storing and sorting
+    all ids while their places are worked out.
     """
     encoder, as_batch = share_encoder(docs.sparkSession, tokenizer), batch_builder(PIECE_SCHEMA)
-
-    def cut(key: int | None, ids: np.ndarray) -> Iterator[tuple]:
-        ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
-        for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-            content = ids[start:end].tobytes()
-            yield key, piece, start, end - start, zlib.crc32(content), content if keep_ids else None
-
-    def encode(batches: Batches) -> Batches:
-        for batch in batches:
-            ids, ends = encoder().encode(batch["text"], end_id)
-            documents = zip(batch["doc_id"].to_pylist(), np.split(ids, ends[:-1]), strict=True)
-            yield as_batch([piece for document in documents for piece in cut(*document)])
-
-    pieces = map_batches(docs.select(doc_id(), text_or_empty().alias("text")), encode, PIECE_SCHEMA)
-    return place_pieces(pin(pieces if keep_ids else pieces.drop("ids")), capacity)
+    texts = docs.select(doc_id(), text_hash(), text_or_empty().alias("text"))
+
+    def pieces(with_ids: bool) -> DataFrame:
+        def cut(key: int | None, tie: int, ids: np.ndarray) -> Iterator[tuple]:
+            ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
+            for piece, (start, end) in enumerate(zip([0, *ends], ends)):
+                content = ids[start:end].tobytes()
+                place = key, tie, piece, start, end - start
+                yield *place, zlib.crc32(content), content if with_ids else None
+
+        def encode(batches: Batches) -> Batches:
+            for batch in batches:
+                ids, ends = encoder().encode(batch["text"], end_id)
+                keys = (batch[name].to_pylist() for name in ("doc_id", "text_hash"))
+                documents = zip(*keys, np.split(ids, ends[:-1]), strict=True)
+                yield as_batch([piece for document in documents for piece in cut(*document)])
+
+        return map_batches(texts, encode, PIECE_SCHEMA)
+
+    placed = place_pieces(pin(pieces(with_ids=False).drop("ids")), capacity)
+    if keep_ids:
+        key = F.struct("doc_id", "text_hash", "piece").alias("key")
+        contents = pieces(with_ids=True).select(key, "ids").dropDuplicates(["key"])
+        placed = placed.withColumn("key", key).join(shuffled(contents), "key")
+    return placed.drop("key", "text_hash")
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

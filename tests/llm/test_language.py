@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from railspark.llm import language, queries
@@ -73,3 +74,15 @@ def test_the_model_is_bounded(spark):
     assert [len(content.split()) for content in small.values()] == [20, 20, 20]
     with pytest.raises(ValueError, match="more than 2 languages"):
         language.learn_dictionaries(docs, max_languages=2)
+
+
+def test_the_verdict_is_that_of_plainly_compressing_with_each_dictionary(spark, dictionaries):
+    def size(text, lang):
+        content = zstandard.ZstdCompressionDict(dictionaries[lang], zstandard.DICT_TYPE_RAWCONTENT)
+        return len(zstandard.ZstdCompressor(dict_data=content).compress(text.encode()))
+
+    rows = [(n, prose(500 + n, 10 + n, lang)) for n, lang in enumerate(list(SYLLABLES) * 10)]
+    found = language.identify_languages(documents(spark, rows), dictionaries)
+    expected = {n: min(dictionaries, key=lambda lang: size(text, lang)) for n, text in rows}
+    assert dict(found.select("doc_id", "lang_pred").collect()) == expected
+    assert language.identify_languages(documents(spark, []), dictionaries).collect() == []

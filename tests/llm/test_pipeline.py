@@ -1,10 +1,14 @@
 """The stages of the corpus pipeline, one after another."""
 
 from collections import Counter
+from itertools import chain
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from railspark.llm.tokens import default_tokenizer
 from railspark.plans.checkpoints import pin
 from tests.llm.support import documents, odd_rows, prose
 from tests.llm.test_packing import assert_packed
@@ -38,7 +42,23 @@ def test_every_stages_decisions_take_effect(spark, tmp_path, encode):
     assert mixed.total() > dissimilar.total()
     pieces = rows_of(results[-1])
     assert_packed(pieces, [(row.doc_id, row.text) for row in results[-2].collect()], encode, 1024)
-    assert_same_rows(corpus_pipeline.run(spark, folder), pieces)
+    assert_same_rows(corpus_pipeline.run(spark, folder, f"{folder}/sequences"), pieces)
+
+    decode, written = Tokenizer.from_file(default_tokenizer()).decode, {}
+    for row in rows_of(spark.read.parquet(f"{folder}/sequences")):
+        written[row["sequence_id"]] = np.frombuffer(row["ids"], "<u4").tolist()
+    assert sum(map(len, written.values())) == sum(piece["length"] for piece in pieces)
+    for document in results[-2].where("doc_id < 1010").collect():
+        own = {p["piece"]: p for p in pieces if p["doc_id"] == document.doc_id}
+        in_order = map(own.get, sorted(own))
+        parts = (written[p["sequence_id"]][p["offset"] :][: p["length"]] for p in in_order)
+        assert decode(list(chain(*parts))[:-1]) == document.text
+
+
+def test_a_corpus_without_labels_keeps_its_texts(spark, tmp_path):
+    rows = [*((n, prose(n, 100)) for n in range(20)), (20, "Один"), (21, "123 !"), (22, None)]
+    kept = corpus_pipeline.identify_language(spark, documents(spark, rows), str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(21))
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None)] * 2], ids=["empty", "all null"])
