@@ -3,11 +3,16 @@
 Each stage takes the session, what the stage before it kept, and the folder of tables. Its result is
 written as Parquet and read back, so a lost executor costs at most part of one stage. All stages but
 the last return the columns that they were given, extra ones included, and an empty table passes
-through all of them.
+through all of them. Every stage reads whole texts, however long.
+
+    spark-submit corpus_pipeline.py <folder of tables> <new folder for the sequences>
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from railspark import build_session
 from railspark.llm import exact_dedup, language, mixing, packing, queries, simhash
 from railspark.plans.checkpoints import temporary_pins
 
@@ -15,7 +20,8 @@ from railspark.plans.checkpoints import temporary_pins
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, and drop the texts that are clearly in none.
 
-    Null texts and texts without letters go. A null `lang` teaches nothing but drops nothing.
+    Null texts and texts without letters go, and so do those whose best language wins too narrowly.
+    A row's own `lang` has no say in its fate. If no row has one, all texts with a letter stay.
     """
     return language.drop_unidentified(docs, language.learn_dictionaries(docs))
 
@@ -39,10 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, repeated ones each time, and give each piece its place in a sequence."""
-    return packing.pack_documents(
-        docs, queries.SEQUENCE_TOKENS, queries.SEQUENCE_END_ID, keep_ids=False
-    )
+    """Encode every row, repeated ones each time, and place each piece's ids in a sequence."""
+    return packing.pack_documents(docs, queries.SEQUENCE_TOKENS, queries.SEQUENCE_END_ID)
 
 
 STAGES = [
@@ -54,10 +58,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, and return the packed pieces."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`, and return the packed pieces with their ids.
+
+    Those last as long as the application. To keep the result, name a new folder as `output`: it
+    gets one Parquet row for each training sequence, as `packing.build_sequences` describes them.
+    """
     docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
         with temporary_pins(spark) as keep:
             docs = keep(stage(spark, docs, sf_dir))
+    if output:
+        packing.build_sequences(docs).write.parquet(output)
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session(), *sys.argv[1:])
