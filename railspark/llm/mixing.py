@@ -39,7 +39,8 @@ def plan_mix(
     `source_targets`. Duels keep a source's words constant, and its last undecided document is
     rounded to the nearer side, so it misses its target by at most half a document. Rows without
     words are never taken. Null is a source of its own. Repeated rows are drawn separately. The
-    result depends on the rows and the `seed`, never on their order or partitioning.
+    result depends on the rows and the `seed`, never on their order or partitioning. A text is taken
+    whole or not at all, however long it is.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")

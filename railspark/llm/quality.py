@@ -70,7 +70,8 @@ def judge_by_host(
 
     A host is blocked if its shrunk pass rate is under `min_relative_pass_rate` times that of a
     typical host. A row is kept if it fails no rule and its host is not blocked. A null text has no
-    words and fails. Rows with a null host form one host. Repeated rows each count.
+    words and fails. Rows with a null host form one host. Repeated rows each count, and a text of
+    any length is measured whole.
     """
     host = F.col(host) if isinstance(host, str) else host
     rows = docs.select(doc_id(), host.cast("string").alias("host"), text_or_empty().alias("text"))

@@ -74,7 +74,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     `component_id` is the smallest id reachable over links of at most `max_distance` bits, and the
     document with that id is `kept`. Null and blank texts have the fingerprint zero and link like
     any other. A null id leads a component only if that has no other. Repeated rows get equal
-    results; of different texts under a component's smallest id, one is kept.
+    results; of different texts under a component's smallest id, one is kept. All shingles of a text
+    count, however long it is.
     """
     rows = pin(
         map_rows(

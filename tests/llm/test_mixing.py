@@ -6,7 +6,9 @@ from itertools import cycle
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from railspark.functions.draws import Draws
 from railspark.llm import mixing, queries
 from tests.llm.support import documents, odd_rows, words_of
 from tests.support.tables import assert_same_rows, load, rows_of
@@ -73,3 +75,25 @@ def test_the_mix_repeats_whole_rows_by_named_weights(spark):
     mixed = mixing.mix_sources(docs, {"twice": 2, None: 1})
     assert mixed.dtypes == docs.dtypes
     assert Counter(row[:4] for row in mixed.collect()) == {rows[0]: 4, rows[2]: 1}
+
+
+def test_the_tree_rounds_as_one_duel_at_a_time_does(spark):
+    sizes = [1 + number * 7 % 23 for number in range(16)]
+    masses = [size * 3 / 8 for size in sizes]
+    rows = [("a", place, size, masses[place]) for place, size in enumerate(sizes)]
+    for span in (4, 16):
+        draw = Draws(5, F.col("id")).between(f"duel {span}", 0, mixing.DRAW_STEPS - 1)
+        draws = [value / mixing.DRAW_STEPS for (value,) in spark.range(16).select(draw).collect()]
+        for first in range(0, 16, span):
+            undecided = [n for n in range(first, first + span) if 0 < masses[n] < sizes[n]]
+            holder, *rivals = sorted(undecided, key=lambda n: (sizes[n], n), reverse=True)
+            for rival in rivals:
+                gain = min(sizes[holder] - masses[holder], masses[rival])
+                loss = min(sizes[rival] - masses[rival], masses[holder])
+                holds = draws[rival] * (gain + loss) < loss
+                winner, loser, moved = (holder, rival, gain) if holds else (rival, holder, loss)
+                masses[winner], masses[loser] = masses[winner] + moved, masses[loser] - moved
+                holder = loser if masses[winner] == sizes[winner] else winner
+    fractions = spark.createDataFrame(rows, "source string, place long, size long, mass double")
+    raised = sorted(row.place for row in mixing._round_pivotally(fractions, 16, 5, 4).collect())
+    assert raised == [place for place, size in enumerate(sizes) if 2 * masses[place] >= size]

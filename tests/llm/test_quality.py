@@ -75,3 +75,22 @@ def test_the_query_agrees_with_the_quality_labels(spark, corpus):
         assert counted(row["doc_id"], row["text"]).items() <= found[row["doc_id"]].items()
     labels = [row for row in load(corpus, "labels") if not found[row["doc_id"]]["base_failed"]]
     assert np.mean([found[row["doc_id"]]["kept"] == row["quality"] for row in labels]) > 0.9
+
+
+def test_shrunk_rates_and_verdicts_worked_out_by_hand(spark):
+    tallies = {"a": (20, 1), "b": (10, 2), "c": (30, 27), "d": (2, 1), "e": (3, 0)}
+    rows = [
+        (size + 100 * n, prose(n, 5 if n < failures else 60), None, host)
+        for host, (size, failures) in tallies.items()
+        for n in range(size)
+    ]
+    sizes, failures = np.array(list(tallies.values())).T
+    mean, chance = np.mean(failures / sizes), np.mean(1 / sizes)
+    strength = (1 - chance) / (np.var(failures / sizes) / (mean - mean**2) - chance) - 1
+    rates = dict(zip(tallies, (failures + mean * strength) / (sizes + strength)))
+    expected = [
+        {"doc_id": key, "host_failure_rate": rates[host]}
+        | {"kept": len(text.split()) >= 50 and 1 - rates[host] >= (1 - mean) / 2}
+        for key, text, _, host in rows
+    ]
+    assert_same_rows(quality.judge_by_host(documents(spark, rows)).select(*expected[0]), expected)
