@@ -165,15 +165,12 @@ def _fillings(texts: DataFrame, table: DataFrame, common: Broadcast, model: Mode
             places = documents.take(rows).append_column("position", pa.array(gaps - bounds[rows]))
             yield places.append_column("chunk", chunks.take(gaps).dictionary_decode())
 
+    gaps = map_batches(texts, list_gaps, "text_hash long, doc_id long, position long, chunk binary")
+    # Storing the join frees its shuffles. It scatters each document's gaps over all its tasks, so
+    # there is nothing to combine before they are shuffled back.
+    found = pin(gaps.join(shuffled(table), "chunk").select(*_DOCUMENT, "position", "ids"))
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    return (
-        map_batches(texts, list_gaps, "text_hash long, doc_id long, position long, chunk binary")
-        .join(shuffled(table), "chunk")
-        # The join has scattered each document's gaps, so no task could combine any beforehand.
-        .repartition(*_DOCUMENT)
-        .groupBy(*_DOCUMENT)
-        .agg(in_order.alias("fillings"))
-    )
+    return found.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(in_order.alias("fillings"))
 
 
 def _outlined(
