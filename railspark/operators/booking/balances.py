@@ -1,6 +1,6 @@
 """Debiting accounts in order, where a debit that the balance cannot cover is skipped."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,10 @@ from railspark.plans.checkpoints import pin_and_measure
 from railspark.plans.groups import Groups, Pass, earlier_min, earlier_sum
 from railspark.sources.snapshot import Snapshot
 
+# After a refusal, fewer debits can still be paid than the dearest price is times the cheapest. A
+# fold lists them, so it is used only up to this ratio.
+MAX_FOLDED_PRICE_RATIO = 200
+
 
 def with_opening_balance(debits: DataFrame, shop: Snapshot) -> DataFrame:
     """Add the payer's stored balance as `opening_balance`."""
@@ -43,15 +47,21 @@ def with_balance_before(
         raise ValueError("a debit that is due must have a positive price")
     debits = debits.withColumn("balance_before", F.col("opening_balance"))
 
-    def in_stretches(hot: DataFrame) -> DataFrame:
+    def in_stretches(rows: DataFrame, accumulate: Callable[..., DataFrame]) -> DataFrame:
         passes = _stretches(order, due, cheapest, dearest)
-        return accounts.accumulate_in_blocks(hot, order, *passes).select(debits.columns)
-
-    return accounts.apply(debits, lambda part: _folded(part, order, due), in_stretches)
+        return accumulate(rows, order, *passes).select(debits.columns)
+
+    if dearest is not None and dearest > MAX_FOLDED_PRICE_RATIO * cheapest:
+        return in_stretches(debits, accounts.accumulate)
+    return accounts.apply(
+        debits,
+        ordinary=lambda part: _folded(part, order, due),
+        hot=lambda part: in_stretches(part, accounts.accumulate_in_blocks),
+    )
 
 
 def _folded(debits: DataFrame, order: Sequence[str], due: Column) -> DataFrame:
-    """The fold notes only the first refusal and the few debits paid after it, so it is linear."""
+    """The fold notes only the first refusal and the few debits that are paid after it."""
 
     def state(left: Column, refused: Column, paid_later: Column) -> Column:
         fields = {"left": left.cast(BALANCE), "refused": refused, "paid_later": paid_later}

@@ -25,7 +25,7 @@ from railspark.operators.narrowing import around_purchases
 from railspark.operators.rules.tickets import route_rules, with_route_facts
 from railspark.operators.stops import SEGMENT, boarding_time
 from railspark.plans.checkpoints import pin_and_measure
-from railspark.plans.groups import Groups, Pass, earlier_max, earlier_min
+from railspark.plans.groups import Groups, Pass, earlier_count, earlier_max, earlier_min
 from railspark.plans.timeline import SECOND, Timeline
 from railspark.sources.logs import BUY
 from railspark.sources.snapshot import Snapshot
@@ -128,13 +128,16 @@ def settle(
     def charge(rows: DataFrame, accounts: Groups) -> tuple[DataFrame, int | None]:
         """Store the rows with their balances. Returns the corrected ones and their first reach."""
         affordable = is_true(F.col("price") <= F.col("balance_before"))
-        charged = with_balance_before(rows, accounts, order, due, **prices).withColumns(
-            {"corrected": due & (affordable != F.col("affordable")), "affordable": affordable}
-        )
+        corrected = due & (affordable != F.col("affordable")) & (F.col("followers") > 0)
+        charged = with_balance_before(rows, accounts, order, due, **prices)
+        charged = charged.withColumns({"corrected": corrected, "affordable": affordable})
         earliest = F.min(F.when(F.col("corrected"), F.col("reach_from")))
         charged, found = state.add(charged, since=earliest)
         return charged.where(F.col("corrected") & (second >= found["since"])), found["since"]
 
+    # A wrong guess matters only if another attempt within its reach is still to come.
+    last_first = [F.desc(column) for column in order]
+    guesses = reaches.accumulate(guesses, last_first, Pass(followers=earlier_count()))
     corrected, since = charge(offer(guesses, reaches), accounts)
     while since is not None:
         starts = corrected.groupBy("reach").agg(F.min("reach_from").alias("start"))
