@@ -66,13 +66,17 @@ def best_items(
 
 def _clustered(items: DataFrame, count: int, seed: int) -> tuple[DataFrame, np.ndarray]:
     """Each `item` with its `features` and `cluster`, and the centres."""
+    item = F.col("id").cast("bigint").alias("item")
+    examples = items.select("features").distinct().take(2)
+    if len(examples) < 2:
+        members = pin(items.select(item, "features", F.lit(0).alias("cluster")))
+        return members, np.array([examples[0].features], np.float32)
     items = items.withColumn("vector", array_to_vector(F.col("features")))
     # A fixed layout makes the seeded draws, and so the clusters, the same on every run.
     laid_out = items.repartition(ceil(count / ITEMS_PER_TASK), "id").sortWithinPartitions("id")
-    clusters = min(max(ceil(sqrt(count)), 2), MAX_CLUSTERS)
+    clusters = min(ceil(sqrt(count)), MAX_CLUSTERS)
     k_means = KMeans(k=clusters, seed=seed, maxIter=8, featuresCol="vector")
     model = k_means.setPredictionCol("cluster").fit(laid_out)
-    item = F.col("id").cast("bigint").alias("item")
     members = pin(model.transform(items).select(item, "features", "cluster"))
     return members, np.array(model.clusterCenters(), np.float32)
 
