@@ -87,6 +87,7 @@ def test_shrunk_rates_and_verdicts_worked_out_by_hand(spark):
     sizes, failures = np.array(list(tallies.values())).T
     mean, chance = np.mean(failures / sizes), np.mean(1 / sizes)
     strength = (1 - chance) / (np.var(failures / sizes) / (mean - mean**2) - chance) - 1
+    strength = np.clip(strength, quality.MIN_PRIOR_STRENGTH, quality.MAX_PRIOR_STRENGTH)
     rates = dict(zip(tallies, (failures + mean * strength) / (sizes + strength)))
     expected = [
         {"doc_id": key, "host_failure_rate": rates[host]}
