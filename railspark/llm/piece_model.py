@@ -76,6 +76,13 @@ class PieceModel:
         packed = np.fromiter(chain.from_iterable(ids), self.id_type).tobytes()
         return _sliced(packed, np.cumsum([0, *map(len, ids)]) * self.id_type.itemsize)
 
+    def decodable(self, sequences: pa.ListArray) -> pa.ListArray:
+        """The lists of ids, with null for each that holds a null or an id that the model lacks."""
+        ids, rows = sequences.flatten().fill_null(-1).to_numpy(), np.arange(len(sequences))
+        owners = np.repeat(rows, sequences.value_lengths().fill_null(0).to_numpy())
+        broken = owners[(ids < 0) | (ids >= self._whole.vocab_size())]
+        return sequences.take(pa.array(rows, mask=np.isin(rows, broken)))
+
     def decode(self, sequences: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids; null for a null one."""
         ids, bounds = sequences.values.to_numpy(), pairwise(sequences.offsets.to_pylist())

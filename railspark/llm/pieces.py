@@ -80,14 +80,15 @@ def encode_documents(
 def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
     """For every row: `doc_id`, `ids`, and the `text` that the library decodes from them.
 
-    End ids leave no trace, so a document without other ids is empty. Null ids give a null text.
-    Each row is decoded on its own and without a shuffle.
+    End ids leave no trace, so a document without other ids is empty. Null ids give a null text,
+    as do ids among which one is null or outside the vocabulary. Each row is decoded on its own and
+    without a shuffle.
     """
     shared = share_model(encoded.sparkSession, model)
 
     def decode(batches: Batches) -> Batches:
         for batch in batches:
-            yield batch.append_column("text", shared().decode(batch["ids"]))
+            yield batch.append_column("text", shared().decode(shared().decodable(batch["ids"])))
 
     return map_batches(encoded.select(doc_id(), F.col("ids").cast("array<int>")), decode, _DECODED)
 

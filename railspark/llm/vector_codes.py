@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.llm.grid_cells import GridSearch
-from railspark.llm.vectors import as_lists, as_matrix, usable_vectors
+from railspark.llm.vectors import as_lists, as_matrix, usable_vectors, vectors_of_length
 from railspark.llm.workers import Batches, map_batches
 
 MAX_ENTRIES = 256
@@ -65,6 +65,21 @@ def compress_vectors(
     return _encoded(rows, codebooks, cell_width), codebooks
 
 
+def encode_vectors(
+    vectors: DataFrame,
+    codebooks: Codebooks,
+    cell_width: int = CELL_WIDTH,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of `compress_vectors` by codebooks that exist, in one pass without a shuffle.
+
+    Their codes compare with all earlier ones. A vector is usable if it has the codebooks' length,
+    so empty codebooks give no rows.
+    """
+    parts, _, width = codebooks.entries.shape
+    return _encoded(vectors_of_length(vectors, parts * width, *carry), codebooks, cell_width)
+
+
 def restore_vectors(codes: DataFrame, codebooks: Codebooks) -> DataFrame:
     """For each row: `vec_id` and the `embedding` that its `code` stands for, or null for none."""
     parts = len(codebooks.entries)

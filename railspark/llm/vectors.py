@@ -22,15 +22,23 @@ def usable_vectors(vectors: DataFrame, *carried: str) -> Usable:
     A vector is dropped if it is null or empty, holds a null, an infinity or a NaN, or does not have
     the commonest length. Of equally common lengths the greatest counts.
     """
+    lengths = _finite(vectors).groupBy(F.size("embedding").alias("length")).count()
+    count, dimensions = lengths.agg(F.max(F.struct("count", "length"))).first()[0] or (0, 0)
+    return Usable(vectors_of_length(vectors, dimensions, *carried), count, dimensions)
+
+
+def vectors_of_length(vectors: DataFrame, dimensions: int, *carried: str) -> DataFrame:
+    """The rows of `usable_vectors` for a length that is known, which takes no pass of its own."""
+    return _finite(vectors, *carried).where(F.size("embedding") == dimensions)
+
+
+def _finite(vectors: DataFrame, *carried: str) -> DataFrame:
     vector, infinity = F.col("embedding"), float("inf")
     # A search in an array that holds a null gives null, so this also drops those.
     is_numeric = ~F.array_contains(vector, float("nan"))
-    rows = vectors.select(
+    return vectors.select(
         F.col("vec_id").cast("long"), vector.cast("array<double>"), *carried
     ).where(is_numeric & (F.array_min(vector) > -infinity) & (F.array_max(vector) < infinity))
-    lengths = rows.groupBy(F.size(vector).alias("length")).count()
-    count, dimensions = lengths.agg(F.max(F.struct("count", "length"))).first()[0] or (0, 0)
-    return Usable(rows.where(F.size(vector) == dimensions), count, dimensions)
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from railspark.llm.vectors import as_lists, as_matrix, usable_vectors
+from railspark.llm.vectors import as_lists, as_matrix, usable_vectors, vectors_of_length
 from railspark.llm.workers import Batches, map_batches
 from railspark.plans.checkpoints import pin
 from railspark.plans.joins import shuffled
@@ -99,6 +99,20 @@ def whiten(vectors: DataFrame, components: int = 32, task_bytes: int = TASK_BYTE
     return Whitened(_unpacked(blocks, projected), model, _identity_error(projected, model))
 
 
+def apply_whitening(vectors: DataFrame, model: Whitening) -> DataFrame:
+    """The rows of `whiten` by a model that was fitted earlier, in one pass without a shuffle.
+
+    A vector is usable if it has the model's length, so a model of no rows gives none.
+    """
+
+    def project(batches: Batches) -> Batches:
+        for batch in batches:
+            centred = (model.count * as_matrix(batch["embedding"]) - model.sums) / model.count
+            yield batch.append_column("whitened", as_lists(centred @ model.matrix))
+
+    return map_batches(vectors_of_length(vectors, len(model.sums)), project, ROW_SCHEMA)
+
+
 class _TallMatrix:
     """A matrix given as `count` numbered `blocks` of equal size, which may end in rows of zeros."""
 

@@ -89,6 +89,14 @@ def test_null_ids_and_an_empty_table(spark):
     assert pieces.decode_documents(pieces.encode_documents(documents(spark, []))).collect() == []
 
 
+def test_ids_that_the_model_lacks_spoil_only_their_own_row(spark):
+    rows = list(enumerate([[264, None], None, [264], [32_000], [], [264, -1], [264, 264]]))
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>").coalesce(1)
+    texts = [None, None, "a", None, "", None, "a a"]
+    expected = [(*row, text) for row, text in zip(rows, texts)]
+    assert pieces.decode_documents(encoded).collect() == expected
+
+
 def test_the_query_on_a_corpus(spark, corpus, definition):
     rows = [(row["doc_id"], row["text"]) for row in load(corpus, "documents")]
     expected = [
