@@ -3,38 +3,85 @@
 Joining each ticket to both ends of its ride shuffles the largest table twice. Here a travel is one
 row with a map of its named stops, and lies in the same bucket as its tickets. Both ends then come
 from one join, which reads bucket against bucket without a shuffle.
+
+The copy notes which version of the store it shows. Travels that were touched since then are taken
+from the store instead, so results are always current and only those travels' rows are joined anew.
 """
 
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.operators.views import TICKET_DETAILS
-from railspark.sources.catalog import register_bucketed
+from railspark.plans.checkpoints import pin
+from railspark.sources.catalog import properties_of, register_bucketed
 from railspark.sources.snapshot import Snapshot
 from railspark.sources.store import Store
 
 TICKETS = "bucketed_ticket"
 TRAVELS = "bucketed_travel"
 
+_COPIED_TABLES = ("ticket", "travel", "travel_route", "station")
+_STORE = "railspark.store"
+_VERSION = "railspark.version"
+
 
 def bucket_by_travel(store: Store, buckets: int) -> None:
-    """Put the two tables into the catalog, as the store has them now. Later writes do not show."""
+    """Put the two tables into the catalog, as the store has them now."""
+    shop, origin = store.snapshot(), {_STORE: store.root, _VERSION: str(store.version)}
+    for name, rows in ((TICKETS, shop.ticket), (TRAVELS, _travels_with_stops(shop))):
+        path = f"{store.root}/_{name}/{uuid4().hex}"
+        register_bucketed(rows, name, path, "travel_id", buckets, origin)
+
+
+def ticket_ends(store: Store) -> DataFrame:
+    """The store's tickets whose stops exist, with their travel's columns and both stations.
+
+    Without a copy of this store, or after a table was replaced whole, all come from the store.
+    """
+    shop, version = store.snapshot(), _copied_version(store)
+    changes = None if version is None else _changes_since(store, version)
+    if changes is None:
+        return _with_ends(shop.ticket, _travels_with_stops(shop))
+    tickets, travels = store.spark.table(TICKETS), store.spark.table(TRAVELS)
+    if not changes:
+        return _with_ends(tickets, travels)
+
+    touched = pin(_touched_travels(changes, shop))
+    fresh = shop.replacing(
+        ticket=shop.ticket.join(touched, "travel_id", "left_semi"),
+        travel=shop.travel.join(touched, "travel_id", "left_semi"),
+        travel_route=shop.travel_route.join(touched, "travel_id", "left_semi"),
+    )
+    untouched = _with_ends(tickets, travels.join(touched, "travel_id", "left_anti"))
+    return untouched.unionByName(_with_ends(fresh.ticket, _travels_with_stops(fresh)))
+
+
+def ticket_details(store: Store) -> DataFrame:
+    """The rows of the view `v_ticket_details`, by way of `ticket_ends`."""
     shop = store.snapshot()
+    return (
+        ticket_ends(store)
+        .join(shop.seat.select("seat_id", "seat_number"), "seat_id", "left")
+        .join(shop.passenger_profile.join(shop.user_account, "user_id"), "profile_id")
+        .select(TICKET_DETAILS.rows(shop).columns)
+    )
+
+
+def _travels_with_stops(shop: Snapshot) -> DataFrame:
     stop = F.struct("travel_stop_number", F.struct("station_name", "station_city"))
     routes = (
         shop.travel_route.join(shop.station, F.expr("travel_station_stop_id = station_id"))
         .groupBy("travel_id")
         .agg(F.map_from_entries(F.collect_list(stop)).alias("stops"))
     )
-    for name, rows in ((TICKETS, shop.ticket), (TRAVELS, shop.travel.join(routes, "travel_id"))):
-        register_bucketed(rows, name, f"{store.root}/_{name}/{uuid4().hex}", "travel_id", buckets)
+    return shop.travel.join(routes, "travel_id")
 
 
-def ticket_ends(shop: Snapshot) -> DataFrame:
-    """The bucketed tickets whose stops exist, with their travel's columns and both stations."""
-    rides = shop.spark.table(TICKETS).join(shop.spark.table(TRAVELS), "travel_id")
+def _with_ends(tickets: DataFrame, travels: DataFrame) -> DataFrame:
+    rides = tickets.join(travels, "travel_id")
     for end, number in (("departure", "start_stop_number"), ("arrival", "end_stop_number")):
         stop = F.try_element_at("stops", number)
         rides = rides.where(stop.isNotNull()).withColumns(
@@ -43,11 +90,27 @@ def ticket_ends(shop: Snapshot) -> DataFrame:
     return rides.drop("stops")
 
 
-def ticket_details(shop: Snapshot) -> DataFrame:
-    """The rows of the view `v_ticket_details` for the bucketed tickets."""
-    return (
-        ticket_ends(shop)
-        .join(shop.seat.select("seat_id", "seat_number"), "seat_id", "left")
-        .join(shop.passenger_profile.join(shop.user_account, "user_id"), "profile_id")
-        .select(TICKET_DETAILS.rows(shop).columns)
-    )
+def _copied_version(store: Store) -> int | None:
+    """The version of the older table, since a job may have stopped between writing the two."""
+    origins = [properties_of(store.spark, name) for name in (TICKETS, TRAVELS)]
+    if any(origin.get(_STORE) != store.root for origin in origins):
+        return None
+    versions = [int(origin[_VERSION]) for origin in origins]
+    return min(versions) if max(versions) <= store.version else None
+
+
+def _changes_since(store: Store, version: int) -> dict[str, DataFrame] | None:
+    """The added and removed rows of each table written since; None if some are not known."""
+    written = [table for table in _COPIED_TABLES if store.last_written(table) > version]
+    changes = {table: store.changed_since(table, version) for table in written}
+    return None if any(rows is None for rows in changes.values()) else changes
+
+
+def _touched_travels(changes: dict[str, DataFrame], shop: Snapshot) -> DataFrame:
+    """A changed station touches every travel that calls there."""
+    calls_there = F.expr("travel_station_stop_id = station_id")
+    on_travels = [
+        shop.travel_route.join(rows, calls_there, "left_semi") if table == "station" else rows
+        for table, rows in changes.items()
+    ]
+    return reduce(DataFrame.union, (rows.select("travel_id") for rows in on_travels)).distinct()

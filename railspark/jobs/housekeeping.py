@@ -57,7 +57,7 @@ def _cascade(store: Store, travels: DataFrame) -> list[Write]:
     dates = emptied_dates(store, travel_ids)
     return [
         Delete("travel", [travel_ids], dates, trace=travel_ids),
-        Delete("travel_route", [travel_ids], dates),
+        Delete("travel_route", [travel_ids], dates, trace=travel_ids),
         Delete("seat", [travel_ids], dates),
         Delete("ticket", [tickets.drop("travel_id")], dates, tickets.drop("ticket_id").distinct()),
         Delete("seat_reservation", [seat_ids, tickets.drop("travel_id")], dates),

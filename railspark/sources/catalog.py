@@ -3,6 +3,7 @@
 A name without a database is created in the session's current one.
 """
 
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,13 @@ def description_of(spark: SparkSession, name: str) -> str | None:
     return spark.catalog.getTable(name).description if spark.catalog.tableExists(name) else None
 
 
+def properties_of(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties of a table; none if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+
 def register_table(
     spark: SparkSession, name: str, schema: str, path: str, description: str
 ) -> None:
@@ -44,11 +52,15 @@ def register_table(
         )
 
 
-def register_bucketed(rows: DataFrame, name: str, path: str, key: str, buckets: int) -> None:
+def register_bucketed(
+    rows: DataFrame, name: str, path: str, key: str, buckets: int, properties: Mapping[str, str]
+) -> None:
     """Write rows to a new `path`, one sorted file for each bucket, as an external table."""
     spark, draft = rows.sparkSession, f"{name}_{uuid4().hex}"
     writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
     writer.saveAsTable(draft, "parquet", path=path)
+    pairs = ", ".join(" = ".join(map(sql_string, pair)) for pair in properties.items())
+    spark.sql(f"ALTER TABLE {draft} SET TBLPROPERTIES ({pairs})")
     if _make_way(spark, name, "EXTERNAL"):
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")

@@ -104,9 +104,9 @@ def test_bucketed_tickets_find_both_ends_without_a_shuffle(
     store = open_store(messy)
     for buckets in (2, 3):
         bucketing.bucket_by_travel(store, buckets)
-    assert "Exchange" not in explain(bucketing.ticket_ends(store.snapshot()))
+    assert "Exchange" not in explain(bucketing.ticket_ends(store))
     expected = rows_of(all_queries()["ticket_details"](spark, messy))
-    assert_same_rows(bucketing.ticket_details(store.snapshot()), expected)
+    assert_same_rows(bucketing.ticket_details(store), expected)
 
 
 def test_filters_and_columns_reach_the_scan(spark, messy, explain):
