@@ -65,72 +65,116 @@ LOOKUP_FUNCTIONS = (
     ),
 )
 
-# The arguments enter in one place, at the start. Called for a whole table, the function then begins
-# with the distinct trips asked for, and pairs only the stops that those lead to. Every later join
-# is also on the day, so a literal date prunes all tables' partitions when the call is planned.
-_SEARCHED_LEGS = """
-    asked AS (
-        SELECT lower(from_name) AS from_key, lower(to_name) AS to_key, travel_date AS day
-    ),
+# Spark prunes partitions by a join only if the other side has a comparison. One on the argument
+# itself would be moved out of the function, so it is made on an exploded copy.
+_SEARCHED_DAY = """
+    searched AS (
+        SELECT day FROM (SELECT travel_date AS day, explode(array(travel_date)) AS copy)
+        WHERE copy BETWEEN DATE '0001-01-01' AND DATE '9999-12-31'
+    )"""
+
+
+def _of_the_day(table: str) -> str:
+    """A subquery for a table's rows on the searched date, which prunes the other dates' partitions.
+
+    It depends on the date alone. Called for a whole table, the search therefore takes these rows
+    once for each distinct date, and not for each call.
+    """
+    return f"(SELECT dated.* FROM dated_{table} dated JOIN searched ON dated.travel_date = day)"
+
+
+# Called for a whole table, this begins with the distinct trips asked for, and pairs only the stops
+# that those lead to. Catalyst adds the date to every join and grouping.
+_SEARCHED_LEGS = f"""
+    asked AS (SELECT lower(from_name) AS from_key, lower(to_name) AS to_key, travel_date AS day),
     stops AS (
-        SELECT travel_date AS day, travel_id, travel_station_stop_id AS station_id,
+        SELECT travel_id, travel_station_stop_id AS station_id,
                struct(travel_stop_number AS number, travel_price AS price, arrival_offset) AS stop
-        FROM dated_travel_route
+        FROM {_of_the_day("travel_route")}
     ),
     served AS (
-        SELECT day, station_id, station_name, calls
-        FROM (SELECT day, station_id, count(*) AS calls FROM stops GROUP BY ALL)
+        SELECT station_id, station_name, calls
+        FROM (SELECT station_id, count(*) AS calls FROM stops GROUP BY station_id)
         JOIN shop_station USING (station_id)
     ),
     -- A trip is followed from the end at which fewer trains call, so rarely from a hub.
     ends AS (
-        SELECT asked.day, origin.station_name AS from_station, origin.station_id AS from_id,
+        SELECT day, origin.station_name AS from_station, origin.station_id AS from_id,
                target.station_name AS to_station, target.station_id AS to_id,
                origin.calls <= target.calls AS forward
         FROM asked
-        JOIN served origin ON origin.day = asked.day AND lower(origin.station_name) = from_key
-        JOIN served target ON target.day = asked.day AND lower(target.station_name) = to_key
+        JOIN served origin ON lower(origin.station_name) = from_key
+        JOIN served target ON lower(target.station_name) = to_key
         WHERE from_key != to_key
     ),
     legs AS (
-        SELECT ends.day, near.travel_id, from_station, to_station,
+        SELECT day, near.travel_id, from_station, to_station,
                if(forward, near.stop, far.stop) AS boarding,
                if(forward, far.stop, near.stop) AS alighting
         FROM ends
-        JOIN stops near ON near.day = ends.day AND near.station_id = if(forward, from_id, to_id)
-        JOIN stops far ON far.day = ends.day AND far.station_id = if(forward, to_id, from_id)
+        JOIN stops near ON near.station_id = if(forward, from_id, to_id)
+        JOIN stops far ON far.station_id = if(forward, to_id, from_id)
             AND far.travel_id = near.travel_id
     )"""
 
-# One summary for each travel, as in `operators.availability`. A shape without a start is its seats.
-_SEAT_SUMMARIES = """
+# Each travel with a summary of its seats, as in `operators.availability`. A shape without a start
+# counts all of them.
+_RUNS = f"""
     seats_and_claims AS (
-        SELECT travel_date AS day, seat_id, NULL AS travel_id, start_stop_number AS start,
+        SELECT seat_id, NULL AS travel_id, start_stop_number AS start,
                max(end_stop_number) AS finish
-        FROM dated_seat_reservation
+        FROM {_of_the_day("seat_reservation")}
         WHERE status IN ('HELD', 'PURCHASED') AND start_stop_number IS NOT NULL
-        GROUP BY travel_date, seat_id, start_stop_number
+        GROUP BY seat_id, start_stop_number
         UNION ALL
-        SELECT travel_date, seat_id, travel_id, NULL, NULL FROM dated_seat
+        SELECT seat_id, travel_id, NULL, NULL FROM {_of_the_day("seat")}
     ),
     shapes AS (
-        SELECT day, travel_id, start, finish, earlier_finish, count(*) AS seats
+        SELECT travel_id, struct(start, finish, earlier_finish, count(*) AS seats) AS shape
         FROM (
-            SELECT day, coalesce(travel_id, max(travel_id) OVER earlier) AS travel_id, start,
-                   finish, max(finish) OVER earlier AS earlier_finish
+            SELECT coalesce(travel_id, max(travel_id) OVER earlier) AS travel_id, start, finish,
+                   max(finish) OVER earlier AS earlier_finish
             FROM seats_and_claims
             WINDOW earlier AS (
-                PARTITION BY day, seat_id ORDER BY start
-                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+                PARTITION BY seat_id ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
             )
         )
-        GROUP BY ALL
+        GROUP BY travel_id, start, finish, earlier_finish
     ),
-    summaries AS (
-        SELECT day, travel_id, collect_list(struct(start, finish, earlier_finish, seats)) AS shapes
-        FROM shapes GROUP BY ALL
+    runs AS (
+        SELECT travel_id, any_value(run, true) AS run, collect_list(shape) AS shapes
+        FROM (
+            SELECT travel_id, struct(travel_train, travel_departure, travel_duration) AS run,
+                   NULL AS shape
+            FROM {_of_the_day("travel")}
+            UNION ALL
+            SELECT travel_id, NULL, shape FROM shapes
+        )
+        GROUP BY travel_id
+    )"""
+
+_TRAINS = """
+    trains AS (
+        SELECT travel_id, run.travel_train, run.travel_departure,
+               run.travel_departure + make_dt_interval(
+                   0, 0, coalesce(alighting.arrival_offset, run.travel_duration)
+               ) AS arrival_datetime,
+               run.travel_duration, from_station, to_station, boarding.number AS start_stop,
+               alighting.number AS end_stop,
+               CAST(alighting.price - boarding.price AS DECIMAL(10, 2)) AS price,
+               CAST(aggregate(shapes, 0L, (free, shape) -> CASE
+                   WHEN shape.start IS NULL THEN free + shape.seats
+                   WHEN shape.earlier_finish > boarding.number THEN free
+                   WHEN shape.start < alighting.number AND shape.finish > boarding.number
+                       THEN free - shape.seats
+                   ELSE free
+               END) AS INT) AS available_seats
+        FROM legs JOIN runs USING (travel_id)
+        WHERE boarding.number < alighting.number AND CAST(run.travel_departure AS DATE) = day
     )"""
 
+# A call's answer is one row even without trains, so that no refusal can be optimised away. A union
+# with the refusal would make every table's rows depend on all the arguments.
 SEARCH_FUNCTION = (
     """fn_find_connections(
         from_name STRING, to_name STRING, travel_date DATE,
@@ -138,7 +182,8 @@ SEARCH_FUNCTION = (
     ) RETURNS TABLE""",
     "The direct trains between two stations on a date, with fare and free seats.",
     f"""
-    WITH {_SEARCHED_LEGS}, {_SEAT_SUMMARIES},
+    WITH {_SEARCHED_DAY}, {_SEARCHED_LEGS}, {_RUNS}, {_TRAINS},
+    answer AS (SELECT collect_list(struct(*)) AS trains FROM trains),
     refusal AS (
         SELECT CASE
             WHEN coalesce(trim(from_name), '') = '' THEN 'FROM_BLANK'
@@ -148,27 +193,8 @@ SEARCH_FUNCTION = (
             WHEN travel_date < CAST(as_of AS DATE) THEN 'DATE_PAST'
         END AS reason
     )
-    SELECT legs.travel_id, travel_train, travel_departure,
-           travel_departure + make_dt_interval(
-               0, 0, coalesce(alighting.arrival_offset, travel_duration)
-           ) AS arrival_datetime,
-           travel_duration, from_station, to_station, boarding.number AS start_stop,
-           alighting.number AS end_stop,
-           CAST(alighting.price - boarding.price AS DECIMAL(10, 2)) AS price,
-           CAST(zeroifnull(aggregate(shapes, 0L, (free, shape) -> CASE
-               WHEN shape.start IS NULL THEN free + shape.seats
-               WHEN shape.earlier_finish > boarding.number THEN free
-               WHEN shape.start < alighting.number AND shape.finish > boarding.number
-                   THEN free - shape.seats
-               ELSE free
-           END)) AS INT) AS available_seats
-    FROM legs
-    JOIN dated_travel travel ON travel.travel_date = legs.day AND travel.travel_id = legs.travel_id
-    LEFT JOIN summaries ON summaries.day = legs.day AND summaries.travel_id = legs.travel_id
-    WHERE boarding.number < alighting.number
-    UNION ALL
-    SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
-    FROM refusal WHERE assert_true(reason IS NULL, 'invalid search: ' || reason) IS NOT NULL
+    SELECT inline(if(reason IS NULL, trains, raise_error('invalid search: ' || reason)))
+    FROM refusal, answer
     ORDER BY travel_departure, start_stop, travel_id, end_stop
     """,
 )

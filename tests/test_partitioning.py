@@ -158,6 +158,30 @@ def test_sql_opens_only_the_dates_asked_for(spark, two_days, open_store, tmp_pat
     assert sorted(seats_on_searched_dates.collect()) == [(10,), (11,)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_bulk_calls_open_only_the_searched_dates(
+    spark, two_days, open_store, tmp_path, own_database, configure, capsys, broadcast_limit
+):
+    """Without a broadcast, Spark prunes a table if the calls are less than half its size."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    store = open_store(two_days)
+    partition_by_date(store)
+    publishing.publish_lookups(spark, store)
+    spoil_tomorrow(tmp_path / "store")
+    found = spark.sql(
+        f"""
+        SELECT request_id, travel_id, available_seats
+        FROM VALUES (1, 'a', 'b', DATE '{TODAY}'), (2, 'a', 'b', DATE '2999-01-01')
+            AS log(request_id, origin, target, day),
+            LATERAL fn_find_connections(origin, target, day, TIMESTAMP_NTZ '{TODAY}')
+        """
+    )
+    found.explain("cost")
+    optimised = capsys.readouterr().out.partition("== Physical Plan ==")[0]
+    assert len(optimised.splitlines()) < 1000, "no pruning query may hold the joins before it"
+    assert found.collect() == [(1, 1, 1)]
+
+
 def test_a_hot_date_is_written_by_several_tasks(spark, open_store, configure, tmp_path):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
     store = open_store(write_tables(tmp_path / "source", travel=[(1, at(0))]))

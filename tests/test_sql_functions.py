@@ -4,6 +4,7 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from railspark import read_table
 from railspark.jobs import bookings, function_calls, partitioning, publishing
@@ -135,6 +136,18 @@ def test_bulk_calls_pair_only_the_searched_stops(spark, tmp_path, configure):
     assert [row.available_seats for row in found.collect()] == [20] * 60
 
 
+def test_an_invalid_search_fails_even_without_any_train(spark, tmp_path):
+    publishing.publish_lookups(spark, write_tables(tmp_path))
+    in_bulk = "VALUES ('a'), ('') AS log(name), LATERAL"
+    for reason, call in (
+        ("DATE_NULL", "fn_find_connections('a', 'b', NULL)"),
+        ("FROM_BLANK", "fn_find_connections(NULL, 'b', NULL)"),
+        ("TO_BLANK", f"{in_bulk} fn_find_connections('b', name, DATE '2999-01-01')"),
+    ):
+        with pytest.raises(PySparkException, match=f"invalid search: {reason}"):
+            spark.sql(f"SELECT * FROM {call}").collect()
+
+
 def test_the_catalog_describes_every_function(spark, messy):
     publishing.publish_lookups(spark, messy)
     for signature, description, _ in (*publishing.LOOKUP_FUNCTIONS, publishing.SEARCH_FUNCTION):
