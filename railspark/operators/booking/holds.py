@@ -92,6 +92,22 @@ def seat_groups(claims: DataFrame) -> Groups:
     return Groups(claims, "seat_id", limit=max(max_group_rows(claims.sparkSession) // 10, 2))
 
 
+def with_contests(claims: DataFrame, seats: Groups) -> DataFrame:
+    """Add each claim's `contest`: its seat and the turn at which its run of overlaps began.
+
+    A claim that starts after all earlier ones have ended finds the seat free, whichever of them
+    were granted or bought. So nothing that happens in one contest has any effect on another.
+    """
+    opening = F.when(~is_true(F.col("busy_until") >= F.col("turn")), F.col("turn"))
+    contest = F.struct("seat_id", F.coalesce("opening", "opened").alias("since"))
+    return seats.accumulate(
+        claims,
+        ["turn"],
+        Pass(busy_until=earlier_max(F.col("until"))).then(opening=opening),
+        Pass(opened=earlier_max(F.col("opening"))).then(contest=contest),
+    ).select(*claims.columns, "contest")
+
+
 def grant(claims: DataFrame, seats: Groups) -> DataFrame:
     """The `request_id` of every claim that finds its seat free.
 

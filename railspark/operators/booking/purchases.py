@@ -97,17 +97,18 @@ def settle(
     on offer, it resumes the account at its first such turn, from the balance stored there. The
     attempts before the earliest of those turns are not even read.
 
-    If lots come from hold requests, `granted_holds` tells which exist on the seats of the given
-    guesses. A correction then reaches all lots of its seat, from the seat's first attempt on.
+    If lots come from hold requests, each attempt has the `contest` for a seat that its lot is part
+    of, if any, and `granted_holds` tells which lots exist in the contests of the given guesses. A
+    correction then reaches the lots of its own contest, and no earlier or later one on that seat.
     """
     facts = attempts.withColumn("valid", _not_for_sale().isNull())
     facts, prices = pin_and_measure(facts, size=F.count("*"), **price_range(F.col("valid")))
     size = prices.pop("size")
-    by_seat = F.struct("seat_id", F.when(F.col("seat_id").isNull(), F.col("lot")).alias("lot"))
+    by_contest = F.struct("contest", F.when(F.col("contest").isNull(), F.col("lot")).alias("lot"))
     guesses = facts.select(
         *["request_id", "requested_at", "lot", "user_id", "price", "opening_balance", "valid"],
         epoch_seconds("requested_at").alias(SECOND),
-        (by_seat if granted_holds else F.col("lot")).alias("reach"),
+        (by_contest if granted_holds else F.col("lot")).alias("reach"),
         is_true(F.col("price") <= F.col("opening_balance")).alias("affordable"),
         F.lit(False).alias("withheld"),
     )

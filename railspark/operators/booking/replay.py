@@ -14,6 +14,7 @@ from railspark.operators.booking.holds import (
     live_holds,
     requested_claims,
     seat_groups,
+    with_contests,
 )
 from railspark.operators.booking.purchases import (
     OFFER,
@@ -76,15 +77,17 @@ def stored_claims(holds: DataFrame, shop: Snapshot) -> DataFrame:
 
 
 def settle_together(holds: DataFrame, attempts: DataFrame, standing: DataFrame) -> Bookings:
-    """Settle attempts with purchase facts, granting a seat anew whenever its sales change.
+    """Settle attempts with purchase facts, deciding a contest anew whenever its sales change.
 
     Once it is known when each lot would be sold, every claim simply ends at that turn or at its
-    expiry, and seats are granted just as they are without purchases.
+    expiry, and seats are granted just as they are without purchases. A sale only shortens a claim,
+    so the contests are found once, and a seat's other contests are never taken up again.
     """
     requested = requested_claims(holds).select("*", lot(hold="request_id"))
     standing = standing.where(F.col("seat_id").isNotNull())
-    claims = pin(requested.unionByName(standing, allowMissingColumns=True))
+    claims = requested.unionByName(standing, allowMissingColumns=True)
     seats = seat_groups(claims)
+    claims = pin(with_contests(claims, seats))
 
     def granted(some_claims: DataFrame, guesses: DataFrame, groups: Groups) -> DataFrame:
         ended = some_claims.join(sale_turns(guesses), "lot", "left").select(
@@ -92,11 +95,12 @@ def settle_together(holds: DataFrame, attempts: DataFrame, standing: DataFrame)
         )
         return grant(ended, groups)
 
-    def granted_on_their_seats(guesses: DataFrame) -> DataFrame:
-        rivals = with_key_in(claims, guesses.select("reach.seat_id"))
+    def granted_in_their_contests(guesses: DataFrame) -> DataFrame:
+        rivals = with_key_in(claims, guesses.select("reach.contest"))
         return granted(rivals, guesses, seats.within(rivals))
 
-    settled = settle(attempts, granted_on_their_seats)
+    contested = attempts.join(claims.select("lot", "contest"), "lot", "left")
+    settled = settle(contested, granted_in_their_contests)
     grants = granted(claims, settled, seats)
     return Bookings(hold_verdicts(holds, grants), purchase_verdicts(settled))
 

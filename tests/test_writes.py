@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from railspark import read_table
 from railspark.functions.times import instant
 from railspark.jobs import bookings, changes, roll_forward
+from railspark.operators.booking.holds import requested_claims, seat_groups, with_contests
 from railspark.operators.rules.routes import check_route_changes
 from railspark.plans.groups import MAX_GROUP_ROWS_SETTING
 from railspark.plans.timeline import Timeline
@@ -277,11 +278,23 @@ def test_later_passes_take_only_the_rows_that_a_correction_reaches(spark, tmp_pa
     assert max(taken) < len(chain)
 
 
-def test_a_late_correction_does_not_read_the_agencys_earlier_rows(
-    spark, tmp_path, monkeypatch, configure
-):
-    """Account 2 cannot pay for its second hold, which the agency, account 1, therefore gets."""
+@pytest.fixture
+def later_passes(monkeypatch, configure):
+    """The requests that the passes after the first take up, and how many rows each of them read."""
     configure(STATIC_PLANS | SMALL_ROW_GROUPS)
+    taken, read = [], []
+
+    def resumed(*arguments, original=Timeline.resumed):
+        taken.extend(row.request_id for row in original(*arguments).collect())
+        read.append(rows_read(original(*arguments)))
+        return original(*arguments)
+
+    monkeypatch.setattr(Timeline, "resumed", resumed)
+    return taken, read
+
+
+def test_a_late_correction_does_not_read_the_agencys_earlier_rows(spark, tmp_path, later_passes):
+    """Account 2 cannot pay for its second hold, which the agency, account 1, therefore gets."""
     early = 3000
     asks = [(1, number) for number in range(early)]
     asks += [(2, early), (2, early + 1), (1, early + 1), (1, early + 2), (3, early + 2)]
@@ -294,14 +307,7 @@ def test_a_late_correction_does_not_read_the_agencys_earlier_rows(
         seat_reservation=[(number, 1, 1, "HELD", 1, 2) for number in range(early + 3)],
         booking_request=[(n, at(n), at(n), "BUY", *[None] * 4, *ask) for n, ask in enumerate(asks)],
     )
-    taken, read = [], []
-
-    def resumed(*arguments, original=Timeline.resumed):
-        taken.extend(row.request_id for row in original(*arguments).collect())
-        read.append(rows_read(original(*arguments)))
-        return original(*arguments)
-
-    monkeypatch.setattr(Timeline, "resumed", resumed)
+    taken, read = later_passes
     columns = ["request_id", "reason", "balance_after"]
     outcomes = booking_queries.buy_tickets(spark, folder).select(columns)
     assert_same_rows(outcomes, only(modelled(folder, logs.BUY_STORED)[1], *columns))
@@ -309,6 +315,51 @@ def test_a_late_correction_does_not_read_the_agencys_earlier_rows(
     assert max(read) < early / 10
 
 
+def test_a_late_correction_leaves_the_seats_other_contests_alone(
+    spark, tmp_path, open_store, later_passes
+):
+    """The agency, account 1, buys one seat again and again. Account 2 then fails to pay for its
+    second hold, which so still blocks the next request. One an hour later is not affected."""
+    early = 1500
+    visits = [(20 * number, 1) for number in range(early)]
+    visits += [(20 * early + minute, user) for minute, user in [(0, 2), (20, 2), (23, 1), (80, 1)]]
+    log = []
+    for minute, user in visits:
+        held, asked, paid = len(log), at(minute), at(minute + 1)
+        log.append((held, asked, asked, "HOLD", 1, 1, 1, 2))
+        log.append((held + 1, paid, paid, "BUY", *[None] * 4, user, None, held))
+    folder = write_tables(
+        tmp_path / "tables",
+        travel_route=[(1, 1), (1, 2)],
+        seat=[(1, 1)],
+        user_account=[(1, None, None, Decimal(10 * early + 20)), (2, None, None, Decimal(10))],
+        booking_request=log,
+    )
+    store = open_store(folder)
+    bookings.replay_bookings(store, read_table(spark, folder, "booking_request"))
+    assert_store_matches(store, folder, [logs.HOLD, logs.BUY])
+    taken, read = later_passes
+    assert set(taken) == {2 * early + 3, 2 * early + 5, 2 * early + 7}
+    assert max(read) < early / 5
+
+
+@pytest.mark.parametrize("max_rows", ["20", "100000"])
+def test_contests_are_the_runs_of_overlapping_claims(spark, configure, max_rows):
+    """A hold that lapses at minute 10 does not overlap a request made at minute 10."""
+    configure({MAX_GROUP_ROWS_SETTING: max_rows})
+    runs = [(1, [0, 0, 6, 12]), (1, [22]), (1, [40, 49]), (2, [6]), (2, [16, 17])]
+    asks = [(run, seat, at(time)) for run, (seat, times) in enumerate(runs) for time in times]
+    requests = spark.createDataFrame(
+        [(number, *ask) for number, ask in enumerate(asks)],
+        "request_id long, run int, seat_id long, requested_at timestamp_ntz",
+    )
+    claims = requested_claims(requests)
+    found = with_contests(claims, seat_groups(claims)).join(requests, "request_id")
+    members = found.groupBy("contest").agg(F.collect_list("run").alias("runs")).select("runs")
+    expected = [[run] * len(times) for run, (_, times) in enumerate(runs)]
+    assert sorted(row.runs for row in members.collect()) == expected
+
+
 def test_a_route_that_grows_long_and_gets_gaps(spark, tmp_path, configure):
     configure({MAX_GROUP_ROWS_SETTING: "5000"})
     edits = [("INSERT", None, number) for number in range(1, 3001)]
