@@ -121,7 +121,7 @@ def _replace_pairs(
     is_worthwhile = np.bincount(rank[chosen], minlength=len(frequent) + 1) >= MIN_PAIR_COUNT
     if not is_worthwhile[-1]:
         # Nothing outranks the top pair, so it was frequent only by overlapping itself.
-        is_open &= rank < len(frequent)
+        is_open[_frequent_by_overlap(sequence, rank)] = False
     chosen = chosen[is_worthwhile[rank[chosen]]]
     examples = places[starts[frequent[is_worthwhile[1:]]]]
     rules = np.column_stack([sequence[examples], sequence[examples + 1]])
@@ -132,6 +132,13 @@ def _replace_pairs(
     return sequence[stays], is_open[stays], rules
 
 
+def _frequent_by_overlap(sequence: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """The places of all ranked pairs of equal symbols that have too few uses side by side."""
+    twins = np.flatnonzero((sequence[:-1] == sequence[1:]) & (rank[:-1] > 0))
+    uses = np.bincount(rank[_every_other(twins)])
+    return twins[uses[rank[twins]] < MIN_PAIR_COUNT]
+
+
 def _sorted_pairs(
     sequence: np.ndarray, places: np.ndarray, symbols: int
 ) -> tuple[np.ndarray, np.ndarray]:
