@@ -10,6 +10,7 @@ from railspark.functions.money import BALANCE
 from railspark.functions.verdicts import first_failure, if_accepted, is_accepted, is_true
 from railspark.plans.checkpoints import pin_and_measure
 from railspark.plans.groups import Groups, Pass, earlier_min, earlier_sum
+from railspark.plans.joins import shuffled_if_many
 from railspark.sources.snapshot import Snapshot
 
 # After a refusal, fewer debits can still be paid than the dearest price is times the cheapest. A
@@ -20,7 +21,7 @@ MAX_FOLDED_PRICE_RATIO = 200
 def with_opening_balance(debits: DataFrame, shop: Snapshot) -> DataFrame:
     """Add the payer's stored balance as `opening_balance`."""
     balances = shop.user_account.select("user_id", F.col("user_balance").alias("opening_balance"))
-    return debits.join(balances, "user_id", "left")
+    return debits.join(shuffled_if_many(balances), "user_id", "left")
 
 
 def price_range(due: Column) -> dict[str, Column]:

@@ -26,6 +26,7 @@ from railspark.operators.rules.tickets import route_rules, with_route_facts
 from railspark.operators.stops import SEGMENT, boarding_time
 from railspark.plans.checkpoints import pin_and_measure
 from railspark.plans.groups import Groups, Pass, earlier_count, earlier_max, earlier_min
+from railspark.plans.joins import shuffled_if_many
 from railspark.plans.timeline import SECOND, Timeline
 from railspark.sources.logs import BUY
 from railspark.sources.snapshot import Snapshot
@@ -211,7 +212,8 @@ def finalize_reservations(reservations: DataFrame, sales: DataFrame) -> DataFram
 
 
 def _with_travel_facts(attempts: DataFrame, shop: Snapshot) -> DataFrame:
-    on_travel = attempts.join(shop.seat.select("seat_id", "travel_id"), "seat_id", "left")
+    seats = shuffled_if_many(shop.seat.select("seat_id", "travel_id"))
+    on_travel = attempts.join(seats, "seat_id", "left")
     return with_route_facts(on_travel, shop).withColumn("price", purchase_price())
 
 

@@ -8,7 +8,7 @@ from railspark.functions.verdicts import first_failure, is_accepted
 from railspark.operators.narrowing import around_tickets
 from railspark.operators.stops import SEGMENT, with_ends
 from railspark.plans.as_of import with_latest_event
-from railspark.plans.joins import narrowed
+from railspark.plans.joins import narrowed, shuffled_if_many
 from railspark.sources.snapshot import Snapshot
 
 BATCH_REFUSED = "BATCH_REFUSED"
@@ -16,7 +16,7 @@ BATCH_REFUSED = "BATCH_REFUSED"
 
 def with_route_facts(segments: DataFrame, shop: Snapshot) -> DataFrame:
     """Add `has_start`, `has_end`, the start stop's `departure_offset` and `travel_departure`."""
-    departures = shop.travel.select("travel_id", "travel_departure")
+    departures = shuffled_if_many(shop.travel.select("travel_id", "travel_departure"))
     return with_ends(
         segments.join(departures, "travel_id", "left"),
         shop.travel_route,

@@ -22,3 +22,15 @@ def rows_out_of(frame: DataFrame, operator: str) -> list[int]:
 def rows_read(frame: DataFrame) -> int:
     """How many rows a plan takes from its files, before any filter."""
     return sum(rows_out_of(frame, "Scan parquet"))
+
+
+def inputs_of(frame: DataFrame, operator: str) -> list[str]:
+    """For each node named `operator` that is fed by a single scan, the path which that reads."""
+    paths, nodes = [], [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == operator and (leaves := node.collectLeaves()).size() == 1:
+            if leaves.head().nodeName().startswith("Scan parquet"):
+                paths.append(leaves.head().relation().location().rootPaths().mkString(" "))
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return paths
