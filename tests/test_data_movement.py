@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 from railspark import read_table
 from railspark.plans.joins import narrowed
 from railspark.queries import all_queries
+from railspark.sources.store import Append
 from tests.support.messy import messy_tables
 from tests.support.metrics import STATIC_PLANS, inputs_of
 from tests.support.tables import write_tables
@@ -71,3 +72,10 @@ def test_many_keys_in_small_files_narrow_nothing(spark, padded, configure):
 def test_a_stored_table_looks_as_large_as_its_files(spark, padded, open_store):
     stored, plain = open_store(padded).read("seat"), read_table(spark, padded, "seat")
     assert estimated_bytes(stored) == estimated_bytes(plain)
+
+
+def test_a_published_view_looks_as_large_as_its_files(spark, padded, open_store, own_database):
+    store, plain = open_store(padded), read_table(spark, padded, "seat")
+    store.publish(Append("seat", plain.limit(1)))
+    store.register("seat", "seats", "All seats.")
+    assert estimated_bytes(spark.table("seats")) >= estimated_bytes(plain)
