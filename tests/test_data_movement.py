@@ -52,6 +52,7 @@ def estimated_bytes(frame):
     "name",
     [
         "buy_tickets",
+        "replay_bookings",
     ],
 )
 def test_many_seats_and_stops_in_small_files_are_not_broadcast(
