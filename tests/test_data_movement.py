@@ -53,6 +53,7 @@ def estimated_bytes(frame):
     [
         "buy_tickets",
         "replay_bookings",
+        "seed_tickets",
     ],
 )
 def test_many_seats_and_stops_in_small_files_are_not_broadcast(
