@@ -66,7 +66,7 @@ def check_tickets(
     """
     shop = around_tickets(shop, changes)
     seats = shop.seat.select("seat_id", F.col("travel_id").alias("seat_travel_id"))
-    facts = with_route_facts(changes.join(seats, "seat_id", "left"), shop)
+    facts = with_route_facts(changes.join(shuffled_if_many(seats), "seat_id", "left"), shop)
     if stop_events is not None:
         facts = as_routes_change(facts, change_turn(), stop_events)
     reason = first_failure(

@@ -54,6 +54,7 @@ def estimated_bytes(frame):
         "buy_tickets",
         "replay_bookings",
         "seed_tickets",
+        "replay_all_writes",
     ],
 )
 def test_many_seats_and_stops_in_small_files_are_not_broadcast(
