@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from railspark import Snapshot
 from railspark.functions.times import instant
 from railspark.models import demand, factor_search, outcomes, segments
+from railspark.plans.checkpoints import pin
 from railspark.queries import all_queries, models
 from railspark.queries.inputs import AS_OF, SEED, TRAINING_CUTOFF
+from tests.support.metrics import STATIC_PLANS, rows_out_of
 from tests.support.model import Model
 from tests.support.tables import assert_same_rows, at, by, load, only, rows_of, write_tables
 
@@ -242,3 +244,25 @@ def test_one_seed_gives_one_set_of_recommendations(spark, history, configure):
     first = rows_of(models.recommend_destinations(spark, history))
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_same_rows(models.recommend_destinations(spark, history), first)
+
+
+def test_users_and_items_meet_in_blocks_and_not_as_pairs(spark, configure, monkeypatch):
+    configure(STATIC_PLANS)
+    draw = np.random.default_rng(5)
+    users, items = draw.integers(-4, 4, (90, 3)), draw.integers(-4, 4, (400, 3))
+    scores = (users @ items.T).astype(float)
+    seen = list(enumerate(scores.argmax(axis=1).tolist()))
+    scores[tuple(np.transpose(seen))] = -np.inf
+    ranked = np.argsort(-scores, kind="stable")[:, :3]
+
+    def factors(matrix):
+        rows = list(enumerate(matrix.astype(float).tolist()))
+        return pin(spark.createDataFrame(rows, "id int, features array<float>").coalesce(2))
+
+    monkeypatch.setattr(factor_search, "ITEMS_PER_SHARD", 100)
+    monkeypatch.setattr(factor_search, "USERS_PER_BLOCK", 40)
+    monkeypatch.setattr(factor_search, "SCORES_AT_ONCE", 150)
+    visits = spark.createDataFrame(seen, "user long, item long").coalesce(2)
+    found = factor_search.best_items(factors(users), factors(items), visits, 3, SEED, float("inf"))
+    assert max(rows_out_of(found, "Join") + rows_out_of(found, "Generate")) <= 3 * len(items)
+    assert sorted(found.collect()) == [(u, n + 1, i) for (u, n), i in np.ndenumerate(ranked)]
