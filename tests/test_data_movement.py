@@ -82,3 +82,9 @@ def test_a_published_view_looks_as_large_as_its_files(spark, padded, open_store,
     store.publish(Append("seat", plain.limit(1)))
     store.register("seat", "seats", "All seats.")
     assert estimated_bytes(spark.table("seats")) >= estimated_bytes(plain)
+
+
+def test_reconciling_shuffles_the_tickets_once(messy, configure, fed_into):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled = fed_into("Exchange", "reconcile_tickets", messy)
+    assert sum(path.endswith("ticket.parquet") for path in shuffled) == 1
