@@ -15,7 +15,7 @@ from railspark.functions.verdicts import is_true
 from railspark.operators.stops import known_stops, legs_between, paid_flows, stops_as, timed_stops
 from railspark.plans.checkpoints import Rounds, pin, pin_and_measure
 from railspark.plans.components import connected_components
-from railspark.plans.joins import splittable
+from railspark.plans.joins import shuffled, small_or_shuffled, splittable
 from railspark.sources.snapshot import Snapshot
 
 RANK_ITERATIONS = 20
@@ -113,9 +113,13 @@ def _for_every_station(shop: Snapshot, origin_id: int | None, reached: DataFrame
 def _rides_from(
     reached: DataFrame, boardings: DataFrame, alightings: DataFrame, cost_after: Column
 ) -> DataFrame:
-    """Where one more ride leads, and at what `cost`. A null `cost_after` rules the ride out."""
+    """Where one more ride leads, and at what `cost`. A null `cost_after` rules the ride out.
+
+    The stops are shuffled, since a broadcast would take them through the driver at every step.
+    """
+    boarded = boardings.join(small_or_shuffled(reached), "station_id")
     return (
-        legs_between(boardings.join(reached, "station_id"), alightings)
+        legs_between(boarded, shuffled(alightings))
         .select(F.col("next_station_id").alias("station_id"), cost_after.alias("cost"))
         .dropna()
     )

@@ -1,5 +1,7 @@
 """Large tables stay out of the driver, and are shuffled no more than they must be."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -9,7 +11,7 @@ from railspark.queries import all_queries
 from railspark.sources.store import Append
 from tests.support.messy import messy_tables
 from tests.support.metrics import STATIC_PLANS, inputs_of
-from tests.support.tables import write_tables
+from tests.support.tables import at, write_tables
 
 PADDING = range(100_000, 120_000)
 # More than the files of the padded tables take, and less than their keys do in memory.
@@ -89,3 +91,15 @@ def test_reconciling_shuffles_the_tickets_once(messy, configure, fed_into):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     shuffled = fed_into("Exchange", "reconcile_tickets", messy)
     assert sum(path.endswith("ticket.parquet") for path in shuffled) == 1
+
+
+@pytest.mark.parametrize("name", ["earliest_arrivals"])
+def test_the_stops_are_not_broadcast_for_every_further_ride(spark, tmp_path, fed_into, name):
+    folder = write_tables(
+        tmp_path,
+        station=[(number, f"S{number}") for number in range(7)],
+        travel=[(number, at(60 * number)) for number in range(6)],
+        travel_route=[(n, s, n + s, 0, Decimal(s), s, s) for n in range(6) for s in (0, 1)],
+    )
+    pinned = [path for path in fed_into("BroadcastExchange", name, folder) if folder not in path]
+    assert len(pinned) == len(set(pinned))
