@@ -93,7 +93,7 @@ def test_reconciling_shuffles_the_tickets_once(messy, configure, fed_into):
     assert sum(path.endswith("ticket.parquet") for path in shuffled) == 1
 
 
-@pytest.mark.parametrize("name", ["earliest_arrivals"])
+@pytest.mark.parametrize("name", ["earliest_arrivals", "cheapest_fares"])
 def test_the_stops_are_not_broadcast_for_every_further_ride(spark, tmp_path, fed_into, name):
     folder = write_tables(
         tmp_path,
