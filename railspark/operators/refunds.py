@@ -8,7 +8,7 @@ from railspark.functions.statuses import OPEN_STATUSES, is_paid
 from railspark.functions.verdicts import first_failure, if_accepted, is_accepted
 from railspark.operators.rules.tickets import check_tickets
 from railspark.plans.checkpoints import pin
-from railspark.plans.joins import narrowed
+from railspark.plans.joins import hashed, narrowed
 from railspark.sources.snapshot import Snapshot
 
 
@@ -40,6 +40,6 @@ def credited_balances(refunds: DataFrame) -> DataFrame:
 
 def open_reservations_on(travel_ids: DataFrame, shop: Snapshot) -> DataFrame:
     """The held, even lapsed, and the purchased reservations of the travels' seats."""
-    seats = shop.seat.join(travel_ids, "travel_id", "left_semi")
+    seats = pin(shop.seat.join(travel_ids, "travel_id", "left_semi").select("seat_id"))
     is_open = F.col("status").isin(*OPEN_STATUSES)
-    return shop.seat_reservation.where(is_open).join(seats, "seat_id", "left_semi")
+    return shop.seat_reservation.where(is_open).join(hashed(seats), "seat_id", "left_semi")

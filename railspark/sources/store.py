@@ -20,8 +20,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from railspark.plans.checkpoints import temporary_pins
+from railspark.plans.joins import hashed
 from railspark.sources import catalog
 from railspark.sources.files import Folder
+from railspark.sources.masks import Masks
 from railspark.sources.schemas import (
     ID_COLUMNS,
     LOOKUP_COLUMNS,
@@ -37,6 +40,7 @@ from railspark.sources.stored_table import (
     StoredTable,
     fields_of,
     part_name,
+    with_travel_date,
 )
 
 # However long a stream runs, a table has at most so many added folders, and so many noted changes.
@@ -288,7 +292,13 @@ class Store:
         rows = entry.located_rows(self.spark)
         hits = (rows.join(keys, keys.columns, "left_semi").select(PART) for keys in write.keys)
         parts = _parts_of(reduce(DataFrame.union, hits))
-        entry = self._written_again(write.table, entry, parts, *write.keys)
+
+        def rest(rows: DataFrame) -> DataFrame:
+            for keys in write.keys:
+                rows = rows.join(keys, keys.columns, "left_anti")
+            return rows
+
+        entry = self._written_again(write.table, entry, parts, rest)
         if write.trace is None:
             return replace(entry, replaced=self.version + 1, changes=())
         return self._noting_change(entry, self._save(write.table, write.trace))
@@ -304,9 +314,9 @@ class Store:
                 outdated_rows=entry.outdated_rows + size.get["rows"],
             )
         if not entry.has_few_outdated(self.spark):
-            parts = _parts_of(self.spark.read.parquet(*entry.outdated))
-            entry = self._written_again(write.table, entry, parts)
+            positions = self.spark.read.parquet(*entry.outdated).select(PART, *POSITION)
             entry = replace(entry, outdated=(), outdated_rows=0)
+            entry = self._without(write.table, entry, positions)
         return entry, entry.scan(self.spark, [folder])
 
     def _in_few_folders(self, table: str, entry: StoredTable) -> StoredTable:
@@ -326,22 +336,27 @@ class Store:
             small.pop()
         return self._written_again(table, entry, small)
 
+    def _without(self, table: str, entry: StoredTable, positions: DataFrame) -> StoredTable:
+        """Replace the parts that hold any of the `positions` by their other rows."""
+        with temporary_pins(self.spark):
+            masks = Masks(positions)
+            return self._written_again(table, entry, masks.parts, masks.others)
+
     def _written_again(
-        self, table: str, entry: StoredTable, parts: Collection[str], *unwanted: DataFrame
+        self,
+        table: str,
+        entry: StoredTable,
+        parts: Collection[str],
+        keep: Callable[[DataFrame], DataFrame] = lambda located: located,
     ) -> StoredTable:
-        """Replace parts by their current rows that match no `unwanted` key, each under its date."""
-
-        def rest(rows: DataFrame) -> DataFrame:
-            for keys in unwanted:
-                rows = rows.join(keys, keys.columns, "left_anti")
-            return rows
-
+        """Replace parts by what `keep` leaves of their current rows, each under its date."""
         old, entry = entry.only(parts), entry.without(parts)
         if old.undated_folders:
-            rows = rest(old.without(old.dates).rows(self.spark)).select(entry.columns)
+            rows = keep(old.without(old.dates).located_rows(self.spark)).select(entry.columns)
             entry = replace(entry, paths=[*entry.paths, self._save(table, rows)])
         if old.dates:
-            entry = self._with_dates(table, entry, rest(old.dated_rows(self.spark)))
+            rows = keep(old.only(old.dates).located_rows(self.spark))
+            entry = self._with_dates(table, entry, with_travel_date(rows))
         return entry
 
     def _noting_change(self, entry: StoredTable, folder: str) -> StoredTable:
@@ -383,7 +398,7 @@ def _matching(rows: DataFrame, affected: Column | DataFrame) -> DataFrame:
     keys = affected.toDF(*(f"_{name}_key" for name in affected.columns))
     is_equal = [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(affected.columns, keys.columns)]
     in_range = rows.where(first.between(lowest, highest) | first.isNull())
-    return in_range.join(keys.distinct(), is_equal, "left_semi")
+    return in_range.join(hashed(keys.distinct()), is_equal, "left_semi")
 
 
 def _typed(schema: str) -> list[Column]:

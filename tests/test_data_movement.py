@@ -4,11 +4,13 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from railspark import read_table
 from railspark.plans.joins import narrowed
 from railspark.queries import all_queries
-from railspark.sources.store import Append
+from railspark.sources.store import Append, Rewrite
+from railspark.sources.stored_table import MAX_OUTDATED_ROWS_SETTING
 from tests.support.messy import messy_tables
 from tests.support.metrics import STATIC_PLANS, inputs_of
 from tests.support.tables import at, write_tables
@@ -103,3 +105,20 @@ def test_the_stops_are_not_broadcast_for_every_further_ride(spark, tmp_path, fed
     )
     pinned = [path for path in fed_into("BroadcastExchange", name, folder) if folder not in path]
     assert len(pinned) == len(set(pinned))
+
+
+def test_a_large_refund_sorts_no_stored_reservation(messy, configure, fed_into):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_OUTDATED_ROWS_SETTING: "0"})
+    ordered = fed_into("Sort", "refund_cancelled_travels", messy)
+    assert not [path for path in ordered if path.endswith("seat_reservation.parquet")]
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_masks_leave_out_just_the_changed_rows(spark, open_store, configure, monkeypatch, limit):
+    monkeypatch.setattr("railspark.sources.masks.MAX_BROADCAST_MASKS", limit)
+    configure({MAX_OUTDATED_ROWS_SETTING: "0"})
+    store, number = open_store(), F.col("id")
+    store.publish(Append("a", spark.range(20_000, numPartitions=2)))
+    store.publish(Rewrite("a", number % 7 == 0, lambda rows: rows.withColumn("id", -number)))
+    expected = sorted(n if n % 7 else -n for n in range(20_000))
+    assert sorted(row.id for row in store.read("a").collect()) == expected
