@@ -9,7 +9,7 @@ from railspark.jobs.partitioning import emptied_dates, remember_ids
 from railspark.jobs.scope import batch_job
 from railspark.operators.rules import reservations
 from railspark.plans.checkpoints import pin
-from railspark.plans.joins import with_key_in
+from railspark.plans.joins import hashed, with_key_in
 from railspark.sources.schemas import SNAPSHOT_SCHEMAS, TIMETABLE_TABLES
 from railspark.sources.snapshot import empty_table, table_path
 from railspark.sources.store import Delete, Replace, Rewrite, Store, Write, lookup_options
@@ -50,9 +50,9 @@ def _cascade(store: Store, travels: DataFrame) -> list[Write]:
     shop = store.snapshot()
     travel_ids = pin(with_key_in(shop.travel.select("travel_id"), travels.select("travel_id")))
     seat_ids = pin(shop.seat.join(travel_ids, "travel_id", "left_semi").select("seat_id"))
-    own = shop.ticket.join(travel_ids, "travel_id", "left_semi")
-    others = shop.ticket.join(travel_ids, "travel_id", "left_anti")
-    tickets = own.unionByName(others.join(seat_ids, "seat_id", "left_semi"))
+    own = shop.ticket.join(hashed(travel_ids), "travel_id", "left_semi")
+    others = shop.ticket.join(hashed(travel_ids), "travel_id", "left_anti")
+    tickets = own.unionByName(others.join(hashed(seat_ids), "seat_id", "left_semi"))
     tickets = pin(tickets.select("ticket_id", "travel_id"))
     dates = emptied_dates(store, travel_ids)
     return [

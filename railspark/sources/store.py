@@ -48,6 +48,8 @@ MAX_FOLDERS = 16
 MAX_CHANGES = 500
 # An empty file with this suffix notes a database whose tables follow the store.
 _FOLLOWS = ".follows"
+# The traces of deletions lie in this folder, apart from the rows of the tables.
+_TRACES = "_traces"
 
 
 @dataclass(frozen=True)
@@ -290,18 +292,12 @@ class Store:
     def _delete(self, entry: StoredTable, write: Delete) -> StoredTable:
         entry = entry.without([day.isoformat() for day in write.dates])
         rows = entry.located_rows(self.spark)
-        hits = (rows.join(keys, keys.columns, "left_semi").select(PART) for keys in write.keys)
-        parts = _parts_of(reduce(DataFrame.union, hits))
-
-        def rest(rows: DataFrame) -> DataFrame:
-            for keys in write.keys:
-                rows = rows.join(keys, keys.columns, "left_anti")
-            return rows
-
-        entry = self._written_again(write.table, entry, parts, rest)
+        hits = (rows.join(hashed(keys), keys.columns, "left_semi") for keys in write.keys)
+        positions = reduce(DataFrame.union, (hit.select(PART, *POSITION) for hit in hits))
+        entry = self._without(write.table, entry, positions)
         if write.trace is None:
             return replace(entry, replaced=self.version + 1, changes=())
-        return self._noting_change(entry, self._save(write.table, write.trace))
+        return self._noting_change(entry, self._save(f"{_TRACES}/{write.table}", write.trace))
 
     def _outdate(self, entry: StoredTable, write: Rewrite) -> tuple[StoredTable, DataFrame]:
         """The table without the affected rows, and those rows."""
@@ -384,11 +380,6 @@ def lookup_options(table: str) -> dict[str, bool]:
     return filters | {"parquet.bloom.filter.adaptive.enabled": True}
 
 
-def _parts_of(rows: DataFrame) -> list[str]:
-    """The parts that hold any of the rows. The version file lists all there can be."""
-    return [part for (part,) in rows.select(PART).distinct().collect()]
-
-
 def _matching(rows: DataFrame, affected: Column | DataFrame) -> DataFrame:
     """The affected rows. The range of the first key reaches the scan, and skips row groups."""
     if isinstance(affected, Column):

@@ -122,3 +122,9 @@ def test_masks_leave_out_just_the_changed_rows(spark, open_store, configure, mon
     store.publish(Rewrite("a", number % 7 == 0, lambda rows: rows.withColumn("id", -number)))
     expected = sorted(n if n % 7 else -n for n in range(20_000))
     assert sorted(row.id for row in store.read("a").collect()) == expected
+
+
+def test_a_purge_sorts_no_stored_ticket_or_reservation(messy, configure, fed_into):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ordered = fed_into("Sort", "purge_travels", messy)
+    assert not [p for p in ordered if p.endswith(("ticket.parquet", "seat_reservation.parquet"))]
