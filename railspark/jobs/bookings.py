@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from railspark.functions.times import instant
 from railspark.jobs.changes import accepted_keys
-from railspark.jobs.scope import batch_job
+from railspark.jobs.scope import batch_job, booking_job
 from railspark.operators.booking import balances, holds, purchases, replay
 from railspark.plans.numbering import number_accepted
 from railspark.sources import logs
@@ -28,14 +28,14 @@ def reserve_seats(store: Store, requests: DataFrame) -> None:
     store.publish(*hold_writes(store, outcomes))
 
 
-@batch_job
+@booking_job
 def buy_tickets(store: Store, requests: DataFrame) -> None:
     """Settle the purchases of stored reservations. Purchases of hold requests are left pending."""
     pending = Ledger(store, logs.BUY_STORED).pending(requests)
     store.publish(*purchase_writes(store, purchases.buy_tickets(pending, store.snapshot())))
 
 
-@batch_job
+@booking_job
 def replay_bookings(store: Store, requests: DataFrame) -> None:
     """Settle holds and purchases together, in the order in which they were made."""
     verdicts = replay.replay_bookings(*pending_bookings(store, requests), store.snapshot())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from railspark.functions.verdicts import is_accepted
 from railspark.jobs.bookings import debit_write, number_bookings, pending_bookings
 from railspark.jobs.changes import CHANGE_ORDER, accepted_keys, route_change_writes
-from railspark.jobs.scope import batch_job
+from railspark.jobs.scope import booking_job
 from railspark.operators.booking.holds import granted_reservations
 from railspark.operators.booking.interleaving import check_statuses_amid_sales, replay_amid_changes
 from railspark.operators.booking.purchases import finalize_reservations, issue_tickets
@@ -31,7 +31,7 @@ WRITE_KINDS = (
 )
 
 
-@batch_job
+@booking_job
 def replay_all_writes(store: Store, requests: DataFrame, changes: DataFrame) -> None:
     """Apply booking calls and direct changes in one time order, and publish the next snapshot.
 

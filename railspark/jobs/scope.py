@@ -5,6 +5,7 @@ from functools import wraps
 from typing import Concatenate, ParamSpec
 
 from railspark.plans.checkpoints import temporary_pins
+from railspark.plans.joins import small_broadcasts
 from railspark.sources.store import Store
 
 P = ParamSpec("P")
@@ -19,3 +20,16 @@ def batch_job(run: Callable[Concatenate[Store, P], None]) -> Callable[Concatenat
             run(store, *args, **kwargs)
 
     return scoped
+
+
+def booking_job(
+    run: Callable[Concatenate[Store, P], None],
+) -> Callable[Concatenate[Store, P], None]:
+    """A `batch_job` that joins many narrow tables, each with a row for every booking."""
+
+    @wraps(run)
+    def bounded(store: Store, *args: P.args, **kwargs: P.kwargs) -> None:
+        with small_broadcasts(store.spark):
+            run(store, *args, **kwargs)
+
+    return batch_job(bounded)

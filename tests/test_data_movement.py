@@ -1,13 +1,14 @@
 """Large tables stay out of the driver, and are shuffled no more than they must be."""
 
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from railspark import read_table
-from railspark.plans.joins import narrowed
+from railspark.plans.joins import ADAPTIVE_THRESHOLD, PLANNED_THRESHOLD, narrowed, small_broadcasts
 from railspark.queries import all_queries
 from railspark.sources.store import Append, Rewrite
 from railspark.sources.stored_table import MAX_OUTDATED_ROWS_SETTING
@@ -18,6 +19,8 @@ from tests.support.tables import at, write_tables
 PADDING = range(100_000, 120_000)
 # More than the files of the padded tables take, and less than their keys do in memory.
 TIGHT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "150k"}
+# Rows whose files, and whose keys alone, are within the default threshold.
+MANY = range(100_000, 310_000)
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +74,37 @@ def test_many_seats_and_stops_in_small_files_are_not_broadcast(
     assert not [path for path in broadcast if path.endswith(("seat.parquet", "route.parquet"))]
 
 
+def most_rows_broadcast(spark, configure, monkeypatch, run):
+    """The rows of the largest table that is broadcast for anything that `run` writes."""
+    sizes = [0]
+
+    def parquet(writer, path, original=DataFrameWriter.parquet):
+        for paths in filter(None, inputs_of(writer._df, "BroadcastExchange")):
+            sizes.append(spark.read.schema("unread INT").parquet(*paths.split()).count())
+        original(writer, path)
+
+    configure(STATIC_PLANS)
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    run()
+    return max(sizes)
+
+
+def test_a_long_booking_log_is_not_broadcast(spark, tmp_path, configure, monkeypatch):
+    holds = [(n, at(n % 97), at(n % 97), "HOLD", n, 1, 1, 2) for n in MANY]
+    folder = write_tables(tmp_path, booking_request=holds)
+    replay = partial(all_queries()["replay_bookings"], spark, folder)
+    assert most_rows_broadcast(spark, configure, monkeypatch, replay) < len(holds)
+
+
+@pytest.mark.parametrize("given, within", [("-1", "-1"), ("1k", "1024"), ("10m", "524288")])
+def test_broadcast_thresholds_only_fall_and_are_restored(spark, configure, given, within):
+    configure({PLANNED_THRESHOLD: given})
+    with small_broadcasts(spark), small_broadcasts(spark):
+        assert spark.conf.get(PLANNED_THRESHOLD) == within
+    assert spark.conf.get(PLANNED_THRESHOLD) == given
+    assert spark.conf.get(ADAPTIVE_THRESHOLD, None) is None
+
+
 def test_many_keys_in_small_files_narrow_nothing(spark, padded, configure):
     configure(TIGHT_BROADCASTS)
     travels = spark.range(1_000_000).toDF("travel_id")
