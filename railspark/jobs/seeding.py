@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from railspark.jobs.bookings import debit_write
-from railspark.jobs.scope import batch_job
+from railspark.jobs.scope import batch_job, booking_job
 from railspark.operators import seeding
 from railspark.operators.booking.balances import debit_accounts
 from railspark.operators.booking.holds import granted_reservations
@@ -47,7 +47,7 @@ def seed_accounts(
     )
 
 
-@batch_job
+@booking_job
 def seed_tickets(store: Store, as_of: datetime, seed: int) -> None:
     """Reserve and buy a random seat for every passenger without a ticket.
 
@@ -62,7 +62,7 @@ def seed_tickets(store: Store, as_of: datetime, seed: int) -> None:
     )
 
 
-@batch_job
+@booking_job
 def rebuild_sample_database(
     store: Store,
     as_of: datetime,

@@ -14,7 +14,7 @@ from railspark.operators.booking.balances import debit_balances
 from railspark.operators.booking.holds import hold_expiry, latest_holds
 from railspark.operators.rules.tickets import route_rules, with_route_facts
 from railspark.operators.stops import SEGMENT, boarding_time
-from railspark.plans.joins import splittable
+from railspark.plans.joins import shuffled_if_many, splittable
 from railspark.plans.numbering import number_rows
 from railspark.sources.snapshot import Snapshot
 
@@ -169,7 +169,7 @@ def _draw_trips(shop: Snapshot, seed: int) -> DataFrame:
         shop.travel_route.groupBy("travel_id")
         .agg(F.count("*").alias("stops"), F.max("travel_stop_number").alias("last_stop"))
         .where((F.col("stops") >= 2) & (F.col("last_stop") >= 2))
-        .join(shop.travel.select("travel_id"), "travel_id")
+        .join(shuffled_if_many(shop.travel.select("travel_id")), "travel_id")
         .join(seat_ranges, "travel_id")
     )
     bookable = number_rows(bookable, ["travel_id"], "travel_place")
@@ -181,7 +181,7 @@ def _draw_trips(shop: Snapshot, seed: int) -> DataFrame:
     return (
         shop.passenger_profile.join(ticket_holders, "profile_id", "left_anti")
         .withColumn("travel_place", draws.between("travel", 1, max(bookable.count(), 1)))
-        .join(bookable, "travel_place")
+        .join(shuffled_if_many(bookable), "travel_place")
         .select(
             "profile_id",
             "user_id",
@@ -189,5 +189,5 @@ def _draw_trips(shop: Snapshot, seed: int) -> DataFrame:
             start.cast("int").alias("start_stop_number"),
             draws.between("end", start + 1, last_stop).cast("int").alias("end_stop_number"),
         )
-        .join(seats, "seat_place")
+        .join(shuffled_if_many(seats), "seat_place")
     )

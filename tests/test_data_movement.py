@@ -96,6 +96,13 @@ def test_a_long_booking_log_is_not_broadcast(spark, tmp_path, configure, monkeyp
     assert most_rows_broadcast(spark, configure, monkeypatch, replay) < len(holds)
 
 
+def test_seeding_does_not_broadcast_many_travels(spark, tmp_path, configure, monkeypatch):
+    tables = messy_tables(seed=2)
+    tables["travel"] += [(number, at(0)) for number in MANY]
+    seed = partial(all_queries()["seed_tickets"], spark, write_tables(tmp_path, **tables))
+    assert 0 < most_rows_broadcast(spark, configure, monkeypatch, seed) < len(MANY)
+
+
 @pytest.mark.parametrize("given, within", [("-1", "-1"), ("1k", "1024"), ("10m", "524288")])
 def test_broadcast_thresholds_only_fall_and_are_restored(spark, configure, given, within):
     configure({PLANNED_THRESHOLD: given})
