@@ -7,6 +7,7 @@ from railspark.functions.money import mean_price
 from railspark.functions.statuses import is_paid, is_refunded
 from railspark.functions.times import month_of
 from railspark.operators.stops import SEGMENT, with_end_stations
+from railspark.plans.joins import shuffled_if_many
 from railspark.sources.snapshot import Snapshot
 
 
@@ -63,7 +64,7 @@ def popular_connections(shop: Snapshot) -> DataFrame:
             F.col("station_name").alias(f"{end}_station"),
             F.col("station_city").alias(f"{end}_city"),
         )
-        pairs = pairs.join(stations, f"{end}_station_id")
+        pairs = pairs.join(shuffled_if_many(stations), f"{end}_station_id")
     return pairs.select(
         "from_station",
         "from_city",

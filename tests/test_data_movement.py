@@ -103,6 +103,17 @@ def test_seeding_does_not_broadcast_many_travels(spark, tmp_path, configure, mon
     assert 0 < most_rows_broadcast(spark, configure, monkeypatch, seed) < len(MANY)
 
 
+def test_popular_connections_hold_no_large_lookup_in_a_task(
+    spark, tmp_path, configure, monkeypatch, own_database
+):
+    tables = messy_tables(seed=2)
+    tables["travel_route"] += [(number // 10, number % 10) for number in MANY]
+    tables["station"] += [(number, f"S{number}") for number in MANY]
+    query = all_queries()["materialize_popular_connections"]
+    materialize = partial(query, spark, write_tables(tmp_path, **tables))
+    assert most_rows_broadcast(spark, configure, monkeypatch, materialize) < len(MANY)
+
+
 @pytest.mark.parametrize("given, within", [("-1", "-1"), ("1k", "1024"), ("10m", "524288")])
 def test_broadcast_thresholds_only_fall_and_are_restored(spark, configure, given, within):
     configure({PLANNED_THRESHOLD: given})
